@@ -49,7 +49,7 @@ def _word_directions(texts: DataFrame, vocabulary: list[str], dimensions: int) -
     """One short vector per word; words that are used together point the same way."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(texts))
-    return PCA(k=dimensions, inputCol="unit", outputCol="reduced").fit(vectors).pc.toarray()
+    return PCA(k=dimensions, inputCol="unit", outputCol="reduced").fit(vectors).pc.toArray()
 
 
 def _cluster_directions(vectors: np.ndarray, n_clusters: int, steps: int = 20) -> np.ndarray:
