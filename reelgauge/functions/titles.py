@@ -91,7 +91,7 @@ def cut_at_bracket(text: Column) -> Column:
 
 def strip_punctuation(text: Column) -> Column:
     """Keep only ASCII letters, digits and white space."""
-    return F.regexp_replace(text, r"[^a-zA-Z0-9\s]+", "")
+    return F.regexp_replace(text, r"[^\p{Alnum}\s]", "")
 
 
 def replace_space_runs(text: Column, replacement: str) -> Column:

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 _HASH_BUCKETS = 16_384
 
+Level = str | tuple[str, ...]
+
+
+def _columns_of(*levels: Level) -> list[str]:
+    return [name for level in levels for name in ([level] if isinstance(level, str) else level)]
+
 
 def look_back(
     rows: DataFrame,
-    levels: Sequence[str],
+    levels: Sequence[Level],
     groups: Sequence[str] = (),
     last: Mapping[str, str] | None = None,
     total: Mapping[str, str] | None = None,
@@ -20,18 +26,18 @@ def look_back(
     ``last`` and ``total`` map new column names to existing columns: the new column holds the
     nearest earlier non-null value, or the sum of all earlier values (0 without any).
 
-    ``levels`` order the rows from coarse to fine, such as file, stretch of lines, line. Rows are
-    windowed only inside their finest bucket. What lies before a bucket comes from the same
-    operation on one summary row per bucket, and so on upwards. No task sees more than one bucket's
-    members, and the top window holds one row per value of the coarsest level.
+    ``levels`` order the rows from coarse to fine, such as day and moment; a level is a column or a
+    tuple of them. Rows are windowed only inside their finest bucket. What lies before a bucket
+    comes from the same operation on one summary row per bucket, and so on upwards. No task sees
+    more than one bucket's members, and the top window holds one row per coarsest bucket.
 
-    Groups and levels must not be null.
+    Groups and levels must not be null. ``rows`` is read once per level.
     """
     last, total = last or {}, total or {}
-    *coarser, position = levels
-    bucket = [*groups, *coarser]
+    *coarser, finest = levels
+    bucket, position = _columns_of(*groups, *coarser), _columns_of(finest)
     earlier = (
-        Window.partitionBy(*bucket).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*bucket).orderBy(*position).rowsBetween(Window.unboundedPreceding, -1)
     )
     inside = rows.withColumns(
         {new: F.last(old, ignorenulls=True).over(earlier) for new, old in last.items()}
@@ -40,19 +46,15 @@ def look_back(
     if not coarser:
         return inside
 
+    place = F.col(finest) if isinstance(finest, str) else F.struct(*finest)
     summaries = rows.groupBy(*bucket).agg(
-        *(
-            F.max_by(old, F.when(F.col(old).isNotNull(), F.col(position))).alias(old)
-            for old in last.values()
-        ),
+        *(F.max_by(old, F.when(F.isnotnull(old), place)).alias(old) for old in last.values()),
         *(F.sum(old).alias(old) for old in total.values()),
     )
     carried = {new: f"_carried_{new}" for new in (*last, *total)}
-    outside = look_back(summaries, coarser, groups, last, total).select(
-        *bucket, *(F.col(new).alias(name) for new, name in carried.items())
-    )
+    outside = look_back(summaries, coarser, groups, last, total).select(*bucket, *carried)
     return (
-        inside.join(outside, bucket, "left")
+        inside.join(outside.withColumnsRenamed(carried), bucket, "left")
         .withColumns(
             {new: F.coalesce(new, carried[new]) for new in last}
             | {new: F.col(new) + F.col(carried[new]) for new in total}

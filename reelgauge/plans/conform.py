@@ -7,7 +7,7 @@ from reelgauge.functions.text import empty_to_null, to_int
 from reelgauge.functions.titles import extract_year
 from reelgauge.operators.tallies import WEIGHT, tally
 from reelgauge.plans.rules import BLOCK_COMPANY, BY_INSTALMENT, REVIEW_COMPANY, StudyRules
-from reelgauge.sources.blocks import flatten_blocks
+from reelgauge.sources.blocks import tally_blocks
 from reelgauge.sources.inputs import StudyInputs
 
 STAGED_SCHEMA = "rating int, year int, title string, company string"
@@ -25,15 +25,10 @@ def conform_reviews(reviews: DataFrame, *keep: str, company: str = REVIEW_COMPAN
     )
 
 
-def film_votes(lines: DataFrame) -> DataFrame:
-    """Block lines as tallies of film and rating."""
-    return tally(flatten_blocks(lines), "movie_id", "rating")
-
-
 def conform_film_votes(
     votes: DataFrame, catalog: DataFrame, keep_unrated: bool = False, company: str = BLOCK_COMPANY
 ) -> DataFrame:
-    """Staged tallies of ``film_votes``, with the year and title of each of the film's listings.
+    """Tallies of film and rating, staged with the year and title of each of the film's listings.
 
     Ratings of an unlisted film stay, without a title. With ``keep_unrated``, a listing that nobody
     rated stays too, without a rating. Both sides are tallies, so the join has no hot film.
@@ -52,5 +47,5 @@ def review_votes(inputs: StudyInputs) -> DataFrame:
 
 def block_votes(inputs: StudyInputs, rules: StudyRules = BY_INSTALMENT) -> DataFrame:
     """The block source as staged tallies."""
-    votes = film_votes(inputs.block_lines())
+    votes = tally_blocks(inputs.block_lines())
     return conform_film_votes(votes, inputs.catalog(rules.keep_commas), rules.keep_unrated)

@@ -8,10 +8,11 @@ from reelgauge.functions.text import clip_text
 from reelgauge.functions.titles import title_key
 from reelgauge.operators.groups import union_all
 from reelgauge.operators.tallies import WEIGHT, count_where, merge_tallies, tally
-from reelgauge.plans.conform import conform_film_votes, film_votes, review_votes
+from reelgauge.plans.conform import conform_film_votes, review_votes
 from reelgauge.plans.rules import BLOCK_COMPANY, REVIEW_COMPANY, TITLE_WIDTH
 from reelgauge.plans.summary import AVERAGE_TYPE, SUMMARY_KEYS, clip_to_widths, totals_by_title
 from reelgauge.plans.unify import fill_years, key_titles
+from reelgauge.sources.blocks import tally_blocks
 from reelgauge.sources.inputs import StudyInputs
 from reelgauge.storage.lineage import materialize
 
@@ -59,7 +60,7 @@ def _fact_counts(*staged: DataFrame) -> DataFrame:
 def stage_counts(inputs: StudyInputs) -> DataFrame:
     """For both companies, the number of rows at each step from the input to the summary."""
     reviews = materialize(review_votes(inputs))
-    films = materialize(film_votes(inputs.block_lines()))
+    films = materialize(tally_blocks(inputs.block_lines()))
     counts = []
     for company, raw, parsed in (
         (REVIEW_COMPANY, inputs.reviews(), reviews),

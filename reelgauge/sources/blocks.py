@@ -1,7 +1,11 @@
 """The block format: a ``film id:`` header line, then that film's ``user,rating,date`` details.
 
-Files are cut by size, so a block may run on through many files. Lines are given as
-``file_name``, ``line_no`` and ``line_text`` in any row order.
+Files are cut by size, so a block may run on through many files. Lines are given as ``file_name``,
+``line_no`` and ``line_text`` in any row order.
+
+Lines are never sorted. They are reduced to one row per *run* of neighbouring lines, and only the
+runs are put in order to carry each header forward. That cuts each run into *spans*, one for each
+header that governs some of its lines. A hit film is many spans, like as many small films.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,89 +13,155 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.text import to_int
 from reelgauge.operators.ordering import look_back
-from reelgauge.sources.files import LINE_ORDER, with_stretches
+from reelgauge.operators.tallies import WEIGHT, merge_tallies
+from reelgauge.sources.files import STRETCH, with_stretches
+from reelgauge.storage.lineage import materialize
 
 BLOCK_RATINGS_SCHEMA = (
     "file_name string, line_no bigint, movie_id bigint, user_id string, rating int, rated_on string"
 )
 
+# A run has 2 ** 6 lines, so that any choice of them is a 64-bit mask.
+_RUN_BITS = 6
+_RUN = ["run", *STRETCH]
+
 
 def is_header_line() -> Column:
-    return F.col("line_text").contains(":")
+    return F.contains("line_text", F.lit(":"))
 
 
 def parse_block_lines(lines: DataFrame) -> DataFrame:
     """Read each line on its own: a header gets ``header_id``, a detail its three fields."""
-    text, is_header, fields = F.col("line_text"), F.col("is_header"), F.col("_fields")
+    is_header = is_header_line()
+    header_id = to_int(F.substring_index("line_text", ":", 1), "bigint")
     return (
         with_stretches(lines)
-        .withColumns({"is_header": is_header_line(), "_fields": F.split(text, ",", 4)})
+        .withColumn("_fields", F.when(~is_header, F.split("line_text", ",", 4)))
         .withColumns(
             {
-                "header_id": F.when(is_header, to_int(F.substring_index(text, ":", 1), "bigint")),
-                "user_id": F.when(~is_header, F.get(fields, 0)),
-                "rating": F.when(~is_header, to_int(F.get(fields, 1))),
-                "rated_on": F.when(~is_header, F.get(fields, 2)),
+                "run": F.shiftright("line_no", _RUN_BITS),
+                "place": F.pmod("line_no", F.lit(2**_RUN_BITS)).cast("int"),
+                "is_header": is_header,
+                "header_id": F.when(is_header, header_id),
+                "user_id": F.get("_fields", 0),
+                "rating": to_int(F.get("_fields", 1)),
+                "rated_on": F.get("_fields", 2),
             }
         )
         .drop("_fields")
     )
 
 
+def _runs(parsed: DataFrame, *counted_by: str) -> DataFrame:
+    """Each run's ``headers`` in order, and ``masks`` of its lines by the given columns.
+
+    Neighbouring lines are combined before the shuffle. The runs are stored, so the lines are read
+    only once and their numbers need not be the same in another scan.
+    """
+    header_place = F.when(F.col("is_header"), F.col("place")).alias("header_place")
+    marks = parsed.groupBy(*_RUN, header_place, "header_id", *counted_by).agg(
+        F.expr("bit_or(shiftleft(1L, place)) AS mask")
+    )
+    header = F.when(F.isnotnull("header_place"), F.struct("header_place", "header_id"))
+    return materialize(
+        marks.groupBy(*_RUN).agg(
+            F.sort_array(F.collect_list(header)).alias("headers"),
+            F.collect_list(F.struct(*counted_by, "mask")).alias("masks"),
+            F.bit_or("mask").alias("present"),
+        )
+    )
+
+
+def _spans(runs: DataFrame) -> DataFrame:
+    """Cut runs into the places ``first_place`` to ``last_place`` that belong to one block.
+
+    ``block_no`` counts headers from 1, and is 0 before the first. ``movie_id`` is null there, and
+    also below a header with an unreadable id, which still ends the block above it. ``lines_before``
+    counts all lines before the run.
+    """
+    own = {
+        "last_header": F.array_max("headers"),
+        "n_headers": F.size("headers"),
+        "n_lines": F.bit_count("present"),
+    }
+    carried = look_back(
+        runs.withColumns(own),
+        [STRETCH, "run"],
+        last={"open_header": "last_header"},
+        total={"headers_before": "n_headers", "lines_before": "n_lines"},
+    )
+    return carried.selectExpr("*", "explode(sequence(0, n_headers)) AS span").selectExpr(
+        *runs.columns,
+        "lines_before",
+        "headers_before + span AS block_no",
+        "coalesce(get(headers, span - 1), open_header).header_id AS movie_id",
+        "coalesce(get(headers, span - 1).header_place, 0) AS first_place",
+        f"coalesce(get(headers, span).header_place, {2**_RUN_BITS}) - 1 AS last_place",
+    ).where("first_place <= last_place")
+
+
+def _count_in_span(mask: str) -> Column:
+    from_first = F.expr(f"shiftleft(-1L, first_place) & {mask}")
+    return F.bit_count(from_first.bitwiseAND(F.expr("~shiftleft(-2L, last_place)")))
+
+
 def attach_headers(parsed: DataFrame) -> DataFrame:
-    """Give each parsed line the ``movie_id`` of the nearest header before it.
+    """Give each parsed line its ``block_no``, its block's ``movie_id``, and its ``position``.
 
-    ``header_ok`` is null before the first header, and false below a header with an unreadable id.
-    Such a header still ends the block above it, so its details never go to the wrong film.
+    Positions count all lines in read order from 1. The lines are read twice, so they must come from
+    a table and not straight from a text scan. They stay unshuffled if the stored spans are small
+    enough for Spark to broadcast, and are otherwise joined run by run.
     """
-    is_header = F.col("is_header")
-    marked = parsed.withColumns(
-        {
-            "_ok": F.when(is_header, F.col("header_id").isNotNull()),
-            "_id": F.when(is_header, F.coalesce("header_id", F.lit(0))),
-        }
+    spans = materialize(_spans(_runs(parsed)).drop("headers", "masks"))
+    position = F.expr("lines_before + bit_count(present & ~shiftleft(-2L, place))")
+    return (
+        parsed.join(spans, _RUN)
+        .where("place BETWEEN first_place AND last_place")
+        .select(*parsed.columns, "block_no", "movie_id", position.alias("position"))
     )
-    filled = look_back(marked, LINE_ORDER, last={"header_ok": "_ok", "movie_id": "_id"})
-    movie_id = F.when(F.col("header_ok"), F.col("movie_id"))
-    return filled.withColumn("movie_id", movie_id).drop("_ok", "_id")
 
 
 def flatten_blocks(lines: DataFrame) -> DataFrame:
     """One row per detail with a whole-number rating and a readable header."""
     return (
         attach_headers(parse_block_lines(lines))
-        .where(F.col("header_ok") & F.col("rating").isNotNull())
+        .dropna(subset=["movie_id", "rating"])
         .select("file_name", "line_no", "movie_id", "user_id", "rating", "rated_on")
     )
 
 
+def tally_blocks(lines: DataFrame) -> DataFrame:
+    """The rows of ``flatten_blocks`` as tallies of film and rating, in one pass over the lines."""
+    masks = _spans(_runs(parse_block_lines(lines), "rating")).selectExpr("*", "inline(masks)")
+    counted = masks.dropna(subset=["movie_id", "rating"]).withColumn(WEIGHT, _count_in_span("mask"))
+    return merge_tallies(counted.where(f"{WEIGHT} > 0"), "movie_id", "rating")
+
+
 def index_blocks(lines: DataFrame) -> DataFrame:
     """One row per header: its place in the input, and how many lines and files its block has."""
-    is_header = F.col("is_header")
-    counted = look_back(
-        parse_block_lines(lines).withColumns({"_header": is_header.cast("int"), "_line": F.lit(1)}),
-        LINE_ORDER,
-        total={"headers_before": "_header", "lines_before": "_line"},
-    )
+    position = F.expr("lines_before + bit_count(present & ~shiftleft(-1L, first_place)) + 1")
     per_file = (
-        counted.withColumn("block_no", F.col("headers_before") + F.col("_header"))
-        .where(F.col("block_no") > 0)
-        .groupBy("block_no", "file_name")
+        _spans(_runs(parse_block_lines(lines)))
+        .withColumn("n_lines", _count_in_span("present"))
+        .where("block_no > 0 AND n_lines > 0")
+        .groupBy("block_no", "movie_id", "file_name")
         .agg(
-            F.max(F.when(is_header, F.col("line_no"))).alias("line_no"),
-            F.min("lines_before").alias("lines_before"),
-            F.max("header_id").alias("movie_id"),
-            F.count_if(~is_header).alias("n_details"),
+            F.min(F.shiftleft("run", _RUN_BITS) + F.col("first_place")).alias("line_no"),
+            F.min(position).alias("start_position"),
+            F.sum("n_lines").alias("n_lines"),
         )
     )
-    blocks = per_file.groupBy("block_no").agg(
-        F.min("file_name").alias("file_name"),
-        F.max("line_no").alias("line_no"),
-        (F.min("lines_before") + 1).alias("start_position"),
-        F.max("movie_id").alias("movie_id"),
-        F.sum("n_details").alias("n_details"),
+    blocks = per_file.groupBy("block_no", "movie_id").agg(
+        F.min(F.struct("start_position", "file_name", "line_no")).alias("header"),
+        (F.sum("n_lines") - 1).alias("n_details"),
         F.count("*").alias("n_files"),
     )
     return blocks.select(
-        "file_name", "line_no", "block_no", "start_position", "movie_id", "n_details", "n_files"
+        "header.file_name",
+        "header.line_no",
+        "block_no",
+        "header.start_position",
+        "movie_id",
+        "n_details",
+        "n_files",
     )

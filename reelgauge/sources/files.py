@@ -9,20 +9,21 @@ from pyspark.sql.types import IntegralType, StructType
 from reelgauge.functions.text import to_int
 from reelgauge.operators.groups import union_all
 from reelgauge.operators.ordering import look_back
+from reelgauge.storage.lineage import materialize
 
-# Read order of lines, from coarse to fine. A stretch is a piece of a file that fits one task.
-LINE_ORDER = ("file_name", "stretch", "line_no")
-LINES_PER_STRETCH = 65_536
+# A stretch is a piece of a file that fits one task: an input split, or 2 ** 20 numbered lines.
+STRETCH = ("file_name", "stretch")
+_STRETCH_BITS = 20
 
 _UNQUOTED = {"quote": ""}
 _QUOTED = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
-def with_stretches(lines: DataFrame, lines_per_stretch: int = LINES_PER_STRETCH) -> DataFrame:
+def with_stretches(lines: DataFrame) -> DataFrame:
     """Cut numbered lines into stretches, unless they came in stretches from a file scan."""
     if "stretch" in lines.columns:
         return lines
-    return lines.withColumn("stretch", F.floor(F.col("line_no") / lines_per_stretch))
+    return lines.withColumn("stretch", F.shiftright("line_no", _STRETCH_BITS))
 
 
 def with_origin(scan: DataFrame, full_path: bool = True) -> DataFrame:
@@ -42,19 +43,21 @@ def in_scan_order(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every line of every matching file; ``LINE_ORDER`` sorts them into read order."""
+    """Every line of every matching file; ``STRETCH`` and then ``line_no`` give the read order."""
     return in_scan_order(with_origin(spark.read.text(pattern)))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Make ``line_no`` each line's place in its file, from 1 and without gaps."""
-    counted = look_back(
-        with_stretches(lines).withColumn("_one", F.lit(1)),
-        levels=LINE_ORDER[1:],
-        groups=LINE_ORDER[:1],
-        total={"_earlier": "_one"},
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Store scanned lines, and make ``line_no`` each one's place in its file, from 1.
+
+    A stretch's numbers are consecutive already, so they only have to be shifted.
+    """
+    lines = materialize(scanned)
+    sizes = lines.groupBy(*STRETCH).agg(F.min("line_no").alias("first"), F.count("*").alias("size"))
+    placed = look_back(sizes, ["stretch"], groups=["file_name"], total={"earlier": "size"})
+    return lines.join(materialize(placed), list(STRETCH)).selectExpr(
+        "file_name", "earlier + line_no - first + 1 AS line_no", "line_text"
     )
-    return counted.withColumn("line_no", F.col("_earlier") + 1).drop("_one", "_earlier")
 
 
 def read_with_headers(

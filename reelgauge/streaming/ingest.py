@@ -15,7 +15,6 @@ from reelgauge.sources.files import in_scan_order, number_lines, with_origin
 from reelgauge.sources.inputs import TABLE_SCHEMAS
 from reelgauge.sources.reviews import REVIEW_COLUMNS
 from reelgauge.storage.folders import read_marker, write_marker
-from reelgauge.storage.lineage import materialize_measured
 from reelgauge.storage.sinks import literal_rows, read_if_present, replace_parquet
 from reelgauge.streaming.base import StreamJob
 
@@ -54,12 +53,12 @@ class BlockIngest(StreamJob):
     def _take(self, batch: DataFrame, batch_no: int) -> None:
         left_off = json.loads(read_marker(self.spark, self._marker(batch_no - 1)) or "{}")
         header = F.struct("file_name", "line_no", "line_text")
-        lines, seen = materialize_measured(
-            number_lines(in_scan_order(batch)).drop("stretch"),
-            first_file=F.min("file_name"),
-            last_file=F.max("file_name"),
-            header=F.max(F.when(is_header_line(), header)),
-        )
+        lines = number_lines(in_scan_order(batch))
+        seen = lines.agg(
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+            F.max(F.when(is_header_line(), header)).alias("header"),
+        ).first()
         if seen["first_file"] is not None and seen["first_file"] <= left_off.get("last_file", ""):
             raise ValueError(f"{seen['first_file']} arrived after {left_off['last_file']}")
         if "header" in left_off:
