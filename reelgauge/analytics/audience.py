@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.calendar import day_number, month_number
 from reelgauge.functions.numbers import on_scale
 from reelgauge.maintenance.feed import distinct_ratings
-from reelgauge.operators.joins import SaltedRows
+from reelgauge.operators.joins import salted_join
 from reelgauge.storage.lineage import materialize
 
 
@@ -45,8 +45,7 @@ def profiles(ratings: DataFrame) -> DataFrame:
     films = materialize(rating_totals(ratings, "movie_id"))
     peers = F.try_divide(F.col("rating_sum") - F.col("rating"), F.col("n_ratings") - 1)
     days = (
-        SaltedRows.of(ratings, "movie_id", spread_by="user_id")
-        .join(films)
+        salted_join(ratings, films, "movie_id", spread_by="user_id")
         .groupBy("user_id", "rated_on")
         .agg(
             F.count("*").alias("n_own"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.text import empty_to_null
 from reelgauge.functions.titles import title_key
 from reelgauge.operators.graphs import connected_components
-from reelgauge.operators.joins import SaltedRows
+from reelgauge.operators.joins import salted_join
 from reelgauge.storage.lineage import materialize
 
 
@@ -33,11 +33,8 @@ def product_groups(reviews: DataFrame) -> DataFrame:
     )
     holders = traits.dropna()
     hubs = materialize(holders.groupBy("trait").agg(F.min("node").alias("target")))
-    edges = SaltedRows.of(holders, "trait", spread_by="node").join(hubs)
+    edges = salted_join(holders, hubs, "trait", spread_by="node")
     labelled = materialize(connected_components(traits.select("node").distinct(), edges))
     sizes = labelled.groupBy("component").agg(F.count("*").alias("group_size"))
-    return (
-        SaltedRows.of(labelled, "component", spread_by="node")
-        .join(sizes)
-        .select(F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size")
-    )
+    sized = salted_join(labelled, sizes, "component", spread_by="node")
+    return sized.selectExpr("node AS product_id", "component AS group_id", "group_size")

@@ -1,66 +1,37 @@
 """Split ratings into an overall mean, a film's merit and a rater's generosity."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.concurrency import run_together
-from reelgauge.functions.numbers import MIDDLE_RATING
-from reelgauge.operators.joins import SaltedRows
-from reelgauge.storage.lineage import materialize, materialize_measured
-
-# Sweeps that share one plan, and with it one shuffle of the ratings by film and one by rater.
-_SWEEPS_PER_PLAN = 5
-
-
-@dataclass(frozen=True)
-class RatingMatrix:
-    """Stored ratings, ready to be joined by film or by rater whichever of them are hot."""
+from reelgauge.models.matrix import RatingMatrix, rating_matrix
+from reelgauge.storage.lineage import materialize
 
-    rows: DataFrame
-    mean: float
-    by_film: SaltedRows
-    by_rater: SaltedRows
-
-    @classmethod
-    def of(cls, ratings: DataFrame) -> "RatingMatrix":
-        rows, measured = materialize_measured(ratings, mean=F.avg("rating"))
-        by_film, by_rater = run_together(
-            rows.sparkSession,
-            lambda: SaltedRows.of(rows, "movie_id", spread_by="user_id"),
-            lambda: SaltedRows.of(rows, "user_id", spread_by="movie_id"),
-        )
-        return cls(rows, measured["mean"] or MIDDLE_RATING, by_film, by_rater)
 
+def fit_offsets(
+    matrix: RatingMatrix, sweeps: int, prior_votes: float
+) -> tuple[DataFrame, DataFrame]:
+    """The films' and the raters' ``offset``, each with ``n_ratings`` and ``avg_rating``.
 
-def _offsets(ratings: DataFrame, key: str, mean: float, prior_votes: float) -> DataFrame:
-    """Per key, the mean of what ``offset`` leaves unexplained, drawn towards 0 by prior votes."""
-    unexplained = F.sum(F.col("rating") - mean - F.col("offset"))
-    return ratings.groupBy(key).agg(
+    In turn, each side's offset becomes the mean of what the other side's leaves unexplained, drawn
+    towards 0 by some prior votes. The films are stored; the raters are left to be computed.
+    """
+    unexplained = F.sum(F.col("rating") - matrix.mean - F.col("offset"))
+    measures = (
         F.count("*").alias("n_ratings"),
         F.avg("rating").alias("avg_rating"),
         (unexplained / (F.count("*") + prior_votes)).alias("offset"),
     )
-
-
-def fit_offsets(
-    matrix: RatingMatrix, sweeps: int, prior_votes: float
-) -> tuple[DataFrame, DataFrame]:
-    """The films' and the raters' ``offset``, fitted in turn, with ``n_ratings`` and ``avg_rating``."""
     ratings = matrix.rows.withColumn("offset", F.lit(0.0))
-    for sweep in range(1, sweeps + 1):
-        films = _offsets(ratings, "movie_id", matrix.mean, prior_votes)
-        if sweep == sweeps or sweep % _SWEEPS_PER_PLAN == 0:
-            films = materialize(films)
-        ratings = matrix.by_film.join(films.select("movie_id", "offset"))
-        raters = _offsets(ratings, "user_id", matrix.mean, prior_votes)
-        ratings = matrix.by_rater.join(raters.select("user_id", "offset"))
+    for _ in range(sweeps):
+        films = materialize(ratings.groupBy("movie_id").agg(*measures))
+        ratings = matrix.with_films(films.select("movie_id", "offset"))
+        raters = ratings.groupBy("user_id").agg(*measures)
+        ratings = matrix.with_raters(raters.select("user_id", "offset"))
     return films, raters
 
 
 def film_scores(ratings: DataFrame, sweeps: int = 10, prior_votes: float = 5) -> DataFrame:
     """Each film's plain mean, and its score had its raters been of average generosity."""
-    matrix = RatingMatrix.of(ratings.select("movie_id", "user_id", "rating"))
-    films, _ = fit_offsets(matrix, sweeps, prior_votes)
+    with rating_matrix(ratings.select("movie_id", "user_id", "rating")) as matrix:
+        films, _ = fit_offsets(matrix, sweeps, prior_votes)
     return films.withColumn("score", F.col("offset") + matrix.mean).drop("offset")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.concurrency import run_together
 from reelgauge.functions.numbers import clamp_to_scale
-from reelgauge.models.offsets import RatingMatrix, fit_offsets
-from reelgauge.operators.joins import SaltedRows
+from reelgauge.models.matrix import rating_matrix
+from reelgauge.models.offsets import fit_offsets
+from reelgauge.operators.joins import Salting
 from reelgauge.operators.ordering import number_rows
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.sinks import literal_rows, read_parquet, replace_parquet
@@ -17,11 +18,8 @@ from reelgauge.storage.sinks import literal_rows, read_parquet, replace_parquet
 _SIDE_SCHEMA = "{} bigint, n_ratings bigint, offset double, taste array<float>"
 
 
-def _attach(by_film: SaltedRows, films: DataFrame, raters: DataFrame) -> DataFrame:
-    """Give each rating the structs ``film`` and ``rater``, null where they are unknown."""
-    return by_film.join(films.select("movie_id", F.struct("*").alias("film")), "left").join(
-        raters.select("user_id", F.struct("*").alias("rater")), "user_id", "left"
-    )
+def _packed(side: DataFrame, key: str, name: str) -> DataFrame:
+    return side.select(key, F.struct("*").alias(name))
 
 
 @dataclass(frozen=True)
@@ -38,27 +36,28 @@ class RatingPredictor:
     ) -> "RatingPredictor":
         """Fit the offsets, and then factorise what they leave unexplained."""
         spark = ratings.sparkSession
-        matrix = RatingMatrix.of(ratings.select("movie_id", "user_id", "rating"))
-        film_offsets, rater_offsets = fit_offsets(matrix, sweeps=1, prior_votes=3)
-        # The factorisation takes 32-bit ids only, so both sides get dense numbers.
-        films, raters = run_together(
-            spark,
-            lambda: materialize(number_rows(film_offsets, "movie_id", "id")),
-            lambda: materialize(number_rows(materialize(rater_offsets), "user_id", "id")),
-        )
-        expected = matrix.mean + F.col("film.offset") + F.col("rater.offset")
-        residuals = _attach(matrix.by_film, films, raters).select(
-            F.col("rater.id").alias("user"),
-            F.col("film.id").alias("item"),
-            (F.col("rating") - expected).alias("rating"),
-        )
-        if films.isEmpty():
-            no_taste = F.lit(None).cast("array<float>")
-            return cls(matrix.mean, *(side.withColumn("taste", no_taste) for side in (films, raters)))
+        with rating_matrix(ratings.select("movie_id", "user_id", "rating")) as matrix:
+            film_offsets, rater_offsets = fit_offsets(matrix, sweeps=1, prior_votes=3)
+            # The factorisation takes 32-bit ids only, so both sides get dense numbers.
+            films, raters = run_together(
+                spark,
+                lambda: materialize(number_rows(film_offsets, "movie_id", "id")),
+                lambda: materialize(number_rows(materialize(rater_offsets), "user_id", "id")),
+            )
+            if films.isEmpty():
+                no_taste = {"taste": F.lit(None).cast("array<float>")}
+                return cls(matrix.mean, films.withColumns(no_taste), raters.withColumns(no_taste))
 
-        blocks = spark.sparkContext.defaultParallelism
-        learner = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=0)
-        factors = learner.setNumBlocks(blocks).fit(residuals)
+            rated = matrix.with_raters(_packed(raters, "user_id", "rater"))
+            expected = matrix.mean + F.col("film.offset") + F.col("rater.offset")
+            residuals = matrix.by_film.join(rated, _packed(films, "movie_id", "film")).select(
+                F.col("rater.id").alias("user"),
+                F.col("film.id").alias("item"),
+                (F.col("rating") - expected).alias("rating"),
+            )
+            learner = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=0)
+            blocks = spark.sparkContext.defaultParallelism
+            factors = learner.setNumBlocks(blocks).fit(materialize(residuals))
         return cls(
             matrix.mean,
             films.join(factors.itemFactors.toDF("id", "taste"), "id"),
@@ -88,12 +87,15 @@ class RatingPredictor:
 
         An unseen film or rater counts as an average one.
         """
-        by_film = SaltedRows.of(pairs, "movie_id", spread_by="user_id")
+        by_film = Salting.measure(pairs, "movie_id", spread_by="user_id")
+        by_rater = Salting.measure(pairs, "user_id", spread_by="movie_id")
+        joined = by_rater.join(pairs, _packed(self.raters, "user_id", "rater"), "left")
+        joined = by_film.join(joined, _packed(self.films, "movie_id", "film"), "left")
         products = F.zip_with("film.taste", "rater.taste", lambda a, b: a * b)
         fit = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
         parts = (F.coalesce(part, F.lit(0.0)) for part in ("film.offset", "rater.offset", fit))
         known = [F.col(f"{side}.n_ratings") >= well_known_from for side in ("film", "rater")]
-        return _attach(by_film, self.films, self.raters).select(
+        return joined.select(
             *pairs.columns,
             (known[0] & known[1]).eqNullSafe(True).alias("well_known"),
             clamp_to_scale(self.mean + sum(parts)).alias("predicted"),

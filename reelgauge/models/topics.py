@@ -1,12 +1,15 @@
 """Discover the themes of the reviews, and how each theme bears on a title's rating.
 
-Themes are groups of words that tend to appear in the same reviews, found by latent semantic
-analysis. Two kinds of words are set aside first, both recognised from the data: stock phrases,
-which are everywhere, and verdicts such as "superb", which give the rating away.
+Themes are groups of words that tend to appear in the same reviews, found by spectral clustering
+of their pointwise mutual information. Two kinds of words are set aside first, both recognised from
+the data: stock phrases, which are everywhere, and verdicts such as "superb", which give the rating
+away.
 """
 
 import numpy as np
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,10 @@ VOCABULARY_SIZE = 1024
 STOCK_PHRASE_SHARE = 0.12
 # A word is a verdict if more than this share of its reviews would need other stars to be typical.
 VERDICT_DISTANCE = 0.15
-WORDS_PER_LABEL = 6
+# A word stays in its theme if it has this share of the pull of the theme's strongest word.
+WEAKEST_PULL = 0.4
+WORDS_PER_LABEL = 8
+_PRIOR_MEETINGS = 2
 _ANY_TOPIC = -1
 
 
@@ -45,26 +51,42 @@ def _vocabulary(texts: DataFrame, reviews_per_star: list[int]) -> list[str]:
     return [row.word for row in subjects.orderBy(F.desc("n_uses"), "word").take(VOCABULARY_SIZE)]
 
 
-def _word_directions(texts: DataFrame, vocabulary: list[str], dimensions: int) -> np.ndarray:
-    """One short vector per word; words that are used together point the same way."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(texts))
-    return PCA(k=dimensions, inputCol="unit", outputCol="reduced").fit(vectors).pc.toArray()
+def _co_occurrences(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How many reviews hold each two different words of the vocabulary."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="uses")
+    vectors = MLUtils.convertVectorColumnsFromML(counter.transform(texts).select("uses"))
+    return RowMatrix(vectors).computeGramianMatrix().toArray() * (1 - np.eye(len(vocabulary)))
 
 
-def _cluster_directions(vectors: np.ndarray, n_clusters: int, steps: int = 20) -> np.ndarray:
-    """Spherical k-means on the vocabulary, seeded with the strongest words that disagree most."""
+def _word_vectors(together: np.ndarray, max_topics: int) -> np.ndarray:
+    """One short vector per word; words that meet more often than by chance point the same way.
+
+    The vectors end where the spectrum drops most, and n directions can tell n + 1 themes apart.
+    """
+    totals = together.sum(axis=1)
+    by_chance = np.outer(totals, totals) / max(totals.sum(), 1)
+    affinity = np.log((together + _PRIOR_MEETINGS) / (by_chance + _PRIOR_MEETINGS))
+    np.fill_diagonal(affinity, 0)
+    strengths, directions = (part[..., ::-1] for part in np.linalg.eigh(affinity))
+    size = np.diff(strengths[:max_topics]).argmin() + 1
+    return directions[:, :size] * np.sqrt(strengths[:size].clip(min=0))
+
+
+def _cluster_directions(vectors: np.ndarray, steps: int = 20) -> list[np.ndarray]:
+    """Spherical k-means; returns each cluster's row numbers, without those that barely belong."""
+    n_clusters = vectors.shape[1] + 1
     centres = vectors[[np.linalg.norm(vectors, axis=1).argmax()]]
     while len(centres) < n_clusters:
         centres = np.vstack([centres, vectors[(vectors @ centres.T).max(axis=1).argmin()]])
     for _ in range(steps):
         centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
-        labels = (vectors @ centres.T).argmax(axis=1)
-        centres = np.eye(n_clusters)[labels].T @ vectors
-    return labels
+        members = np.eye(n_clusters)[(vectors @ centres.T).argmax(axis=1)].T
+        centres = members @ vectors
+    pulls = members * (centres @ vectors.T)
+    return [np.flatnonzero(pull > WEAKEST_PULL * pull.max()) for pull in pulls if pull.any()]
 
 
-def learn_topics(reviews: DataFrame, n_topics: int = 6) -> tuple[DataFrame, list[list[str]]]:
+def learn_topics(reviews: DataFrame, max_topics: int = 20) -> tuple[DataFrame, list[list[str]]]:
     """The reviews with their distinct ``words``, and each topic's words, commonest first."""
     texts, per_star = materialize_measured(
         reviews.withColumn("words", F.array_distinct(review_words())).drop(
@@ -73,13 +95,10 @@ def learn_topics(reviews: DataFrame, n_topics: int = 6) -> tuple[DataFrame, list
         **{f"star_{star}": F.count_if(F.col("rating") == star) for star in STARS},
     )
     vocabulary = _vocabulary(texts, [per_star[f"star_{star}"] for star in STARS])
-    if len(vocabulary) <= n_topics:
+    if len(vocabulary) < 2:
         return texts, [[word] for word in vocabulary]
-    labels = _cluster_directions(_word_directions(texts, vocabulary, n_topics), n_topics)
-    topics: dict[int, list[str]] = {}
-    for word, label in zip(vocabulary, labels):
-        topics.setdefault(label, []).append(word)
-    return texts, list(topics.values())
+    clusters = _cluster_directions(_word_vectors(_co_occurrences(texts, vocabulary), max_topics))
+    return texts, [[vocabulary[row] for row in rows] for rows in sorted(clusters, key=min)]
 
 
 def topic_ratings(texts: DataFrame, topics: list[list[str]]) -> DataFrame:
@@ -92,7 +111,10 @@ def topic_ratings(texts: DataFrame, topics: list[list[str]]) -> DataFrame:
         F.when(F.arrays_overlap("words", F.lit(members)), topic)
         for topic, members in enumerate(topics)
     )
-    mentions = texts.withColumn("topic", F.explode(F.array(F.lit(_ANY_TOPIC), *touched)))
+    topical = F.filter("words", lambda word: word.isin([w for members in topics for w in members]))
+    mentions = texts.withColumn("words", topical).withColumn(
+        "topic", F.explode(F.array(F.lit(_ANY_TOPIC), *touched))
+    )
     rating = F.col("rating")
     cells = (
         tally(mentions.dropna(subset="topic"), "product_title", "product_category", "topic", rating)

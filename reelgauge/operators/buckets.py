@@ -36,14 +36,16 @@ def separate_crowded(
     return cheap, members.join(buckets.where("crowded"), "bucket", "semi")
 
 
-def pair_up(members: DataFrame, keys: list[str], *columns: str) -> DataFrame:
-    """Join probes with targets on ``keys``; ``columns`` come as ``probe_…`` and ``target_…``."""
+def one_side(members: DataFrame, side: str, keys: list[str], *columns: str) -> DataFrame:
+    """The ``probe`` or the ``target`` members, with the side's name in front of ``columns``."""
+    chosen = members.where(F.col("is_probe") == (side == "probe"))
+    return chosen.select(*keys, *columns).toDF(*keys, *(f"{side}_{name}" for name in columns))
 
-    def side(name: str, chosen: Column) -> DataFrame:
-        return members.where(chosen).select(*keys, *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
-    is_probe = F.col("is_probe")
-    return side("probe", is_probe).join(side("target", ~is_probe), keys)
+def pair_up(members: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """Join probes with targets on ``keys``; ``columns`` come as ``probe_…`` and ``target_…``."""
+    probes, targets = (one_side(members, side, keys, *columns) for side in ("probe", "target"))
+    return probes.join(targets, keys)
 
 
 def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.groups import union_all
-from reelgauge.operators.joins import SaltedRows
+from reelgauge.operators.joins import Salting
 from reelgauge.storage.lineage import materialize, materialize_counted, materialize_measured
 
 
@@ -111,20 +111,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float = 0
 
     common = 1 / counts["nodes"]
     sinks_received = 0.0
-    with SaltedRows.of(links, "node", spread_by="target").pinned() as by_source:
+    by_source = Salting.measure(links, "node", spread_by="target")
+    with by_source.pinned(links) as cached:
         for _ in range(passes):
+            values = state.select("node", (F.col("received") + common).alias("value"))
             passed_on = (
-                by_source.join(state.select("node", (F.col("received") + common).alias("value")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.sum(F.col("share") * F.col("value")).alias("received"),
-                    F.max("is_sink").alias("is_sink"),
-                )
+                by_source.join(cached, values)
+                .groupBy("target")
+                .agg(F.expr("sum(share * value)"), F.max("is_sink"))
+                .toDF("node", "received", "is_sink")
             )
             in_sinks = sinks_received + common * counts["sinks"]
             common = (1 - damping + damping * in_sinks) / counts["nodes"]
             state, measured = materialize_measured(
-                passed_on, sinks=F.sum(F.when(F.col("is_sink"), F.col("received")).otherwise(0.0))
+                passed_on, sinks=F.expr("sum(if(is_sink, received, 0))")
             )
             sinks_received = measured["sinks"]
     return state.select("node", (F.col("received") + common).alias("score"))

@@ -12,14 +12,14 @@ def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
-def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deal rows out evenly before work that costs far more than their size suggests.
+def spread(rows: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Deal rows out evenly, or by a unique key, before work that costs more than their size says.
 
     The number of partitions is stated, by default that of a shuffle, because adaptive execution
     would choose it by bytes.
     """
     setting = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return rows.repartition(partitions or int(setting))
+    return rows.repartition(partitions or int(setting), *by)
 
 
 def greatest_per_key(

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,66 +10,83 @@ from pyspark.sql import functions as F
 from reelgauge.storage.lineage import materialize_counted
 
 ROWS_PER_SHARD = 500_000
-# Bounds the broadcast list of salted keys. A key beyond it holds under a thousandth of the rows
-# and is joined unsalted, with the same result.
-MAX_HOT_KEYS = 1000
-
-_SHARD = "_shard"
-_N_SHARDS = "_n_shards"
+# Bounds the broadcast list of salted keys. A key beyond it holds under a ten-thousandth of the
+# rows and is joined unsalted, with the same result.
+MAX_HOT_KEYS = 10_000
+# Key sizes are estimated from about this many rows per shard.
+_PROBES_PER_SHARD = 1000
 
 
 @dataclass(frozen=True)
-class SaltedRows:
-    """Rows whose hot keys are cut into shards, as many as each key's own size calls for."""
+class Salting:
+    """Cuts each hot value of ``key`` into as many shards as its own size calls for.
+
+    A row's shard is a hash of ``spread_by``, so a retried task gives it the same one again.
+    """
 
-    rows: DataFrame
     key: str
+    spread_by: str
     hot_keys: DataFrame | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: str, spread_by: str, rows_per_shard: int = ROWS_PER_SHARD
-    ) -> "SaltedRows":
-        """Count the keys and salt the hot ones by a hash of ``spread_by``.
-
-        The salt is not random, so a retried task gives each row the same shard again. ``rows`` is
-        read twice and should be stored.
-        """
+    def measure(
+        cls, rows: DataFrame, key: str, spread_by: str, rows_per_shard: int | None = None
+    ) -> "Salting":
+        """Find the hot keys of stored rows. Their estimated sizes only decide where rows go."""
+        rows_per_shard = rows_per_shard or ROWS_PER_SHARD
+        probes = min(_PROBES_PER_SHARD, rows_per_shard)
         hot_keys, n_hot = materialize_counted(
-            rows.groupBy(key)
-            .agg(F.ceil(F.count("*") / rows_per_shard).alias(_N_SHARDS))
-            .where(F.col(_N_SHARDS) > 1)
-            .orderBy(F.desc(_N_SHARDS), key)
+            rows.sample(probes / rows_per_shard, seed=0)
+            .groupBy(key)
+            .agg(F.ceil(F.count("*") / probes).alias("_n_shards"))
+            .where("_n_shards > 1")
+            .orderBy(F.desc("_n_shards"), key)
             .limit(MAX_HOT_KEYS)
         )
-        if not n_hot:
-            return cls(rows, key, None)
-        shard = F.pmod(F.xxhash64(spread_by), F.coalesce(_N_SHARDS, F.lit(1)))
-        salted = rows.join(F.broadcast(hot_keys), key, "left").withColumn(_SHARD, shard)
-        return cls(salted.drop(_N_SHARDS), key, hot_keys)
+        return cls(key, spread_by, hot_keys if n_hot else None)
+
+    @property
+    def shard_keys(self) -> list[str]:
+        """The columns of salted rows whose groups each fit one task."""
+        return [self.key] if self.hot_keys is None else [self.key, self._shard]
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give rows their ``shard_keys``, unless they have them."""
+        if self.hot_keys is None or self._shard in rows.columns:
+            return rows
+        shard = F.pmod(F.xxhash64(self.spread_by), "_n_shards")
+        return self._with_shard_counts(rows).withColumn(self._shard, shard).drop("_n_shards")
 
-    def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join with ``values``, whose hot rows are copied to each shard."""
         if self.hot_keys is not None:
-            shards = F.sequence(F.lit(0), F.coalesce(_N_SHARDS, F.lit(1)) - 1)
-            values = values.join(F.broadcast(self.hot_keys), self.key, "left")
-            values = values.withColumn(_SHARD, F.explode(shards)).drop(_N_SHARDS)
-        return self.rows.join(values, self.shard_keys, how).drop(_SHARD)
+            shards = F.expr("explode(sequence(0, _n_shards - 1))")
+            values = self._with_shard_counts(values).withColumn(self._shard, shards)
+        return self.salt(rows).join(values, self.shard_keys, how).drop(self._shard, "_n_shards")
 
     @contextmanager
-    def pinned(self) -> Iterator["SaltedRows"]:
-        """Keep the rows cached in join order, so that repeated joins shuffle only the values.
+    def pinned(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Keep rows cached in join order, so that repeated joins shuffle only the values.
 
         A lost executor's part of the cache is rebuilt from the rows' source.
         """
         keys = self.shard_keys
-        cached = self.rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+        cached = self.salt(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
         try:
-            yield replace(self, rows=cached)
+            yield cached
         finally:
             cached.unpersist()
 
     @property
-    def shard_keys(self) -> list[str]:
-        """The columns of ``rows`` whose groups each fit one task."""
-        return [self.key] if self.hot_keys is None else [self.key, _SHARD]
+    def _shard(self) -> str:
+        return f"_{self.key}_shard"
+
+    def _with_shard_counts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hot_keys), self.key, "left").fillna({"_n_shards": 1})
+
+
+def salted_join(
+    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A single join of stored rows with one value per key."""
+    return Salting.measure(rows, key, spread_by).join(rows, values, how)

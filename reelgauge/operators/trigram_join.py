@@ -8,14 +8,16 @@ Duplicate Detection", 2008): similar texts must share one of their rarest trigra
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
-from reelgauge.functions.text import trigram_similarity, trigrams
+from reelgauge.functions.numbers import jaccard
+from reelgauge.functions.text import trigrams
 from reelgauge.operators.buckets import (
     COMPARISONS_PER_MEMBER,
     both_sides,
+    one_side,
     pair_up,
     separate_crowded,
 )
@@ -27,26 +29,30 @@ HASHES_PER_BAND = 6
 _SLACK = 1e-9
 
 
-def _band_signature(hashes: Column, band: Column) -> Column:
-    def smallest(slot: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: F.hash(h + band * HASHES_PER_BAND + slot)))
-
-    return F.xxhash64(band, *map(smallest, range(HASHES_PER_BAND)))
+def _band_members(texts: DataFrame, n_bands: int) -> DataFrame:
+    """Each text in one ``bucket`` per band."""
+    smallest = (F.min(F.hash("gram", "band", F.lit(slot))) for slot in range(HASHES_PER_BAND))
+    return (
+        texts.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .withColumn("gram", F.explode("grams"))
+        .groupBy("id", "is_probe", "size", "band")
+        .agg(F.xxhash64(*smallest).alias("bucket"))
+        .drop("band")
+    )
 
 
-def _prefix_candidates(members: DataFrame, threshold: float) -> DataFrame:
+def _prefix_candidates(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs in each bucket that share a trigram early enough to reach the threshold."""
-    grams = materialize(
-        members.select("text").distinct().withColumn("gram", F.explode(trigrams(F.col("text"))))
-    )
-    commonest_first = Window.partitionBy("text").orderBy(F.desc("count"), "gram")
+    grams = texts.select("id", "size", F.explode("grams").alias("gram"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "gram")
     prefixes = (
-        grams.join(materialize(grams.groupBy("gram").count()), "gram")
+        grams.join(members.select("id").distinct(), "id", "semi")
+        .join(materialize(grams.groupBy("gram").count()), "gram")
         .withColumn("n_left", F.row_number().over(commonest_first))
-        .withColumn("size", F.count("*").over(Window.partitionBy("text")))
         .where(F.col("n_left") >= threshold * F.col("size") - _SLACK)
     )
-    pairs = pair_up(members.join(prefixes, "text"), ["bucket", "gram"], "text", "n_left", "size")
+    indexed = members.join(prefixes, ["id", "size"])
+    pairs = pair_up(indexed, ["bucket", "gram"], "id", "size", "n_left")
     needed = threshold / (1 + threshold) * (F.col("probe_size") + F.col("target_size"))
     return pairs.where(F.least("probe_n_left", "target_n_left") >= needed - _SLACK)
 
@@ -63,23 +69,27 @@ def trigram_join(
     Both inputs have distinct rows of ``text``. A pair right on the threshold is found with
     probability ``recall``, and more similar pairs more surely still.
     """
-    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))
-    hashes = F.transform(trigrams(F.col("text")), lambda gram: F.hash(gram).cast("bigint"))
-    members = (
+    texts = materialize(
         spread(both_sides(probes, targets).where(F.length("text") >= 3))
-        .withColumn("hashes", hashes)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-        .select("is_probe", "text", _band_signature(F.col("hashes"), F.col("band")).alias("bucket"))
+        .withColumn("grams", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
+        .withColumns({"id": F.xxhash64("text", "is_probe"), "size": F.size("grams")})
     )
+    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))
+    members = _band_members(spread(texts, by=["id"]), n_bands)
     cheap, crowded = separate_crowded(members, comparisons_per_member)
-    candidates = [pair_up(cheap, ["bucket"], "text")]
+    sizes = F.col("probe_size"), F.col("target_size")
+    alike_in_size = F.least(*sizes) >= threshold * F.greatest(*sizes) - _SLACK
+    candidates = [pair_up(cheap, ["bucket"], "id", "size").where(alike_in_size)]
     if crowded is not None:
-        candidates.append(_prefix_candidates(crowded, threshold))
-    probe, target = F.col("probe_text"), F.col("target_text")
+        candidates.append(_prefix_candidates(crowded, texts, threshold))
+
+    pairs = union_all(*(found.select("probe_id", "target_id") for found in candidates)).distinct()
+    for side in ("probe", "target"):
+        pairs = pairs.join(one_side(texts, side, [], "id", "text", "size", "grams"), f"{side}_id")
+    shared = F.size(F.array_intersect("probe_grams", "target_grams"))
     return (
-        union_all(*(pairs.select(probe, target) for pairs in candidates))
-        .where(probe != target)
-        .distinct()
-        .withColumn("similarity", computed_once(trigram_similarity(probe, target)))
+        pairs.where("probe_text != target_text")
+        .withColumn("shared", computed_once(shared))
+        .select("probe_text", "target_text", jaccard(F.col("shared"), *sizes).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

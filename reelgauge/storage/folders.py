@@ -24,9 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/reelgauge/{label}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing has used yet, by default below the shared folder."""
+    parent = parent or f"{shared_folder(spark).rstrip('/')}/reelgauge"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def locate(spark: SparkSession, path: str):

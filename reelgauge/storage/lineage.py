@@ -4,18 +4,40 @@ A written table survives the loss of any executor. It also tells Spark the true
 so later joins broadcast them only if they are small, and can split a hot key if they are not.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.storage.folders import fresh_folder
+from reelgauge.storage.folders import fresh_folder, locate
 from reelgauge.storage.sinks import replace_parquet
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialised inside the block in a new folder, and remove that at the end.
+
+    Results must have been written elsewhere by then. Outside any scope, materialised rows stay, as
+    the frames that jobs return may still read them.
+    """
+    own_folder = fresh_folder(spark, "scratch")
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        files, location = locate(spark, own_folder)
+        files.delete(location, True)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
-    return replace_parquet(rows, fresh_folder(rows.sparkSession, "scratch/step"))
+    return replace_parquet(rows, fresh_folder(rows.sparkSession, "step", _scope_folder.get()))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
