@@ -26,7 +26,7 @@ _MARKER = (
     rf"|(?=[a-z]++ +{_UNIT})({'|'.join([*ORDINALS, *STRICT_SPELLINGS])}) +{_UNIT})"
 )
 # Brackets that do not open the title, and whatever follows a pipe.
-_ASIDES = r"(?<=.)(?:\([^()]*\)|\[[^\[\]]*\]|\|.*)"
+_ASIDES = r"(?!\A)(?:\([^()]*\)|\[[^\[\]]*\]|\|.*)"
 _FILLER = (
     rf"\b(?:[a-z']+ edition(?: [0-9]+)?|edition [0-9]+|box set|blu-?ray|dvd|vhs|collection"
     rf"|complete|extras|the|and|{_UNIT})\b"

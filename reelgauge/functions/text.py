@@ -31,7 +31,7 @@ def clip_text(text: Column, width: int | None) -> Column:
 def words(text: Column) -> Column:
     """The lower-case words of a text in order, without markup tags and entities."""
     plain = F.regexp_replace(F.lower(text), r"</?[a-z][^<>]*>|&#?\w+;", " ")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(plain, F.lit(r"\p{javaLetterOrDigit}+"), 0)
 
 
 def trigrams(text: Column) -> Column:

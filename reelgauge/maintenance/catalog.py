@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.calendar import hour_number
 from reelgauge.operators.graphs import follow_chains
 from reelgauge.operators.groups import greatest_per_key, union_all
+from reelgauge.operators.joins import salted_join
 from reelgauge.operators.ordering import look_back
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.versions import REMOVED, VersionedTable
@@ -135,3 +136,27 @@ def merge_destinations(changes: DataFrame) -> DataFrame:
         F.when(ended, F.col("hops")).alias("hops"),
         (~ended).alias("circular"),
     )
+
+
+def credit_survivors(ratings: DataFrame, destinations: DataFrame) -> DataFrame:
+    """For each film that others were merged into: its ratings before and after inheriting theirs.
+
+    Someone who rated several of those films counts once, with their latest rating. On a tie, the
+    survivor's own wins, and then that of the greatest id.
+    """
+    moves = destinations.where("NOT circular").select("movie_id", "final_movie_id")
+    survivors = moves.selectExpr("final_movie_id AS movie_id", "final_movie_id").distinct()
+    films = materialize(union_all(moves, survivors))
+    affected = salted_join(materialize(ratings), films, "movie_id", spread_by="user_id")
+    per_rater = greatest_per_key(
+        affected.withColumn("is_own", F.col("movie_id") == F.col("final_movie_id")),
+        ["user_id", "final_movie_id"],
+        ["rated_on", "is_own", "movie_id", "rating"],
+        F.max(F.when(F.col("is_own"), F.col("rating"))).alias("own_rating"),
+    )
+    return per_rater.groupBy(F.col("final_movie_id").alias("movie_id")).agg(
+        F.count("own_rating").alias("n_before"),
+        F.avg("own_rating").alias("avg_before"),
+        F.count("*").alias("n_after"),
+        F.avg("rating").alias("avg_after"),
+    )

@@ -121,6 +121,19 @@ SELECT movie_id, final_movie_id, hops, hops IS NULL AS circular
 FROM pointers LEFT JOIN ending USING (movie_id)
 """
 
+CREDIT_MERGED_RATINGS = f"""
+WITH moves AS MATERIALIZED (FROM ({RESOLVE_MERGED_FILMS}) WHERE NOT circular), credited AS (
+    SELECT *, coalesce(final_movie_id, movie_id) AS survivor, final_movie_id IS NULL AS is_own,
+           row_number() OVER (PARTITION BY survivor, user_id
+                              ORDER BY rated_on DESC, is_own DESC, movie_id DESC) = 1 AS stands
+    FROM ({CLEAN_BLOCK_RATINGS}) LEFT JOIN moves USING (movie_id)
+)
+SELECT survivor AS movie_id,
+       count(*) FILTER (is_own) AS n_before, avg(rating) FILTER (is_own) AS avg_before,
+       count(*) FILTER (stands) AS n_after, avg(rating) FILTER (stands) AS avg_after
+FROM credited WHERE survivor IN (SELECT final_movie_id FROM moves) GROUP BY survivor
+"""
+
 ARCHIVE_OLD_RATINGS = f"""
 SELECT CASE WHEN rated_on < DATE '2022-07-01' THEN 'archive' ELSE 'recent' END AS tier,
        CAST(year(rated_on) AS INTEGER) AS rated_year, count(*) AS n_ratings,

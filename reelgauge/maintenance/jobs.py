@@ -114,6 +114,13 @@ def resolve_merged_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.merge_destinations(Landing(spark, data_dir).changes())
 
 
+def credit_merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each surviving film's audience and mean change once its merges take effect."""
+    inputs = Landing(spark, data_dir)
+    destinations = catalog.merge_destinations(inputs.changes())
+    return catalog.credit_survivors(latest_ratings(inputs.block_lines()), destinations)
+
+
 def archive_old_ratings(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: date = ARCHIVE_CUTOFF
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from reelgauge.functions import expected_sql as text
 from reelgauge.functions.expected_sql import franchise_key, instalment, sequel_key
+from reelgauge.plans.expected_sql import LOAD_AVG_RATINGS
 from reelgauge.sources.expected_sql import LISTINGS
 
 _TITLES = "(SELECT DISTINCT product_title FROM reviews WHERE product_title IS NOT NULL)"
@@ -70,12 +71,34 @@ COMPARE_KEY_PROFILES = " UNION ALL ".join(
     for profile, key in _PROFILES.items()
 )
 
+
+def _within_two_typos(one: str, other: str) -> str:
+    return f"""
+    regexp_replace({one}, '[^0-9]', '', 'g') = regexp_replace({other}, '[^0-9]', '', 'g')
+    AND length({one}) >= 8 AND length({other}) >= 8
+    AND CASE WHEN abs(length({one}) - length({other})) <= 2
+             THEN levenshtein({one}, {other}) <= 2 END
+    """
+
+
 FUZZY_TITLE_MATCHES = f"""
 SELECT review_key, catalog_key, CAST(levenshtein(review_key, catalog_key) AS INTEGER) AS distance
-FROM ({_REVIEW_KEYS} EXCEPT {_CATALOG_KEYS}) JOIN (SELECT DISTINCT * FROM ({_CATALOG_KEYS}))
-  ON regexp_replace(review_key, '[^0-9]', '', 'g') = regexp_replace(catalog_key, '[^0-9]', '', 'g')
-WHERE length(review_key) >= 8 AND length(catalog_key) >= 8
-  AND CASE WHEN abs(length(review_key) - length(catalog_key)) <= 2 THEN distance <= 2 END
+FROM ({_REVIEW_KEYS} EXCEPT {_CATALOG_KEYS})
+JOIN (SELECT DISTINCT * FROM ({_CATALOG_KEYS})) ON {_within_two_typos("review_key", "catalog_key")}
+"""
+
+FIND_FALSE_EXCLUSIVES = f"""
+WITH titles AS MATERIALIZED (
+    SELECT company, title,
+           max(avg_rating) >= 4 AND count(*) OVER (PARTITION BY title) = 1 AS is_reported
+    FROM ({LOAD_AVG_RATINGS}) GROUP BY company, title
+)
+SELECT own.company, own.title, rival.title AS lookalike,
+       CAST(levenshtein(own.title, rival.title) AS INTEGER) AS distance
+FROM titles own JOIN titles rival
+  ON own.company <> rival.company AND {_within_two_typos("own.title", "rival.title")}
+WHERE own.is_reported
+QUALIFY row_number() OVER (PARTITION BY own.company, own.title ORDER BY distance, lookalike) = 1
 """
 
 LINK_PRODUCT_VARIANTS = f"""

@@ -9,6 +9,7 @@ from reelgauge.functions.titles import franchise_key, instalment, sequel_key
 from reelgauge.matching import keys, near_titles, works
 from reelgauge.matching.matcher import TitleMatcher
 from reelgauge.matching.variants import product_groups
+from reelgauge.plans.summary import study_summary
 from reelgauge.sources.inputs import Landing
 from reelgauge.storage.folders import fresh_folder
 
@@ -67,6 +68,11 @@ def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_titles.typo_matches(inputs.reviews(), inputs.catalog())
 
 
+def find_false_exclusives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag reported exclusives that the rival probably carries under a slightly different key."""
+    return near_titles.doubtful_exclusives(study_summary(Landing(spark, data_dir)))
+
+
 def approx_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest catalogue titles for review titles that have words more, fewer or in another order."""
     inputs = Landing(spark, data_dir)

@@ -1,17 +1,29 @@
 """Pair review titles with catalogue titles that their keys miss by a little."""
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.titles import title_key
 from reelgauge.operators.edit_distance import edit_distance_join
-from reelgauge.operators.groups import union_all
+from reelgauge.operators.groups import top_per_group, union_all
+from reelgauge.plans.reports import exclusives
+from reelgauge.plans.rules import BLOCK_COMPANY, REVIEW_COMPANY
 from reelgauge.operators.trigram_join import trigram_join
 from reelgauge.storage.lineage import materialize
 
+MAX_TYPOS = 2
+# Shorter keys are left out, as a few edits turn them into anything.
+MIN_KEY_LENGTH = 8
 _PAIR_NAMES = {"probe_text": "review_key", "target_text": "catalog_key"}
 
 
+def _digits(key: str) -> Column:
+    """What must agree exactly, so that one season is not taken for a typo of the next."""
+    return F.regexp_replace(key, "[^0-9]+", "")
+
+
 def _keys(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each key once as ``text``, with whether it is ``reviewed`` and whether it is ``listed``."""
     titles = union_all(
@@ -26,21 +38,32 @@ def _keys(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def typo_matches(
-    reviews: DataFrame, catalog: DataFrame, max_distance: int = 2, min_length: int = 8
-) -> DataFrame:
-    """Every catalogue key within a few typing errors of a review key that has no exact match.
-
-    Digits must agree, so that one season is not taken for a typo of the next. Short keys are left
-    out, as a few edits turn them into anything.
-    """
-    keys = _keys(reviews, catalog).where(F.length("text") >= min_length)
-    keys = keys.select("text", F.regexp_replace("text", "[^0-9]+", "").alias("block"), "listed")
-    unmatched, listed = (keys.where(F.col("listed") == side).drop("listed") for side in (False, True))
-    pairs = edit_distance_join(unmatched, listed, max_distance)
+def typo_matches(reviews: DataFrame, catalog: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
+    """Every catalogue key within a few typing errors of a review key that has no exact match."""
+    keys = _keys(reviews, catalog).where(F.length("text") >= MIN_KEY_LENGTH)
+    unmatched, listed = (
+        keys.where(side).select("text", _digits("text").alias("block"))
+        for side in ("NOT listed", "listed")
+    )
+    pairs = edit_distance_join(unmatched, listed, max_typos)
     return pairs.drop("block").withColumnsRenamed(_PAIR_NAMES)
 
 
+def doubtful_exclusives(summary: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
+    """The well-rated exclusives for which the rival has a ``lookalike``; the nearest is named."""
+    summary = materialize(summary.where(F.length("title") >= MIN_KEY_LENGTH))
+    claimed, carried = [], []
+    for company, rival in permutations([REVIEW_COMPANY, BLOCK_COMPANY]):
+        block = F.struct(F.lit(company).alias("company"), _digits("title")).alias("block")
+        text = F.col("title").alias("text")
+        claimed.append(exclusives(summary, company, rival).select(text, block))
+        carried.append(summary.where(F.col("company") == rival).select(text, block))
+    pairs = edit_distance_join(
+        union_all(*claimed).distinct(), union_all(*carried).distinct(), max_typos
+    ).selectExpr("block.company", "probe_text AS title", "target_text AS lookalike", "distance")
+    return top_per_group(pairs, ["company", "title"], ["distance", "lookalike"]).drop("place")
+
+
 def reworded_matches(reviews: DataFrame, catalog: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Nearly all review and catalogue keys that differ but share most of their trigrams."""
     keys = _keys(reviews, catalog)

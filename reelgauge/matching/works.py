@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.spellings import spelling, stated_year
 from reelgauge.matching.matcher import TitleMatcher
+from reelgauge.matching.near_titles import MAX_TYPOS, MIN_KEY_LENGTH
 from reelgauge.operators.edit_distance import edit_distance_join
 from reelgauge.operators.graphs import follow_chains, relabel
 from reelgauge.operators.groups import greatest_per_key, spread, union_all
@@ -20,8 +21,6 @@ from reelgauge.operators.tallies import WEIGHT, merge_tallies, tally
 from reelgauge.plans.rules import BLOCK_COMPANY, REVIEW_COMPANY
 from reelgauge.storage.lineage import materialize
 
-MAX_TYPOS = 2
-MIN_NAME_LENGTH = 8
 # Providers date one work up to this many years apart.
 YEAR_TOLERANCE = 2
 
@@ -68,7 +67,7 @@ def _with_spellings(listings: DataFrame) -> DataFrame:
 def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
     """The spelling (``target``) that each misspelling (``node``) most probably stands for."""
     spellings = materialize(
-        listings.where(F.length("spelling.name") >= MIN_NAME_LENGTH)
+        listings.where(F.length("spelling.name") >= MIN_KEY_LENGTH)
         .groupBy("family", F.col("spelling.name").alias("text"), F.col("spelling.numbers").alias("block"))
         .agg(
             F.struct(

@@ -13,7 +13,7 @@ from reelgauge.plans.rules import (
     REVIEW_COMPANY,
     StudyRules,
 )
-from reelgauge.plans.summary import average_by_title
+from reelgauge.plans.summary import average_by_title, study_summary
 from reelgauge.plans.unify import unified_votes, unify, write_fact
 from reelgauge.plans.warehouse import Warehouse, publish_summary
 from reelgauge.sources.inputs import Landing
@@ -24,8 +24,7 @@ from reelgauge.storage.sinks import export_delimited, replace_parquet
 
 
 def _summary(spark: SparkSession, data_dir: str, rules: StudyRules = BY_INSTALMENT) -> DataFrame:
-    """The summary straight from tallies; a report needs no fact folder."""
-    return average_by_title(unified_votes(Landing(spark, data_dir), rules), rules)
+    return study_summary(Landing(spark, data_dir), rules)
 
 
 def _exported(report: DataFrame, name: str, out: str | None) -> DataFrame:

@@ -20,6 +20,7 @@ from reelgauge.plans.warehouse import Warehouse
 from reelgauge.sources.inputs import StudyInputs
 from reelgauge.storage.database import Database
 from reelgauge.storage.folders import read_marker, write_marker
+from reelgauge.storage.lineage import scratch_scope
 from reelgauge.storage.sinks import read_parquet
 
 _log = logging.getLogger(__name__)
@@ -120,7 +121,8 @@ class MarketStudy:
             if read_marker(spark, self._marker(name)) == token:
                 _log.info("stage %s was finished by an earlier run", name)
                 return True
-            actions[name]()
+            with scratch_scope(spark):
+                actions[name]()
             write_marker(spark, self._marker(name), token)
             _log.info("stage %s finished", name)
             return False

@@ -8,6 +8,8 @@ from reelgauge.functions.numbers import exact_ratio
 from reelgauge.functions.text import clip_text
 from reelgauge.operators.tallies import WEIGHT, count_where, sum_where
 from reelgauge.plans.rules import BY_INSTALMENT, COMPANY_WIDTH, StudyRules
+from reelgauge.plans.unify import unified_votes
+from reelgauge.sources.inputs import StudyInputs
 
 SUMMARY_KEYS = ("company", "title", "year")
 AVERAGE_TYPE = DecimalType(3, 2)
@@ -47,3 +49,8 @@ def average_by_title(votes: DataFrame, rules: StudyRules = BY_INSTALMENT) -> Dat
     """The summary of fact tallies; a group without a usable rating has a null average."""
     average = exact_ratio(F.col("rating_sum"), F.col("n_ratings"), AVERAGE_TYPE, rules.rounding)
     return totals_by_title(votes, rules).select(*SUMMARY_KEYS, average.alias("avg_rating"), WEIGHT)
+
+
+def study_summary(inputs: StudyInputs, rules: StudyRules = BY_INSTALMENT) -> DataFrame:
+    """The summary of both sources straight from their tallies, with no fact folder in between."""
+    return average_by_title(unified_votes(inputs, rules), rules)

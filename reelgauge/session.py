@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A hit film is worth an extra shuffle: split its join partition whatever comes next.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The study has more generated classes than the default of 100, and reuses them across stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

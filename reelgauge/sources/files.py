@@ -42,9 +42,9 @@ def in_scan_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
     """Every line of every matching file; ``STRETCH`` and then ``line_no`` give the read order."""
-    return in_scan_order(with_origin(spark.read.text(pattern)))
+    return in_scan_order(with_origin(spark.read.text(list(patterns))))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from reelgauge.sources.files import read_headerless, read_lines, read_with_heade
 from reelgauge.sources.providers import parse_deliveries
 from reelgauge.sources.reviews import REVIEW_COLUMNS
 
-_LINES = "file_name string, line_no bigint, line_text string"
+LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 TABLE_SCHEMAS = {
-    "block_lines": _LINES,
-    "catalog_lines": _LINES,
-    "review_lines": _LINES,
+    "block_lines": LINE_SCHEMA,
+    "catalog_lines": LINE_SCHEMA,
+    "review_lines": LINE_SCHEMA,
     "reviews": ", ".join(f"{column} string" for column in REVIEW_COLUMNS),
     "staged_ratings": (
         "delivered_on date, rating string, release_year string, title string, company string"
@@ -76,8 +76,11 @@ class Landing:
     spark: SparkSession = field(repr=False)
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def reviews(self) -> DataFrame:
         return self.table("reviews")

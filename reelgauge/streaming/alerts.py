@@ -11,7 +11,7 @@ from reelgauge.functions.calendar import day_number
 from reelgauge.maintenance.catalog import RETIRING_CHANGES
 from reelgauge.maintenance.feed import distinct_ratings
 from reelgauge.storage.sinks import read_if_present
-from reelgauge.streaming.base import StreamJob
+from reelgauge.streaming.base import StreamJob, append_to
 
 _ALERT_SCHEMA = (
     "event_id bigint, change_id bigint, movie_id bigint, rating int, "
@@ -28,6 +28,8 @@ class RetiredFilmAlerts(StreamJob):
     Neither setting can change once the job has a checkpoint.
     """
 
+    watches = ("rating_feed", "catalog_changes")
+
     watch_days: int = 7
     salts: int = 32
 
@@ -53,7 +55,7 @@ class RetiredFilmAlerts(StreamJob):
             .where((F.col("rated_at") >= F.col("changed_at")) & (F.col("rated_at") < watch_end))
             .drop("period", "salt", "changed_at")
         )
-        return {"alerts": alerts.writeStream.format("parquet").option("path", f"{self.out}/alerts")}
+        return {"alerts": append_to(alerts, f"{self.out}/alerts")}
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, _ALERT_SCHEMA, f"{self.out}/alerts")

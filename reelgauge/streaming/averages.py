@@ -11,7 +11,7 @@ from reelgauge.maintenance.feed import RATING_KEYS, deciding_events
 from reelgauge.operators.groups import union_all
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.versions import REMOVED, VersionedTable
-from reelgauge.streaming.base import StreamJob
+from reelgauge.streaming.base import StreamJob, each_batch
 
 
 @dataclass(frozen=True)
@@ -23,22 +23,22 @@ class CurrentFilmAverages(StreamJob):
     its earlier ratings are never added up again.
     """
 
+    watches = ("rating_feed",)
+
     titles: DataFrame
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"averages": feed.writeStream.foreachBatch(self._merge)}
+        return {"averages": each_batch(feed, self._merge)}
 
     def result(self) -> DataFrame:
         return self._averages().read().drop("rating_sum")
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
         event = F.struct("rated_at", "event_id", "rating")
-        known = self._events().read(before=batch_no).join(batch, RATING_KEYS, "semi")
-        newer = materialize(
-            deciding_events(batch)
-            .join(known.select(*RATING_KEYS, event.alias("replaced")), RATING_KEYS, "left")
-            .where(F.col("replaced").isNull() | (event > F.col("replaced")))
-        )
+        latest = deciding_events(batch)
+        known = self._events().read(before=batch_no).join(latest, RATING_KEYS, "semi")
+        met = latest.join(known.select(*RATING_KEYS, event.alias("replaced")), RATING_KEYS, "left")
+        newer = materialize(met.where(F.isnull("replaced") | (event > F.col("replaced"))))
         run_together(
             self.spark,
             lambda: self._events().apply(newer, batch_no),

@@ -6,38 +6,42 @@ that is replayed after a stop replaces its own output and nothing is lost or dou
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from reelgauge.sources.inputs import TABLE_SCHEMAS
+from reelgauge.storage.lineage import scratch_scope
 
 # Bounds what one batch, and with it one task, has to take after a long pause.
 BYTES_PER_BATCH = 64 * 2**30
+_SECONDS_BETWEEN_CHECKS = 5
 
 
-def _watch(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+def each_batch(rows: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch and its number to a function, and clear away that function's scratch."""
 
+    def take_in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            take(batch, batch_no)
 
-def arriving_rows(
-    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """A stream of the Parquet files that arrive below a folder, in a landed table's schema."""
-    return _watch(spark, bytes_per_batch).schema(TABLE_SCHEMAS[table]).parquet(folder)
+    return rows.writeStream.foreachBatch(take_in_scope)
 
 
-def arriving_text(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of text files. Each batch takes all that are there, so none overtakes another."""
-    return _watch(spark, None).text(folder)
+def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", path)
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job whose results and checkpoints lie below ``out``; a new instance there resumes it."""
 
+    # The landed tables whose rows the job takes, each as Parquet files below a watched folder.
+    watches: ClassVar[tuple[str, ...]]
+
     spark: SparkSession
     out: str
 
@@ -49,19 +53,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *sources: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the queries, for example with ``processingTime="1 minute"``."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.out}/checkpoints/{name}")
-            for name, writer in self.writers(*sources).items()
-        ]
+    def read_arrivals(self, reader: DataStreamReader, table: str, folder: str) -> DataFrame:
+        bounded = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return bounded.schema(TABLE_SCHEMAS[table]).parquet(folder)
 
-    def catch_up(self, *sources: DataFrame) -> None:
-        """Process everything that has arrived, and stop."""
-        queries = self.start(*sources, availableNow=True)
+    def run(self, *folders: str, every: str | None = None) -> None:
+        """Process what has arrived and stop, or keep looking at an interval such as ``1 minute``.
+
+        If one of the job's queries fails, the others are stopped and its error is raised.
+        """
+        sources = [
+            self.read_arrivals(self.spark.readStream.option("recursiveFileLookup", True), *watched)
+            for watched in zip(self.watches, folders, strict=True)
+        ]
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        active = []
         try:
-            for query in queries:
-                query.awaitTermination()
+            for name, writer in self.writers(*sources).items():
+                checkpoint = f"{self.out}/checkpoints/{name}"
+                active.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            while active:
+                active = [q for q in active if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
         finally:
-            for query in queries:
+            for query in active:
                 query.stop()

@@ -19,12 +19,14 @@ from reelgauge.sources.inputs import TABLE_SCHEMAS
 from reelgauge.sources.providers import parse_deliveries
 from reelgauge.storage.sinks import read_if_present
 from reelgauge.storage.versions import REMOVED, VersionedTable
-from reelgauge.streaming.base import StreamJob
+from reelgauge.streaming.base import StreamJob, append_to, each_batch
 
 
 class BestExclusives(StreamJob):
     """The well-rated titles that have votes at exactly one provider."""
 
+    watches = ("staged_ratings",)
+
     def writers(self, staged: DataFrame) -> dict[str, DataStreamWriter]:
         is_shared = F.min("company") != F.max("company")
         is_poor = F.sum("rating") < GOOD_RATING * F.count("*")
@@ -38,7 +40,7 @@ class BestExclusives(StreamJob):
                 (is_shared | is_poor).alias(REMOVED),
             )
         )
-        return {"titles": titles.writeStream.outputMode("update").foreachBatch(self._table().apply)}
+        return {"titles": each_batch(titles, self._table().apply).outputMode("update")}
 
     def result(self) -> DataFrame:
         return self._table().read()
@@ -52,6 +54,8 @@ class BestExclusives(StreamJob):
 class DailyFilmRatings(StreamJob):
     """Ratings per film and day. Late ones are counted apart and kept in a side folder."""
 
+    watches = ("rating_feed",)
+
     late_after: timedelta = timedelta(hours=24)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -67,8 +71,8 @@ class DailyFilmRatings(StreamJob):
         )
         late = distinct_ratings(feed.where(is_late))
         return {
-            "days": days.writeStream.outputMode("update").foreachBatch(self._table().apply),
-            "late": late.writeStream.format("parquet").option("path", f"{self.out}/late_events"),
+            "days": each_batch(days, self._table().apply).outputMode("update"),
+            "late": append_to(late, f"{self.out}/late_events"),
         }
 
     def result(self) -> DataFrame:
@@ -86,6 +90,8 @@ class DailyFilmRatings(StreamJob):
 class TrendingFilms(StreamJob):
     """For the period that starts on each day, the films with the most ratings."""
 
+    watches = ("rating_feed",)
+
     period_days: int = 7
     places: int = 10
 
@@ -98,7 +104,7 @@ class TrendingFilms(StreamJob):
             .groupBy("period_start", "movie_id")
             .agg(F.count("*").alias("n_ratings"))
         )
-        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self._rerank)}
+        return {"counts": each_batch(counts, self._rerank).outputMode("update")}
 
     def result(self) -> DataFrame:
         return self._table().read()

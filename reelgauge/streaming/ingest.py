@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from reelgauge.functions.text import row_digest
 from reelgauge.functions.titles import title_key
@@ -16,7 +16,7 @@ from reelgauge.sources.inputs import TABLE_SCHEMAS
 from reelgauge.sources.reviews import REVIEW_COLUMNS
 from reelgauge.storage.folders import read_marker, write_marker
 from reelgauge.storage.sinks import literal_rows, read_if_present, replace_parquet
-from reelgauge.streaming.base import StreamJob
+from reelgauge.streaming.base import StreamJob, append_to, each_batch
 
 
 class ReviewIngest(StreamJob):
@@ -25,12 +25,14 @@ class ReviewIngest(StreamJob):
     The state holds a digest of each distinct row, not its text.
     """
 
+    watches = ("reviews",)
+
     def writers(self, reviews: DataFrame) -> dict[str, DataStreamWriter]:
         first_seen = reviews.select(
             "review_id", "product_title", "star_rating", row_digest(*REVIEW_COLUMNS).alias("digest")
         ).dropDuplicates(["digest"])
         staged = conform_reviews(first_seen, "review_id").withColumn("title", title_key("title"))
-        return {"reviews": staged.writeStream.format("parquet").option("path", f"{self.out}/reviews")}
+        return {"reviews": append_to(staged, f"{self.out}/reviews")}
 
     def result(self) -> DataFrame:
         schema = f"review_id string, {STAGED_SCHEMA}"
@@ -44,8 +46,14 @@ class BlockIngest(StreamJob):
     puts that header in front of its own lines, so an open block carries on across any stop.
     """
 
-    def writers(self, text: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"blocks": with_origin(text, full_path=False).writeStream.foreachBatch(self._take)}
+    watches = ("block_lines",)
+
+    def read_arrivals(self, reader: DataStreamReader, table: str, folder: str) -> DataFrame:
+        """Text files. Each batch takes all that are there, so that none overtakes another."""
+        return with_origin(reader.text(folder), full_path=False)
+
+    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"blocks": each_batch(lines, self._take)}
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, BLOCK_RATINGS_SCHEMA, f"{self.out}/ratings")

@@ -17,7 +17,7 @@ from reelgauge.operators.groups import union_all
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.sinks import read_parquet, replace_parquet
 from reelgauge.storage.versions import REMOVED, VersionedTable
-from reelgauge.streaming.base import StreamJob
+from reelgauge.streaming.base import StreamJob, each_batch
 
 _SESSION_SCHEMA = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
@@ -37,11 +37,13 @@ def _span_totals() -> list[Column]:
 class RaterSessions(StreamJob):
     """A pause of more than ``gap_minutes`` starts a new session."""
 
+    watches = ("rating_feed",)
+
     gap_minutes: int = 30
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         events = feed.select("event_id", "user_id", "movie_id", "rated_at")
-        return {"sessions": events.dropDuplicates(["event_id"]).writeStream.foreachBatch(self._merge)}
+        return {"sessions": each_batch(events.dropDuplicates(["event_id"]), self._merge)}
 
     def result(self) -> DataFrame:
         return self._table().read()

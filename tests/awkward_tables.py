@@ -90,6 +90,7 @@ def _block_lines(random: Random) -> list[tuple]:
     for header in random.sample(headers * 2, 2 * len(headers)):
         lines += [header, *(detail() for _ in range(random.choice([0, 1, 20, 30, 40])))]
     lines += [detail() for _ in range(300)]
+    lines += ["16:", "2,4,2020-01-01", "17:", "2,5,2020-01-01"]
     names = ["B.txt", "a 1.txt", "a+2.txt", "a%203.txt", "c10.txt", "c9.txt", "d=1.txt", "e.txt"]
     return _in_files(random, lines, names)
 
@@ -99,6 +100,7 @@ def _catalog_lines(random: Random) -> list[tuple]:
     films = [*range(1, 11), 2, 2, " 5", "x", "", 2**40, *range(100, 140)]
     lines = [f"{film},{random.choice(years)},{_title(random) or ''}" for film in films]
     lines += [lines[2], "", " \t", "12", "13,2001", "14,2001,,Tail", ",,", "#15,1990,Hash"]
+    lines += ["16,2001,Harbour Flights", "17,2002,Harbour Flights"]
     return _in_files(random, random.sample(lines, len(lines)), ["titles_1.csv", "titles_2.csv"])
 
 
@@ -147,7 +149,7 @@ def _review_lines(random: Random) -> list[tuple]:
 
 
 def _staged_ratings(random: Random) -> list[tuple]:
-    companies = ["alba", "alba", " Alba ", "BRIO", "c/d=%e", "007", "  ", "x" * 40 + "1", "x" * 41]
+    companies = ["alba", "alba", " Alba ", "BRIØ", "c/d=%e", "007", "  ", "x" * 40 + "1", "x" * 41]
     years = ["1987", "1999", "2004", "199x", "", None, None, None]
     rows = [
         (
