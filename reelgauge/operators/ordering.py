@@ -48,13 +48,19 @@ def look_back(
 
     place = F.col(finest) if isinstance(finest, str) else F.struct(*finest)
     summaries = rows.groupBy(*bucket).agg(
-        *(F.max_by(old, F.when(F.isnotnull(old), place)).alias(old) for old in last.values()),
-        *(F.sum(old).alias(old) for old in total.values()),
+        *(F.max_by(old, F.when(F.isnotnull(old), place)).alias(new) for new, old in last.items()),
+        *(F.sum(old).alias(new) for new, old in total.items()),
     )
     carried = {new: f"_carried_{new}" for new in (*last, *total)}
-    outside = look_back(summaries, coarser, groups, last, total).select(*bucket, *carried)
+    outside = look_back(
+        summaries,
+        coarser,
+        groups,
+        last={carried[new]: new for new in last},
+        total={carried[new]: new for new in total},
+    )
     return (
-        inside.join(outside.withColumnsRenamed(carried), bucket, "left")
+        inside.join(outside.drop(*carried), bucket, "left")
         .withColumns(
             {new: F.coalesce(new, carried[new]) for new in last}
             | {new: F.col(new) + F.col(carried[new]) for new in total}
