@@ -1,14 +1,19 @@
-"""Control over where in a plan a costly expression is evaluated."""
+"""Control over where in a plan a costly expression is evaluated.
+
+Catalyst copies a projected expression into each later filter or join condition and pushes the
+copies below aggregations. Parsing would so be repeated for every test of its result, and a pattern
+meant for distinct values would run on every raw row. Nothing is pushed through a generator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """The same value, for a select list, shielded from predicate pushdown.
-
-    Catalyst copies a projected expression into each later filter or join condition and pushes the
-    copy below aggregations, so a costly expression meant for distinct values would run on every
-    raw row. Nothing is pushed through a generator.
-    """
+    """The same value, for a select list, shielded from predicate pushdown."""
     return F.explode(F.array(value))
+
+
+def all_computed_once(**values: Column) -> Column:
+    """As ``computed_once``, for several columns under the given names."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

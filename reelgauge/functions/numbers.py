@@ -24,7 +24,7 @@ class Rounding(StrEnum):
 
 def on_scale(rating: Column) -> Column:
     """Whether a rating is one of the five stars; false for null."""
-    return rating.isNotNull() & rating.between(LOWEST_RATING, HIGHEST_RATING)
+    return F.coalesce(rating.isin(*STARS), F.lit(False))
 
 
 def clamp_to_scale(score: Column) -> Column:

@@ -22,13 +22,13 @@ _NUMBER_VALUES = STRICT_SPELLINGS | {
 }
 _UNIT = r"(?:seasons?|part|series|vol(?:ume)?|set)\b\.?"
 _MARKER = (
-    rf"\b(?:{_UNIT} +0*([0-9]+|{'|'.join(CARDINALS + ROMAN_NUMERALS)})\b"
-    rf"|(?=[a-z]++ +{_UNIT})({'|'.join([*ORDINALS, *STRICT_SPELLINGS])}) +{_UNIT})"
+    rf"\b(?:{_UNIT} +(?:[0-9]+|{'|'.join(CARDINALS + ROMAN_NUMERALS)})\b"
+    rf"|(?=[a-z]++ +{_UNIT})(?:{'|'.join([*ORDINALS, *STRICT_SPELLINGS])}) +{_UNIT})"
 )
 # Brackets that do not open the title, and whatever follows a pipe.
 _ASIDES = r"(?!\A)(?:\([^()]*\)|\[[^\[\]]*\]|\|.*)"
 _FILLER = (
-    rf"\b(?:[a-z']+ edition(?: [0-9]+)?|edition [0-9]+|box set|blu-?ray|dvd|vhs|collection"
+    rf"\b(?:[a-z']++ edition(?: [0-9]+)?|edition [0-9]+|box set|blu-?ray|dvd|vhs|collection"
     rf"|complete|extras|the|and|{_UNIT})\b"
 )
 
@@ -40,7 +40,7 @@ def _folded(title: Column) -> Column:
 def spelling(title: Column) -> Column:
     """A struct of the title's ``name`` and ``numbers``, each without any separators."""
     text = _folded(title)
-    written = F.concat(F.regexp_extract(text, _MARKER, 1), F.regexp_extract(text, _MARKER, 2))
+    written = F.regexp_replace(F.regexp_extract(text, _MARKER, 0), rf"{_UNIT}| |\b0+\B", "")
     values = F.str_to_map(F.lit(",".join(f"{k}:{v}" for k, v in _NUMBER_VALUES.items())))
     instalment = F.coalesce(F.try_element_at(values, written), written)
     bare = F.regexp_replace(F.regexp_replace(text, f"{_ASIDES}|{_MARKER}", " "), _FILLER, " ")

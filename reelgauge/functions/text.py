@@ -36,7 +36,8 @@ def words(text: Column) -> Column:
 
 def trigrams(text: Column) -> Column:
     """The distinct runs of three characters, unpadded; empty for shorter text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))"), 1))
+    copies = F.array_repeat(text, F.length(text) - 2)
+    return F.array_distinct(F.transform(copies, lambda copy, skip: F.substring(copy, skip + 1, 3)))
 
 
 def trigram_similarity(left: Column, right: Column) -> Column:

@@ -47,12 +47,34 @@ def _any_of(words: Iterable[str], strict: bool) -> str:
     return rf"(?<!\w){choice}(?!\w)" if strict else choice
 
 
-def _marker_patterns(gap: str, strict: bool) -> tuple[str, str]:
-    """Patterns for ``season 2`` and for ``second season``; group 1 of each is the number."""
+def _marker(word_first: bool, gap: str, strict: bool) -> str:
+    """The pattern of ``season 2`` or of ``second season``; group 1 is the number."""
     word = _any_of(INSTALMENT_WORDS, strict)
     spellings = [*_NUMBER_VALUES, *(STRICT_SPELLINGS if strict else ())]
     number = _any_of(["[1-9][0-9]*+", *spellings], strict)
-    return f"{word}{gap}({number})", f"({number}){gap}{word}"
+    return f"{word}{gap}({number})" if word_first else f"({number}){gap}{word}"
+
+
+def _by_marker_form(
+    text: Column, strict: bool, marked: Callable[[bool], Column], unmarked: Column
+) -> Column:
+    """Evaluate ``marked`` for the form that a text is read by: ``season 2`` beats ``2 season``.
+
+    Most titles hold no instalment word, and so skip the costly search for number words.
+    """
+    return (
+        F.when(~text.rlike(_any_of(INSTALMENT_WORDS, strict=False)), unmarked)
+        .when(text.rlike(_marker(True, " +", strict)), marked(True))
+        .otherwise(marked(False))
+    )
+
+
+def _number_in(text: Column, strict: bool, word_first: bool) -> Column:
+    return F.regexp_extract(text, _marker(word_first, " +", strict), 1)
+
+
+def _without_markers(text: Column, strict: bool, word_first: bool) -> Column:
+    return F.regexp_replace(text, _marker(word_first, " ", strict), "")
 
 
 def extract_year(title: Column) -> Column:
@@ -62,20 +84,13 @@ def extract_year(title: Column) -> Column:
 
 
 def extract_part(text: Column, strict: bool = False) -> Column:
-    """The instalment number as it is written, or empty text; ``season 2`` beats ``2 season``."""
-    word_first, number_first = _marker_patterns(" +", strict)
-    return F.when(text.rlike(word_first), F.regexp_extract(text, word_first, 1)).otherwise(
-        F.regexp_extract(text, number_first, 1)
-    )
+    """The first instalment number as it is written, or empty text."""
+    return _by_marker_form(text, strict, partial(_number_in, text, strict), F.lit(""))
 
 
 def remove_part_marker(text: Column, strict: bool = False) -> Column:
     """Delete all single-spaced markers of the form that ``extract_part`` reads its number from."""
-    has_word_first = text.rlike(_marker_patterns(" +", strict)[0])
-    word_first, number_first = _marker_patterns(" ", strict)
-    return F.when(has_word_first, F.regexp_replace(text, word_first, "")).otherwise(
-        F.regexp_replace(text, number_first, "")
-    )
+    return _by_marker_form(text, strict, partial(_without_markers, text, strict), text)
 
 
 def number_word_to_digits(word: Column) -> Column:
@@ -122,12 +137,13 @@ def instalment(title: Column, strict: bool = False) -> Column:
 def sequel_key(title: Column, strict: bool = False) -> Column:
     """The key that ends in the instalment number, even if the title gives that in brackets."""
     text = F.lower(title)
-    numbered = F.concat(
-        cut_at_bracket(remove_part_marker(text, strict)), F.lit(" "), instalment(title, strict)
-    )
-    # Most titles hold no instalment word, and so skip the costly search for number words.
-    may_be_numbered = text.rlike(_any_of(INSTALMENT_WORDS, strict=False))
-    name = F.when(may_be_numbered, numbered).otherwise(cut_at_bracket(text))
+
+    def numbered(word_first: bool) -> Column:
+        rest = cut_at_bracket(_without_markers(text, strict, word_first))
+        number = number_word_to_digits(_number_in(text, strict, word_first))
+        return F.concat(rest, F.lit(" "), number)
+
+    name = _by_marker_form(text, strict, numbered, cut_at_bracket(text))
     return F.trim(replace_space_runs(strip_punctuation(name), " "))
 
 

@@ -11,6 +11,7 @@ header that governs some of its lines. A hit film is many spans, like as many sm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.evaluation import computed_once
 from reelgauge.functions.text import to_int
 from reelgauge.operators.ordering import look_back
 from reelgauge.operators.tallies import WEIGHT, merge_tallies
@@ -21,6 +22,8 @@ BLOCK_RATINGS_SCHEMA = (
     "file_name string, line_no bigint, movie_id bigint, user_id string, rating int, rated_on string"
 )
 
+USER_FIELD, RATING_FIELD, DATE_FIELD = range(3)
+
 # A run has 2 ** 6 lines, so that any choice of them is a 64-bit mask.
 _RUN_BITS = 6
 _RUN = ["run", *STRETCH]
@@ -30,43 +33,39 @@ def is_header_line() -> Column:
     return F.contains("line_text", F.lit(":"))
 
 
-def parse_block_lines(lines: DataFrame) -> DataFrame:
-    """Read each line on its own: a header gets ``header_id``, a detail its three fields."""
-    is_header = is_header_line()
-    header_id = to_int(F.substring_index("line_text", ":", 1), "bigint")
-    return (
-        with_stretches(lines)
-        .withColumn("_fields", F.when(~is_header, F.split("line_text", ",", 4)))
-        .withColumns(
-            {
-                "run": F.shiftright("line_no", _RUN_BITS),
-                "place": F.pmod("line_no", F.lit(2**_RUN_BITS)).cast("int"),
-                "is_header": is_header,
-                "header_id": F.when(is_header, header_id),
-                "user_id": F.get("_fields", 0),
-                "rating": to_int(F.get("_fields", 1)),
-                "rated_on": F.get("_fields", 2),
-            }
-        )
-        .drop("_fields")
-    )
+def _detail_fields() -> Column:
+    """The array of a detail's user, rating and date as text; null for a header."""
+    return F.when(~is_header_line(), F.split("line_text", ",", 4))
 
 
-def _runs(parsed: DataFrame, *counted_by: str) -> DataFrame:
-    """Each run's ``headers`` in order, and ``masks`` of its lines by the given columns.
+def _in_runs(lines: DataFrame) -> DataFrame:
+    run, place = F.shiftright("line_no", _RUN_BITS), F.pmod("line_no", F.lit(2**_RUN_BITS))
+    return with_stretches(lines).withColumns({"run": run, "place": place.cast("int")})
 
+
+def _runs(lines: DataFrame, **marks: Column) -> DataFrame:
+    """Each run's ``headers`` in order, and bit masks of its lines.
+
+    ``present`` marks all of them, and ``masks`` has one entry for each value of the ``marks``.
     Neighbouring lines are combined before the shuffle. The runs are stored, so the lines are read
     only once and their numbers need not be the same in another scan.
     """
-    header_place = F.when(F.col("is_header"), F.col("place")).alias("header_place")
-    marks = parsed.groupBy(*_RUN, header_place, "header_id", *counted_by).agg(
-        F.expr("bit_or(shiftleft(1L, place)) AS mask")
-    )
-    header = F.when(F.isnotnull("header_place"), F.struct("header_place", "header_id"))
+    is_header = is_header_line()
+    header = {
+        "header_place": F.when(is_header, F.col("place")),
+        "header_id": F.when(is_header, to_int(F.substring_index("line_text", ":", 1), "bigint")),
+    }
+    headers = F.collect_list(F.when(F.isnotnull("header_place"), F.struct(*header)))
     return materialize(
-        marks.groupBy(*_RUN).agg(
-            F.sort_array(F.collect_list(header)).alias("headers"),
-            F.collect_list(F.struct(*counted_by, "mask")).alias("masks"),
+        _in_runs(lines)
+        .withColumns(header | marks)
+        .groupBy(*_RUN, *header, *marks)
+        .agg(F.expr("bit_or(shiftleft(1L, place)) AS mask"))
+        .repartition(*_RUN)
+        .groupBy(*_RUN)
+        .agg(
+            F.sort_array(headers).alias("headers"),
+            F.collect_list(F.struct(*marks, "mask")).alias("masks"),
             F.bit_or("mask").alias("present"),
         )
     )
@@ -90,64 +89,79 @@ def _spans(runs: DataFrame) -> DataFrame:
         last={"open_header": "last_header"},
         total={"headers_before": "n_headers", "lines_before": "n_lines"},
     )
-    return carried.selectExpr("*", "explode(sequence(0, n_headers)) AS span").selectExpr(
+    spans = carried.selectExpr("*", "explode(sequence(0, n_headers)) AS span").selectExpr(
         *runs.columns,
         "lines_before",
         "headers_before + span AS block_no",
         "coalesce(get(headers, span - 1), open_header).header_id AS movie_id",
         "coalesce(get(headers, span - 1).header_place, 0) AS first_place",
         f"coalesce(get(headers, span).header_place, {2**_RUN_BITS}) - 1 AS last_place",
-    ).where("first_place <= last_place")
+    )
+    return spans.where("first_place <= last_place")
+
 
+def _count_lines(mask: str, first: str = "first_place", last: str = "last_place") -> Column:
+    """How many lines a mask marks from one place to another, both included."""
+    return F.expr(f"bit_count({mask} & shiftleft(-1L, {first}) & ~shiftleft(-2L, {last}))")
 
-def _count_in_span(mask: str) -> Column:
-    from_first = F.expr(f"shiftleft(-1L, first_place) & {mask}")
-    return F.bit_count(from_first.bitwiseAND(F.expr("~shiftleft(-2L, last_place)")))
 
+def _position(place: str) -> Column:
+    """A line's number among all lines in read order, from 1."""
+    return F.col("lines_before") + _count_lines("present", "0", place)
 
-def attach_headers(parsed: DataFrame) -> DataFrame:
-    """Give each parsed line its ``block_no``, its block's ``movie_id``, and its ``position``.
 
-    Positions count all lines in read order from 1. The lines are read twice, so they must come from
-    a table and not straight from a text scan. They stay unshuffled if the stored spans are small
-    enough for Spark to broadcast, and are otherwise joined run by run.
+def attach_headers(lines: DataFrame) -> DataFrame:
+    """Add each line's ``position``, its ``block_no`` and ``movie_id``, and a detail's ``fields``.
+
+    The lines are read twice, so they must come from a table and not straight from a text scan. They
+    stay unshuffled if the stored spans are small enough for Spark to broadcast, and are otherwise
+    joined run by run.
     """
-    spans = materialize(_spans(_runs(parsed)).drop("headers", "masks"))
-    position = F.expr("lines_before + bit_count(present & ~shiftleft(-2L, place))")
+    spans = materialize(_spans(_runs(lines)).drop("headers", "masks"))
     return (
-        parsed.join(spans, _RUN)
+        _in_runs(lines)
+        .join(spans, _RUN)
         .where("place BETWEEN first_place AND last_place")
-        .select(*parsed.columns, "block_no", "movie_id", position.alias("position"))
+        .select(*lines.columns, "block_no", "movie_id", _position("place").alias("position"))
+        .withColumn("fields", computed_once(_detail_fields()))
     )
 
 
 def flatten_blocks(lines: DataFrame) -> DataFrame:
     """One row per detail with a whole-number rating and a readable header."""
-    return (
-        attach_headers(parse_block_lines(lines))
-        .dropna(subset=["movie_id", "rating"])
-        .select("file_name", "line_no", "movie_id", "user_id", "rating", "rated_on")
+    details = attach_headers(lines).select(
+        "file_name",
+        "line_no",
+        "movie_id",
+        F.get("fields", USER_FIELD).alias("user_id"),
+        computed_once(to_int(F.get("fields", RATING_FIELD))).alias("rating"),
+        F.get("fields", DATE_FIELD).alias("rated_on"),
     )
+    return details.dropna(subset=["movie_id", "rating"])
 
 
 def tally_blocks(lines: DataFrame) -> DataFrame:
     """The rows of ``flatten_blocks`` as tallies of film and rating, in one pass over the lines."""
-    masks = _spans(_runs(parse_block_lines(lines), "rating")).selectExpr("*", "inline(masks)")
-    counted = masks.dropna(subset=["movie_id", "rating"]).withColumn(WEIGHT, _count_in_span("mask"))
-    return merge_tallies(counted.where(f"{WEIGHT} > 0"), "movie_id", "rating")
+    runs = _runs(lines, stars=F.get(_detail_fields(), RATING_FIELD))
+    counted = (
+        _spans(runs)
+        .selectExpr("*", "inline(masks)")
+        .withColumns({"rating": to_int(F.col("stars")), WEIGHT: _count_lines("mask")})
+        .where(F.col(WEIGHT) > 0)
+    )
+    return merge_tallies(counted.dropna(subset=["movie_id", "rating"]), "movie_id", "rating")
 
 
 def index_blocks(lines: DataFrame) -> DataFrame:
     """One row per header: its place in the input, and how many lines and files its block has."""
-    position = F.expr("lines_before + bit_count(present & ~shiftleft(-1L, first_place)) + 1")
     per_file = (
-        _spans(_runs(parse_block_lines(lines)))
-        .withColumn("n_lines", _count_in_span("present"))
+        _spans(_runs(lines))
+        .withColumn("n_lines", _count_lines("present"))
         .where("block_no > 0 AND n_lines > 0")
         .groupBy("block_no", "movie_id", "file_name")
         .agg(
             F.min(F.shiftleft("run", _RUN_BITS) + F.col("first_place")).alias("line_no"),
-            F.min(position).alias("start_position"),
+            F.min(_position("first_place")).alias("start_position"),
             F.sum("n_lines").alias("n_lines"),
         )
     )

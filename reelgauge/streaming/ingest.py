@@ -62,7 +62,8 @@ class BlockIngest(StreamJob):
         left_off = json.loads(read_marker(self.spark, self._marker(batch_no - 1)) or "{}")
         header = F.struct("file_name", "line_no", "line_text")
         lines = number_lines(in_scan_order(batch))
-        seen = lines.agg(
+        landmarks = lines.where(is_header_line() | (F.col("line_no") == 1))
+        seen = landmarks.agg(
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
             F.max(F.when(is_header_line(), header)).alias("header"),
