@@ -16,13 +16,14 @@ from reelgauge.plans import jobs as study_jobs
 from reelgauge.plans import stages
 from reelgauge.plans.rules import BY_FRANCHISE, BY_INSTALMENT, CORRECTED
 from reelgauge.plans.study import MarketStudy
+from reelgauge.plans.warehouse import Warehouse
 from reelgauge.quality import jobs as quality_jobs
 from reelgauge.session import build_session
 from reelgauge.sources import jobs as source_jobs
 from reelgauge.sources.inputs import TABLE_SCHEMAS, Landing, RawFiles
 from reelgauge.sources.landing import land
 from reelgauge.storage.lineage import materialize, scratch_scope
-from reelgauge.storage.sinks import replace_parquet
+from reelgauge.storage.sinks import export_delimited, replace_parquet
 from reelgauge.streaming.alerts import RetiredFilmAlerts
 from reelgauge.streaming.averages import CurrentFilmAverages
 from reelgauge.streaming.charts import BestExclusives, DailyFilmRatings, TrendingFilms
@@ -75,6 +76,15 @@ def _fact(spark: SparkSession, args: argparse.Namespace) -> None:
     stages.build_fact(_raw_files(spark, args), args.out, RULES[args.rules], args.files)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a question of your own to a finished study's ratings and avg_ratings."""
+    answer = Warehouse.below(spark, args.study, name=args.database).ask(args.query)
+    if args.export:
+        export_delimited(answer, args.export)
+    else:
+        answer.show(truncate=False)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one landed table with the content of raw files."""
     land(Landing(spark, args.data), args.table, args.files)
@@ -121,6 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_study_arguments(fact, rules="instalment")
     fact.add_argument("--files", type=int, default=stages.DEFAULT_FACT_FILES, help="files to write")
 
+    sql = add("sql", _sql)
+    sql.add_argument("query", help="a query in Spark SQL")
+    sql.add_argument("--study", required=True, help="the study's output folder")
+    sql.add_argument("--database", help="name of the warehouse database")
+    sql.add_argument("--export", help="folder to replace with pipe-delimited text")
+
     landing = add("land", _land)
     landing.add_argument("table", choices=TABLE_SCHEMAS)
     landing.add_argument("files", nargs="+", help="files, folders or patterns")

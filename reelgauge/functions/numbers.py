@@ -48,9 +48,9 @@ def exact_ratio(
 ) -> Column:
     """Divide a whole number by a count; null when the count is 0.
 
-    Spark's decimal division rounds to its own scale first, so casting the quotient would round
-    twice and turn 4.004999... into 4.01. Whole-number division avoids that. Halves go away from
-    zero, and ``Rounding.DOWN`` cuts towards it.
+    Spark's decimal quotient is already rounded to its own scale, so casting it would round twice
+    and turn 4.004999... into 4.01. Whole-number division avoids that. Halves go away from zero,
+    and ``Rounding.DOWN`` cuts towards it.
     """
     divisor = F.when(denominator != 0, wide(denominator))
     doubled = wide(numerator) * (2 * 10**result.scale)

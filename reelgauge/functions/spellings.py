@@ -1,13 +1,15 @@
 """A tolerant reading of titles, for the jobs that match by likeness instead of by key.
 
 A title is split into its *name*, which keeps letters of every script, and its *numbers*, which keep
-instalments apart however they are written. Packaging and articles go from both.
+instalments apart however they are written. Packaging and the leading article go from both. A set
+such as "Seasons 3-4" is filed under its first instalment.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelgauge.functions.titles import CARDINALS, ORDINALS, STRICT_SPELLINGS
+from reelgauge.functions.text import empty_to_null, look_up
+from reelgauge.functions.titles import CARDINALS, NUMBER_VALUES, ORDINALS, STRICT_SPELLINGS
 
 ROMAN_NUMERALS = "i ii iii iv v vi vii viii ix x xi xii xiii xiv xv xvi xvii xviii xix xx".split()
 
@@ -15,41 +17,44 @@ ROMAN_NUMERALS = "i ii iii iv v vi vii viii ix x xi xii xiii xiv xv xvi xvii xvi
 _FANCY = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ _"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy  "
 
-_NUMBER_VALUES = STRICT_SPELLINGS | {
-    word: value
-    for words in (CARDINALS, ORDINALS, ROMAN_NUMERALS)
-    for value, word in enumerate(words, start=1)
-}
+_VALUES = NUMBER_VALUES | {word: value for value, word in enumerate(ROMAN_NUMERALS, start=1)}
 _UNIT = r"(?:seasons?|part|series|vol(?:ume)?|set)\b\.?"
 _MARKER = (
-    rf"\b(?:{_UNIT} +(?:[0-9]+|{'|'.join(CARDINALS + ROMAN_NUMERALS)})\b"
+    rf"\b(?:{_UNIT} +(?:[0-9]+(?:-[0-9]+)?|{'|'.join(CARDINALS + ROMAN_NUMERALS)})\b"
     rf"|(?=[a-z]++ +{_UNIT})(?:{'|'.join([*ORDINALS, *STRICT_SPELLINGS])}) +{_UNIT})"
 )
-# Brackets that do not open the title, and whatever follows a pipe.
-_ASIDES = r"(?!\A)(?:\([^()]*\)|\[[^\[\]]*\]|\|.*)"
+_AROUND_NUMBER = rf"{_UNIT}| |\b0+\B|-.*"
+# Brackets that neither open the title nor hold its instalment.
+_ASIDES = rf"(?!\A)(?:\((?!{_UNIT})[^()]*\)|\[(?!{_UNIT})[^\[\]]*\])"
 _FILLER = (
-    rf"\b(?:[a-z']++ edition(?: [0-9]+)?|edition [0-9]+|box set|blu-?ray|dvd|vhs|collection"
-    rf"|complete|extras|the|and|{_UNIT})\b"
+    r"\|.*|&#?\w+;|\Athe\b|, the\b(?! \w)"
+    r"|\b(?:[a-z']++ edition(?! [0-9])|edition [0-9]+|box set|blu-?ray|dvd|vhs|collection"
+    rf"|(?:the +)?complete|extras|and|{_UNIT})\b"
 )
 
 
 def _folded(title: Column) -> Column:
-    return F.translate(F.lower(F.trim(title)), _FANCY, _PLAIN)
+    return F.btrim(F.translate(F.lower(title), _FANCY, _PLAIN), F.lit(' "'))
 
 
 def spelling(title: Column) -> Column:
     """A struct of the title's ``name`` and ``numbers``, each without any separators."""
     text = _folded(title)
-    written = F.regexp_replace(F.regexp_extract(text, _MARKER, 0), rf"{_UNIT}| |\b0+\B", "")
-    values = F.str_to_map(F.lit(",".join(f"{k}:{v}" for k, v in _NUMBER_VALUES.items())))
-    instalment = F.coalesce(F.try_element_at(values, written), written)
-    bare = F.regexp_replace(F.regexp_replace(text, f"{_ASIDES}|{_MARKER}", " "), _FILLER, " ")
+    written = F.regexp_replace(F.regexp_extract(text, _MARKER, 0), _AROUND_NUMBER, "")
+    unmarked = F.regexp_replace(text, f"{_ASIDES}|(?:: the )?{_MARKER}", " ")
+    bare = F.regexp_replace(unmarked, _FILLER, " ")
     return F.struct(
         F.regexp_replace(bare, r"\P{L}+", "").alias("name"),
-        F.concat(F.regexp_replace(bare, "[^0-9]+", ""), instalment).alias("numbers"),
+        F.concat(F.regexp_replace(bare, "[^0-9]+", ""), look_up(written, _VALUES)).alias("numbers"),
     )
 
 
+def presentable(title: Column) -> Column:
+    """A title without bracketed years and packaging, and with single spaces; null if blank."""
+    bare = F.regexp_replace(F.trim(title), f"(?i) *{_ASIDES}", "")
+    return empty_to_null(F.trim(F.regexp_replace(bare, r"\h+", " ")))
+
+
 def stated_year(title: Column) -> Column:
     """A parenthesised year in which a film can have been made."""
-    return F.nullif(F.regexp_extract(title, r"\(((?:18|19|20)[0-9]{2})\)", 1), F.lit("")).cast("int")
+    return empty_to_null(F.regexp_extract(title, r"\(((?:18|19|20)[0-9]{2})\)", 1)).cast("int")

@@ -1,5 +1,7 @@
 """Strict conversions from delivered text to typed values; bad text becomes null."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def look_up(word: Column, table: Mapping[str, object]) -> Column:
+    """Replace a word that a small table lists by its value, as text; leave other text alone."""
+    entries = F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in table.items())))
+    return F.coalesce(F.try_element_at(entries, word), word)
+
+
 def clip_text(text: Column, width: int | None) -> Column:
     """Fit text into a column of ``width`` characters without trimming it; None means no limit."""
     return text if width is None else F.substring(text, 1, width)

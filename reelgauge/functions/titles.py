@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
+from reelgauge.functions.text import look_up
 
 # Words that announce an instalment number.
 INSTALMENT_WORDS = ("season", "part", "series", r"vol\w*")
@@ -36,7 +37,7 @@ QUALIFIER_WORDS = "season volume edition part set".split()
 # Words that mark a title's last segment as packaging.
 PACKAGING_WORDS = "series movie season volume edition part set collection dvd bluray".split()
 
-_NUMBER_VALUES = {
+NUMBER_VALUES = STRICT_SPELLINGS | {
     word: value for words in (CARDINALS, ORDINALS) for value, word in enumerate(words, start=1)
 }
 _LAST_SEGMENT = r" ?[-:][^-:]*+\z"
@@ -50,7 +51,7 @@ def _any_of(words: Iterable[str], strict: bool) -> str:
 def _marker(word_first: bool, gap: str, strict: bool) -> str:
     """The pattern of ``season 2`` or of ``second season``; group 1 is the number."""
     word = _any_of(INSTALMENT_WORDS, strict)
-    spellings = [*_NUMBER_VALUES, *(STRICT_SPELLINGS if strict else ())]
+    spellings = [*CARDINALS, *ORDINALS, *(STRICT_SPELLINGS if strict else ())]
     number = _any_of(["[1-9][0-9]*+", *spellings], strict)
     return f"{word}{gap}({number})" if word_first else f"({number}){gap}{word}"
 
@@ -95,8 +96,7 @@ def remove_part_marker(text: Column, strict: bool = False) -> Column:
 
 def number_word_to_digits(word: Column) -> Column:
     """Turn a spelled-out number into digits and leave other text alone."""
-    entries = ",".join(f"{k}:{v}" for k, v in (_NUMBER_VALUES | STRICT_SPELLINGS).items())
-    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(entries)), word), word)
+    return look_up(word, NUMBER_VALUES)
 
 
 def cut_at_bracket(text: Column) -> Column:

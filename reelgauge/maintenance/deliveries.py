@@ -55,9 +55,8 @@ def apply_snapshots(offered: DataFrame, path: str) -> DataFrame:
     """
     stored = read_if_present(offered.sparkSession, SNAPSHOT_SCHEMA, path)
     offered = offered.select(stored.columns)
-    newest = materialize(
-        union_all(stored, offered).groupBy("company").agg(F.max("delivered_on").alias("delivered_on"))
-    )
+    last_day = F.max("delivered_on").alias("delivered_on")
+    newest = materialize(union_all(stored, offered).groupBy("company").agg(last_day))
     winning = offered.join(newest, ["company", "delivered_on"], "semi")
     return replace_partitions(winning, path, ["company"])
 

@@ -70,8 +70,10 @@ def merge_review_delivery(spark: SparkSession, data_dir: str, out: str | None =
         lambda: reviews.screen_delivery(inputs.table("review_lines"), f"{out}/delivery_quarantine"),
     )
     outcomes = reviews.upsert_reviews(table, delivered)
-    merged = table.read().select("review_id", "review_date", "rating", "product_id", "product_title")
-    return merged.join(outcomes, "review_id", "left").fillna({"outcome": "untouched"})
+    merged = table.read().join(outcomes, "review_id", "left").fillna({"outcome": "untouched"})
+    return merged.select(
+        "review_id", "review_date", "rating", "product_id", "product_title", "outcome"
+    )
 
 
 def compact_rating_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

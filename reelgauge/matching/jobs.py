@@ -74,7 +74,7 @@ def find_false_exclusives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest catalogue titles for review titles that have words more, fewer or in another order."""
+    """Suggest catalogue titles for review titles with dropped, added or reordered words."""
     inputs = Landing(spark, data_dir)
     return near_titles.reworded_matches(inputs.reviews(), inputs.catalog())
 

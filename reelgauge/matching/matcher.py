@@ -99,7 +99,6 @@ class TitleMatcher:
         """Add ``keys_equal``, the ``probability`` of being one work, and ``is_match``."""
         features = _features()
         log_odds = sum(weight * features[name] for name, weight in sorted(self.weights.items()))
-        scored = _compared(pairs).select(
-            *pairs.columns, "keys_equal", computed_once(1 / (1 + F.exp(-log_odds))).alias("probability")
-        )
+        probability = computed_once(1 / (1 + F.exp(-log_odds))).alias("probability")
+        scored = _compared(pairs).select(*pairs.columns, "keys_equal", probability)
         return scored.withColumn("is_match", F.col("probability") >= 0.5)

@@ -11,7 +11,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.spellings import spelling, stated_year
+from reelgauge.functions.spellings import presentable, spelling, stated_year
 from reelgauge.matching.matcher import TitleMatcher
 from reelgauge.matching.near_titles import MAX_TYPOS, MIN_KEY_LENGTH
 from reelgauge.operators.edit_distance import edit_distance_join
@@ -25,27 +25,37 @@ from reelgauge.storage.lineage import materialize
 YEAR_TOLERANCE = 2
 
 
+def _best(column: str, *order: str) -> Column:
+    """Aggregate: the column's known value in the row that is greatest by ``order``."""
+    return F.max_by(column, F.when(F.isnotnull(column), F.struct(*order, column)))
+
+
 def _review_listings(reviews: DataFrame) -> DataFrame:
-    """A product's untitled rows are matched by the title that the product usually has."""
-    is_titled = F.coalesce(F.trim("title") != "", F.lit(False))
+    """A product is one edition, so all its rows are read by its usual title and its usual year."""
     listings = tally(reviews, "product_id", "product_title").toDF("listing_id", "title", WEIGHT)
-    listings = materialize(listings)
-    usual = greatest_per_key(listings.where(is_titled), ["listing_id"], [WEIGHT, "title"])
-    untitled = listings.where(~is_titled).join(
-        usual.select("listing_id", F.col("title").alias("read_as")), "listing_id", "left"
+    listings = materialize(listings.withColumn("year", stated_year(F.col("title"))))
+    usual = (
+        listings.where("listing_id != '' AND trim(title) != ''")
+        .groupBy("listing_id")
+        .agg(_best("title", WEIGHT).alias("read_as"), _best("year", WEIGHT).alias("usual_year"))
     )
-    titled = listings.where(is_titled).withColumn("read_as", F.col("title"))
-    return union_all(titled, untitled).withColumns(
-        {"company": F.lit(REVIEW_COMPANY), "year": stated_year(F.col("read_as"))}
+    return listings.join(usual, "listing_id", "left").select(
+        F.lit(REVIEW_COMPANY).alias("company"),
+        "listing_id",
+        "title",
+        F.coalesce("usual_year", "year").alias("year"),
+        F.coalesce("read_as", "title").alias("read_as"),
+        WEIGHT,
     )
 
 
 def gather_listings(reviews: DataFrame, catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per company, id (where the source has ids), title and year, with its row count."""
-    listed = tally(catalog, F.col("movie_id").cast("string").alias("listing_id"), "title", "year")
+    year = F.coalesce("year", stated_year(F.col("title"))).alias("year")
+    listed = tally(catalog, F.col("movie_id").cast("string").alias("listing_id"), "title", year)
     others = union_all(
         listed.withColumns({"company": F.lit(BLOCK_COMPANY), "catalogued": F.lit(True)}),
-        tally(deliveries, "company", "title", "year"),
+        tally(deliveries, "company", "title", year),
         fill_missing=True,
     )
     listings = union_all(
@@ -68,7 +78,8 @@ def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
     """The spelling (``target``) that each misspelling (``node``) most probably stands for."""
     spellings = materialize(
         listings.where(F.length("spelling.name") >= MIN_KEY_LENGTH)
-        .groupBy("family", F.col("spelling.name").alias("text"), F.col("spelling.numbers").alias("block"))
+        .withColumns({"text": F.col("spelling.name"), "block": F.col("spelling.numbers")})
+        .groupBy("family", "text", "block")
         .agg(
             F.struct(
                 F.max("catalogued").alias("catalogued"), F.count("*"), F.sum(WEIGHT), "family"
@@ -83,7 +94,7 @@ def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
         doubtful.select("text", "block"), spellings.select("text", "block"), MAX_TYPOS
     )
     for side in ("probe", "target"):
-        details = spellings.select(F.col("text").alias(f"{side}_text"), "block", F.struct("*").alias(side))
+        details = spellings.selectExpr(f"text AS {side}_text", "block", f"struct(*) AS {side}")
         pairs = pairs.join(details, [f"{side}_text", "block"])
     years_apart = F.greatest(
         F.col("probe.first_year").cast("bigint") - F.col("target.last_year"),
@@ -130,15 +141,9 @@ def assign_works(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
     dated = F.struct("family", "year").alias("dated")
     works = materialize(_works_by_year(joined).select(dated, "work_id"))
     assigned = materialize(joined.withColumn("dated", dated).join(works, "dated"))
-
-    def preferred(column: str) -> Column:
-        return F.max_by(
-            column, F.when(F.col(column).isNotNull(), F.struct("catalogued", WEIGHT, column))
-        )
-
     names = assigned.groupBy("work_id").agg(
-        preferred("read_as").alias("work_title"),
-        preferred("year").alias("work_year"),
+        presentable(_best("read_as", "catalogued", WEIGHT)).alias("work_title"),
+        _best("year", "catalogued", WEIGHT).alias("work_year"),
         F.count("*").alias("n_listings"),
     )
     return assigned.join(materialize(names), "work_id").select(

@@ -20,12 +20,12 @@ def review_words() -> Column:
 
 def _with_features(reviews: DataFrame) -> DataFrame:
     """Hash words and word pairs, which catch negation, into a vector that ignores length."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
-        reviews.withColumn("words", review_words())
-    )
-    counted = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="terms", outputCol="counts")
-    scaled = Normalizer(inputCol="counts", outputCol="features")
-    return scaled.transform(counted.transform(paired.withColumn("terms", F.concat("words", "pairs"))))
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="terms", outputCol="counts")
+    scaling = Normalizer(inputCol="counts", outputCol="features")
+    paired = pairing.transform(reviews.withColumn("words", review_words()))
+    terms = paired.withColumn("terms", F.concat("words", "pairs"))
+    return scaling.transform(hashing.transform(terms))
 
 
 def fit_star_model(reviews: DataFrame, iterations: int = 15) -> PipelineModel:

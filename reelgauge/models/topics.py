@@ -18,7 +18,6 @@ from reelgauge.functions.titles import title_key
 from reelgauge.models.stars import review_words
 from reelgauge.operators.tallies import WEIGHT, count_where, tally
 from reelgauge.storage.lineage import materialize_measured
-from reelgauge.storage.sinks import literal_rows
 
 # The model is a square matrix of this side, whatever the number of reviews.
 VOCABULARY_SIZE = 1024

@@ -36,9 +36,10 @@ def decade_cube(votes: DataFrame) -> DataFrame:
     Five counters, one per star, give each cell its exact median without sorting a vote.
     """
     rating, year = F.col("rating"), F.col("year").cast("bigint")
+    decade = (year - F.pmod(year, F.lit(10))).try_cast("int")
     per_title = (
         votes.where(on_scale(rating))
-        .groupBy("company", (year - F.pmod(year, F.lit(10))).try_cast("int").alias("decade"), "title")
+        .groupBy("company", decade.alias("decade"), "title")
         .agg(
             sum_where(rating, F.lit(True)).alias("rating_sum"),
             *(count_where(rating <= star).alias(f"up_to_{star}") for star in STARS),

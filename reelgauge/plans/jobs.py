@@ -50,8 +50,7 @@ def load_avg_ratings(spark: SparkSession, data_dir: str, out: str | None = None)
     """Build the fact and load the warehouse's averages per company, title and year from it."""
     out = out or fresh_folder(spark, "summary")
     stages.build_fact(Landing(spark, data_dir), f"{out}/fact", files=None)
-    database = Database.create(spark, f"{out}/warehouse")
-    return Warehouse.create(database, f"{out}/fact").load_summary()
+    return Warehouse.below(spark, out).load_summary()
 
 
 def export_business_reports(

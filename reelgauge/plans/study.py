@@ -18,7 +18,6 @@ from reelgauge.plans.reports import business_reports, export_reports, exported_l
 from reelgauge.plans.rules import BY_FRANCHISE, StudyRules
 from reelgauge.plans.warehouse import Warehouse
 from reelgauge.sources.inputs import StudyInputs
-from reelgauge.storage.database import Database
 from reelgauge.storage.folders import read_marker, write_marker
 from reelgauge.storage.lineage import scratch_scope
 from reelgauge.storage.sinks import read_parquet
@@ -64,8 +63,7 @@ class MarketStudy:
         stages.unify_staged(self.inputs.spark, staged, f"{self.out}/fact", self.rules)
 
     def warehouse(self) -> Warehouse:
-        database = Database.create(self.inputs.spark, f"{self.out}/warehouse", self.database)
-        return Warehouse.create(database, f"{self.out}/fact", self.rules)
+        return Warehouse.below(self.inputs.spark, self.out, self.rules, self.database)
 
     def export(self, tables: Warehouse) -> None:
         reports = business_reports(tables.summary(), self.rules.rounding)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.operators.tallies import as_tallies
 from reelgauge.plans.conform import STAGED_SCHEMA
@@ -43,11 +43,16 @@ class Warehouse:
     rules: StudyRules = BY_INSTALMENT
 
     @classmethod
-    def create(
-        cls, database: Database, fact_path: str, rules: StudyRules = BY_INSTALMENT
+    def below(
+        cls,
+        spark: SparkSession,
+        out: str,
+        rules: StudyRules = BY_INSTALMENT,
+        name: str | None = None,
     ) -> "Warehouse":
-        """Declare the external table, and create the managed ones if they are absent."""
-        database.declare_external(FACT_TABLE, STAGED_SCHEMA, fact_path)
+        """Declare the table over ``out/fact``; create what is absent of ``out/warehouse``."""
+        database = Database.create(spark, f"{out}/warehouse", name)
+        database.declare_external(FACT_TABLE, STAGED_SCHEMA, f"{out}/fact")
         database.create_managed(RATINGS_TABLE, _columns("rating int", rules))
         _create_summary_table(database, rules)
         return cls(database, rules)
@@ -67,3 +72,13 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         return self.database.read(SUMMARY_TABLE)
+
+    def ask(self, query: str) -> DataFrame:
+        """Answer SQL that names the tables without their database."""
+        spark = self.database.spark
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(self.database.name)
+        try:
+            return spark.sql(query)
+        finally:
+            spark.catalog.setCurrentDatabase(previous)

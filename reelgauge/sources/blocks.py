@@ -61,7 +61,6 @@ def _runs(lines: DataFrame, **marks: Column) -> DataFrame:
         .withColumns(header | marks)
         .groupBy(*_RUN, *header, *marks)
         .agg(F.expr("bit_or(shiftleft(1L, place)) AS mask"))
-        .repartition(*_RUN)
         .groupBy(*_RUN)
         .agg(
             F.sort_array(headers).alias("headers"),

@@ -27,8 +27,7 @@ def land(landing: Landing, table: str, file_sets: Sequence[str]) -> DataFrame:
             rows = read_with_headers(spark, file_sets, "\t", quoted=False)
         else:
             rows = read_with_headers(spark, file_sets, ",", quoted=True)
-        typed = [
-            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in StructType.fromDDL(schema)
-        ]
-        return replace_parquet(rows.select(typed), landing.path(table))
+        fields = StructType.fromDDL(schema)
+        missing = {name: F.lit(None) for name in fields.names if name not in rows.columns}
+        typed = rows.withColumns(missing).select([F.col(f.name).cast(f.dataType) for f in fields])
+        return replace_parquet(typed, landing.path(table))

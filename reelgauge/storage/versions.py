@@ -105,8 +105,8 @@ class VersionedTable:
             return change_sets[0]
         columns = change_sets[0].columns
         numbered = (rows.withColumn("_order", F.lit(i)) for i, rows in enumerate(change_sets))
-        values = [name for name in columns if name not in self.keys]
-        return greatest_per_key(union_all(*numbered), self.keys, ["_order", *values]).select(columns)
+        order = ["_order", *(name for name in columns if name not in self.keys)]
+        return greatest_per_key(union_all(*numbered), self.keys, order).select(columns)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

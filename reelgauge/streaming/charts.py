@@ -82,7 +82,9 @@ class DailyFilmRatings(StreamJob):
         return read_if_present(self.spark, TABLE_SCHEMAS["rating_feed"], f"{self.out}/late_events")
 
     def _table(self) -> VersionedTable:
-        schema = "movie_id bigint, rated_on date, n_on_time bigint, n_late bigint, avg_rating double"
+        schema = (
+            "movie_id bigint, rated_on date, n_on_time bigint, n_late bigint, avg_rating double"
+        )
         return VersionedTable(self.spark, f"{self.out}/days", schema, ["movie_id", "rated_on"])
 
 

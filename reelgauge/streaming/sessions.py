@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelgauge.functions.calendar import minute_number
 from reelgauge.operators.groups import union_all
-from reelgauge.storage.lineage import materialize
+from reelgauge.storage.lineage import materialize_measured
 from reelgauge.storage.sinks import read_parquet, replace_parquet
 from reelgauge.storage.versions import REMOVED, VersionedTable
 from reelgauge.streaming.base import StreamJob, each_batch
@@ -52,6 +52,9 @@ class RaterSessions(StreamJob):
         keys = ["user_id", "started_at"]
         return VersionedTable(self.spark, f"{self.out}/sessions", _SESSION_SCHEMA, keys)
 
+    def _gap(self) -> Column:
+        return F.lit(timedelta(minutes=self.gap_minutes))
+
     def _slot(self, moment: str) -> Column:
         return F.floor(minute_number(F.col(moment)) / self.gap_minutes)
 
@@ -63,7 +66,9 @@ class RaterSessions(StreamJob):
             .agg(*_span_totals()),
             f"{self.out}/visits/batch={batch_no}",
         )
-        spans = materialize(self._chained(self._spans(visits, batch_no)))
+        spans, reach = materialize_measured(
+            self._chained(self._spans(visits, batch_no)), first_slot=F.min(self._slot("started_at"))
+        )
         grown = (
             spans.groupBy("user_id", "session_start")
             .agg(*_span_totals(), F.max("is_new").alias("is_new"))
@@ -71,17 +76,19 @@ class RaterSessions(StreamJob):
         )
         absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session_start")))
         changes = union_all(
-            self._with_film_counts(grown).withColumn(REMOVED, F.lit(False)),
+            self._with_film_counts(grown, reach["first_slot"]).withColumn(REMOVED, F.lit(False)),
             absorbed.withColumn(REMOVED, F.lit(True)),
             fill_missing=True,
         )
         self._table().apply(changes, batch_no)
 
     def _spans(self, visits: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's slots, and the stored sessions of the raters in it."""
+        """The batch's slots, and its raters' stored sessions that are recent enough to grow."""
         slots = visits.groupBy("user_id", "slot").agg(*_span_totals()).drop("slot")
-        stored = self._table().read(before=batch_no).drop("n_films")
-        touched = stored.join(visits.select("user_id").distinct(), "user_id", "semi")
+        horizon = visits.agg(F.min("started_at") - self._gap()).scalar()
+        recent = self._table().read(before=batch_no).where(F.col("ended_at") >= horizon)
+        raters = visits.select("user_id").distinct()
+        touched = recent.drop("n_films").join(raters, "user_id", "semi")
         return union_all(
             slots.withColumn("is_new", F.lit(True)), touched.withColumn("is_new", F.lit(False))
         )
@@ -90,17 +97,18 @@ class RaterSessions(StreamJob):
         """Give each span the ``session_start`` of the unbroken chain of spans that it is in."""
         in_time = Window.partitionBy("user_id").orderBy("started_at", "is_new")
         reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("started_at") <= reach + F.lit(timedelta(minutes=self.gap_minutes))
+        continues = F.col("started_at") <= reach + self._gap()
         opened = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("started_at")))
         return opened.withColumn("session_start", F.max("opening").over(in_time)).drop("opening")
 
-    def _with_film_counts(self, sessions: DataFrame) -> DataFrame:
+    def _with_film_counts(self, sessions: DataFrame, first_slot: int | None) -> DataFrame:
         """Count distinct films from the visits of all batches, matched slot by slot."""
         schema = "user_id bigint, slot bigint, movie_id bigint"
+        visits = read_parquet(self.spark, schema, f"{self.out}/visits")
         slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         return (
             sessions.withColumn("slot", slots)
-            .join(read_parquet(self.spark, schema, f"{self.out}/visits"), ["user_id", "slot"])
+            .join(visits.where(F.col("slot") >= F.lit(first_slot)), ["user_id", "slot"])
             .groupBy("user_id", "started_at", "ended_at", "n_events")
             .agg(F.count_distinct("movie_id").alias("n_films"))
         )

@@ -70,10 +70,10 @@ def _title(random: Random) -> str | None:
 
 def _in_files(random: Random, lines: list[str], names: list[str]) -> list[tuple]:
     """Cut lines into files in name order, with uneven gaps between the line numbers."""
-    rows = []
+    rows, size = [], len(lines) // len(names) + 1
     for index, name in enumerate(sorted(names)):
         line_no = random.choice([-70_000, 0, 1])
-        for text in lines[index * len(lines) // len(names) : (index + 1) * len(lines) // len(names)]:
+        for text in lines[index * size : (index + 1) * size]:
             rows.append((name, line_no, text))
             line_no += random.choice([1] * 20 + [3, 70_000, 2**33])
     return rows

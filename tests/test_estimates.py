@@ -56,7 +56,8 @@ def test_overlaps_of_catalogues_larger_than_their_sketches(spark):
         "5 AS rating",
     )
     catalogs = {"a": set(range(60_000)), "b": set(range(40_000, 100_000)), "c": {"own"}}
-    assert_overlaps_near(sketches.estimate_overlaps(sketches.catalog_sketches(deliveries)), catalogs)
+    estimates = sketches.estimate_overlaps(sketches.catalog_sketches(deliveries))
+    assert_overlaps_near(estimates, catalogs)
 
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, sample_dir):
@@ -91,4 +92,5 @@ def test_dominant_titles_stand_out_from_a_long_tail(spark):
     title = """CASE WHEN id % 4 = 0 THEN 'hit' WHEN id % 1000 = 1 THEN 'just enough'
                     WHEN id % 2500 = 2 THEN 'too few' ELSE string(id) END AS product_title"""
     counts = defaultdict(lambda: 1, {"hit": 50_000, "just enough": 200, "too few": 80})
-    assert_dominant(sketches.dominant_titles(spark.range(200_000).selectExpr(title)), counts, 200_000)
+    estimates = sketches.dominant_titles(spark.range(200_000).selectExpr(title))
+    assert_dominant(estimates, counts, 200_000)

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from reelgauge.functions import text, titles
 from reelgauge.functions.numbers import Rounding, exact_ratio
-from reelgauge.functions.spellings import spelling
+from reelgauge.functions.spellings import presentable, spelling
 
 # Raw title, year, sequel key and franchise key.
 TITLES = [
@@ -80,6 +80,9 @@ def test_spellings_ignore_packaging_but_not_instalments(evaluate):
         "SALT AND TIDE - The Complete Second Season (2004) [Blu-ray]",
         "Sált Tide Part II: Special Edition",
         "Salt_Tide Vol. 02 | Restored",
+        "Salt &amp; Tide, The (Season 2)",
+        '"Salt & Tide Edition 2: Seasons 2-3"',
+        "Salt & Tide: The Second Season",
     ]
     spelled = evaluate(spelling, [*same, "Salt & Tide: Season 3", "灯台守 (1999)"])
     assert {spelled[title] for title in same} == {("salttide", "2")}
@@ -87,6 +90,15 @@ def test_spellings_ignore_packaging_but_not_instalments(evaluate):
     assert spelled["灯台守 (1999)"] == ("灯台守", "")
 
 
+def test_presentable_titles_lose_packaging_but_keep_their_instalment(evaluate):
+    expected = {
+        " Salt  & Tide (Season 2) (2004) [VHS]": "Salt & Tide (Season 2)",
+        "(94) Beacons (1999): Finale": "(94) Beacons: Finale",
+        " ": None,
+    }
+    assert evaluate(presentable, expected) == expected
+
+
 def test_only_plain_whole_numbers_are_integers(evaluate):
     expected = {"4": 4, "\t+04 ": 4, "-2147483648": -(2**31), "0" * 30 + "7": 7}
     expected |= dict.fromkeys(["4.0", "", "+", "1 2", "2147483648", "٤", "4 ", "\x014", None])

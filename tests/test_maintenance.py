@@ -86,12 +86,17 @@ def test_stale_and_invalid_reviews_never_alter_the_table(spark, frame, tmp_path)
 def test_merging_the_feed_twice_is_merging_it_once(spark, frame, tmp_path):
     table = feed.ratings_table(spark, str(tmp_path))
     table.replace(frame(table.schema, [(1, rater, 3, FEBRUARY, "snapshot") for rater in (1, 2, 3)]))
-    events = [(1, 5, FEBRUARY), (2, None, JANUARY), (3, None, MARCH), (4, 2, MARCH), (5, None, MARCH)]
+    withdrawals = [(2, None, JANUARY), (3, None, MARCH), (5, None, MARCH)]
+    events = [(1, 5, FEBRUARY), (4, 2, MARCH), *withdrawals]
     rows = [(rater, 1, rater, rating, noon(day), noon(day)) for rater, rating, day in events]
     for _ in range(2):
         assert_same_rows(
             feed.apply_feed(table, frame(TABLE_SCHEMAS["rating_feed"], rows)),
-            [(1, 1, 5, FEBRUARY, "feed"), (1, 2, 3, FEBRUARY, "snapshot"), (1, 4, 2, MARCH, "feed")],
+            [
+                (1, 1, 5, FEBRUARY, "feed"),
+                (1, 2, 3, FEBRUARY, "snapshot"),
+                (1, 4, 2, MARCH, "feed"),
+            ],
         )
 
 

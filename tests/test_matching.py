@@ -46,12 +46,13 @@ def test_works_gather_spellings_and_keep_remakes_and_instalments_apart(spark, fr
         ("old", "LANTERN KEEPER (1960) [VHS]"),
         ("new", "The Lantern Keper (2010)"),
         ("new", None),
+        ("old", "Lantern Keeper"),
         ("second", "Salt and Harbour Tide: The Complete Second Season"),
         ("other", "灯台守"),
         ("blank", None),
     ]
     listings = works.gather_listings(
-        frame("product_id string, product_title string, product_parent string", reviews),
+        frame("product_id string, product_title string", reviews),
         frame(CATALOG_SCHEMA, catalog),
         frame(DELIVERY_SCHEMA, [(date(2024, 1, 1), 5, 2000, "Salt & Harbour Tide Part I", "alba")]),
     )

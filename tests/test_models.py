@@ -115,7 +115,7 @@ def test_stars_depend_on_the_whole_text_but_not_on_case_or_nulls(frame):
     texts = [(None, None), ("", ""), ("", "SUPERB"), (None, "superb")]
     texts += [("", f"{padding}superb"), ("", f"{padding}dull")]
     scored = stars.predict_stars(model, frame(TEXT_SCHEMA, [(n, *t) for n, t in enumerate(texts)]))
-    null, empty, upper, lower, good, bad = (row.predicted for row in scored.sort("rating").collect())
+    null, empty, upper, lower, good, bad = (row.predicted for row in sorted(scored.collect()))
     assert null == empty and upper == lower and good > bad + 1
 
 

@@ -1,6 +1,6 @@
 """General operators against plain Python that does the same by brute force."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -47,7 +47,8 @@ def test_a_hot_tally_is_expanded_evenly_and_exactly(frame):
 
 
 def test_salting_splits_only_the_hot_key_and_keeps_the_join_whole(frame):
-    rows = frame("key int, id int", [(0 if n < 600 else n // 2, n) for n in range(900)] + [(None, 1)])
+    keys = [0] * 600 + [None, *range(300, 450), *range(300, 450)]
+    rows = frame("id int, key int", enumerate(keys))
     values = frame("key int, value int", [(key, -key) for key in range(400)])
     salting = Salting.measure(rows, "key", spread_by="id", rows_per_shard=100)
     assert_same_rows(salting.hot_keys, [(0, 6)])
@@ -134,7 +135,7 @@ def test_components_join_long_paths_and_hubs(frame):
     path, star = random.sample(range(200), 200), [(399, n) for n in range(200, 399)]
     edges = frame("node int, target int", [*pairwise(path), *star, *star, (400, 400)])
     labelled = graphs.connected_components(frame("node int", zip(range(402))), edges)
-    assert Counter(row.component for row in labelled.collect()) == {0: 200, 200: 200, 400: 1, 401: 1}
+    assert_same_rows(tally(labelled, "component"), [(0, 200), (200, 200), (400, 1), (401, 1)])
 
 
 def test_core_peels_a_tail_that_falls_one_link_at_a_time(frame):

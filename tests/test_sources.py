@@ -21,6 +21,10 @@ BLOCK_FILES = {
 }
 
 
+def write_gzipped(path, text):
+    path.write_bytes(gzip.compress(text.encode()))
+
+
 def test_headers_carry_across_files_and_a_bad_one_drops_its_block(frame):
     lines = frame(LINE_SCHEMA, reversed(numbered_lines(BLOCK_FILES)))
     assert_same_rows(
@@ -58,7 +62,7 @@ def block_folder(tmp_path):
             lines.append(f"{rater},{rating},2020-01-01")
             votes[film, rating] += 1
     (tmp_path / "combined_1.txt").write_text("\n".join(lines[:3000]))
-    (tmp_path / "combined_2.txt.gz").write_bytes(gzip.compress("\n".join(lines[3000:4000]).encode()))
+    write_gzipped(tmp_path / "combined_2.txt.gz", "\n".join(lines[3000:4000]))
     (tmp_path / "combined_3.txt").write_text("\r\n".join(lines[4000:]) + "\r\n")
     (tmp_path / "notes.txt").write_text("999:\n1,1,2020-01-01")
     return f"{tmp_path}/combined*", lines, votes
@@ -105,7 +109,7 @@ def test_catalogue_turns_bad_values_into_nulls(spark, tmp_path, keep_commas, tit
 
 def test_review_sets_may_be_gzipped_and_differ_in_their_columns(spark, tmp_path):
     (tmp_path / "disc.tsv").write_text('product_title\tstar_rating\n"Unclosed \t5\n')
-    (tmp_path / "tape.tsv.gz").write_bytes(gzip.compress(b"star_rating\tx\tproduct_title\n1\t\tB\n"))
+    write_gzipped(tmp_path / "tape.tsv.gz", "star_rating\tx\tproduct_title\n1\t\tB\n")
     reviews = RawFiles(spark, [f"{tmp_path}/disc.tsv", f"{tmp_path}/tape.tsv.gz"]).reviews()
     assert_same_rows(
         reviews.select("product_title", "star_rating"), [('"Unclosed ', "5"), ("B", "1")]
@@ -134,7 +138,8 @@ def test_deliveries_keep_quoted_titles_and_get_one_company_tag(spark, tmp_path):
 
 def test_malformed_review_lines_are_quarantined_with_their_text(spark, frame, tmp_path):
     header = "star_rating\tunknown\treview_id"
-    lines = frame(LINE_SCHEMA, numbered_lines({"f": [header, '5\t"\tR1', "", header, "4", "\t" * 3]}))
+    texts = [header, '5\t"\tR1', "", header, "4", "\t" * 3]
+    lines = frame(LINE_SCHEMA, numbered_lines({"delivery.tsv": texts}))
     store_review_lines(parse_review_lines(lines), f"{tmp_path}/ok", f"{tmp_path}/bad")
     accepted = spark.read.parquet(f"{tmp_path}/ok").select("review_id", "star_rating", "product_id")
     assert_same_rows(accepted, [("R1", "5", None)])

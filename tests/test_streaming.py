@@ -129,7 +129,9 @@ def test_a_film_that_missed_the_chart_returns_with_its_whole_count(spark, delive
 def test_alerts_come_once_whichever_side_arrives_first(spark, deliver, tmp_path):
     job = RetiredFilmAlerts(spark, f"{tmp_path}/out")
     week = 7 * MINUTES_PER_DAY
-    deletion, merger = (8, 1, "delete", None, None, None, at(0)), (9, 2, "merge", None, None, 1, at(0))
-    deliver(job, [event(1, 0, film=2), event(2, -1, film=2)], [deletion])
-    alerts = deliver(job, [event(3, week - 1), event(4, week), event(1, 0, film=2)], [deletion, merger])
+    deletion = 8, 1, "delete", None, None, None, at(0)
+    merger = 9, 2, "merge", None, None, 1, at(0)
+    early = event(1, 0, film=2)
+    deliver(job, [early, event(2, -1, film=2)], [deletion])
+    alerts = deliver(job, [event(3, week - 1), event(4, week), early], [deletion, merger])
     assert_same_rows(alerts.select("event_id", "change_id"), [(1, 9), (3, 8)])

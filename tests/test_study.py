@@ -14,7 +14,6 @@ from reelgauge.plans.summary import average_by_title
 from reelgauge.plans.unify import unify
 from reelgauge.plans.warehouse import Warehouse
 from reelgauge.sources.inputs import RawFiles
-from reelgauge.storage.database import Database
 from tests.support import assert_same_rows
 
 A, B = REVIEW_COMPANY, BLOCK_COMPANY
@@ -114,13 +113,13 @@ def test_warehouse_clips_text_binds_by_name_and_loads_again_without_doubling(
 ):
     stem = "x" * 59 + " "
     fact = [("c" * 41, f"{stem}north", 2000, 5), ("c" * 41, f"{stem}south", 2000, 2)]
-    frame("company string, title string, year int, rating int", fact).write.parquet(f"{tmp_path}/f")
+    schema = "company string, title string, year int, rating int"
+    frame(schema, fact).write.parquet(f"{tmp_path}/fact")
     for _ in range(2):
-        database = Database.create(spark, f"{tmp_path}/warehouse")
-        tables = Warehouse.create(database, f"{tmp_path}/f")
+        tables = Warehouse.below(spark, str(tmp_path), name="market")
         assert_same_rows(tables.load_ratings(), [(n, 2000, stem, "c" * 40) for n in (5, 2)])
         assert_same_rows(tables.load_summary(), [(Decimal("3.50"), 2000, stem, "c" * 40)])
-    kinds = {table.name: table.tableType for table in spark.catalog.listTables(database.name)}
+    kinds = {table.name: table.tableType for table in spark.catalog.listTables("market")}
     assert kinds == {"fact": "EXTERNAL", "ratings": "MANAGED", "avg_ratings": "MANAGED"}
 
 
@@ -174,9 +173,13 @@ def test_output_of_an_earlier_run_or_other_rules_is_not_taken_for_finished(
     assert_same_rows(study.report_lines(), FRANCHISE_REPORTS)
 
 
-def test_command_line_exports_plain_text_reports(raw, tmp_path):
+def test_command_line_exports_the_reports_and_answers_further_questions(raw, tmp_path):
     inputs = ["--reviews", *raw.review_sets, "--blocks", raw.block_files]
     cli.main(["study", *inputs, "--catalog", raw.catalog_files, "--out", f"{tmp_path}/study"])
     parts = (tmp_path / "study/reports").glob("*/part-*")
     lines = [(part.parent.name, line) for part in parts for line in part.read_text().splitlines()]
     assert sorted(lines) == sorted(FRANCHISE_REPORTS)
+
+    question = "SELECT title, count(*) FROM ratings WHERE rating < 5 GROUP BY 1 HAVING count(*) > 1"
+    cli.main(["sql", question, "--study", f"{tmp_path}/study", "--export", f"{tmp_path}/answer"])
+    assert "".join(part.read_text() for part in tmp_path.glob("answer/part-*")) == "tide|3\n"
