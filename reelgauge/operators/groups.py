@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -12,14 +12,18 @@ def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
+def working_partitions(spark: SparkSession) -> int:
+    """As many as the session sets for a shuffle, or one per core if it sets none."""
+    stated = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(stated) if stated else spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Deal rows out evenly, or by a unique key, before work that costs more than their size says.
+    """Deal rows out evenly, or by keys that are not hot, before work that outweighs their size.
 
-    The number of partitions is stated, by default that of a shuffle, because adaptive execution
-    would choose it by bytes.
+    The number of partitions is fixed because adaptive execution would choose it by bytes.
     """
-    setting = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return rows.repartition(partitions or int(setting), *by)
+    return rows.repartition(partitions or working_partitions(rows.sparkSession), *by)
 
 
 def greatest_per_key(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.operators.groups import spread
 from reelgauge.storage.lineage import materialize_counted
 
 ROWS_PER_SHARD = 500_000
@@ -71,7 +72,7 @@ class Salting:
         A lost executor's part of the cache is rebuilt from the rows' source.
         """
         keys = self.shard_keys
-        cached = self.salt(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+        cached = spread(self.salt(rows), by=keys).sortWithinPartitions(*keys).persist()
         try:
             yield cached
         finally:

@@ -49,6 +49,8 @@ ENDINGS = [
     " (20480)",
     ": Collector's Edition",
 ]
+# Text that delimited files are apt to change.
+UNRULY_TEXTS = ["Two\nLines", "Two\r\nLines", "Return\r", '\\"', '""', "\ufeffMark", "N\0L", "null"]
 RATINGS = [*"1234455" * 4, " 4 ", "+5", "04", "4.0", "five", "", "0", "7", "-3", "55", "9" * 11]
 DATES = [
     *["2021-12-31", "2022-06-30", "2022-07-01", "2022-09-15", "2023-06-30", "2023-07-01"] * 4,
@@ -128,6 +130,7 @@ def _reviews(random: Random) -> list[tuple]:
     rows = [_review(random) for _ in range(500)]
     rows += [row | {"verified_purchase": "?"} for row in rows[:10]]
     rows += [row | {"review_body": "Two\nlines\tand a tab"} for row in rows[10:30]]
+    rows += [row | {"product_title": f"({text}"} for row, text in zip(rows, UNRULY_TEXTS)]
     return [tuple(row.values()) for row in rows + rows[25:50]]
 
 
@@ -167,7 +170,7 @@ def _staged_ratings(random: Random) -> list[tuple]:
         (date(2024, 1, 5), "5", "2001", "Moved", "early only"),
         (date(2024, 1, 5), "4", None, "Moved", "alba"),
         (date(2024, 1, 25), "3", "1950", "Moved", "late only"),
-        (date(2024, 1, 15), "5", None, "Two\nLines", "loner"),
+        *((date(2024, 1, 15), "5", None, title, "loner") for title in UNRULY_TEXTS),
     ]
 
 
