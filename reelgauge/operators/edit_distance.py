@@ -3,12 +3,13 @@
 If a text is cut into k + 1 pieces, k edits leave one piece intact and near its old place (Li et
 al., "Pass-Join", 2011). Texts that share such a piece fall into one bucket. Formulaic titles crowd
 some buckets, so there the shared piece is taken out and the rest is cut up again: what remains of
-a matching pair is still within k edits.
+a matching pair is still within k edits. Any cuts will do, so these are put where the texts differ.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgauge.functions.evaluation import computed_once
 from reelgauge.operators.buckets import (
     COMPARISONS_PER_MEMBER,
     both_sides,
@@ -16,6 +17,7 @@ from reelgauge.operators.buckets import (
     separate_crowded,
 )
 from reelgauge.operators.groups import union_all
+from reelgauge.storage.lineage import materialize
 
 
 def _each(low: Column, high: Column) -> Column:
@@ -25,14 +27,44 @@ def _each(low: Column, high: Column) -> Column:
     )
 
 
-def _cut(members: DataFrame, max_distance: int) -> DataFrame:
-    """Move members into one sub-bucket per piece.
+def _with_even_cuts(members: DataFrame, n_pieces: int) -> DataFrame:
+    cuts = (F.expr(f"int(width * {i} div {n_pieces})") for i in range(n_pieces + 1))
+    return members.withColumn("cuts", F.array(*cuts))
+
+
+def _with_fitted_cuts(members: DataFrame, n_pieces: int) -> DataFrame:
+    """Cut each bucket so that its pieces get equal shares of what sets its targets apart."""
+    letters = members.where("NOT is_probe").selectExpr("bucket", "posexplode(split(rest, ''))")
+    places = (
+        letters.groupBy("bucket", "pos", "col")
+        .count()
+        .groupBy("bucket", "pos")
+        .agg(F.expr("ln(sum(count) / max(count)) AS variety"))
+    )
+    bucket = Window.partitionBy("bucket")
+    so_far = F.sum("variety").over(bucket.orderBy("pos")) - F.col("variety") / 2
+    share = F.try_divide(so_far, F.sum("variety").over(bucket))
+    cuts, width = [F.lit(0)], F.count("*")
+    for i in range(1, n_pieces):
+        ideal = F.count_if(F.col("share") < i / n_pieces)
+        # No piece may be empty, or its bucket would come back unchanged.
+        cuts.append(F.least(F.greatest(ideal, cuts[-1] + 1), width - (n_pieces - i)))
+    fitted = (
+        places.withColumn("share", share)
+        .groupBy("bucket")
+        .agg(F.array(*cuts, width).cast("array<int>").alias("cuts"))
+    )
+    return members.join(materialize(fitted), "bucket")
+
+
+def _into_pieces(members: DataFrame, max_distance: int) -> DataFrame:
+    """Move members into one sub-bucket for each piece between their ``cuts``.
 
     ``rest`` is a member's text without the pieces that its bucket shares, and ``width`` is how
     long that is for the bucket's targets. Probes try each piece at every place it can move to.
     """
     piece, width, rest = F.col("piece"), F.col("width"), F.col("rest")
-    start, end = ((width * i / (max_distance + 1)).cast("int") for i in (piece, piece + 1))
+    start, end = F.get("cuts", piece), F.get("cuts", piece + 1)
     growth, later_edits = F.length(rest) - width, max_distance - piece
     shift = _each(F.greatest(-piece, growth - later_edits), F.least(piece, growth + later_edits))
     at, size = start + F.col("shift"), end - start
@@ -61,23 +93,28 @@ def edit_distance_join(
 
     Both inputs have distinct rows of ``text`` and ``block``; only equal blocks are paired.
     """
-    crowded = (
+    members = _with_even_cuts(
         both_sides(probes, targets)
         .withColumn("slack", _each(F.lit(-max_distance), F.lit(max_distance)))
         .withColumns({"width": F.length("text") + F.col("slack"), "rest": F.col("text")})
-        .where(F.col("width") >= 0)
-        .withColumn("bucket", F.xxhash64("block", "width"))
+        .where("width >= 0")
+        .withColumn("bucket", F.xxhash64("block", "width")),
+        max_distance + 1,
     )
-    settled = []
-    while crowded is not None:
-        cheap, crowded = separate_crowded(
-            _cut(crowded, max_distance), comparisons_per_member, F.min("width") > max_distance
-        )
+    settled, can_split = [], F.min("width") > max_distance
+    while True:
+        pieces = _into_pieces(members, max_distance)
+        cheap, crowded = separate_crowded(pieces, comparisons_per_member, can_split)
         settled.append(cheap)
+        if crowded is None:
+            break
+        members = _with_fitted_cuts(crowded, max_distance + 1)
+    distance = F.levenshtein("probe_text", "target_text", max_distance)
     return (
-        pair_up(union_all(*settled), ["bucket", "block"], "text")
-        .withColumn("distance", F.levenshtein("probe_text", "target_text", max_distance))
-        .where(F.col("distance") >= 0)
-        .drop("bucket")
+        pair_up(union_all(*settled), ["bucket", "block"], "text", "rest")
+        .where(F.levenshtein("probe_rest", "target_rest", max_distance) >= 0)
+        .select("block", "probe_text", "target_text")
         .distinct()
+        .withColumn("distance", computed_once(distance))
+        .where("distance >= 0")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.groups import union_all
-from reelgauge.operators.joins import Salting
+from reelgauge.operators.joins import Salting, broadcast_if_few
 from reelgauge.storage.lineage import materialize, materialize_counted, materialize_measured
 
 
@@ -131,17 +131,31 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float = 0
 
 
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
-    """The largest set of rows in which each value of either column has ``min_degree`` rows."""
-    ends = F.inline(
-        F.array(*(F.struct(F.lit(s).alias("side"), F.col(s).alias("node")) for s in (left, right)))
+    """The largest set of stored rows in which each value of either column has ``min_degree`` rows.
+
+    Only the degrees are carried from pass to pass: a node that falls short leaves, and takes one
+    from each of its neighbours. The rows themselves are read again but never rewritten.
+    """
+    arcs = edges.selectExpr(
+        f"stack(2, true, {left}, {right}, false, {right}, {left}) AS (is_left, node, neighbour)"
     )
+    node, is_weak = ["is_left", "node"], F.col("degree") < min_degree
+    counts = arcs.selectExpr(*node, "1L AS degree", "true AS remains")
     while True:
-        weak, n_weak = materialize_counted(
-            edges.select(ends).groupBy("side", "node").count().where(F.col("count") < min_degree)
+        degrees, measured = materialize_measured(
+            counts.groupBy(*node)
+            .agg(F.sum("degree").alias("degree"), F.max("remains").alias("remains"))
+            .where("remains"),
+            n_weak=F.count_if(is_weak),
+        )
+        if not measured["n_weak"]:
+            break
+        weak = broadcast_if_few(degrees.where(is_weak), measured["n_weak"])
+        losses = arcs.join(weak, node, "semi").selectExpr(
+            "NOT is_left AS is_left", "neighbour AS node", "-1L AS degree", "false AS remains"
         )
-        if not n_weak:
-            return edges
-        for side in (left, right):
-            dropped = weak.where(F.col("side") == side).select(F.col("node").alias(side))
-            edges = edges.join(dropped, side, "left_anti")
-        edges = materialize(edges)
+        counts = union_all(degrees.where(~is_weak), losses)
+    lefts = degrees.where("is_left").selectExpr(f"node AS {left}")
+    rights = degrees.where("NOT is_left").selectExpr(f"node AS {right}")
+    by_left, by_right = Salting.measure(edges, left, right), Salting.measure(edges, right, left)
+    return by_right.join(by_left.join(edges, lefts), rights).select(edges.columns)

@@ -16,6 +16,13 @@ ROWS_PER_SHARD = 500_000
 MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from about this many rows per shard.
 _PROBES_PER_SHARD = 1000
+# So many rows of a few numbers take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import jaccard
-from reelgauge.operators.groups import top_per_group, union_all
+from reelgauge.operators.groups import spread, top_per_group, union_all
 from reelgauge.storage.lineage import materialize, materialize_counted
 
 ITEMS_PER_TILE = 256
 MASK_BITS = 63
+_SLICES_PER_BIT = 16
 
 
 def _as_other(items: DataFrame) -> DataFrame:
@@ -46,24 +47,30 @@ def _tiled_product(links: DataFrame) -> DataFrame:
 def _mask_only_pairs(items: DataFrame, k: int, min_common: int) -> DataFrame:
     """A count of 0 for the pairs that could place through masked members alone.
 
-    Items with one mask differ as such partners only in size, and the smallest score highest. So
-    the k + 1 smallest per mask stand for all: at most one of them is the item itself.
+    Masks never overstate a similarity, so such a pair is among an item's ``k`` best by masks. Items
+    with one mask differ there only in size, and the smallest score highest. So the k + 1 smallest
+    per mask stand for all: at most one of them is the item itself.
     """
     masked = items.where(F.bit_count("mask") >= min_common)
-    smallest = top_per_group(masked, ["mask"], ["size", "item"], k + 1).select("item", "mask")
+    smallest = top_per_group(masked, ["mask"], ["size", "item"], k + 1).drop("place")
 
     def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.explode(F.lit([1 << place for place in range(MASK_BITS)]))
-        return rows.withColumn("bit", bits).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
+        bits = F.expr(f"explode(transform(sequence(0, {MASK_BITS - 1}), n -> shiftleft(1L, n)))")
+        return spread(rows.withColumn("bit", bits).where(f"{mask} & bit != 0"), by=["bit", "slice"])
 
+    own = masked.selectExpr("mask", "size", f"pmod(hash(mask, size), {_SLICES_PER_BIT}) AS slice")
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(_SLICES_PER_BIT - 1)))
+    others = _as_other(smallest).withColumn("slice", every_slice)
     common = _common_bits()
     partners = (
-        by_bit(masked.select("mask").distinct(), "mask")
-        .join(by_bit(_as_other(smallest), "other_mask"), "bit")
+        by_bit(own.distinct(), "mask")
+        .join(by_bit(others, "other_mask"), ["bit", "slice"])
         .where((F.bit_count(common) >= min_common) & (F.col("bit") == common.bitwiseAND(-common)))
+        .withColumn("at_least", jaccard(F.bit_count(common), F.col("size"), F.col("other_size")))
     )
+    best = top_per_group(partners, ["mask", "size"], [F.desc("at_least"), "other_item"], k + 1)
     return (
-        masked.join(partners, "mask")
+        masked.join(best, ["mask", "size"])
         .where(F.col("item") != F.col("other_item"))
         .select(
             F.least("item", "other_item").alias("item"),

@@ -62,6 +62,7 @@ def test_only_estimates_and_learned_results_lack_sql():
         "rater_profiles",
         "debiased_film_scores",
         "film_pagerank",
+        "dense_rating_core",
         "link_product_variants",
         "credit_merged_ratings",
     ],
