@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.calendar import day_number, month_number
 from reelgauge.functions.numbers import on_scale
 from reelgauge.maintenance.feed import distinct_ratings
-from reelgauge.operators.joins import salted_join
+from reelgauge.operators.joins import join_numbers
 from reelgauge.storage.lineage import materialize
 
 
@@ -42,10 +42,9 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 def profiles(ratings: DataFrame) -> DataFrame:
     """Each rater's activity, and what everyone else gave the same films on average."""
     ratings = materialize(ratings.select("movie_id", "user_id", "rating", "rated_on"))
-    films = materialize(rating_totals(ratings, "movie_id"))
     peers = F.try_divide(F.col("rating_sum") - F.col("rating"), F.col("n_ratings") - 1)
     days = (
-        salted_join(ratings, films, "movie_id", spread_by="user_id")
+        join_numbers(ratings, rating_totals(ratings, "movie_id"), "movie_id", spread_by="user_id")
         .groupBy("user_id", "rated_on")
         .agg(
             F.count("*").alias("n_own"),

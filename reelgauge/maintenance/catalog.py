@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.calendar import hour_number
 from reelgauge.operators.graphs import follow_chains
 from reelgauge.operators.groups import greatest_per_key, union_all
-from reelgauge.operators.joins import salted_join
+from reelgauge.operators.joins import join_numbers
 from reelgauge.operators.ordering import look_back
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.versions import REMOVED, VersionedTable
@@ -146,8 +146,7 @@ def credit_survivors(ratings: DataFrame, destinations: DataFrame) -> DataFrame:
     """
     moves = destinations.where("NOT circular").select("movie_id", "final_movie_id")
     survivors = moves.selectExpr("final_movie_id AS movie_id", "final_movie_id").distinct()
-    films = materialize(union_all(moves, survivors))
-    affected = salted_join(materialize(ratings), films, "movie_id", spread_by="user_id")
+    affected = join_numbers(ratings, union_all(moves, survivors), "movie_id", spread_by="user_id")
     per_rater = greatest_per_key(
         affected.withColumn("is_own", F.col("movie_id") == F.col("final_movie_id")),
         ["user_id", "final_movie_id"],

@@ -24,7 +24,7 @@ def fit_offsets(
     ratings = matrix.rows.withColumn("offset", F.lit(0.0))
     for _ in range(sweeps):
         films = materialize(ratings.groupBy("movie_id").agg(*measures))
-        ratings = matrix.with_films(films.select("movie_id", "offset"))
+        ratings = matrix.add_films(matrix.rows, films.select("movie_id", "offset"))
         raters = ratings.groupBy("user_id").agg(*measures)
         ratings = matrix.with_raters(raters.select("user_id", "offset"))
     return films, raters

@@ -50,7 +50,7 @@ class RatingPredictor:
 
             rated = matrix.with_raters(_packed(raters, "user_id", "rater"))
             expected = matrix.mean + F.col("film.offset") + F.col("rater.offset")
-            residuals = matrix.by_film.join(rated, _packed(films, "movie_id", "film")).select(
+            residuals = matrix.add_films(rated, _packed(films, "movie_id", "film")).select(
                 F.col("rater.id").alias("user"),
                 F.col("film.id").alias("item"),
                 (F.col("rating") - expected).alias("rating"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.groups import union_all
-from reelgauge.operators.joins import Salting, broadcast_if_few
+from reelgauge.operators.joins import Salting, fits_broadcast, join_numbers
 from reelgauge.storage.lineage import materialize, materialize_counted, materialize_measured
 
 
@@ -150,12 +150,14 @@ def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) ->
         )
         if not measured["n_weak"]:
             break
-        weak = broadcast_if_few(degrees.where(is_weak), measured["n_weak"])
+        weak = degrees.where(is_weak)
+        if fits_broadcast(measured["n_weak"]):
+            weak = F.broadcast(weak)
         losses = arcs.join(weak, node, "semi").selectExpr(
             "NOT is_left AS is_left", "neighbour AS node", "-1L AS degree", "false AS remains"
         )
         counts = union_all(degrees.where(~is_weak), losses)
     lefts = degrees.where("is_left").selectExpr(f"node AS {left}")
     rights = degrees.where("NOT is_left").selectExpr(f"node AS {right}")
-    by_left, by_right = Salting.measure(edges, left, right), Salting.measure(edges, right, left)
-    return by_right.join(by_left.join(edges, lefts), rights).select(edges.columns)
+    kept = join_numbers(edges, lefts, left, spread_by=right)
+    return join_numbers(kept, rights, right, spread_by=left).select(edges.columns)

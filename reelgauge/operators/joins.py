@@ -16,13 +16,14 @@ ROWS_PER_SHARD = 500_000
 MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from about this many rows per shard.
 _PROBES_PER_SHARD = 1000
-# So many rows of a few numbers take some tens of megabytes on each executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+# What a row of a few numbers takes at most in a hash table.
+NARROW_ROW_BYTES = 100
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+def fits_broadcast(n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether counted rows of a bounded width are few enough to be sent to every executor."""
+    return n_rows * row_bytes <= MAX_BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,14 @@ class Salting:
         return rows.join(F.broadcast(self.hot_keys), self.key, "left").fillna({"_n_shards": 1})
 
 
-def salted_join(
-    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """A single join of stored rows with one value per key."""
-    return Salting.measure(rows, key, spread_by).join(rows, values, how)
+def salted_join(rows: DataFrame, values: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join stored rows with one value per key."""
+    return Salting.measure(rows, key, spread_by).join(rows, values)
+
+
+def join_numbers(rows: DataFrame, values: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows with a few numbers per key: by broadcast if the keys are few, or else salted."""
+    values, n_values = materialize_counted(values)
+    if fits_broadcast(n_values):
+        return rows.join(F.broadcast(values), key)
+    return salted_join(rows, values, key, spread_by)

@@ -72,6 +72,7 @@ def test_same_result_when_keys_are_hot_and_nothing_is_small(
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     check_job(spark, name, awkward_dir)
 
 

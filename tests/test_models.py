@@ -87,11 +87,12 @@ def test_recommendations_hit_more_often_than_the_chart(spark, sample_dir, histor
     assert len(liked & {(row.movie_id, row.user_id) for row in rows}) > len(liked & baseline)
 
 
-@pytest.mark.parametrize("rows_per_shard", [4, 1000])
+@pytest.mark.parametrize("rows_per_shard, broadcast_bytes", [(4, 0), (1000, 2**20)])
 def test_lists_are_full_for_loners_and_short_only_when_films_run_out(
-    frame, monkeypatch, rows_per_shard
+    frame, monkeypatch, rows_per_shard, broadcast_bytes
 ):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", rows_per_shard)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     tastes = {1: range(40), 2: range(37), 3: range(0, 40, 8), 4: range(35, 40), 5: range(4)}
     history = [(f, r, 1 + f % 5, date(2020, 1, 1)) for r, films in tastes.items() for f in films]
     rows = recommend(frame(RATING_SCHEMA, history), links_per_film=1).collect()

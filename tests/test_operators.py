@@ -138,9 +138,9 @@ def test_components_join_long_paths_and_hubs(frame):
     assert_same_rows(tally(labelled, "component"), [(0, 200), (200, 200), (400, 1), (401, 1)])
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_core_peels_a_tail_that_falls_one_link_at_a_time(frame, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("reelgauge.operators.joins.MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_core_peels_a_tail_that_falls_one_link_at_a_time(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("reelgauge.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     core = [(a, b) for a in (0, 1) for b in (0, 1)]
     tail = [(n + step, n) for n in range(1, 7) for step in (0, 1)][1:]
     assert_same_rows(graphs.bipartite_core(frame("a int, b int", core + tail), "a", "b", 2), core)

@@ -6,6 +6,8 @@ import pytest
 
 from reelgauge.analytics.products import format_comparison, most_helpful
 from reelgauge.analytics.providers import title_stats
+from reelgauge.models.matrix import rating_matrix
+from reelgauge.models.offsets import fit_offsets
 from reelgauge.plans.conform import conform_reviews
 from reelgauge.plans.summary import study_summary
 from reelgauge.sources.blocks import flatten_blocks
@@ -56,3 +58,12 @@ def test_analyses_of_reviews_do_not_read_their_bodies(plan, tables):
 
 def test_the_best_of_a_group_is_picked_before_the_shuffle(plan, tables):
     assert re.search("WindowGroupLimit .* Partial", plan(most_helpful(tables.reviews())))
+
+
+def test_a_sweep_over_cached_ratings_shuffles_none_even_with_a_hot_film(plan, spark, monkeypatch):
+    monkeypatch.setattr("reelgauge.operators.joins.ROWS_PER_SHARD", 100)
+    ratings = spark.range(900).selectExpr("id % 3 * id AS movie_id", "id AS user_id", "4 AS rating")
+    with rating_matrix(ratings) as matrix:
+        _, raters = fit_offsets(matrix, sweeps=1, prior_votes=1)
+        above_cache, _, below = plan(raters).partition("InMemoryRelation")
+    assert below and "Exchange" not in above_cache
