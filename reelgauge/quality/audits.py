@@ -17,15 +17,14 @@ from reelgauge.sources.inputs import StudyInputs
 from reelgauge.storage.lineage import materialize
 
 
-def catalog_problems(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Films that are rated but unlisted, listed more than once, or listed but unrated."""
+def catalog_problems(votes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Films that have tallied votes but no listing, several listings, or a listing but no vote."""
     mentions = union_all(
-        ratings.select("movie_id", F.lit(True).alias("is_rating")),
-        catalog.select("movie_id", F.lit(False).alias("is_rating")).dropna(),
+        votes.selectExpr("movie_id", f"{WEIGHT} AS n_ratings", "0 AS n_listings"),
+        catalog.selectExpr("movie_id", "0 AS n_ratings", "1 AS n_listings").dropna(),
     )
     counts = mentions.groupBy("movie_id").agg(
-        F.count_if("is_rating").alias("n_ratings"),
-        F.count_if(~F.col("is_rating")).alias("n_listings"),
+        F.sum("n_ratings").alias("n_ratings"), F.sum("n_listings").alias("n_listings")
     )
     problem = (
         F.when(F.col("n_listings") == 0, "unlisted")

@@ -7,7 +7,7 @@ from reelgauge.plans.unify import unified_votes
 from reelgauge.quality import audits
 from reelgauge.quality.block_ratings import faulty_lines, latest_ratings
 from reelgauge.quality.reviews import count_faults, invalid_reviews, latest_reviews
-from reelgauge.sources.blocks import flatten_blocks
+from reelgauge.sources.blocks import tally_blocks
 from reelgauge.sources.inputs import Landing
 from reelgauge.storage.folders import fresh_folder
 from reelgauge.storage.sinks import replace_parquet
@@ -46,7 +46,7 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_catalog_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the films on which ratings and catalogue disagree, before the two are joined."""
     inputs = Landing(spark, data_dir)
-    return audits.catalog_problems(flatten_blocks(inputs.block_lines()), inputs.catalog())
+    return audits.catalog_problems(tally_blocks(inputs.block_lines()), inputs.catalog())
 
 
 def reconcile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The block format: a ``film id:`` header line, then that film's ``user,rating,date`` details.
 
 Files are cut by size, so a block may run on through many files. Lines are given as ``file_name``,
-``line_no`` and ``line_text`` in any row order.
+``line_no`` and ``line_text``, each line once and in any row order.
 
 Lines are never sorted. They are reduced to one row per *run* of neighbouring lines, and only the
 runs are put in order to carry each header forward. That cuts each run into *spans*, one for each
@@ -15,7 +15,7 @@ from reelgauge.functions.evaluation import computed_once
 from reelgauge.functions.text import to_int
 from reelgauge.operators.ordering import look_back
 from reelgauge.operators.tallies import WEIGHT, merge_tallies
-from reelgauge.sources.files import STRETCH, with_stretches
+from reelgauge.sources.files import STRETCH, is_scanned, with_stretches
 from reelgauge.storage.lineage import materialize
 
 BLOCK_RATINGS_SCHEMA = (
@@ -112,10 +112,11 @@ def _position(place: str) -> Column:
 def attach_headers(lines: DataFrame) -> DataFrame:
     """Add each line's ``position``, its ``block_no`` and ``movie_id``, and a detail's ``fields``.
 
-    The lines are read twice, so they must come from a table and not straight from a text scan. They
-    stay unshuffled if the stored spans are small enough for Spark to broadcast, and are otherwise
-    joined run by run.
+    The lines stay unshuffled if the stored spans are small enough for Spark to broadcast, and are
+    otherwise joined run by run. They are read twice, so those of a text scan are stored first.
     """
+    if is_scanned(lines):
+        lines = materialize(lines)
     spans = materialize(_spans(_runs(lines)).drop("headers", "masks"))
     return (
         _in_runs(lines)

@@ -19,9 +19,14 @@ _UNQUOTED = {"quote": ""}
 _QUOTED = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
+def is_scanned(lines: DataFrame) -> bool:
+    """Whether lines come from a text scan, whose splits and numbers may differ the next time."""
+    return "stretch" in lines.columns
+
+
 def with_stretches(lines: DataFrame) -> DataFrame:
-    """Cut numbered lines into stretches, unless they came in stretches from a file scan."""
-    if "stretch" in lines.columns:
+    """Cut numbered lines into stretches, unless they came in stretches from a scan."""
+    if is_scanned(lines):
         return lines
     return lines.withColumn("stretch", F.shiftright("line_no", _STRETCH_BITS))
 

@@ -69,11 +69,14 @@ def block_folder(tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", ["1024", "128m"])
-def test_tallies_do_not_depend_on_how_files_are_split(spark, configure, block_folder, split_bytes):
+def test_ratings_do_not_depend_on_how_files_are_split(spark, configure, block_folder, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     pattern, _, votes = block_folder
-    tallies = blocks.tally_blocks(files.read_lines(spark, pattern))
-    assert_same_rows(tallies, [(*key, count) for key, count in votes.items()])
+    lines, expected = files.read_lines(spark, pattern), [(*key, n) for key, n in votes.items()]
+    assert_same_rows(blocks.tally_blocks(lines), expected)
+    flattened = blocks.flatten_blocks(lines)
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    assert_same_rows(flattened.groupBy("movie_id", "rating").count(), expected)
 
 
 def test_landed_lines_are_the_files_lines_numbered_from_one(
