@@ -75,7 +75,7 @@ def test_ratings_do_not_depend_on_how_files_are_split(spark, configure, block_fo
     lines, expected = files.read_lines(spark, pattern), [(*key, n) for key, n in votes.items()]
     assert_same_rows(blocks.tally_blocks(lines), expected)
     flattened = blocks.flatten_blocks(lines)
-    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
     assert_same_rows(flattened.groupBy("movie_id", "rating").count(), expected)
 
 
