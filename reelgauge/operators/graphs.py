@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from reelgauge.operators.groups import union_all
 from reelgauge.operators.joins import Salting, fits_broadcast, join_numbers
-from reelgauge.storage.lineage import materialize, materialize_counted, materialize_measured
+from reelgauge.storage.lineage import (
+    materialize,
+    materialize_measured,
+    materialize_narrow,
+    tasks_for,
+)
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -19,11 +24,12 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     the path runs into a ring. Each pass doubles the distance covered. While any open path has an
     end, some path reaches it in every pass, so a pass without progress leaves only rings.
     """
-    paths, n_open = materialize_counted(
+    paths, n_open = materialize_narrow(
         pointers.select(
             "node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
         )
     )
+    n_tasks = tasks_for(n_open)
     while n_open:
         onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
         advanced = (
@@ -39,6 +45,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         paths, measured = materialize_measured(
             union_all(advanced, paths.where("ended")), n_open=F.count_if(~F.col("ended"))
         )
+        paths = paths.coalesce(n_tasks)
         if measured["n_open"] == n_open:
             break
         n_open = measured["n_open"]
@@ -70,13 +77,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     its smallest neighbour and the trees so formed shrink to their roots. Two passes at least halve
     the number of linked nodes, and only the edges between different trees go on.
     """
-    remaining, n_edges = materialize_counted(_downhill(edges))
+    remaining, n_edges = materialize_narrow(_downhill(edges))
     contractions = []
     while n_edges:
         roots = follow_chains(remaining.groupBy("node").agg(F.min("target").alias("target")))
         contractions.append(roots)
         between = relabel(relabel(remaining, "node", roots), "target", roots)
-        remaining, n_edges = materialize_counted(_downhill(between))
+        remaining, n_edges = materialize_narrow(_downhill(between))
     labelled = nodes.withColumn("component", F.col("node"))
     for roots in contractions:
         labelled = relabel(labelled, "component", roots)

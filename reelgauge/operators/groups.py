@@ -1,11 +1,13 @@
 """Combine and spread rows, and pick rows per group without gathering a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_SHARDS_PER_TASK = 4
+
 
 def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, repeats included, with columns matched by name."""
@@ -26,6 +28,40 @@ def spread(rows: DataFrame, partitions: int | None = None, by: Sequence[str] = (
     return rows.repartition(partitions or working_partitions(rows.sparkSession), *by)
 
 
+def shard_of(spark: SparkSession, column: str) -> Column:
+    """A salt that spreads even one key over all tasks, and is the same in every attempt."""
+    return F.pmod(F.xxhash64(column), F.lit(_SHARDS_PER_TASK * working_partitions(spark)))
+
+
+def with_group_summary(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    least: Mapping[str, str] | None = None,
+    greatest: Mapping[str, str] | None = None,
+    size: str | None = None,
+) -> DataFrame:
+    """Give stored rows what a window over their group would, without gathering that group.
+
+    ``least`` and ``greatest`` map new column names to existing columns, and ``size`` names the
+    row count. Groups are cut into shards by ``spread_by``; only one summary per shard meets the
+    others. Null keys form groups.
+    """
+    steps = {new: (F.min(old), F.min(new)) for new, old in (least or {}).items()}
+    steps |= {new: (F.max(old), F.max(new)) for new, old in (greatest or {}).items()}
+    steps |= {size: (F.count("*"), F.sum(size))} if size else {}
+    sharded = rows.withColumns(
+        {"_group": F.struct(*keys), "_shard": shard_of(rows.sparkSession, spread_by)}
+    )
+    group = Window.partitionBy("_group")
+    summaries = (
+        sharded.groupBy("_group", "_shard")
+        .agg(*(of_shard.alias(name) for name, (of_shard, _) in steps.items()))
+        .withColumns({name: of_group.over(group) for name, (_, of_group) in steps.items()})
+    )
+    return sharded.join(summaries, ["_group", "_shard"]).drop("_group", "_shard")
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column
 ) -> DataFrame:

@@ -25,3 +25,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a running session the settings that its owner has left at Spark's defaults."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

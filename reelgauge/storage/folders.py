@@ -16,7 +16,9 @@ def _single_machine_folder() -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    configured = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    )
     if configured:
         return configured
     if spark.conf.get("spark.master").partition("[")[0] != "local":
@@ -55,15 +57,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     files, location = locate(spark, path)
     if not files.exists(location):

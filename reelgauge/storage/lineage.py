@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from reelgauge.storage.folders import fresh_folder, locate
 from reelgauge.storage.sinks import replace_parquet
 
+NARROW_ROWS_PER_TASK = 250_000
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -35,9 +37,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that goes with the current scope, if there is one."""
+    return fresh_folder(spark, label, _scope_folder.get())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
-    return replace_parquet(rows, fresh_folder(rows.sparkSession, "step", _scope_folder.get()))
+    return replace_parquet(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -50,3 +57,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+def tasks_for(n_narrow_rows: int) -> int:
+    return n_narrow_rows // NARROW_ROWS_PER_TASK + 1
+
+
+def materialize_narrow(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count rows of a few numbers, to be read by as many tasks as their count calls for.
+
+    The tables of an iterative job shrink from pass to pass, and its tasks should shrink with them.
+    """
+    stored, n_rows = materialize_counted(rows)
+    return stored.coalesce(tasks_for(n_rows)), n_rows
