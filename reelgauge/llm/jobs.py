@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from reelgauge.llm.bpe import Vocabulary, encode_texts
 from reelgauge.llm.corpus import Corpus, is_held_out
 from reelgauge.llm.exact_dedup import find_exact_copies
 from reelgauge.llm.language import LanguageModel, identify_languages
@@ -37,11 +37,17 @@ def _digest_ids(token_ids: pa.ListArray) -> pa.Array:
 def tokenize_and_check(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to."""
     vocabulary = Vocabulary.load(vocabulary_file)
-    rows = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return rows.select(
+    schema = "ids_sha256 string, decoded string"
+
+    def read_back(token_ids: pa.ListArray) -> pa.StructArray:
+        columns = [_digest_ids(token_ids), vocabulary.decode(token_ids)]
+        return pa.StructArray.from_arrays(columns, ["ids_sha256", "decoded"])
+
+    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
+    return with_fields(encoded, batched(encoded, read_back, schema, "token_ids"), schema).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        batched(rows, _digest_ids, "string", "token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
