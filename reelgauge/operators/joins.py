@@ -44,10 +44,17 @@ class Salting:
         """Find the hot keys of stored rows. Their estimated sizes only decide where rows go."""
         rows_per_shard = rows_per_shard or ROWS_PER_SHARD
         probes = min(_PROBES_PER_SHARD, rows_per_shard)
+        sampled = rows.sample(probes / rows_per_shard, seed=0).groupBy(key).count()
+        return cls.from_counts(sampled, key, spread_by, probes)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, key: str, spread_by: str, rows_per_shard: int | None = None
+    ) -> "Salting":
+        """Take the hot keys from a table with each key's ``count`` of rows."""
+        n_shards = F.ceil(F.col("count") / (rows_per_shard or ROWS_PER_SHARD))
         hot_keys, n_hot = materialize_counted(
-            rows.sample(probes / rows_per_shard, seed=0)
-            .groupBy(key)
-            .agg(F.ceil(F.count("*") / probes).alias("_n_shards"))
+            counts.select(key, n_shards.alias("_n_shards"))
             .where("_n_shards > 1")
             .orderBy(F.desc("_n_shards"), key)
             .limit(MAX_HOT_KEYS)
@@ -99,9 +106,11 @@ def salted_join(rows: DataFrame, values: DataFrame, key: str, spread_by: str) ->
     return Salting.measure(rows, key, spread_by).join(rows, values)
 
 
-def join_numbers(rows: DataFrame, values: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_numbers(
+    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows with a few numbers per key: by broadcast if the keys are few, or else salted."""
     values, n_values = materialize_counted(values)
     if fits_broadcast(n_values):
-        return rows.join(F.broadcast(values), key)
-    return salted_join(rows, values, key, spread_by)
+        return rows.join(F.broadcast(values), key, how)
+    return Salting.measure(rows, key, spread_by).join(rows, values, how)
