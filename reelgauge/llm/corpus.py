@@ -48,7 +48,8 @@ def plain_words(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even if ids are null or repeated. Equal id and text give one key."""
-    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
 def as_join_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgauge.llm.corpus import as_join_side, or_empty
-from reelgauge.operators.groups import shard_of, spread, union_all, with_group_summary
+from reelgauge.operators.groups import shard_of, union_all, with_group_summary
 from reelgauge.operators.joins import salted_join
 from reelgauge.storage.lineage import materialize, scratch_folder
 from reelgauge.storage.sinks import read_if_present, replace_parquet
@@ -68,8 +68,7 @@ class ExactDeduplicator:
             _as_pattern(source), recursiveFileLookup=True
         )
         digest = self.digest_of(or_empty("text")).alias("digest")
-        # Both branches below read this one shuffle, so the texts are hashed once.
-        arrivals = spread(files.select("doc_id", _locator(), digest), by=["locator"])
+        arrivals = files.select("doc_id", _locator(), digest)
         state = (
             arrivals.withColumn("batch_time", F.current_timestamp())
             .groupBy("digest")

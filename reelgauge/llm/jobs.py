@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from reelgauge.llm.bpe import Vocabulary, encode_texts
 from reelgauge.llm.corpus import Corpus, is_held_out
+from reelgauge.llm.decontamination import flag_leaks
 from reelgauge.llm.exact_dedup import find_exact_copies
+from reelgauge.llm.extraction import extract_main_text
 from reelgauge.llm.language import LanguageModel, identify_languages
 from reelgauge.llm.licenses import scan_licenses
+from reelgauge.llm.line_dedup import drop_repeated_lines
+from reelgauge.llm.minhash import MinHash
+from reelgauge.llm.near_dedup import find_near_copies
+from reelgauge.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from reelgauge.llm.warc import Archive
 from reelgauge.llm.workers import batched, with_fields
 from reelgauge.storage.lineage import scratch_folder
@@ -24,7 +30,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out: str | None = None) ->
     archive = Archive(spark, out or scratch_folder(spark, "archive"))
     archive.write(Corpus(spark, data_dir).table("pages"))
     return archive.records().select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -67,6 +73,46 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.withColumnRenamed("digest", "text_sha256").drop("locator")
 
 
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the lines that an earlier one has, word for word or nearly."""
+    cleaned = drop_repeated_lines(Corpus(spark, data_dir).table("documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article as plain text."""
+    extracted = extract_main_text(Corpus(spark, data_dir).table("pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put documents that share four fifths of their word pairs into groups, and keep one of each."""
+    docs = Corpus(spark, data_dir).table("documents")
+    return find_near_copies(docs, MinHash(shingle_words=2)).drop("doc_key")
+
+
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document which benchmark items it contains."""
+    corpus = Corpus(spark, data_dir)
+    return flag_leaks(corpus.table("documents"), corpus.table("benchmark"))
+
+
+def learn_toxicity(corpus: Corpus) -> ToxicityModel:
+    return ToxicityModel.fit(corpus.table("documents"), corpus.table("labels").where(~is_held_out()))
+
+
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels that are not held out."""
+    corpus = Corpus(spark, data_dir)
+    return score_toxicity(corpus.table("documents"), learn_toxicity(corpus)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from those that are not held out."""
     docs = Corpus(spark, data_dir).table("documents")

@@ -32,3 +32,24 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             array -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def fit_logistic_curve(
+    values: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
+    """Slope and intercept of the log odds of label 1, by Newton's method.
+
+    A slight penalty keeps them finite where the values separate the labels perfectly.
+    """
+    if not len(values):
+        return 0.0, 0.0
+    centre, scale = values.mean(), max(values.std(), 1e-9)
+    design = np.stack([(values - centre) / scale, np.ones(len(values))])
+    penalty, curve = 0.01, np.zeros(2)
+    for _ in range(100):
+        fitted = sigmoid(curve @ design)
+        gradient = design @ (weights * (fitted - labels)) + penalty * curve
+        curvature = (design * weights * fitted * (1 - fitted)) @ design.T + penalty * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
+        curve -= step / max(np.abs(step).max(), 1)
+    return float(curve[0] / scale), float(curve[1] - curve[0] * centre / scale)
