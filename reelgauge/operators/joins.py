@@ -4,11 +4,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.groups import spread
-from reelgauge.storage.lineage import materialize_counted
+from reelgauge.storage.lineage import materialize_counted, materialize_measured
 
 ROWS_PER_SHARD = 500_000
 # Bounds the broadcast list of salted keys. A key beyond it holds under a ten-thousandth of the
@@ -26,6 +26,19 @@ def fits_broadcast(n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     return n_rows * row_bytes <= MAX_BROADCAST_BYTES
 
 
+def as_join_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Store and measure rows that will be joined with a much larger table.
+
+    A row is a few numbers plus ``extra_bytes``. If all rows together are small, they are broadcast
+    and the large table stays where it is. Otherwise that is shuffled, but never sorted.
+    """
+    stored, measured = materialize_measured(
+        rows, n_bytes=F.sum(F.lit(extra_bytes).cast("bigint") + NARROW_ROW_BYTES)
+    )
+    is_small = (measured["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
+    return stored.hint("broadcast" if is_small else "shuffle_hash")
+
+
 @dataclass(frozen=True)
 class Salting:
     """Cuts each hot value of ``key`` into as many shards as its own size calls for.

@@ -14,10 +14,14 @@ from pyspark.sql.types import StructType
 from reelgauge.sources.inputs import TABLE_SCHEMAS
 
 
-def write_landing(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
+def write_landing(
+    folder: Path,
+    tables: Mapping[str, Sequence[Sequence]],
+    schemas: Mapping[str, str] = TABLE_SCHEMAS,
+) -> str:
     """Write all landed tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLE_SCHEMAS.items():
+    for name, columns in schemas.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
@@ -31,8 +35,8 @@ def numbered_lines(files: Mapping[str, Sequence[str]]) -> list[tuple[str, int, s
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of landed tables."""
     database = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+    for table in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     result = database.execute(sql)
     return [column[0] for column in result.description], result.fetchall()
 
