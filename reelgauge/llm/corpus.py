@@ -5,8 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import NARROW_ROW_BYTES
-from reelgauge.storage.lineage import materialize_measured
+from reelgauge.operators.joins import as_join_side
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,7 +14,6 @@ TABLE_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 WORD_PATTERN = r"[\p{L}\p{N}\p{M}]+"
-MAX_SIDE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,19 +50,6 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
-def as_join_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Store and measure rows that will be joined with whole texts.
-
-    A row is a few numbers plus ``extra_bytes``. If all rows together are small, they are broadcast
-    and the texts stay where they are. Otherwise the texts are shuffled, but never sorted.
-    """
-    stored, measured = materialize_measured(
-        rows, n_bytes=F.sum(F.lit(extra_bytes).cast("bigint") + NARROW_ROW_BYTES)
-    )
-    is_small = (measured["n_bytes"] or 0) <= MAX_SIDE_BYTES
-    return stored.hint("broadcast" if is_small else "shuffle_hash")
-
-
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is no ``doc_key`` of ``unwanted``."""
     keyed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))

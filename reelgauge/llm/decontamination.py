@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import as_join_side, document_key, plain_words, without_documents
+from reelgauge.llm.corpus import document_key, plain_words, without_documents
 from reelgauge.operators.groups import union_all
-from reelgauge.operators.joins import salted_join
+from reelgauge.operators.joins import as_join_side, salted_join
 from reelgauge.storage.lineage import materialize
 
 # Sketches are this much longer than they must be, so that one stock phrase makes no candidate.

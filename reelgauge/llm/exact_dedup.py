@@ -18,9 +18,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import as_join_side, or_empty
+from reelgauge.llm.corpus import or_empty
 from reelgauge.operators.groups import shard_of, union_all, with_group_summary
-from reelgauge.operators.joins import salted_join
+from reelgauge.operators.joins import as_join_side, salted_join
 from reelgauge.storage.lineage import materialize, scratch_folder
 from reelgauge.storage.sinks import read_if_present, replace_parquet
 from reelgauge.streaming.base import BYTES_PER_BATCH, each_batch

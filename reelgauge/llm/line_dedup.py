@@ -15,10 +15,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import WORD_PATTERN, as_join_side, document_key, or_empty, plain_words
+from reelgauge.llm.corpus import WORD_PATTERN, document_key, or_empty, plain_words
 from reelgauge.llm.linking import components_of, link_lists, shared_postings
 from reelgauge.operators.groups import union_all
-from reelgauge.operators.joins import salted_join
+from reelgauge.operators.joins import as_join_side, salted_join
 from reelgauge.storage.lineage import materialize
 
 # Short words are the common ones, so a word weighs as much as it has bytes, up to this many.

@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import as_join_side, document_key, without_documents
+from reelgauge.llm.corpus import document_key, without_documents
 from reelgauge.llm.linking import components_of, link_lists, shared_postings
 from reelgauge.llm.minhash import SKETCH_SCHEMA, MinHash
 from reelgauge.llm.workers import batched, map_rows, with_fields
 from reelgauge.operators.groups import spread, union_all, with_group_summary
+from reelgauge.operators.joins import as_join_side
 from reelgauge.storage.lineage import materialize, materialize_narrow
 
 _REQUEST_SCHEMA = (

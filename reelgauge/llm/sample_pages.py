@@ -112,9 +112,12 @@ class _Composer:
         thread = self.label("3 comments") + self.some(1, 7, one) + self.maybe(0.3, self.signup)
         return self.part("comments", thread)
 
+    def small_print(self) -> str:
+        owner = self.rng.choice(("<p>&copy; {}</p>", "&copy; {}")).format(self.sentence(15))
+        return self.maybe(0.5, self.links) + self.rng.choice((owner, owner, self.blurb(60)))
+
     def footer(self) -> str:
-        legal = self.maybe(0.6, lambda: f"<p>&copy; {self.sentence(15)}</p>") or self.blurb(60)
-        return self.part("footer", self.maybe(0.5, self.links) + legal)
+        return self.part("footer", self.small_print())
 
     def kept(self, tag: str, text: str) -> str:
         self.main_text.append(text)
@@ -156,7 +159,8 @@ class _Composer:
         body += self.maybe(0.12, lambda: self.some(1, 3, self.section))
         body = self.maybe(0.4, lambda: self.part("body", body)) or body
         after = self.maybe(0.25, self.insert) + self.maybe(0.1, self.comments)
-        return self.part("article", heading + body + after + self.maybe(0.05, self.footer))
+        inner = heading + body + after + self.maybe(0.05, self.footer)
+        return self.maybe(0.9, lambda: self.part("article", inner)) or inner
 
     def page(self) -> str:
         title, site = self.words(10, 2).capitalize(), self.words(2)
@@ -168,16 +172,20 @@ class _Composer:
         column += self.maybe(0.3, self.insert) + self.maybe(0.5, self.comments)
         columns = [self.maybe(0.4, lambda: self.part("frame", column)) or column]
         columns.insert(self.rng.randint(0, 1), self.maybe(0.6, self.sidebar))
-        layout = self.rng.choice(
-            ("{}{}", self.wrapper("frame").format("{}{}")) * 3
-            + ("<table><tr><td>{}</td><td>{}</td></tr></table>",)
-        )
         self.rng.shuffle(top)
-        body = "".join(top) + layout.format(*columns)
-        body += self.maybe(0.85, self.footer) + self.maybe(0.2, self.notice)
-        body = self.rng.choice(("{}",) * 5 + ("<div>{}</div>",) * 3 + ("<form>{}</form>",)).format(body)
+        body = self.maybe(0.15, lambda: self.table("".join(top), columns)) or self.flow(top, columns)
+        outside = self.rng.choice(("{}",) * 5 + ("<div>{}</div>",) * 3 + ("<form>{}</form>",))
         head = self.rng.choice((title, f"{title} | {site}", f"{site}: {title}", site))
-        return f"<html><head><title>{head}</title></head><body>{body}</body></html>"
+        return f"<html><head><title>{head}</title></head><body>{outside.format(body)}</body></html>"
+
+    def flow(self, top: list[str], columns: list[str]) -> str:
+        middle = self.maybe(0.5, lambda: self.part("frame", "".join(columns))) or "".join(columns)
+        return "".join(top) + middle + self.maybe(0.85, self.footer) + self.maybe(0.2, self.notice)
+
+    def table(self, top: str, columns: list[str]) -> str:
+        rows = [[top], [self.maybe(0.5, self.links), *columns], [self.maybe(0.85, self.small_print)]]
+        cells = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows)
+        return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
 
 
 def sample_pages(n_pages: int, seed: int = 0) -> Iterator[tuple[str, str]]:

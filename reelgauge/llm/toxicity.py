@@ -14,12 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import as_join_side, document_key, or_empty
+from reelgauge.llm.corpus import document_key, or_empty
 from reelgauge.llm.hashing import chain_hashes, hash_words, offsets_of
 from reelgauge.llm.kneser_ney import PAIR_DISCOUNT, Counts, KneserNey, words_before
 from reelgauge.llm.learning import fit_logistic_curve
 from reelgauge.llm.workers import batched
 from reelgauge.operators.groups import spread, union_all
+from reelgauge.operators.joins import as_join_side
 from reelgauge.storage.lineage import materialize, materialize_measured
 
 THRESHOLD = 0.3

@@ -17,11 +17,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import as_join_side, or_empty
+from reelgauge.llm.corpus import or_empty
 from reelgauge.llm.seekable import BundleReader, BundleWriter
 from reelgauge.llm.warc_records import RECORD_SCHEMA, Page, format_record, parse_records
 from reelgauge.llm.workers import map_rows
 from reelgauge.operators.groups import spread, with_group_summary
+from reelgauge.operators.joins import as_join_side
 from reelgauge.storage.folders import absolute
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.sinks import read_parquet, replace_parquet
