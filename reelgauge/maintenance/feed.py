@@ -8,13 +8,18 @@ from reelgauge.operators.groups import greatest_per_key
 from reelgauge.storage.versions import REMOVED, VersionedTable
 
 RATING_KEYS = ["movie_id", "user_id"]
+EVENT_ORDER = ["rated_at", "event_id", "rating"]
 
 
-def deciding_events(feed: DataFrame) -> DataFrame:
-    """Per film and rater, the last event that is a valid rating or a withdrawal (null rating)."""
+def meaningful_events(feed: DataFrame) -> DataFrame:
+    """The events that are a valid rating or a withdrawal (null rating)."""
     rating = F.col("rating")
-    meaningful = feed.where(rating.isNull() | on_scale(rating))
-    latest = greatest_per_key(meaningful, RATING_KEYS, ["rated_at", "event_id", "rating"])
+    return feed.where(rating.isNull() | on_scale(rating))
+
+
+def deciding_events(feed: DataFrame) -> DataFrame:
+    """Per film and rater, the last meaningful event."""
+    latest = greatest_per_key(meaningful_events(feed), RATING_KEYS, EVENT_ORDER)
     return latest.select(*RATING_KEYS, "rating", "rated_at", "event_id")
 
 

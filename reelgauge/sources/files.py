@@ -1,8 +1,9 @@
 """Text and delimited files, plain or compressed. Executors do all reading and unpacking."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -14,6 +15,7 @@ from reelgauge.storage.lineage import materialize
 # A stretch is a piece of a file that fits one task: an input split, or 2 ** 20 numbered lines.
 STRETCH = ("file_name", "stretch")
 _STRETCH_BITS = 20
+_PART = r"/part-([0-9]+)[^/]*$"
 
 _UNQUOTED = {"quote": ""}
 _QUOTED = {"quote": '"', "escape": '"', "multiLine": "true"}
@@ -31,25 +33,36 @@ def with_stretches(lines: DataFrame) -> DataFrame:
     return lines.withColumn("stretch", F.shiftright("line_no", _STRETCH_BITS))
 
 
-def with_origin(scan: DataFrame, full_path: bool = True) -> DataFrame:
-    """Label the lines of a batch or streaming text scan with their file and their split."""
-    # Spark escapes names as in a URL's path, where a plus sign stands for itself.
-    bare_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scan.select(
-        (F.col("_metadata.file_path") if full_path else bare_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("stretch"),
+def read_lines(spark: SparkSession, *patterns: str, parts: bool = False) -> DataFrame:
+    """Every line of every matching file; ``STRETCH`` and then ``line_no`` give the read order.
+
+    With ``parts``, the ``part-<number>`` files of a folder count as one file with the folder's name.
+    """
+    path, stretch = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    if parts:
+        number = F.zeroifnull(F.regexp_extract(path, _PART, 1).try_cast("bigint"))
+        path, stretch = whole_file(path), F.struct(number.alias("part"), path, stretch)
+    return spark.read.text(list(patterns)).select(
+        path.alias("file_name"),
+        stretch.alias("stretch"),
         F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("line_no"),
     )
 
 
-def in_scan_order(lines: DataFrame) -> DataFrame:
-    """Record the order of lines that were not shuffled yet; ``line_no`` rises within a stretch."""
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
+def whole_file(path: Column) -> Column:
+    """The path of the file that a part belongs to; any other path stays as it is."""
+    return F.regexp_replace(path, _PART, "")
+
+
+def bare_name(path: Column) -> Column:
+    """Spark escapes paths as in a URL, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
-    """Every line of every matching file; ``STRETCH`` and then ``line_no`` give the read order."""
-    return in_scan_order(with_origin(spark.read.text(list(patterns))))
+def literal_path(path: str) -> str:
+    """A path in which Spark takes no character for a wildcard."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

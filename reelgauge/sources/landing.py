@@ -12,17 +12,18 @@ from reelgauge.storage.lineage import scratch_scope
 from reelgauge.storage.sinks import replace_parquet
 
 
-def land(landing: Landing, table: str, file_sets: Sequence[str]) -> DataFrame:
+def land(landing: Landing, table: str, file_sets: Sequence[str], parts: bool = False) -> DataFrame:
     """Replace a landed table with what the files hold, and return it.
 
     Tables of lines take any text, and name each file by its full path. Reviews come tab-separated
     without quoting, and the other tables comma-separated with it. Columns are found by the files'
-    headers; one that no file has stays null.
+    headers; one that no file has stays null. With ``parts``, a text file may come as a folder of
+    numbered parts, as several tasks write it.
     """
     spark, schema = landing.spark, TABLE_SCHEMAS[table]
     with scratch_scope(spark):
         if schema == LINE_SCHEMA:
-            rows = number_lines(read_lines(spark, *file_sets))
+            rows = number_lines(read_lines(spark, *file_sets, parts=parts))
         elif table == "reviews":
             rows = read_with_headers(spark, file_sets, "\t", quoted=False)
         else:

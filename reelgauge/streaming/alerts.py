@@ -3,16 +3,25 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelgauge.concurrency import run_together
 from reelgauge.functions.calendar import day_number
+from reelgauge.functions.numbers import on_scale
 from reelgauge.maintenance.catalog import RETIRING_CHANGES
-from reelgauge.maintenance.feed import distinct_ratings
-from reelgauge.storage.sinks import read_if_present
-from reelgauge.streaming.base import StreamJob, append_to
+from reelgauge.operators.groups import union_all
+from reelgauge.operators.joins import salted_join
+from reelgauge.storage.journal import Journal, partitions_of
+from reelgauge.storage.lineage import materialize
+from reelgauge.storage.sinks import read_if_present, replace_parquet
+from reelgauge.streaming.base import StreamJob, each_batch
 
+_EVENT_SCHEMA = "event_id bigint, movie_id bigint, rating int, rated_at timestamp_ntz, day_no bigint"
+_CHANGE_SCHEMA = (
+    "change_id bigint, movie_id bigint, merged_into bigint, changed_at timestamp_ntz, day_no bigint"
+)
 _ALERT_SCHEMA = (
     "event_id bigint, change_id bigint, movie_id bigint, rating int, "
     "rated_at timestamp_ntz, merged_into bigint"
@@ -21,44 +30,55 @@ _ALERT_SCHEMA = (
 
 @dataclass(frozen=True)
 class RetiredFilmAlerts(StreamJob):
-    """A join of two streams, either of which may run ahead.
+    """Pairs two streams, either of which may run ahead by any time.
 
-    The join key holds a period of ``watch_days`` and a salt besides the film. A hit film's events
-    are thereby spread over many state keys, and meet only the changes that are near them in time.
-    Neither setting can change once the job has a checkpoint.
+    The stream has no state. Both sides are kept in journals by day, and each batch is joined with
+    just the days within ``watch_days`` of its own.
     """
 
     watches = ("rating_feed", "catalog_changes")
 
     watch_days: int = 7
-    salts: int = 32
 
     def writers(self, feed: DataFrame, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        events = distinct_ratings(feed.select("event_id", "movie_id", "rating", "rated_at"))
-        events = events.withColumns(
-            {
-                "period": self._period("rated_at"),
-                "salt": F.pmod(F.hash("event_id"), F.lit(self.salts)),
-            }
-        )
-        period = self._period("changed_at")
-        retirements = (
-            changes.where(F.col("change_type").isin(*RETIRING_CHANGES))
-            .select("change_id", "movie_id", "merged_into", "changed_at")
-            .dropDuplicates(["change_id"])
-            .withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        )
-        watch_end = F.col("changed_at") + F.lit(timedelta(days=self.watch_days))
-        alerts = (
-            events.join(retirements, ["movie_id", "period", "salt"])
-            .where((F.col("rated_at") >= F.col("changed_at")) & (F.col("rated_at") < watch_end))
-            .drop("period", "salt", "changed_at")
-        )
-        return {"alerts": append_to(alerts, f"{self.out}/alerts")}
+        both = union_all(
+            feed.where(on_scale(F.col("rating"))).drop("user_id", "received_at"),
+            changes.where(F.col("change_type").isin(*RETIRING_CHANGES)).drop("title"),
+            fill_missing=True,
+        ).withColumn("day_no", day_number(F.coalesce("rated_at", "changed_at")))
+        return {"alerts": each_batch(both, self._pair_up)}
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, _ALERT_SCHEMA, f"{self.out}/alerts")
 
-    def _period(self, moment: str) -> Column:
-        return F.floor(day_number(F.col(moment)) / self.watch_days)
+    def _pair_up(self, batch: DataFrame, batch_no: int) -> None:
+        """Each pair is found once, in the batch that brings its second half."""
+        events = Journal(self.spark, f"{self.out}/events", _EVENT_SCHEMA)
+        changes = Journal(self.spark, f"{self.out}/retirements", _CHANGE_SCHEMA)
+        batch, is_event = materialize(batch), F.isnull("change_type")
+        new_events, new_changes = run_together(
+            self.spark,
+            lambda: events.append_unseen(batch.where(is_event), "event_id", batch_no),
+            lambda: changes.append_unseen(batch.where(~is_event), "change_id", batch_no),
+        )
+        day = F.col("day_no")
+        earlier = partitions_of(new_events, F.explode(F.sequence(day - self.watch_days, day)))
+        later = partitions_of(new_changes, F.explode(F.sequence(day, day + self.watch_days)))
+        alerts = union_all(
+            self._alerts(new_events, changes.read(earlier, before=batch_no + 1)),
+            self._alerts(events.read(later, before=batch_no), new_changes),
+        )
+        replace_parquet(alerts, f"{self.out}/alerts/batch={batch_no}")
+
+    def _alerts(self, events: DataFrame, changes: DataFrame) -> DataFrame:
+        day, film_day = F.col("day_no"), F.struct("movie_id", "day_no").alias("film_day")
+        watched = changes.withColumn("day_no", F.explode(F.sequence(day, day + self.watch_days)))
+        pairs = salted_join(
+            events.select(film_day, "event_id", "movie_id", "rating", "rated_at"),
+            watched.select(film_day, "change_id", "merged_into", "changed_at"),
+            "film_day",
+            spread_by="event_id",
+        )
+        watch_end = F.col("changed_at") + F.lit(timedelta(days=self.watch_days))
+        in_time = (F.col("rated_at") >= F.col("changed_at")) & (F.col("rated_at") < watch_end)
+        return pairs.where(in_time).drop("film_day", "changed_at")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelgauge.concurrency import run_together
-from reelgauge.maintenance.feed import RATING_KEYS, deciding_events
+from reelgauge.maintenance.feed import EVENT_ORDER, RATING_KEYS, meaningful_events
 from reelgauge.operators.groups import union_all
+from reelgauge.storage.journal import Journal, partitions_of
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.versions import REMOVED, VersionedTable
 from reelgauge.streaming.base import StreamJob, each_batch
@@ -18,9 +19,10 @@ from reelgauge.streaming.base import StreamJob, each_batch
 class CurrentFilmAverages(StreamJob):
     """``titles`` has one row per ``movie_id`` with its ``title``.
 
-    One table remembers each rater's deciding event per film, withdrawals included, so that an older
-    event cannot undo a newer one. A film's totals then move by the difference that a batch makes;
-    its earlier ratings are never added up again.
+    The stream's state has each rater's deciding event per film, withdrawals included, so that an
+    older event cannot undo a newer one. A film's totals move by the difference that a batch makes.
+    For that, a journal keeps the deciding events by *cohort*, the batch in which the rater first
+    rated the film. First ratings need no lookup, and a correction reads only its own cohort.
     """
 
     watches = ("rating_feed",)
@@ -28,20 +30,35 @@ class CurrentFilmAverages(StreamJob):
     titles: DataFrame
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"averages": each_batch(feed, self._merge)}
+        deciding = (
+            meaningful_events(feed)
+            .withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+            .groupBy(RATING_KEYS)
+            .agg(
+                F.max(F.struct(*EVENT_ORDER)).alias("event"),
+                F.min("batch_time").alias("cohort"),
+                (F.min("batch_time") < F.max("batch_time")).alias("is_known"),
+            )
+        )
+        return {"averages": each_batch(deciding, self._merge).outputMode("update")}
 
     def result(self) -> DataFrame:
         return self._averages().read().drop("rating_sum")
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        event = F.struct("rated_at", "event_id", "rating")
-        latest = deciding_events(batch)
-        known = self._events().read(before=batch_no).join(latest, RATING_KEYS, "semi")
-        met = latest.join(known.select(*RATING_KEYS, event.alias("replaced")), RATING_KEYS, "left")
-        newer = materialize(met.where(F.isnull("replaced") | (event > F.col("replaced"))))
+        batch = materialize(batch)
+        again = batch.where("is_known")
+        stored = self._events().read(partitions_of(again, "cohort"), before=batch_no)
+        replaced = (
+            stored.join(again, RATING_KEYS, "semi")
+            .groupBy(RATING_KEYS)
+            .agg(F.max(F.struct(*EVENT_ORDER)).alias("replaced"))
+        )
+        met = batch.join(replaced, RATING_KEYS, "left")
+        newer = materialize(met.where("NOT event <=> replaced").select("*", "event.*"))
         run_together(
             self.spark,
-            lambda: self._events().apply(newer, batch_no),
+            lambda: self._events().append(newer, batch_no),
             lambda: self._averages().apply(self._moved_averages(newer, batch_no), batch_no),
         )
 
@@ -62,11 +79,12 @@ class CurrentFilmAverages(StreamJob):
             .withColumn(REMOVED, F.col("n_raters") == 0)
         )
 
-    def _events(self) -> VersionedTable:
+    def _events(self) -> Journal:
         schema = (
-            "movie_id bigint, user_id bigint, rated_at timestamp_ntz, event_id bigint, rating int"
+            "movie_id bigint, user_id bigint, rated_at timestamp_ntz, event_id bigint, rating int, "
+            "cohort bigint"
         )
-        return VersionedTable(self.spark, f"{self.out}/deciding_events", schema, RATING_KEYS)
+        return Journal(self.spark, f"{self.out}/deciding_events", schema, partition="cohort")
 
     def _averages(self) -> VersionedTable:
         schema = (

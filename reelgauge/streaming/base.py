@@ -1,8 +1,9 @@
 """What all streaming jobs share.
 
-No job drops a row for being late, so none sets a watermark and state grows with the distinct keys
-seen. On a cluster, use the RocksDB state store. Every write is tied to its batch number, so a batch
-that is replayed after a stop replaces its own output and nothing is lost or doubled.
+No job drops a row for being late, so none sets a watermark. What a job must remember lies on disk,
+in RocksDB or in a partitioned journal, and a batch looks up only the keys or days that it touches.
+Every write is tied to its batch number, so a batch that is replayed after a stop replaces its own
+output and nothing is lost or doubled.
 """
 
 from abc import ABC, abstractmethod
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from reelgauge.sources.inputs import TABLE_SCHEMAS
 from reelgauge.storage.lineage import scratch_scope
+from reelgauge.streaming.state import keep_state_on_disk
 
 # Bounds what one batch, and with it one task, has to take after a long pause.
 BYTES_PER_BATCH = 64 * 2**30
@@ -62,6 +64,7 @@ class StreamJob(ABC):
 
         If one of the job's queries fails, the others are stopped and its error is raised.
         """
+        keep_state_on_disk(self.spark)
         sources = [
             self.read_arrivals(self.spark.readStream.option("recursiveFileLookup", True), *watched)
             for watched in zip(self.watches, folders, strict=True)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelgauge.analytics.providers import keyed_votes
+from reelgauge.functions.calendar import day_number
 from reelgauge.functions.numbers import GOOD_RATING
 from reelgauge.maintenance.feed import distinct_ratings
 from reelgauge.operators.groups import top_per_group, union_all
 from reelgauge.sources.inputs import TABLE_SCHEMAS
 from reelgauge.sources.providers import parse_deliveries
+from reelgauge.storage.journal import Journal
 from reelgauge.storage.sinks import read_if_present
 from reelgauge.storage.versions import REMOVED, VersionedTable
 from reelgauge.streaming.base import StreamJob, append_to, each_batch
@@ -68,24 +70,26 @@ class DailyFilmRatings(StreamJob):
                 F.count_if(is_late).alias("n_late"),
                 F.avg(F.when(~is_late, F.col("rating"))).alias("avg_rating"),
             )
+            .withColumn("day_no", day_number(F.col("rated_on")))
         )
         late = distinct_ratings(feed.where(is_late))
         return {
-            "days": each_batch(days, self._table().apply).outputMode("update"),
+            "days": each_batch(days, self._table().append).outputMode("update"),
             "late": append_to(late, f"{self.out}/late_events"),
         }
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table().latest(["movie_id"]).drop("day_no")
 
     def late_events(self) -> DataFrame:
         return read_if_present(self.spark, TABLE_SCHEMAS["rating_feed"], f"{self.out}/late_events")
 
-    def _table(self) -> VersionedTable:
+    def _table(self) -> Journal:
         schema = (
-            "movie_id bigint, rated_on date, n_on_time bigint, n_late bigint, avg_rating double"
+            "movie_id bigint, rated_on date, n_on_time bigint, n_late bigint, avg_rating double, "
+            "day_no bigint"
         )
-        return VersionedTable(self.spark, f"{self.out}/days", schema, ["movie_id", "rated_on"])
+        return Journal(self.spark, f"{self.out}/days", schema)
 
 
 @dataclass(frozen=True)

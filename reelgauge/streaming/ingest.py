@@ -1,6 +1,10 @@
 """Take in both sources continuously."""
 
 import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +15,13 @@ from reelgauge.functions.titles import title_key
 from reelgauge.operators.groups import union_all
 from reelgauge.plans.conform import STAGED_SCHEMA, conform_reviews
 from reelgauge.sources.blocks import BLOCK_RATINGS_SCHEMA, flatten_blocks, is_header_line
-from reelgauge.sources.files import in_scan_order, number_lines, with_origin
+from reelgauge.sources.files import bare_name, literal_path, number_lines, read_lines, whole_file
 from reelgauge.sources.inputs import TABLE_SCHEMAS
 from reelgauge.sources.reviews import REVIEW_COLUMNS
 from reelgauge.storage.folders import read_marker, write_marker
+from reelgauge.storage.lineage import scratch_scope
 from reelgauge.storage.sinks import literal_rows, read_if_present, replace_parquet
-from reelgauge.streaming.base import StreamJob, append_to, each_batch
+from reelgauge.streaming.base import BYTES_PER_BATCH, StreamJob, append_to, each_batch
 
 
 class ReviewIngest(StreamJob):
@@ -39,29 +44,58 @@ class ReviewIngest(StreamJob):
         return read_if_present(self.spark, schema, f"{self.out}/reviews")
 
 
+@dataclass(frozen=True)
 class BlockIngest(StreamJob):
-    """Flatten block files that arrive whole and in name order.
+    """Flatten block files that arrive whole and in name order, singly or as folders of parts.
 
-    After each batch, a marker records the last file and the last header so far. The next batch
-    puts that header in front of its own lines, so an open block carries on across any stop.
+    A batch takes the names of all new files, so that none overtakes another, and works through
+    them in name order, in steps of about ``step_bytes``. The last header so far is put in front of
+    each step's lines. A marker carries it to the next batch, so an open block outlasts any stop.
     """
 
     watches = ("block_lines",)
 
+    step_bytes: int = BYTES_PER_BATCH
+
     def read_arrivals(self, reader: DataStreamReader, table: str, folder: str) -> DataFrame:
-        """Text files. Each batch takes all that are there, so that none overtakes another."""
-        return with_origin(reader.text(folder), full_path=False)
+        """The names and sizes of the files; none is opened yet."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        files = reader.format("binaryFile").schema(schema).load(folder)
+        path = F.col("_metadata.file_path")
+        return files.select(bare_name(whole_file(path)).alias("name"), path, "length")
 
-    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"blocks": each_batch(lines, self._take)}
+    def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"blocks": each_batch(files, self._take)}
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, BLOCK_RATINGS_SCHEMA, f"{self.out}/ratings")
 
-    def _take(self, batch: DataFrame, batch_no: int) -> None:
+    def _take(self, files: DataFrame, batch_no: int) -> None:
         left_off = json.loads(read_marker(self.spark, self._marker(batch_no - 1)) or "{}")
+        for step, paths in enumerate(self._steps(files)):
+            with scratch_scope(self.spark):
+                folder = f"{self.out}/ratings/batch={batch_no}/step={step}"
+                left_off |= self._flatten(paths, left_off, folder)
+        write_marker(self.spark, self._marker(batch_no), json.dumps(left_off))
+
+    def _steps(self, files: DataFrame) -> Iterator[list[str]]:
+        """Paths of whole files. The rows are the file listing, which the stream holds anyway."""
+        paths, n_bytes = [], 0
+        for _, parts in groupby(sorted(files.collect()), lambda part: part.name):
+            for part in parts:
+                paths.append(literal_path(unquote(part.file_path)))
+                n_bytes += part.length
+            if n_bytes >= self.step_bytes:
+                yield paths
+                paths, n_bytes = [], 0
+        if paths:
+            yield paths
+
+    def _flatten(self, paths: list[str], left_off: dict, folder: str) -> dict:
+        """Store the ratings of some files, and return their last name and header, if any."""
+        lines = number_lines(read_lines(self.spark, *paths, parts=True))
+        lines = lines.withColumn("file_name", bare_name(F.col("file_name")))
         header = F.struct("file_name", "line_no", "line_text")
-        lines = number_lines(in_scan_order(batch))
         landmarks = lines.where(is_header_line() | (F.col("line_no") == 1))
         seen = landmarks.agg(
             F.min("file_name").alias("first_file"),
@@ -73,9 +107,8 @@ class BlockIngest(StreamJob):
         if "header" in left_off:
             carried = literal_rows(self.spark, TABLE_SCHEMAS["block_lines"], [left_off["header"]])
             lines = union_all(lines, carried)
-        replace_parquet(flatten_blocks(lines), f"{self.out}/ratings/batch={batch_no}")
-        left_off |= {name: seen[name] for name in ("last_file", "header") if seen[name]}
-        write_marker(self.spark, self._marker(batch_no), json.dumps(left_off))
+        replace_parquet(flatten_blocks(lines), folder)
+        return {name: seen[name] for name in ("last_file", "header") if seen[name]}
 
     def _marker(self, batch_no: int) -> str:
         return f"{self.out}/left_off/{batch_no}"

@@ -3,6 +3,9 @@
 Spark's session windows need a watermark to emit single sessions, and would hold all of a robot's
 films in one state row. Here time is cut into slots as long as the allowed gap. All of a rater's
 events in a slot belong to one session, so windows see one row per slot however busy the rater is.
+
+Sessions and the visits they are made of lie in journals by day, a session under each day that it
+spans. A batch reads only the days of its own events and of the sessions that those touch.
 """
 
 from dataclasses import dataclass
@@ -12,17 +15,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelgauge.functions.calendar import minute_number
+from reelgauge.functions.calendar import day_number, minute_number
 from reelgauge.operators.groups import union_all
-from reelgauge.storage.lineage import materialize_measured
-from reelgauge.storage.sinks import read_parquet, replace_parquet
-from reelgauge.storage.versions import REMOVED, VersionedTable
+from reelgauge.storage.journal import Journal, partitions_of
+from reelgauge.storage.lineage import materialize
+from reelgauge.storage.versions import REMOVED
 from reelgauge.streaming.base import StreamJob, each_batch
 
 _SESSION_SCHEMA = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
-    "n_events bigint, n_films bigint"
+    f"n_events bigint, n_films bigint, {REMOVED} boolean, day_no bigint"
 )
+_SESSION_KEYS = ["user_id", "started_at"]
+_VISIT_SCHEMA = "user_id bigint, slot bigint, movie_id bigint, day_no bigint"
+
+
+def _each_day(margin: timedelta = timedelta(0)) -> Column:
+    """One row for each day that a span covers or comes within a margin of."""
+    first, last = F.col("started_at") - F.lit(margin), F.col("ended_at") + F.lit(margin)
+    return F.explode(F.sequence(day_number(first), day_number(last)))
 
 
 def _span_totals() -> list[Column]:
@@ -46,11 +57,14 @@ class RaterSessions(StreamJob):
         return {"sessions": each_batch(events.dropDuplicates(["event_id"]), self._merge)}
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        sessions = self._sessions().latest(_SESSION_KEYS)
+        return sessions.where(F.col("day_no") == day_number(F.col("started_at"))).drop("day_no")
 
-    def _table(self) -> VersionedTable:
-        keys = ["user_id", "started_at"]
-        return VersionedTable(self.spark, f"{self.out}/sessions", _SESSION_SCHEMA, keys)
+    def _sessions(self) -> Journal:
+        return Journal(self.spark, f"{self.out}/sessions", _SESSION_SCHEMA)
+
+    def _visits(self) -> Journal:
+        return Journal(self.spark, f"{self.out}/visits", _VISIT_SCHEMA)
 
     def _gap(self) -> Column:
         return F.lit(timedelta(minutes=self.gap_minutes))
@@ -60,15 +74,14 @@ class RaterSessions(StreamJob):
 
     def _merge(self, events: DataFrame, batch_no: int) -> None:
         moment = F.col("rated_at")
-        visits = replace_parquet(
+        place = day_number(moment).alias("day_no"), self._slot("rated_at").alias("slot")
+        visits = materialize(
             events.withColumns({"started_at": moment, "ended_at": moment, "n_events": F.lit(1)})
-            .groupBy("user_id", self._slot("rated_at").alias("slot"), "movie_id")
-            .agg(*_span_totals()),
-            f"{self.out}/visits/batch={batch_no}",
-        )
-        spans, reach = materialize_measured(
-            self._chained(self._spans(visits, batch_no)), first_slot=F.min(self._slot("started_at"))
+            .groupBy("user_id", *place, "movie_id")
+            .agg(*_span_totals())
         )
+        self._visits().append(visits, batch_no)
+        spans = materialize(self._chained(self._spans(visits, batch_no)))
         grown = (
             spans.groupBy("user_id", "session_start")
             .agg(*_span_totals(), F.max("is_new").alias("is_new"))
@@ -76,19 +89,19 @@ class RaterSessions(StreamJob):
         )
         absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session_start")))
         changes = union_all(
-            self._with_film_counts(grown, reach["first_slot"]).withColumn(REMOVED, F.lit(False)),
+            self._with_film_counts(materialize(grown), batch_no).withColumn(REMOVED, F.lit(False)),
             absorbed.withColumn(REMOVED, F.lit(True)),
             fill_missing=True,
         )
-        self._table().apply(changes, batch_no)
+        self._sessions().append(changes.withColumn("day_no", _each_day()), batch_no)
 
     def _spans(self, visits: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's slots, and its raters' stored sessions that are recent enough to grow."""
+        """The batch's slots, and its raters' stored sessions that are near enough to grow."""
         slots = visits.groupBy("user_id", "slot").agg(*_span_totals()).drop("slot")
-        horizon = visits.agg(F.min("started_at") - self._gap()).scalar()
-        recent = self._table().read(before=batch_no).where(F.col("ended_at") >= horizon)
+        days = partitions_of(visits, _each_day(timedelta(minutes=self.gap_minutes)))
+        near = self._sessions().latest(_SESSION_KEYS, days, before=batch_no)
         raters = visits.select("user_id").distinct()
-        touched = recent.drop("n_films").join(raters, "user_id", "semi")
+        touched = near.drop("n_films", "day_no").join(raters, "user_id", "semi").distinct()
         return union_all(
             slots.withColumn("is_new", F.lit(True)), touched.withColumn("is_new", F.lit(False))
         )
@@ -101,14 +114,13 @@ class RaterSessions(StreamJob):
         opened = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("started_at")))
         return opened.withColumn("session_start", F.max("opening").over(in_time)).drop("opening")
 
-    def _with_film_counts(self, sessions: DataFrame, first_slot: int | None) -> DataFrame:
+    def _with_film_counts(self, sessions: DataFrame, batch_no: int) -> DataFrame:
         """Count distinct films from the visits of all batches, matched slot by slot."""
-        schema = "user_id bigint, slot bigint, movie_id bigint"
-        visits = read_parquet(self.spark, schema, f"{self.out}/visits")
+        visits = self._visits().read(partitions_of(sessions, _each_day()), before=batch_no + 1)
         slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         return (
             sessions.withColumn("slot", slots)
-            .join(visits.where(F.col("slot") >= F.lit(first_slot)), ["user_id", "slot"])
+            .join(visits, ["user_id", "slot"])
             .groupBy("user_id", "started_at", "ended_at", "n_events")
             .agg(F.count_distinct("movie_id").alias("n_films"))
         )

@@ -135,3 +135,46 @@ def test_alerts_come_once_whichever_side_arrives_first(spark, deliver, tmp_path)
     deliver(job, [early, event(2, -1, film=2)], [deletion])
     alerts = deliver(job, [event(3, week - 1), event(4, week), early], [deletion, merger])
     assert_same_rows(alerts.select("event_id", "change_id"), [(1, 9), (3, 8)])
+
+
+@pytest.mark.parametrize(
+    "kind, n_rows",
+    [(RetiredFilmAlerts, 2), (RaterSessions, 2), (DailyFilmRatings, 2), (CurrentFilmAverages, 1)],
+)
+def test_a_batch_reads_no_partition_that_it_does_not_touch(
+    spark, frame, deliver, tmp_path, kind, n_rows
+):
+    titles = [frame("movie_id bigint, title string", [])] * (kind is CurrentFilmAverages)
+    job = kind(spark, f"{tmp_path}/out", *titles)
+
+    def arrivals(number, minute):
+        return [event(number, minute, rater=number)], [(number, 1, "delete", 0, "", 0, at(minute))]
+
+    deliver(job, *arrivals(1, 0))
+    history = {path: path.read_bytes() for path in tmp_path.glob("out/*/*=*/batch_no=*/*.parquet")}
+    assert history
+    # The files are spoilt on purpose for the length of one batch, so that reading them would fail.
+    for path in history:
+        path.write_bytes(b"spoilt")
+    deliver(job, *arrivals(2, 30 * MINUTES_PER_DAY))
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert job.result().count() == n_rows
+
+
+def test_state_is_kept_in_rocksdb(spark, deliver, tmp_path):
+    deliver(TrendingFilms(spark, f"{tmp_path}/out"), [event(1, 0)])
+    assert list(tmp_path.glob("out/checkpoints/*/state/*/*/1.changelog"))
+
+
+def test_a_batch_of_block_files_and_parts_is_taken_in_bounded_steps(spark, tmp_path):
+    files = {"c": "3,3", "b/part-10.txt": "8:\n2,2", "b/part-9.txt": "7:\n1,1", "a": "6:"}
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    job = BlockIngest(spark, f"{tmp_path}/out", step_bytes=5)
+    job.run(f"{tmp_path}/in")
+    assert_same_rows(
+        job.result().select("file_name", "line_no", "movie_id"), [("b", 2, 7), ("b", 4, 8), ("c", 1, 8)]
+    )
+    assert len(list(tmp_path.glob("out/ratings/batch=0/step=*"))) == 2
