@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.text import clip_text
 from reelgauge.functions.titles import title_key
 from reelgauge.operators.groups import union_all
-from reelgauge.operators.tallies import merge_tallies, tally
+from reelgauge.operators.tallies import WEIGHT, merge_tallies, tally
 from reelgauge.plans.conform import STAGED_SCHEMA
 from reelgauge.plans.rules import BY_INSTALMENT, StudyRules
 from reelgauge.plans.summary import AVERAGE_TYPE, SUMMARY_KEYS, average_by_title
@@ -92,6 +92,14 @@ class RunningSummary:
         self._table().replace(union_all(kept, renewed))
         return self.read()
 
+    def before_last_delivery(self) -> DataFrame:
+        """The summary without the latest day, from the tallies, however often that was merged."""
+        schema = f"{STAGED_SCHEMA}, {WEIGHT} bigint, delivered_on date"
+        history = read_if_present(self.spark, schema, f"{self.folder}/tallies")
+        earlier = history.where(F.col("delivered_on") < history.agg(F.max("delivered_on")).scalar())
+        votes = fill_years(merge_tallies(earlier, *FACT_COLUMNS))
+        return average_by_title(votes, self.rules).select(self.read().columns)
+
     def _table(self) -> VersionedTable:
         schema = f"company string, title string, year int, avg_rating {AVERAGE_TYPE.simpleString()}"
         return VersionedTable(self.spark, f"{self.folder}/avg_ratings", schema)

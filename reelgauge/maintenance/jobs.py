@@ -55,8 +55,9 @@ def refresh_avg_ratings(spark: SparkSession, data_dir: str, out: str | None = No
     """Merge the latest delivery into the summary of the earlier ones, and show what moved."""
     summary = deliveries.RunningSummary(spark, out or fresh_folder(spark, "running-summary"))
     history, latest = _history_and_latest(Landing(spark, data_dir).deliveries())
-    old = summary.merge(history)
-    return deliveries.compare_summaries(old, summary.merge(latest))
+    summary.merge(history)
+    new = summary.merge(latest)
+    return deliveries.compare_summaries(summary.before_last_delivery(), new)
 
 
 def merge_review_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.storage.folders import absolute, exists
+from reelgauge.storage.lineage import scratch_folder
 
 
 def _identifier(name: str) -> str:
@@ -45,27 +46,31 @@ class Database:
         """Create a typed Parquet table if absent.
 
         A catalogue without a metastore forgets its tables when the session ends. Files that an
-        earlier session left in the table's place are then taken over instead of refused.
+        earlier session left in the table's place are then taken over, and are managed as before.
+        Spark creates managed tables only in an unused place, so the table is made in one and then
+        pointed at its files, none of which is touched.
         """
         if self.spark.catalog.tableExists(self.qualified(table)):
             return
+        definition = self._definition(table, columns, partition_by)
         folder = f"{self.location}/{table}"
-        if exists(self.spark, folder):
-            self.declare_external(table, columns, folder, partition_by)
-        else:
-            self.spark.sql(self._definition(table, columns, partition_by))
+        if not exists(self.spark, folder):
+            self.spark.sql(definition)
+            return
+        self._place_new_tables(absolute(self.spark, scratch_folder(self.spark, "table")))
+        try:
+            self.spark.sql(definition)
+        finally:
+            self._place_new_tables(self.location)
+        self._point_at(table, folder, partition_by)
 
     def declare_external(
         self, table: str, columns: str, path: str, partition_by: str | None = None
     ) -> None:
         """Point a table at what a Parquet folder now holds; columns bind by name."""
-        name, location = self.qualified(table), _literal(absolute(self.spark, path))
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            self.spark.sql(f"{self._definition(table, columns, partition_by)} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        location = _literal(absolute(self.spark, path))
+        self.spark.sql(f"{self._definition(table, columns, partition_by)} LOCATION {location}")
+        self._point_at(table, path, partition_by)
 
     def insert(self, table: str, rows: DataFrame, overwrite: bool = True) -> None:
         """Load rows by column name. In a partitioned table, only their partitions are replaced."""
@@ -81,6 +86,15 @@ class Database:
             specs = ", ".join(f"PARTITION ({_identifier(column)} = {_literal(v)})" for v in values)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}")
 
+    def _place_new_tables(self, location: str) -> None:
+        self.spark.sql(f"ALTER DATABASE {_identifier(self.name)} SET LOCATION {_literal(location)}")
+
+    def _point_at(self, table: str, path: str, partition_by: str | None) -> None:
+        name, location = self.qualified(table), _literal(absolute(self.spark, path))
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
     def _definition(self, table: str, columns: str, partition_by: str | None) -> str:
         definition = f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet"
         if partition_by is None:

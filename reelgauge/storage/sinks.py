@@ -49,6 +49,12 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def export_delimited(rows: DataFrame, path: str, separator: str = "|") -> None:
-    """Replace a folder with headerless, unquoted text; null is written as nothing."""
+    """Replace a folder with headerless, unquoted text; null is written as nothing.
+
+    The format cannot hold a line break, so a row with one fails the export.
+    """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
-    rows.select(F.concat_ws(separator, *fields)).write.mode("overwrite").text(path)
+    line = F.concat_ws(separator, *fields)
+    refusal = F.raise_error(F.concat(F.lit("cannot export a row with a line break: "), line))
+    lines = rows.select(F.when(line.contains("\n"), refusal).otherwise(line))
+    lines.write.mode("overwrite").text(path)

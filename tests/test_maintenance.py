@@ -7,6 +7,7 @@ import pytest
 
 from reelgauge.maintenance import catalog, deliveries, feed, reviews
 from reelgauge.maintenance.archive import RECENT_TABLE, UNITED_VIEW, TieredRatings
+from reelgauge.maintenance.jobs import refresh_avg_ratings
 from reelgauge.sources.inputs import LINE_SCHEMA, TABLE_SCHEMAS
 from reelgauge.sources.providers import DELIVERY_SCHEMA
 from reelgauge.storage.database import Database
@@ -132,3 +133,27 @@ def test_archiving_shows_each_rating_once_wherever_it_stops(spark, frame, tmp_pa
     assert years == ["rated_year=2023", "rated_year=2024"]
     with pytest.raises(ValueError, match="already reaches"):
         tiers.move_before(JANUARY)
+
+
+@pytest.mark.parametrize("stops_after_copy", [False, True])
+def test_archiving_again_in_a_new_session_leaves_each_rating_once_on_disk(
+    spark, frame, tmp_path, stops_after_copy
+):
+    schema = "movie_id bigint, user_id bigint, rating int, rated_on date, n_versions bigint"
+    ratings = frame(schema, [(1, 1, 4, JANUARY, 1), (1, 2, 4, FEBRUARY, 1)])
+    # Under another name, the same folder is as unknown as it is to a new session's catalogue.
+    first, second = (
+        TieredRatings(Database.create(spark, f"{tmp_path}/db", name), f"{tmp_path}/archive")
+        for name in (f"first_{stops_after_copy}", f"second_{stops_after_copy}")
+    )
+    first.load(ratings)
+    (first.copy_to_archive if stops_after_copy else first.move_before)(FEBRUARY)
+    second.load(ratings)
+    second.move_before(FEBRUARY)
+    for folder, rater in ("archive", 1), (f"db/{RECENT_TABLE}", 2):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{folder}").select("user_id"), [(rater,)])
+
+
+def test_refreshing_twice_into_one_folder_shows_the_same_changes(spark, tiny_dir, tmp_path):
+    first = refresh_avg_ratings(spark, tiny_dir, str(tmp_path)).collect()
+    assert_same_rows(refresh_avg_ratings(spark, tiny_dir, str(tmp_path)), first)

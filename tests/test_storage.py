@@ -17,11 +17,12 @@ SCHEMA = "id int, name string"
 
 
 def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
     settings = {"spark.master": "yarn"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf=settings))
+        shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
     settings["spark.checkpoint.dir"] = "hdfs:///shared"
-    assert shared_folder(SimpleNamespace(conf=settings)) == "hdfs:///shared"
+    assert shared_folder(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs:///shared"
 
 
 def test_a_scratch_scope_removes_only_what_was_stored_inside_it(spark):
@@ -76,3 +77,8 @@ def test_a_new_catalogue_takes_over_the_files_of_a_forgotten_table(spark, frame,
     second.create_managed("films", SCHEMA, partition_by="name")
     second.insert("films", frame(SCHEMA, [(2, "b")]))
     assert_same_rows(second.read("films"), [(1, "a"), (2, "b")])
+
+
+def test_a_line_break_fails_an_export_instead_of_splitting_a_row(frame, tmp_path):
+    with pytest.raises(Exception, match="line break"):
+        export_delimited(frame(SCHEMA, [(1, "two\nlines")]), f"{tmp_path}/export")
