@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
 from reelgauge.functions.text import to_int
+from reelgauge.operators.joins import as_join_side
 from reelgauge.operators.ordering import look_back
 from reelgauge.operators.tallies import WEIGHT, merge_tallies
 from reelgauge.sources.files import STRETCH, is_scanned, with_stretches
@@ -112,12 +113,12 @@ def _position(place: str) -> Column:
 def attach_headers(lines: DataFrame) -> DataFrame:
     """Add each line's ``position``, its ``block_no`` and ``movie_id``, and a detail's ``fields``.
 
-    The lines stay unshuffled if the stored spans are small enough for Spark to broadcast, and are
-    otherwise joined run by run. They are read twice, so those of a text scan are stored first.
+    The lines stay unshuffled if the stored spans are small enough to broadcast, and are otherwise
+    hash-joined run by run. They are read twice, so those of a text scan are stored first.
     """
     if is_scanned(lines):
         lines = materialize(lines)
-    spans = materialize(_spans(_runs(lines)).drop("headers", "masks"))
+    spans = as_join_side(_spans(_runs(lines)).drop("headers", "masks"), F.octet_length("file_name"))
     return (
         _in_runs(lines)
         .join(spans, _RUN)

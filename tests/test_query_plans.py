@@ -10,6 +10,7 @@ from reelgauge.models.matrix import rating_matrix
 from reelgauge.models.offsets import fit_offsets
 from reelgauge.plans.conform import conform_reviews
 from reelgauge.plans.summary import study_summary
+from reelgauge.quality.block_ratings import latest_ratings
 from reelgauge.sources.blocks import flatten_blocks
 from reelgauge.sources.inputs import Landing
 
@@ -25,6 +26,12 @@ def plan(capsys, configure):
     return explained
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    monkeypatch.setattr("reelgauge.operators.joins.MAX_BROADCAST_BYTES", 100)
+
+
 @pytest.fixture
 def tables(spark, tiny_dir):
     return Landing(spark, tiny_dir)
@@ -36,12 +43,16 @@ def test_staging_reviews_reads_two_columns_and_shuffles_nothing(plan, tables):
     assert "Exchange" not in text
 
 
-def test_lines_are_shuffled_only_if_their_spans_are_too_many_to_broadcast(plan, tables, configure):
+def test_lines_are_shuffled_only_if_their_spans_are_too_many_to_broadcast(plan, tables, request):
     assert not re.search(r"\bExchange|Window|Sort", plan(flatten_blocks(tables.block_lines())))
-    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    request.getfixturevalue("no_broadcasts")
     assert not re.search("Broadcast|Window", plan(flatten_blocks(tables.block_lines())))
 
 
+def test_latest_ratings_are_found_without_any_sort(plan, tables, no_broadcasts):
+    assert not re.search("Broadcast|Sort", plan(latest_ratings(tables.block_lines())))
+
+
 def test_the_summary_needs_no_python_and_no_product_of_tables(plan, tables):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(study_summary(tables)))
 
