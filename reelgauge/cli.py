@@ -14,8 +14,9 @@ from reelgauge.matching import jobs as matching_jobs
 from reelgauge.models import jobs as model_jobs
 from reelgauge.plans import jobs as study_jobs
 from reelgauge.plans import stages
+from reelgauge.plans.reports import REPORT_NAMES
 from reelgauge.plans.rules import BY_FRANCHISE, BY_INSTALMENT, CORRECTED
-from reelgauge.plans.study import MarketStudy
+from reelgauge.plans.study import STAGE_INPUTS, MarketStudy, export_stored_report
 from reelgauge.plans.warehouse import Warehouse
 from reelgauge.quality import jobs as quality_jobs
 from reelgauge.session import build_session
@@ -62,7 +63,7 @@ STREAMS = {
 
 
 def _raw_files(spark: SparkSession, args: argparse.Namespace) -> RawFiles:
-    return RawFiles(spark, tuple(args.reviews), args.blocks, args.catalog, args.quoted_reviews)
+    return RawFiles(spark, tuple(args.reviews or ()), args.blocks, args.catalog, args.quoted_reviews)
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +72,19 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     study.control_totals(kept=study.run(args.resume)).show()
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run single stages of the study, such as to reload just one source."""
+    study = MarketStudy(_raw_files(spark, args), args.out, RULES[args.rules], args.database)
+    for name in args.stages:
+        study.run_stage(name)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export one report from a finished study, whose inputs may be gone."""
+    lines = export_stored_report(spark, args.study, args.name, args.export, RULES[args.rules])
+    lines.show(truncate=False)
+
+
 def _fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build only the unified fact, straight from raw files."""
     stages.build_fact(_raw_files(spark, args), args.out, RULES[args.rules], args.files)
@@ -87,7 +101,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one landed table with the content of raw files."""
-    land(Landing(spark, args.data), args.table, args.files)
+    land(Landing(spark, args.data), args.table, args.files, args.parts)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,11 +118,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.job](spark, args.out, **settings).run(*args.watch, every=args.every)
 
 
-def _add_study_arguments(command: argparse.ArgumentParser, rules: str) -> None:
-    command.add_argument("--reviews", nargs="+", required=True, help="tab-separated file sets")
+def _add_study_arguments(command: argparse.ArgumentParser, rules: str, needed: bool = True) -> None:
+    command.add_argument("--reviews", nargs="+", required=needed, help="tab-separated file sets")
     command.add_argument("--quoted-reviews", action="store_true", help="review fields are quoted")
-    command.add_argument("--blocks", required=True, help="pattern of the header/detail files")
-    command.add_argument("--catalog", required=True, help="the title catalogue's files")
+    command.add_argument("--blocks", required=needed, help="pattern of the header/detail files")
+    command.add_argument("--catalog", required=needed, help="the title catalogue's files")
     command.add_argument("--rules", choices=RULES, default=rules, help="how titles are matched")
     command.add_argument("--out", required=True, help="folder for the output")
 
@@ -127,6 +141,17 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--database", help="name of the warehouse database")
     study.add_argument("--resume", action="store_true", help="keep the stages that were finished")
 
+    stage = add("stage", _stage)
+    stage.add_argument("stages", nargs="+", choices=STAGE_INPUTS)
+    _add_study_arguments(stage, rules="franchise", needed=False)
+    stage.add_argument("--database", help="name of the warehouse database")
+
+    report = add("report", _report)
+    report.add_argument("name", choices=REPORT_NAMES)
+    report.add_argument("--study", required=True, help="the study's output folder")
+    report.add_argument("--export", required=True, help="folder in which to replace the report's")
+    report.add_argument("--rules", choices=RULES, default="franchise", help="the study's rules")
+
     fact = add("fact", _fact)
     _add_study_arguments(fact, rules="instalment")
     fact.add_argument("--files", type=int, default=stages.DEFAULT_FACT_FILES, help="files to write")
@@ -140,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = add("land", _land)
     landing.add_argument("table", choices=TABLE_SCHEMAS)
     landing.add_argument("files", nargs="+", help="files, folders or patterns")
+    landing.add_argument("--parts", action="store_true", help="a folder of parts is one text file")
     landing.add_argument("--data", required=True, help="folder of the landed tables")
 
     run = add("run", _run)
@@ -165,6 +191,11 @@ def _misuse(args: argparse.Namespace) -> str | None:
         keeps_output = "out" in inspect.signature(JOBS[args.job]).parameters
         if keeps_output != bool(args.out):
             return f"{args.job} {'needs' if keeps_output else 'takes no'} --out"
+    if args.command == "stage":
+        if "staged_reviews" in args.stages and not args.reviews:
+            return "staged_reviews needs --reviews"
+        if "staged_blocks" in args.stages and not (args.blocks and args.catalog):
+            return "staged_blocks needs --blocks and --catalog"
     if args.command == "stream":
         job = STREAMS[args.job]
         if len(args.watch) != len(job.watches):

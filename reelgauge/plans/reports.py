@@ -1,6 +1,6 @@
 """The business questions, each answered from the summary in a single pass."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -77,10 +77,11 @@ def exclusives(
     A null title matches nothing, so it is always exclusive.
     """
     is_rival = (F.col("company") == other) & F.col("title").isNotNull()
+    is_good = (F.col("company") == company) & (F.col("avg_rating") >= minimum)
     return (
-        summary.withColumn("n_rivals", F.count_if(is_rival).over(Window.partitionBy("title")))
-        .where((F.col("company") == company) & (F.col("n_rivals") == 0))
-        .where(F.col("avg_rating") >= minimum)
+        summary.where(is_good | is_rival)
+        .withColumn("n_rivals", F.count_if(is_rival).over(Window.partitionBy("title")))
+        .where(F.col("n_rivals") == 0)
         .select("title", "avg_rating")
     )
 
@@ -107,13 +108,25 @@ def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder
     )
 
 
-def exported_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that the six exports hold, each with the name of its report."""
+def exported_lines(
+    spark: SparkSession, folder: str, names: Sequence[str] = REPORT_NAMES
+) -> DataFrame:
+    """The lines that the exports hold, each with the name of its report."""
     return union_all(
         *(
             spark.read.text(f"{folder}/{name}", lineSep="\n").select(
                 F.lit(name).alias("report"), F.col("value").alias("line")
             )
-            for name in REPORT_NAMES
+            for name in names
         )
     )
+
+
+def compare_exports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How often each line of a report stands in two sets of ``exported_lines``."""
+    is_new = F.col("is_new")
+    return (
+        union_all(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
+        .groupBy("report", "line")
+        .agg(F.count_if(~is_new).alias("n_before"), F.count_if(is_new).alias("n_after"))
+    )

@@ -3,20 +3,20 @@
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.concurrency import run_together
 from reelgauge.operators.groups import union_all
 from reelgauge.plans import stages
 from reelgauge.plans.conform import STAGED_SCHEMA
-from reelgauge.plans.reports import business_reports, export_reports, exported_lines
+from reelgauge.plans.reports import REPORT_NAMES, business_reports, export_reports, exported_lines
 from reelgauge.plans.rules import BY_FRANCHISE, StudyRules
-from reelgauge.plans.warehouse import Warehouse
+from reelgauge.plans.warehouse import SUMMARY_TABLE, Warehouse
 from reelgauge.sources.inputs import StudyInputs
 from reelgauge.storage.folders import read_marker, write_marker
 from reelgauge.storage.lineage import scratch_scope
@@ -24,6 +24,42 @@ from reelgauge.storage.sinks import read_parquet
 
 _log = logging.getLogger(__name__)
 
+# The stages in running order, each with those whose output it reads.
+STAGE_INPUTS = {
+    "staged_reviews": (),
+    "staged_blocks": (),
+    "fact": ("staged_reviews", "staged_blocks"),
+    "tables": ("fact",),
+    "ratings": ("tables",),
+    "avg_ratings": ("tables",),
+    "reports": ("avg_ratings",),
+}
+
+
+class UnfinishedStage(RuntimeError):
+    """Output that a step needs is missing, half-written or older than its own input."""
+
+
+def _require_finished(spark: SparkSession, out: str, stage: str) -> None:
+    token = read_marker(spark, f"{out}/progress/run")
+    if token is None or read_marker(spark, f"{out}/progress/{stage}") != token:
+        raise UnfinishedStage(f"stage {stage} of the study in {out} is not finished")
+
+
+def export_stored_report(
+    spark: SparkSession, study: str, name: str, folder: str, rules: StudyRules = BY_FRANCHISE
+) -> DataFrame:
+    """Replace ``folder/name`` with one report from a study's summary, and return its lines.
+
+    Only the summary's files are read, so neither the inputs nor the table names need to be known.
+    """
+    if name not in REPORT_NAMES:
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORT_NAMES)}")
+    _require_finished(spark, study, "avg_ratings")
+    summary = spark.read.parquet(f"{study}/warehouse/{SUMMARY_TABLE}")
+    export_reports(spark, {name: business_reports(summary, rules.rounding)[name]}, folder)
+    return exported_lines(spark, folder, [name])
+
 
 @dataclass(frozen=True)
 class MarketStudy:
@@ -46,11 +82,34 @@ class MarketStudy:
         locations and rules. Returns the names of the kept stages.
         """
         token = self._open_run(resume)
-        kept = self._run(token, staged_reviews=self.stage_reviews, staged_blocks=self.stage_blocks)
-        kept += self._run(token, fact=self.unify)
-        tables = self.warehouse()
-        kept += self._run(token, ratings=tables.load_ratings, avg_ratings=tables.load_summary)
-        return kept + self._run(token, reports=partial(self.export, tables))
+        kept = self._run(token, "staged_reviews", "staged_blocks") + self._run(token, "fact")
+        self._perform(token, "tables")
+        return kept + self._run(token, "ratings", "avg_ratings") + self._run(token, "reports")
+
+    def run_stage(self, name: str) -> None:
+        """Run one stage alone, from the stored output of the earlier ones or from its own source.
+
+        If its input is missing or unfinished, nothing changes. Otherwise all stages that depend on
+        it count as unfinished until they have run again.
+        """
+        spark = self.inputs.spark
+        for earlier in STAGE_INPUTS[name]:
+            _require_finished(spark, self.out, earlier)
+        sources = {
+            "staged_reviews": [self.inputs.reviews],
+            "staged_blocks": [self.inputs.block_lines, self.inputs.catalog],
+        }
+        for open_source in sources.get(name, ()):
+            open_source()
+
+        token = read_marker(spark, self._marker("run")) or self._open_run(resume=False)
+        outdated = [name]
+        for stage, needed in STAGE_INPUTS.items():
+            if any(earlier in outdated for earlier in needed):
+                outdated.append(stage)
+        for stage in reversed(outdated):
+            write_marker(spark, self._marker(stage), "")
+        self._perform(token, name)
 
     def stage_reviews(self) -> None:
         stages.stage_reviews(self.inputs, f"{self.out}/staged_reviews")
@@ -65,8 +124,8 @@ class MarketStudy:
     def warehouse(self) -> Warehouse:
         return Warehouse.below(self.inputs.spark, self.out, self.rules, self.database)
 
-    def export(self, tables: Warehouse) -> None:
-        reports = business_reports(tables.summary(), self.rules.rounding)
+    def export(self) -> None:
+        reports = business_reports(self.warehouse().summary(), self.rules.rounding)
         export_reports(self.inputs.spark, reports, f"{self.out}/reports")
 
     def report_lines(self) -> DataFrame:
@@ -111,19 +170,27 @@ class MarketStudy:
             write_marker(self.inputs.spark, self._marker("run"), token)
         return token
 
-    def _run(self, token: str, **actions: Callable[[], object]) -> list[str]:
+    def _run(self, token: str, *names: str) -> list[str]:
         """Run independent stages side by side, and return those that were finished already."""
         spark = self.inputs.spark
-
-        def keep_or_run(name: str) -> bool:
-            if read_marker(spark, self._marker(name)) == token:
-                _log.info("stage %s was finished by an earlier run", name)
-                return True
-            with scratch_scope(spark):
-                actions[name]()
-            write_marker(spark, self._marker(name), token)
-            _log.info("stage %s finished", name)
-            return False
-
-        kept = run_together(spark, *(partial(keep_or_run, name) for name in actions))
-        return [name for name, was_kept in zip(actions, kept) if was_kept]
+        kept = [name for name in names if read_marker(spark, self._marker(name)) == token]
+        for name in kept:
+            _log.info("stage %s was finished by an earlier run", name)
+        if due := [name for name in names if name not in kept]:
+            run_together(spark, *(partial(self._perform, token, name) for name in due))
+        return kept
+
+    def _perform(self, token: str, name: str) -> None:
+        actions = {
+            "staged_reviews": self.stage_reviews,
+            "staged_blocks": self.stage_blocks,
+            "fact": self.unify,
+            "tables": self.warehouse,
+            "ratings": lambda: self.warehouse().load_ratings(),
+            "avg_ratings": lambda: self.warehouse().load_summary(),
+            "reports": self.export,
+        }
+        with scratch_scope(self.inputs.spark):
+            actions[name]()
+        write_marker(self.inputs.spark, self._marker(name), token)
+        _log.info("stage %s finished", name)

@@ -1,6 +1,7 @@
 import pytest
 
 from reelgauge import cli
+from reelgauge.plans.study import UnfinishedStage
 from tests.support import assert_same_rows
 
 
@@ -15,6 +16,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     [
         ("run clean_reviews --data d", "needs --out"),
         ("run validate_reviews --data d --out o", "takes no --out"),
+        ("stage staged_blocks --blocks b --out o", "needs --blocks and --catalog"),
         ("stream retired_film_ratings --watch a --out o", "rating_feed, catalog_changes"),
         ("stream current_film_averages --watch a --out o", "needs --data"),
     ],
@@ -39,3 +41,33 @@ def test_a_stream_takes_what_has_arrived_and_stops(spark, tmp_path):
     cli.main(["stream", "block_files", "--watch", f"{tmp_path}/in", "--out", f"{tmp_path}/out"])
     stored = spark.read.parquet(f"{tmp_path}/out/ratings")
     assert_same_rows(stored.select("movie_id", "rating"), [(4, 5)])
+
+
+def test_stages_run_singly_and_a_report_needs_only_the_stored_summary(spark, tmp_path):
+    raw = {
+        "reviews": "product_title\tstar_rating\nTide\t5\n",
+        "blocks": "1:\n7,5,2020-01-01\n",
+        "catalog": "1,1999,Salt\n",
+    }
+    out = ["--out", f"{tmp_path}/study"]
+    report = ["report", "best_block_exclusives", "--study", out[1], "--export", f"{tmp_path}/export"]
+    for name, text in raw.items():
+        (tmp_path / name).write_text(text)
+    sources = [f"--{name}={tmp_path}/{name}" for name in raw]
+
+    cli.main(["stage", "staged_blocks", *sources[1:], *out])
+    for too_early in (["stage", "fact", *out], report):
+        with pytest.raises(UnfinishedStage):
+            cli.main(too_early)
+    assert not (tmp_path / "study/fact").exists() and not (tmp_path / "export").exists()
+
+    cli.main(["stage", "staged_reviews", sources[0], *out])
+    for name in raw:
+        (tmp_path / name).unlink()
+    cli.main(["stage", "fact", "tables", "avg_ratings", *out])
+    cli.main(report)
+    assert_same_rows(spark.read.text(f"{tmp_path}/export/best_block_exclusives"), [("salt|5.00",)])
+
+    cli.main(["stage", "fact", *out])
+    with pytest.raises(UnfinishedStage):
+        cli.main(report)
