@@ -1,91 +1,123 @@
 """Each item's most similar items by the Jaccard overlap of their members, exactly.
 
-Shared members are counted as a sparse matrix product, so only items that have one in common ever
-meet. A member of very many items would make that product quadratic. The busiest members therefore
-stay out of it: each becomes one bit of a mask on its items, and masks are intersected afterwards.
-Should there be more of them than bits, the others' items are cut into tiles of bounded size.
+A *light* member has at most a tile's worth of items, so pairing those up is linear in the links. The
+items of a *busy* member are never all paired. Instead, a few likely partners are counted first, and
+an item's k-th best of those is the bar for all others. Prefix filtering (Bayardo et al., "Scaling Up
+All Pairs Similarity Search", 2007) then finds every pair that can still reach the bar: busy members
+are taken rarest first, so a pair's overlap is at most what is left from their first common one on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import jaccard
-from reelgauge.operators.groups import spread, top_per_group, union_all
+from reelgauge.operators.groups import top_per_group, union_all
+from reelgauge.operators.joins import join_numbers
+from reelgauge.operators.ordering import look_back, number_rows
 from reelgauge.storage.lineage import materialize, materialize_counted
 
 ITEMS_PER_TILE = 256
-MASK_BITS = 63
-_SLICES_PER_BIT = 16
+_PAIR = ["item", "other_item"]
 
 
-def _as_other(items: DataFrame) -> DataFrame:
-    return items.toDF(*(f"other_{name}" for name in items.columns))
+def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
+def _similarity(n_common: Column) -> Column:
+    return jaccard(n_common, F.col("size"), F.col("other_size"))
 
 
-def _tiled_product(links: DataFrame) -> DataFrame:
-    """A count of 1 for each member and each two of its items, tile against tile."""
-    tiles = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    own = links.select(
-        "member",
-        "item",
-        F.pmod(F.xxhash64("item"), "n_tiles").alias("tile"),
-        tiles.alias("facing_tile"),
+def _reaches_bar(similarity: Column, other_item: Column) -> Column:
+    """Whether a partner would place at or above the bar; a null id wins any tie."""
+    wins_tie = F.coalesce(other_item <= F.col("bar_item"), F.lit(True))
+    return (similarity > F.col("bar")) | (similarity == F.col("bar")) & wins_tie
+
+
+def _best(counted: DataFrame, k: int, min_common: int) -> DataFrame:
+    scored = counted.where(F.col("n_common") >= min_common)
+    scored = scored.select(*_PAIR, "n_common", _similarity(F.col("n_common")).alias("similarity"))
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other_item"], k)
+    return best.select("item", "place", "other_item", "n_common", "similarity")
+
+
+def _light_pairs(links: DataFrame) -> DataFrame:
+    """For each two items, both ways, how many light members they share."""
+    return (
+        links.join(_as_other(links, "member"), "member")
+        .where("item < other_item")
+        .groupBy(_PAIR)
+        .count()
+        .selectExpr("stack(2, item, other_item, other_item, item) AS (item, other_item)", "count")
+        .toDF(*_PAIR, "n_light")
     )
-    facing = own.toDF("member", "other_item", "facing_tile", "tile")
-    # Broadcasting either side would leave all tiles of a member to the task that scanned them.
+
+
+def _with_sizes(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    pairs = join_numbers(pairs, items, "item", spread_by="other_item")
+    return join_numbers(pairs, _as_other(items), "other_item", spread_by="item")
+
+
+def _count_exactly(pairs: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add ``n_common``, going through the masks of the item with fewer busy members."""
+    pairs = materialize(pairs)
+    sides = F.when(F.col("n_busy") <= F.col("other_n_busy"), F.array(*_PAIR))
+    sides = sides.otherwise(F.array(*reversed(_PAIR)))
+    shared = F.zeroifnull(F.sum(F.bit_count(F.expr("mask & other_mask"))))
     return (
-        own.join(facing.hint("merge"), ["member", "tile", "facing_tile"])
-        .where(F.col("item") < F.col("other_item"))
-        .select("item", "other_item", F.lit(1).alias("n_counted"))
+        pairs.withColumns({"fewer": sides[0], "more": sides[1]})
+        .join(masks.toDF("fewer", "word", "mask"), "fewer", "left")
+        .join(masks.toDF("more", "word", "other_mask"), ["more", "word"], "left")
+        .groupBy(*_PAIR, "size", "other_size", "n_light")
+        .agg((F.col("n_light") + shared).alias("n_common"))
     )
 
 
-def _mask_only_pairs(items: DataFrame, k: int, min_common: int) -> DataFrame:
-    """A count of 0 for the pairs that could place through masked members alone.
+def _posting_lists(busy_links: DataFrame, items: DataFrame, min_common: int) -> DataFrame:
+    """Each busy member's items by size and id, in ``position``, without an item's busiest members.
 
-    Masks never overstate a similarity, so such a pair is among an item's ``k`` best by masks. Items
-    with one mask differ there only in size, and the smallest score highest. So the k + 1 smallest
-    per mask stand for all: at most one of them is the item itself.
+    ``n_left`` counts the item's busy members from this one on. No pair can have its first common
+    member where fewer than ``min_common`` are left.
     """
-    masked = items.where(F.bit_count("mask") >= min_common)
-    smallest = top_per_group(masked, ["mask"], ["size", "item"], k + 1).drop("place")
-
-    def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.expr(f"explode(transform(sequence(0, {MASK_BITS - 1}), n -> shiftleft(1L, n)))")
-        return spread(rows.withColumn("bit", bits).where(f"{mask} & bit != 0"), by=["bit", "slice"])
-
-    own = masked.selectExpr("mask", "size", f"pmod(hash(mask, size), {_SLICES_PER_BIT}) AS slice")
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(_SLICES_PER_BIT - 1)))
-    others = _as_other(smallest).withColumn("slice", every_slice)
-    common = _common_bits()
-    partners = (
-        by_bit(own.distinct(), "mask")
-        .join(by_bit(others, "other_mask"), ["bit", "slice"])
-        .where((F.bit_count(common) >= min_common) & (F.col("bit") == common.bitwiseAND(-common)))
-        .withColumn("at_least", jaccard(F.bit_count(common), F.col("size"), F.col("other_size")))
+    counted = look_back(busy_links, ["word", "rank"], ["item"], total={"n_rarer": "one"})
+    postings = materialize(
+        join_numbers(counted, items, "item", spread_by="rank")
+        .selectExpr("item", "size", "rank", "n_rarer", "n_busy - n_rarer AS n_left", "one")
+        .where(F.col("n_left") >= min_common)
+        .withColumn("id_range", F.shiftright("item", 16))
     )
-    best = top_per_group(partners, ["mask", "size"], [F.desc("at_least"), "other_item"], k + 1)
+    order = [("size", "id_range"), "item"]
+    return materialize(look_back(postings, order, ["rank"], total={"position": "one"}))
+
+
+def prefix_candidates(postings: DataFrame, bars: DataFrame, items_per_tile: int) -> DataFrame:
+    """The pairs that may reach an item's bar through busy members alone, with repeats.
+
+    An item looks only into those tiles of a list whose smallest item could do so.
+    """
+    tiled = postings.withColumn("tile", F.floor(F.col("position") / items_per_tile))
+    heads = tiled.where(F.col("position") % items_per_tile == 0)
+    heads = heads.selectExpr("rank", "tile", "size AS least_size", "item AS first_item")
+    n_left, least_size = F.col("n_left"), F.col("least_size")
+    at_best = jaccard(n_left, F.col("size"), F.greatest(least_size, n_left))
+    probes = (
+        join_numbers(postings.select("item", "size", "rank", "n_left"), bars, "item", "rank")
+        .where(n_left / F.col("size") >= F.col("bar"))
+        .join(heads, "rank")
+        .where(_reaches_bar(at_best, F.when(least_size >= n_left, F.col("first_item"))))
+    )
+    entries = _as_other(tiled.select("rank", "tile", "item", "size", "n_left"), "rank", "tile")
+    at_best = _similarity(F.least("n_left", "other_n_left"))
+    # Broadcasting either side would leave all tiles of a member to the task that scanned them.
     return (
-        masked.join(best, ["mask", "size"])
-        .where(F.col("item") != F.col("other_item"))
-        .select(
-            F.least("item", "other_item").alias("item"),
-            F.greatest("item", "other_item").alias("other_item"),
-            F.lit(0).alias("n_counted"),
-        )
+        probes.join(entries.hint("merge"), ["rank", "tile"])
+        .where(F.expr("item != other_item") & _reaches_bar(at_best, F.col("other_item")))
+        .select(_PAIR)
     )
 
 
 def nearest_by_members(
-    links: DataFrame,
-    k: int,
-    min_common: int,
-    items_per_tile: int = ITEMS_PER_TILE,
-    mask_bits: int = MASK_BITS,
+    links: DataFrame, k: int, min_common: int, items_per_tile: int = ITEMS_PER_TILE
 ) -> DataFrame:
     """Per ``item``, its ``k`` best partners among those sharing ``min_common`` members or more.
 
@@ -94,42 +126,43 @@ def nearest_by_members(
     """
     links = materialize(links)
     busy, n_busy = materialize_counted(
-        links.groupBy("member")
-        .agg(F.ceil(F.count("*") / items_per_tile).alias("n_tiles"))
-        .where(F.col("n_tiles") > 1)
+        links.groupBy("member").count().where(F.col("count") > items_per_tile)
     )
-    n_masked = min(n_busy, mask_bits)
-    bits = (
-        busy.orderBy(F.desc("n_tiles"), "member")
-        .limit(n_masked)
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .select(F.posexplode("members").alias("place", "member"))
-        .select("member", F.expr("shiftleft(1L, place)").alias("bit"))
-    )
-    flagged = links.join(F.broadcast(bits), "member", "left")
+    ranks = number_rows(busy, "member", "rank", ["count"]).drop("count")
+    ranked = join_numbers(links, ranks, "member", spread_by="item", how="left")
     items = materialize(
-        flagged.groupBy("item")
-        .agg(F.count("*").alias("size"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        .where(F.col("size") >= min_common)
+        ranked.groupBy("item").agg(F.count("*").alias("size"), F.count("rank").alias("n_busy"))
     )
-
-    unmasked = flagged.where(F.col("bit").isNull()).join(busy, "member", "left")
-    meetings = _tiled_product(unmasked.fillna({"n_tiles": 1}))
-    if n_masked >= min_common:
-        meetings = union_all(meetings, _mask_only_pairs(items, k, min_common))
-    pairs = (
-        meetings.groupBy("item", "other_item")
-        .agg(F.sum("n_counted").alias("n_counted"))
-        .where(F.col("n_counted") + n_masked >= min_common)
-        .join(items, "item")
-        .join(_as_other(items), "other_item")
-        .withColumn("n_common", F.col("n_counted") + F.bit_count(_common_bits()))
-        .where(F.col("n_common") >= min_common)
+    light = _light_pairs(ranked.where("rank IS NULL").drop("rank"))
+    light = light.where(F.col("n_light") + n_busy >= min_common)
+    if not n_busy:
+        return _best(_with_sizes(light, items).withColumnRenamed("n_light", "n_common"), k, min_common)
+
+    light = _with_sizes(materialize(light), items)
+    busy_links = materialize(
+        ranked.dropna().selectExpr("item", "rank", "shiftright(rank, 6) AS word", "1 AS one")
     )
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "item", "other_item", "other_item", "item").alias("item", "other_item"),
-        "n_common",
-        jaccard(F.col("n_common"), F.col("size"), F.col("other_size")).alias("similarity"),
+    masks = materialize(
+        busy_links.groupBy("item", "word").agg(F.expr("bit_or(shiftleft(1L, int(rank % 64)))"))
     )
-    best = top_per_group(both_ways, ["item"], [F.desc("similarity"), "other_item"], k)
-    return best.select("item", "place", "other_item", "n_common", "similarity")
+    postings = _posting_lists(busy_links, items, min_common)
+
+    def best_of(light_pairs: DataFrame, other_pairs: DataFrame) -> DataFrame:
+        pairs = union_all(light_pairs, other_pairs, fill_missing=True).groupBy(_PAIR)
+        pairs = pairs.agg(F.zeroifnull(F.max("n_light")).alias("n_light"))
+        return _best(_count_exactly(_with_sizes(pairs, items), masks), k, min_common)
+
+    # Seeds may lack their light members, which only sets the bar too low.
+    smallest = postings.where(F.col("position") <= k).selectExpr("rank", "item AS other_item")
+    by_light = [_similarity(F.col("n_light")).desc(), "other_item"]
+    seeds = best_of(
+        top_per_group(light, ["item"], by_light, k),
+        postings.where("n_rarer = 0").join(smallest, "rank").where("item != other_item"),
+    )
+    last = seeds.where(F.col("place") == k).selectExpr("item", "similarity bar", "other_item bar_item")
+    bars = materialize(items.select("item").join(last, "item", "left").fillna({"bar": 0.0}))
+    at_best = _similarity(F.col("n_light") + F.least("n_busy", "other_n_busy"))
+    promising = join_numbers(light, bars, "item", spread_by="other_item").where(
+        _reaches_bar(at_best, F.col("other_item"))
+    )
+    return best_of(promising, prefix_candidates(postings, bars, items_per_tile))

@@ -104,11 +104,13 @@ def test_trigram_join_is_never_wrong_and_loses_nothing_by_dividing_buckets(frame
     assert_same_rows(trigram_join(*sides, 0.7, comparisons_per_member=1), found)
 
 
-@pytest.mark.parametrize("items_per_tile, mask_bits", [(256, 63), (8, 63), (8, 3), (8, 0)])
-def test_neighbours_are_exact_however_busy_members_are_handled(frame, items_per_tile, mask_bits):
+@pytest.mark.parametrize(
+    "items_per_tile, n_busy, load", [(256, 5, 45), (8, 5, 45), (8, 4, 50), (8, 100, 15), (1, 2, 30)]
+)
+def test_neighbours_are_exact_however_many_members_are_busy(frame, items_per_tile, n_busy, load):
     random, members = Random(5), defaultdict(set)
-    for member in range(60):
-        for item in random.sample(range(50), 45 if member < 5 else random.randrange(1, 8)):
+    for member in range(n_busy + 55):
+        for item in random.sample(range(50), load if member < n_busy else random.randrange(1, 8)):
             members[item].add(member)
     expected = []
     for item, own in members.items():
@@ -119,7 +121,7 @@ def test_neighbours_are_exact_however_busy_members_are_handled(frame, items_per_
         )
         expected += [(item, i, o, n, -s) for i, (s, o, n) in enumerate(partners[:4], 1)]
     links = frame("item int, member int", [(i, m) for i, own in members.items() for m in own])
-    assert_same_rows(nearest_by_members(links, 4, 3, items_per_tile, mask_bits), expected)
+    assert_same_rows(nearest_by_members(links, 4, 3, items_per_tile), expected)
 
 
 def test_chains_are_followed_to_their_end_and_rings_are_recognised(frame):
