@@ -21,7 +21,7 @@ PAIR_DISCOUNT = 1
 # Occurrences cluster by topic and language, so no number of them is worth more trials than this.
 _MAX_TRIALS = 40
 # The evidence, in nats, at which an expression's own division gets half the weight.
-_EVIDENCE_FOR_HALF = 6.0
+_EVIDENCE_FOR_HALF = 8.0
 
 
 class Counts(NamedTuple):
