@@ -10,7 +10,6 @@ Each batch replaces its own part of the ledger, so a batch that is replayed chan
 must stay in place and unchanged once they have arrived.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from reelgauge.llm.corpus import or_empty
 from reelgauge.operators.groups import shard_of, union_all, with_group_summary
 from reelgauge.operators.joins import as_join_side, salted_join
+from reelgauge.sources.files import literal_path
 from reelgauge.storage.lineage import materialize, scratch_folder
 from reelgauge.storage.sinks import read_if_present, replace_parquet
 from reelgauge.streaming.base import BYTES_PER_BATCH, each_batch
@@ -41,14 +41,9 @@ def _locator() -> Column:
     return F.expr("named_struct('file', _metadata.file_path, 'row', _metadata.row_index) locator")
 
 
-def _literal(path: str) -> str:
-    """A path in which Spark takes no character for a wildcard."""
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
-
-
 def _as_pattern(path: str) -> str:
     """A pattern that matches just this path. A stream can watch a single file only by pattern."""
-    folder, slash, name = _literal(path.rstrip("/")).rpartition("/")
+    folder, slash, name = literal_path(path.rstrip("/")).rpartition("/")
     return f"{folder}{slash}{{{name}}}"
 
 
@@ -140,7 +135,7 @@ def _differing_hits(hits: DataFrame) -> DataFrame:
     if not names:
         return hits.select("locator", F.lit(None).cast("string").alias("other_text")).limit(0)
 
-    files = spark.read.schema(DOCUMENT_SCHEMA).parquet(*(_literal(unquote(n)) for n in names))
+    files = spark.read.schema(DOCUMENT_SCHEMA).parquet(*(literal_path(unquote(n)) for n in names))
     texts = files.select(_locator(), or_empty("text").alias("other_text")).join(wanted, "locator")
     shard = Window.partitionBy("digest", "shard").orderBy(F.desc("is_first"))
     first_text = F.first("other_text").over(shard.rowsBetween(Window.unboundedPreceding, 0))
