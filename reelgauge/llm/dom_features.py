@@ -34,7 +34,7 @@ _KINDS = (
     "nav menu aside footer dialog",
 )
 _KIND_BY_TAG = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.split()}
-_TEXT, _LISTS, _HEADER = (_KIND_BY_TAG[tag] for tag in (TEXT, "ul", "header"))
+_TEXT, _LISTS, _HEADER, _FORM = (_KIND_BY_TAG[tag] for tag in (TEXT, "ul", "header", "form"))
 
 # Words that authors of pages put in class names, ids and roles.
 _CONTENT_NAMES = re.compile(r"\b(article|body|content|entry|headline|main|post|prose|story|text)\b")
@@ -44,7 +44,10 @@ _CHROME_NAMES = re.compile(
     r"gdpr|legal|login|masthead|menu\w*|meta|modal|nav\w*|newsletter|notice|pager|pagination|popup|"
     r"promo\w*|recommend\w*|related|replies|reply|respon(d|ses?)|search|shar(e|ing)|side|sidebar|"
     r"signup|social|sponsor\w*|subscribe|tags|toolbar|topbar|trending|widgets?)\b"
+    r"|^(site |page )?(header|top|logo)\b"
 )
+# A name such as "has-sidebar" describes what lies inside or beside an element.
+_LAYOUT_FLAG = re.compile(r"\b(has|with|without|no) \w+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # How short notices and labels tend to begin, or what they mention.
 _NOTICE_TEXT = re.compile(
@@ -52,6 +55,7 @@ _NOTICE_TEXT = re.compile(
     r"|©|\bcookies\b|\bnewsletter\b|\b(says|wrote):$"
 )
 _NOTICE_CHARS = 250
+_LEAST_TITLE_SHARE = 0.25
 _SHARE_STEPS = (0.02, 0.1, 0.3, 0.6, 0.9)
 
 # No feature or kind of edge has more values than this.
@@ -61,7 +65,7 @@ N_VALUES = 512
 @lru_cache(2**16)
 def _hint(names: str) -> int:
     """1 if the names suggest content, 2 if they suggest anything around it, 3 for both."""
-    words = " ".join(_NAME_WORDS.findall(names)).lower()
+    words = _LAYOUT_FLAG.sub("", " ".join(_NAME_WORDS.findall(names)).lower())
     return bool(_CONTENT_NAMES.search(words)) + 2 * bool(_CHROME_NAMES.search(words))
 
 
@@ -78,7 +82,8 @@ def _headline(page: Dom) -> int:
     for place, node in enumerate(page.nodes):
         if node.text and (tag := page.nodes[node.parent].tag) in HEADINGS:
             text = node.text.lower()
-            agrees = len(text) / len(title) + title.startswith(text) if text in title else 0
+            share = len(text) / len(title) if text in title else 0
+            agrees = share + title.startswith(text) if share > _LEAST_TITLE_SHARE else 0
             worth = 2 * agrees + (tag == "h1") * (0.5 if node.link_chars else 1)
             best = max(best, (worth, -place))
     return -best[1]
@@ -132,9 +137,18 @@ class PageBatch:
         prose = chars - links
         page_share = prose / prose[self.root].clip(1)
 
-        is_chrome = ((kind >= _HEADER) | (hint >= 2)) & ~((holds_headline > 0) & (page_share > 0.3))
+        wraps_page = (page_share > 0.3) & (holds_headline > 0) | (page_share > 0.8) & (kind == _FORM)
+        is_chrome = ((kind >= _HEADER) | (hint >= 2)) & ~wraps_page
         in_chrome = self.inherit(is_chrome & (places != self.root), is_chrome)
-        core = self._core(kind, hint, blocks, (own_chars - own_links) * np.where(in_chrome, 0.02, 1))
+        alike, n_alike = self._alike_siblings(chars)
+        # Comments and teasers come as rows of like boxes, each with a short label and some text.
+        is_entry = (n_alike > 0) & (blocks > 1) & (blocks < 5) & (holds_headline == 0)
+        is_named = np.array([bool(node.names) for node in self.nodes])
+        is_entry &= is_named | (kind > 0)
+        trust = np.select([in_chrome, self.inherit(is_entry, is_entry)], [0.005, 0.1], 1)
+        core = self._core(kind, hint, blocks, (own_chars - own_links) * trust)
+        trusted = self.total_below((own_chars - own_links) * trust)
+        trusted_share = np.digitize(trusted / trusted[self.root].clip(1e-9), _SHARE_STEPS)
         holds_core = self.total_below(places == core) > 0
         in_core = self.inherit(places == core, places == core)
         by_core = np.select([places == core, holds_core, in_core, places < core], range(4), 4)
@@ -149,10 +163,10 @@ class PageBatch:
         size = np.log2(chars + 1).astype(int).clip(0, 11)
         linked = np.digitize(links / chars.clip(1), _SHARE_STEPS)
         n_blocks = blocks.astype(int).clip(0, 3)
-        alike, n_alike = self._alike_siblings(chars)
-        is_named = np.array([bool(node.names) for node in self.nodes])
         role = np.where(kind == _TEXT, len(_KINDS) + kind[parent], kind)
         features = [
+            (is_chrome * 2 + in_chrome) * 2 + in_core,
+            ((is_chrome * 2 + holds_core) * 2 + (holds_headline > 0)) * 4 + hint,
             role * 4 + hint,
             role * 12 + size,
             role * 6 + linked,
@@ -163,7 +177,8 @@ class PageBatch:
             ((kind * 2 + is_named) * 6 + alike) * 2 + in_core,
             ((kind * 3 + n_alike) * 4 + n_blocks) * 2 + in_scope,
             ((by_core * 4 + by_headline) * 2 + in_scope) * 4 + hint,
-            (by_core * 6 + np.digitize(page_share, _SHARE_STEPS)) * 2 + in_chrome,
+            ((by_core * 6 + trusted_share) * 2 + in_chrome) * 4 + by_headline,
+            (((by_core * 2 + is_entry) * 2 + is_named) * 2 + (parent == core)) * 4 + n_blocks,
             (by_core * 4 + n_blocks) * 4 + 2 * (controls > 0) + (notices > 0),
             (kind * len(_KINDS) + kind[parent]) * 2 + in_scope,
             (wording * 12 + size) * 2 + in_core,
@@ -176,13 +191,13 @@ class PageBatch:
     ) -> np.ndarray:
         """For each node, the place of its page's core."""
         places = np.arange(len(kind))
-        is_container = ((kind == 0) | (kind > _LISTS)) & (blocks > 1) | (places == self.root)
+        is_declared = (hint == 1) | (kind == _KIND_BY_TAG["article"])
+        is_container = ((kind == 0) | (kind > _LISTS)) & ((blocks > 1) | is_declared)
         held = np.bincount(self.inherit(places, is_container), prose, len(places))
         # A container is worth less for every paragraph between the headline and itself.
         paragraphs = np.cumsum(prose > 20)
         between = np.abs(paragraphs - paragraphs[self.headline])
         around = self.total_below(places == self.headline) > 0
-        is_declared = (hint == 1) | (kind == _KIND_BY_TAG["article"])
         worth = np.sqrt(held) * (1 + is_declared) / (1 + np.where(around, 0, between).clip(0, 3))
         return np.lexsort((-worth, self.page))[self.starts[:-1]][self.page]
 

@@ -52,7 +52,7 @@ def _fit(pages: Iterable[tuple[str, str]]) -> TreeModel:
 
 
 @cache
-def general_extractor(n_pages: int = 1500) -> TreeModel:
+def general_extractor(n_pages: int = 3000) -> TreeModel:
     """A model trained on composed pages of many layouts."""
     return _fit(sample_pages(n_pages))
 

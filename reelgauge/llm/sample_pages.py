@@ -24,6 +24,8 @@ _PARTS = {
     "body": ("div", "article-body entry-content post-text prose copy"),
     "heading": ("header", "entry-header title-block article-head"),
 }
+# Some sites put a box around each paragraph, or around some.
+_BOXES = (('<div class="block">{}</div>',), ("{}", "{}", "<div>{}</div>", "<section>{}</section>"))
 _SYLLABLES = "ba co den el fi gor hu in ja kel lo mun ni or pa ri so tan ul ve".split()
 _WORDS = [first + second for first in _SYLLABLES for second in _SYLLABLES]
 
@@ -35,6 +37,7 @@ class _Composer:
         self.rng, self.main_text = rng, []
         self.semantic, self.named = rng.choice((0, 0, 0.6, 1)), rng.choice((0, 0.7, 1, 1))
         self.prose_tag = rng.choice(("p",) * 7 + ("div", f'div class="{self.words(1)}"', "br"))
+        self.prose_boxes = rng.choice((("{}",),) * 8 + _BOXES)
         self.prose_words = rng.choice((8, 25, 60, 120))
 
     def maybe(self, chance: float, make) -> str:
@@ -83,7 +86,7 @@ class _Composer:
         return self.part("notice", text + self.maybe(0.5, lambda: "<button>OK</button>"))
 
     def advert(self) -> str:
-        offer = self.rng.choice((self.blurb(25), self.link(12)))
+        offer = self.rng.choice((self.blurb(20), self.blurb(90), self.link(12)))
         return self.part("advert", self.maybe(0.3, lambda: self.label("Advertisement")) + offer)
 
     def related(self) -> str:
@@ -127,7 +130,9 @@ class _Composer:
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag.split()[0]}>"
 
     def paragraph(self) -> str:
-        return self.kept(self.prose_tag, self.sentence(self.prose_words))
+        tag = self.maybe(0.03, lambda: "div") or self.prose_tag
+        paragraph = self.kept(tag, self.sentence(self.prose_words))
+        return self.rng.choice(self.prose_boxes).format(paragraph)
 
     def row(self) -> str:
         return f"<tr>{self.some(3, 3, lambda: self.kept('td', self.words(3)))}</tr>"
@@ -135,7 +140,7 @@ class _Composer:
     def passage(self) -> str:
         makers = (
             lambda: self.kept(self.rng.choice(("h2", "h3")), self.words(7)),
-            lambda: f"<ul>{self.some(2, 5, lambda: self.kept('li', self.sentence(18)))}</ul>",
+            lambda: f"<ul>{self.some(1, 5, lambda: self.kept('li', self.sentence(30)))}</ul>",
             lambda: f"<blockquote>{self.kept('p', self.sentence(40))}</blockquote>",
             lambda: self.kept(self.rng.choice(("pre", "blockquote")), self.words(30)),
             lambda: f"<table>{self.some(2, 3, self.row)}</table>",
@@ -152,19 +157,20 @@ class _Composer:
         return self.paragraph() + self.some(0, most, self.passage)
 
     def article(self, title: str) -> str:
-        heading = self.maybe(0.88, lambda: self.kept(self.rng.choice(("h1", "h1", "h2")), title))
+        heading = self.maybe(0.75, lambda: self.kept(self.rng.choice(("h1", "h1", "h2")), title))
         heading += self.maybe(0.2, lambda: f'<p class="byline meta">{self.words(5)}</p>')
         heading = self.maybe(0.25, lambda: self.part("heading", heading)) or heading
         body = self.body(self.rng.choice((2, 8, 16)))
         body += self.maybe(0.12, lambda: self.some(1, 3, self.section))
-        body = self.maybe(0.4, lambda: self.part("body", body)) or body
-        after = self.maybe(0.25, self.insert) + self.maybe(0.1, self.comments)
+        box = self.maybe(0.4, lambda: self.wrapper("body")) or "{}"
+        body = box.format(body) + self.maybe(0.25, lambda: self.advert() + box.format(self.body(5)))
+        after = self.maybe(0.25, self.insert) + self.maybe(0.2, self.comments)
         inner = heading + body + after + self.maybe(0.05, self.footer)
         return self.maybe(0.9, lambda: self.part("article", inner)) or inner
 
     def page(self) -> str:
         title, site = self.words(10, 2).capitalize(), self.words(2)
-        logo = self.rng.choice(('<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<h1>{}</h1>", ""))
+        logo = self.rng.choice(('<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<h2>{}</h2>", "{}", ""))
         header = logo.format(site) + self.maybe(0.3, self.blurb) + self.maybe(0.6, self.menu)
         top = [self.maybe(0.7, lambda: self.part("header", header)), self.maybe(0.6, self.menu)]
         top += [self.maybe(0.4, self.notice), self.maybe(0.4, self.advert)]
@@ -183,7 +189,8 @@ class _Composer:
         return "".join(top) + middle + self.maybe(0.85, self.footer) + self.maybe(0.2, self.notice)
 
     def table(self, top: str, columns: list[str]) -> str:
-        rows = [[top], [self.maybe(0.5, self.links), *columns], [self.maybe(0.85, self.small_print)]]
+        middle = [self.maybe(0.6, self.links), *columns, self.maybe(0.4, self.blurb)]
+        rows = [[self.rng.choice((top, self.words(4)))], middle, [self.maybe(0.8, self.small_print)]]
         cells = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows)
         return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
 

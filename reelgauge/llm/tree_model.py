@@ -36,10 +36,16 @@ class TreeModel:
         batches: Sequence[tuple[Forest, np.ndarray]],
         n_values: int,
         n_states: int,
-        n_steps: int = 240,
-        penalty: float = 2e-5,
+        n_steps: int = 400,
+        penalty: float = 3e-6,
+        dropout: float = 0.25,
     ) -> "TreeModel":
-        """Maximise the conditional likelihood of forests and their nodes' true states."""
+        """Maximise the conditional likelihood of forests and their nodes' true states.
+
+        Each step hides some features by giving them the last value, which must be otherwise unused.
+        A cue then keeps its worth on pages that lack the others it usually comes with.
+        """
+        rng = np.random.default_rng(0)
         n_features = len(batches[0][0].features)
         model = cls(
             np.zeros((n_features, n_values, n_states)), np.zeros((n_values, n_states, n_states))
@@ -47,7 +53,10 @@ class TreeModel:
         weights = [model.node_weights, model.edge_weights]
         optimiser = Adam(weights)
         for step in range(n_steps):
-            gradients = model.gradients(*batches[step % len(batches)])
+            forest, states = batches[step % len(batches)]
+            is_hidden = rng.random(forest.features.shape) < dropout
+            features = np.where(is_hidden, n_values - 1, forest.features)
+            gradients = model.gradients(forest._replace(features=features), states)
             penalised = [gradient + penalty * array for gradient, array in zip(gradients, weights)]
             optimiser.step(penalised, rate=0.15 * (1 - step / n_steps))
         return model

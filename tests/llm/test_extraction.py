@@ -65,7 +65,7 @@ def test_the_article_is_found_however_the_page_is_marked_up(body):
 
 
 def test_most_unseen_layouts_are_extracted_exactly():
-    htmls, texts = zip(*sample_pages(300, seed=1))
+    htmls, texts = zip(*sample_pages(3000, seed=1))
     assert np.mean(np.array(main_texts(general_extractor(), htmls)) == texts) > 0.9
 
 
