@@ -57,10 +57,11 @@ def find_leaks(
 
 def flag_leaks(docs: DataFrame, items: DataFrame, **rule: float) -> DataFrame:
     """Per row of ``docs``, whether it is ``contaminated``, by which items, and the most contained."""
+    ids = F.collect_list(F.struct("item_id"))["item_id"]
     leaks = (
         find_leaks(docs, items, **rule)
         .groupBy("doc_key")
-        .agg(F.max("containment").alias("most"), F.collect_list("item_id").alias("ids"))
+        .agg(F.max("containment").alias("most"), ids.alias("ids"))
     )
     keys = docs.select("doc_id", document_key().alias("doc_key"))
     return keys.join(leaks, "doc_key", "left").select(
