@@ -2,20 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.concurrency import run_together
 from reelgauge.functions.numbers import clamp_to_scale
+from reelgauge.models.factors import factorise
 from reelgauge.models.matrix import rating_matrix
 from reelgauge.models.offsets import fit_offsets
 from reelgauge.operators.joins import Salting
-from reelgauge.operators.ordering import number_rows
 from reelgauge.storage.lineage import materialize
 from reelgauge.storage.sinks import literal_rows, read_parquet, replace_parquet
 
-_SIDE_SCHEMA = "{} bigint, n_ratings bigint, offset double, taste array<float>"
+_SIDE_SCHEMA = "{} bigint, n_ratings bigint, offset double, taste array<double>"
 
 
 def _packed(side: DataFrame, key: str, name: str) -> DataFrame:
@@ -35,34 +34,17 @@ class RatingPredictor:
         cls, ratings: DataFrame, rank: int = 4, iterations: int = 6, regularisation: float = 0.15
     ) -> "RatingPredictor":
         """Fit the offsets, and then factorise what they leave unexplained."""
-        spark = ratings.sparkSession
         with rating_matrix(ratings.select("movie_id", "user_id", "rating")) as matrix:
-            film_offsets, rater_offsets = fit_offsets(matrix, sweeps=1, prior_votes=3)
-            # The factorisation takes 32-bit ids only, so both sides get dense numbers.
-            films, raters = run_together(
-                spark,
-                lambda: materialize(number_rows(film_offsets, "movie_id", "id")),
-                lambda: materialize(number_rows(materialize(rater_offsets), "user_id", "id")),
-            )
-            if films.isEmpty():
-                no_taste = {"taste": F.lit(None).cast("array<float>")}
-                return cls(matrix.mean, films.withColumns(no_taste), raters.withColumns(no_taste))
-
+            films, raters = fit_offsets(matrix, sweeps=1, prior_votes=3)
+            raters = materialize(raters)
             rated = matrix.with_raters(_packed(raters, "user_id", "rater"))
             expected = matrix.mean + F.col("film.offset") + F.col("rater.offset")
             residuals = matrix.add_films(rated, _packed(films, "movie_id", "film")).select(
-                F.col("rater.id").alias("user"),
-                F.col("film.id").alias("item"),
-                (F.col("rating") - expected).alias("rating"),
+                "movie_id", "user_id", (F.col("rating") - expected).alias("rating")
             )
-            learner = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=0)
-            blocks = spark.sparkContext.defaultParallelism
-            factors = learner.setNumBlocks(blocks).fit(materialize(residuals))
-        return cls(
-            matrix.mean,
-            films.join(factors.itemFactors.toDF("id", "taste"), "id"),
-            raters.join(factors.userFactors.toDF("id", "taste"), "id"),
-        )
+            with rating_matrix(residuals) as unexplained:
+                of_films, of_raters = factorise(unexplained, rank, iterations, regularisation)
+        return cls(matrix.mean, films.join(of_films, "movie_id"), raters.join(of_raters, "user_id"))
 
     def save(self, path: str) -> None:
         spark = self.films.sparkSession
@@ -70,8 +52,8 @@ class RatingPredictor:
         run_together(
             spark,
             lambda: replace_parquet(overall, f"{path}/overall"),
-            lambda: replace_parquet(self.films.drop("id"), f"{path}/films"),
-            lambda: replace_parquet(self.raters.drop("id"), f"{path}/raters"),
+            lambda: replace_parquet(self.films, f"{path}/films"),
+            lambda: replace_parquet(self.raters, f"{path}/raters"),
         )
 
     @classmethod

@@ -1,122 +1,140 @@
 """Discover the themes of the reviews, and how each theme bears on a title's rating.
 
-Themes are groups of words that tend to appear in the same reviews, found by spectral clustering
-of their pointwise mutual information. Two kinds of words are set aside first, both recognised from
-the data: stock phrases, which are everywhere, and verdicts such as "superb", which give the rating
-away.
+A topic is a group of words that meet in the same passages much more often than by chance. Every
+word starts alone. In each pass, every group joins the one it is most drawn to, until none is drawn
+to another. The model is a table of words, so neither they nor the topics are limited in number, and
+ratings play no part in finding them.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import POOR_RATING, STARS
 from reelgauge.functions.titles import title_key
 from reelgauge.models.stars import review_words
+from reelgauge.operators.graphs import connected_components, relabel
+from reelgauge.operators.groups import greatest_per_key, spread, top_per_group, union_all
+from reelgauge.operators.joins import join_numbers
 from reelgauge.operators.tallies import WEIGHT, count_where, tally
-from reelgauge.storage.lineage import materialize_measured
-
-# The model is a square matrix of this side, whatever the number of reviews.
-VOCABULARY_SIZE = 1024
-# A word is a stock phrase above this share of all reviews.
-STOCK_PHRASE_SHARE = 0.12
-# A word is a verdict if more than this share of its reviews would need other stars to be typical.
-VERDICT_DISTANCE = 0.15
-# A word stays in its theme if it has this share of the pull of the theme's strongest word.
-WEAKEST_PULL = 0.4
+from reelgauge.storage.lineage import materialize, materialize_measured, materialize_narrow
+
+# A long review is read as consecutive passages of this many distinct words.
+PASSAGE_WORDS = 24
+# Groups are drawn together if they surely meet this many times as often as by chance.
+MIN_LIFT = 1.5
+# Stars are unusual if more than this share of them would have to change to be typical.
+UNUSUAL_STARS = 0.15
 WORDS_PER_LABEL = 8
-_PRIOR_MEETINGS = 2
-_ANY_TOPIC = -1
+_STANDARD_ERRORS = 2.5
+_NEARLY_ALL = 0.9
 
 
-def _vocabulary(texts: DataFrame, reviews_per_star: list[int]) -> list[str]:
-    """The commonest words that name a subject, commonest first."""
-    n_reviews, n_uses = sum(reviews_per_star), F.count("*")
-    distance = sum(
-        F.abs(F.count_if(F.col("rating") == star) / n_uses - n / max(n_reviews, 1)) / 2
-        for star, n in zip(STARS, reviews_per_star)
-    )
-    subjects = (
-        texts.select("rating", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(n_uses.alias("n_uses"), distance.alias("distance"))
-        .where(F.col("n_uses").between(2, STOCK_PHRASE_SHARE * n_reviews))
-        .where(F.col("distance") <= VERDICT_DISTANCE)
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+def _word_meetings(texts: DataFrame) -> DataFrame:
+    """For each two words (``node`` and ``target``, both ways), the ``count`` of shared passages."""
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(PASSAGE_WORDS))
+    passages = F.transform(starts, lambda start: F.slice("words", start, PASSAGE_WORDS))
+    return (
+        spread(texts.where(F.size("words") > 1).select(F.explode(passages).alias("words")))
+        .selectExpr("transform(words, word -> xxhash64(word)) AS passage")
+        .selectExpr("passage", "explode(passage) AS node")
+        .selectExpr("node", "explode(passage) AS target")
+        .where("node != target")
+        .groupBy("node", "target")
+        .count()
     )
-    return [row.word for row in subjects.orderBy(F.desc("n_uses"), "word").take(VOCABULARY_SIZE)]
 
 
-def _co_occurrences(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How many reviews hold each two different words of the vocabulary."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="uses")
-    vectors = MLUtils.convertVectorColumnsFromML(counter.transform(texts).select("uses"))
-    return RowMatrix(vectors).computeGramianMatrix().toArray() * (1 - np.eye(len(vocabulary)))
+def _with_lifts(meetings: DataFrame, n_meetings: int, n_uses: int) -> DataFrame:
+    """Add the ``lift``: how many times as often as by chance two groups surely meet.
 
+    The words of a group come in bunches, so its meetings vary more than their number suggests.
+    """
+    total, among_own = F.sum("count"), F.expr("sum(if(node = target, count, 0))")
+    bunch = 1 + among_own / total * (n_meetings / n_uses)
+    groups = materialize(meetings.groupBy("node").agg(total / n_meetings, bunch))
+    paired = join_numbers(meetings, groups.toDF("node", "share", "bunch"), "node", "target")
+    paired = join_numbers(paired, groups.toDF("target", "its_share", "its_bunch"), "target", "node")
+    surely = F.col("count") - _STANDARD_ERRORS * F.expr("sqrt(count * bunch * its_bunch)")
+    return paired.withColumn("lift", surely / F.expr("share * its_share") / n_meetings)
+
+
+def learn_topics(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reviews with their distinct ``words``, and each topical ``word`` with its ``topic``."""
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    texts, used = materialize_measured(
+        reviews.withColumn("words", F.array_except(review_words(), stop_words))
+        .withColumn("review", F.monotonically_increasing_id())
+        .drop("review_headline", "review_body"),
+        total=F.sum(F.size("words")),
+    )
+    words = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    words = words.withColumn("topic", F.xxhash64("word"))
+    meetings, measured = materialize_measured(_word_meetings(texts), total=F.sum("count"))
+    while measured["total"]:
+        pulls = _with_lifts(meetings, measured["total"], used["total"])
+        drawn = pulls.where(f"node != target AND lift >= {MIN_LIFT}")
+        best, n_drawn = materialize_narrow(greatest_per_key(drawn, ["node"], ["lift", "target"]))
+        if not n_drawn:
+            break
+        groups = connected_components(best.select("node"), best).toDF("node", "target")
+        groups, _ = materialize_narrow(groups)
+        words = relabel(words, "topic", groups)
+        regrouped = relabel(relabel(meetings, "node", groups), "target", groups)
+        meetings = materialize(regrouped.groupBy("node", "target").agg(F.expr("sum(count) count")))
+    words = materialize(words)
+    sizes = words.groupBy("topic").agg(F.count("*").alias("n_words")).where("n_words > 1")
+    return texts, materialize(join_numbers(words, sizes, "topic", "word"))
+
+
+def _mentions(texts: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each review once per ``topic`` that it touches, with ``n_used`` of the topic's words."""
+    uses = texts.withColumn("word", F.explode("words")).withColumn("word", F.xxhash64("word"))
+    known = topics.select(F.xxhash64("word").alias("word"), "topic", "n_words")
+    return (
+        join_numbers(uses.drop("words"), known, "word", spread_by="review")
+        .groupBy("review", "product_title", "product_category", "rating", "topic", "n_words")
+        .agg(F.count("*").alias("n_used"))
+    )
 
-def _word_vectors(together: np.ndarray, max_topics: int) -> np.ndarray:
-    """One short vector per word; words that meet more often than by chance point the same way.
 
-    The vectors end where the spectrum drops most, and n directions can tell n + 1 themes apart.
+def _kinds(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each topic's ``kind``, which only labels it.
+
+    The words of a *phrase* come all together. A *verdict*, such as "superb", goes with unusual stars
+    and stands beside the neutral subjects as often as anything does. The rest are *subjects*. One
+    that draws complaints has unusual stars too, but it takes the place of other subjects.
     """
-    totals = together.sum(axis=1)
-    by_chance = np.outer(totals, totals) / max(totals.sum(), 1)
-    affinity = np.log((together + _PRIOR_MEETINGS) / (by_chance + _PRIOR_MEETINGS))
-    np.fill_diagonal(affinity, 0)
-    strengths, directions = (part[..., ::-1] for part in np.linalg.eigh(affinity))
-    size = np.diff(strengths[:max_topics]).argmin() + 1
-    return directions[:, :size] * np.sqrt(strengths[:size].clip(min=0))
-
-
-def _cluster_directions(vectors: np.ndarray, steps: int = 20) -> list[np.ndarray]:
-    """Spherical k-means; returns each cluster's row numbers, without those that barely belong."""
-    n_clusters = vectors.shape[1] + 1
-    centres = vectors[[np.linalg.norm(vectors, axis=1).argmax()]]
-    while len(centres) < n_clusters:
-        centres = np.vstack([centres, vectors[(vectors @ centres.T).max(axis=1).argmin()]])
-    for _ in range(steps):
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
-        members = np.eye(n_clusters)[(vectors @ centres.T).argmax(axis=1)].T
-        centres = members @ vectors
-    pulls = members * (centres @ vectors.T)
-    return [np.flatnonzero(pull > WEAKEST_PULL * pull.max()) for pull in pulls if pull.any()]
-
-
-def learn_topics(reviews: DataFrame, max_topics: int = 20) -> tuple[DataFrame, list[list[str]]]:
-    """The reviews with their distinct ``words``, and each topic's words, commonest first."""
-    texts, per_star = materialize_measured(
-        reviews.withColumn("words", F.array_distinct(review_words())).drop(
-            "review_headline", "review_body"
-        ),
-        **{f"star_{star}": F.count_if(F.col("rating") == star) for star in STARS},
+    star_shares = F.array(*(F.avg((F.col("rating") == star).cast("int")) for star in STARS))
+    usual = F.lit([share or 0.0 for share in texts.agg(star_shares).first()[0]])
+    gaps = F.zip_with(star_shares, usual, lambda own, other: F.abs(own - other) / 2)
+    traits = materialize(
+        mentions.groupBy("topic").agg(
+            (F.avg(F.col("n_used") / F.col("n_words")) > 0.6).alias("is_phrase"),
+            (F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b) > UNUSUAL_STARS).alias("is_unusual"),
+        )
     )
-    vocabulary = _vocabulary(texts, [per_star[f"star_{star}"] for star in STARS])
-    if len(vocabulary) < 2:
-        return texts, [[word] for word in vocabulary]
-    clusters = _cluster_directions(_word_vectors(_co_occurrences(texts, vocabulary), max_topics))
-    return texts, [[vocabulary[row] for row in rows] for rows in sorted(clusters, key=min)]
+    is_neutral = ~F.col("is_phrase") & ~F.col("is_unusual")
+    beside = F.max(is_neutral.cast("int")).over(Window.partitionBy("review"))
+    marked = join_numbers(mentions, traits, "topic", "review").withColumn("beside", beside)
+    overall = marked.select("review", "beside").distinct().agg(F.avg("beside")).first()[0] or 0
+    goes_with_any = F.avg("beside") >= _NEARLY_ALL * overall if overall else F.lit(False)
+    kind = F.when(F.col("is_phrase"), "phrase").when(F.col("is_unusual") & goes_with_any, "verdict")
+    described = marked.groupBy(traits.columns).agg(kind.otherwise("subject").alias("kind"))
+    return described.select("topic", "kind")
 
 
-def topic_ratings(texts: DataFrame, topics: list[list[str]]) -> DataFrame:
+def topic_ratings(texts: DataFrame, topics: DataFrame) -> DataFrame:
     """Per title, format and topic: how the reviews that touch on the topic rate the title.
 
-    ``rating_gap`` is their mean less that of all the title's reviews in that format, so the most
-    negative gap names what drags the title down.
+    ``rating_gap`` is their mean less that of all the title's reviews in that format, so the subject
+    with the most negative gap is what drags the title down.
     """
-    touched = (
-        F.when(F.arrays_overlap("words", F.lit(members)), topic)
-        for topic, members in enumerate(topics)
-    )
-    topical = F.filter("words", lambda word: word.isin([w for members in topics for w in members]))
-    mentions = texts.withColumn("words", topical).withColumn(
-        "topic", F.explode(F.array(F.lit(_ANY_TOPIC), *touched))
-    )
-    rating = F.col("rating")
+    mentions, rating = materialize(_mentions(texts, topics)), F.col("rating")
+    # The reviews themselves, without a topic, stand for the title as a whole.
+    counted = union_all(mentions, texts, fill_missing=True)
     cells = (
-        tally(mentions.dropna(subset="topic"), "product_title", "product_category", "topic", rating)
+        tally(counted, "product_title", "product_category", "topic", rating)
         .withColumn("title_key", title_key("product_title"))
         .groupBy("title_key", "product_category", "topic")
         .agg(
@@ -125,11 +143,14 @@ def topic_ratings(texts: DataFrame, topics: list[list[str]]) -> DataFrame:
             (count_where(rating <= POOR_RATING) / F.sum(WEIGHT)).alias("poor_share"),
         )
     )
-    overall = F.max(F.when(F.col("topic") == _ANY_TOPIC, F.col("avg_rating")))
+    overall = F.max(F.when(F.isnull("topic"), F.col("avg_rating")))
     gap = F.col("avg_rating") - overall.over(Window.partitionBy("title_key", "product_category"))
-    labels = F.lit([", ".join(members[:WORDS_PER_LABEL]) for members in topics])
-    return (
-        cells.withColumn("rating_gap", gap)
-        .where(F.col("topic") != _ANY_TOPIC)
-        .withColumn("topic_words", F.get(labels.cast("array<string>"), "topic"))
+    commonest = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = (
+        top_per_group(topics, ["topic"], [F.desc("count"), "word"], WORDS_PER_LABEL)
+        .groupBy("topic")
+        .agg(F.array_join(commonest, ", ").alias("topic_words"))
+        .join(_kinds(texts, mentions), "topic")
     )
+    described = cells.withColumn("rating_gap", gap).join(materialize(labels), "topic")
+    return described.select(*cells.columns, "rating_gap", "topic_words", "kind")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelgauge.models import jobs, stars, topics
+from reelgauge.models.factors import least_squares
 from reelgauge.models.predictor import RatingPredictor
 from reelgauge.models.recommender import recommend
 from reelgauge.operators import joins
@@ -16,6 +17,7 @@ from tests.support import assert_same_rows, numbered_lines, sql_rows, write_land
 
 RATING_SCHEMA = "movie_id bigint, user_id bigint, rating int, rated_on date"
 TEXT_SCHEMA = "rating int, review_headline string, review_body string"
+REVIEW_SCHEMA = f"product_title string, product_category string, {TEXT_SCHEMA}"
 
 
 def rmse(errors):
@@ -95,10 +97,29 @@ def test_lists_are_full_for_loners_and_short_only_when_films_run_out(
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     tastes = {1: range(40), 2: range(37), 3: range(0, 40, 8), 4: range(35, 40), 5: range(4)}
     history = [(f, r, 1 + f % 5, date(2020, 1, 1)) for r, films in tastes.items() for f in films]
-    rows = recommend(frame(RATING_SCHEMA, history), links_per_film=1).collect()
+    rows = recommend(frame(RATING_SCHEMA, history), n_tastes=3, passes=1).collect()
     assert_well_formed(rows, history)
 
 
+def test_recommendations_do_not_depend_on_how_raters_are_sharded(spark, tiny_dir, monkeypatch):
+    def lists(rows_per_shard):
+        monkeypatch.setattr(joins, "ROWS_PER_SHARD", rows_per_shard)
+        return sorted(jobs.recommend_films(spark, tiny_dir, n_tastes=8).collect())
+
+    assert lists(5) == lists(500_000)
+
+
+def test_a_hit_film_is_solved_from_partial_sums_of_all_its_ratings(frame):
+    rng = np.random.default_rng(0)
+    tastes, ratings = rng.normal(size=(300, 4)), rng.normal(size=300)
+    rows = [(1, taste, rating) for taste, rating in zip(tastes.tolist(), ratings.tolist())]
+    rated = frame("movie_id bigint, taste array<double>, rating double", rows).repartition(5)
+    solved = least_squares(rated, "movie_id", rank=4, regularisation=0.1)
+    expected = np.linalg.solve(tastes.T @ tastes + 30 * np.eye(4), tastes.T @ ratings)
+    assert solved.first().taste == pytest.approx(expected)
+    assert "partial_sum" in solved._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_predict_stars_far_better_than_the_mean(spark, sample_dir):
     reviews = sql_rows(CLEAN_REVIEWS, sample_dir)
     mean = np.mean([rating for _, day, rating, *_ in reviews if day < jobs.TRAINING_CUTOFF])
@@ -139,6 +160,13 @@ def test_segments_are_tight_and_stored(spark, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/segment_centres").count() == 5
 
 
+def word_groups(found):
+    groups = defaultdict(list)
+    for row in found.collect():
+        groups[row.topic].append(row.word)
+    return sorted(map(sorted, groups.values()))
+
+
 def test_planted_topics_are_found_and_blamed_for_the_right_title(frame):
     random, reviews = Random(0), []
     planted = [[f"{theme}{n}" for n in range(12)] for theme in ("box", "plot", "sound", "cast")]
@@ -147,8 +175,28 @@ def test_planted_topics_are_found_and_blamed_for_the_right_title(frame):
         rating = 1 if (title, theme) == ("Film 7", planted[2]) else random.choice([4, 5])
         body = " ".join(["the film", *random.sample(theme, 3), f"aside{random.randrange(15)}"])
         reviews.append((title, "disc", rating, "superb" if rating > 4 else None, body))
-    schema = f"product_title string, product_category string, {TEXT_SCHEMA}"
-    texts, found = topics.learn_topics(frame(schema, reviews))
-    assert sorted(map(sorted, found)) == sorted(map(sorted, planted))
+    texts, found = topics.learn_topics(frame(REVIEW_SCHEMA, reviews))
+    assert word_groups(found) == sorted(map(sorted, planted))
     worst = topics.topic_ratings(texts, found).sort("rating_gap").first()
     assert (worst.title_key, worst.topic_words[:5], worst.poor_share) == ("film 7", "sound", 1.0)
+
+
+def test_complaints_and_rare_themes_are_subjects_and_verdicts_are_not(frame):
+    random, reviews = Random(1), []
+    planted = {theme: [f"{theme}{n}" for n in range(6)] for theme in ("box", "plot", "glitch", "rare")}
+    verdicts = {True: [f"good{n}" for n in range(6)], False: [f"bad{n}" for n in range(6)]}
+    for n in range(12_000):
+        theme = "rare" if n < 90 else random.choice(["box", "plot", "glitch"])
+        rating = random.randint(1, 3 if theme == "glitch" else 5)
+        words = random.sample(planted[theme], 3) + random.sample(verdicts[rating > 2], 3)
+        words += [f"aside{random.randrange(2100)}" for _ in range(16)]
+        reviews.append((f"Film {n % 12}", "disc", rating, None, " ".join(words)))
+    uses = Counter(word for *_, body in reviews for word in body.split())
+    assert not any(word.startswith("rare") for word, _ in uses.most_common(2000))
+
+    texts, found = topics.learn_topics(frame(REVIEW_SCHEMA, reviews))
+    assert word_groups(found) == sorted([*planted.values(), *verdicts.values()])
+    kinds = topics.topic_ratings(texts, found).select("topic_words", "kind").distinct().collect()
+    assert {words.split(",")[0][:-1]: kind for words, kind in kinds} == (
+        dict.fromkeys(planted, "subject") | {"good": "verdict", "bad": "verdict"}
+    )
