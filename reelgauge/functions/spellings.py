@@ -23,6 +23,8 @@ _MARKER = (
     rf"\b(?:{_UNIT} +(?:[0-9]+(?:-[0-9]+)?|{'|'.join(CARDINALS + ROMAN_NUMERALS)})\b"
     rf"|(?=[a-z]++ +{_UNIT})(?:{'|'.join([*ORDINALS, *STRICT_SPELLINGS])}) +{_UNIT})"
 )
+# A numeral after the last word of the title or of its first part, as in "Tide II: The Return".
+_CLOSING_NUMERAL = rf"(?<=\S\s{{1,3}})(?:{'|'.join(CARDINALS + ROMAN_NUMERALS)})(?= *:| +-|\P{{L}}*$)"
 _AROUND_NUMBER = rf"{_UNIT}| |\b0+\B|-.*"
 # Brackets that neither open the title nor hold its instalment.
 _ASIDES = rf"(?!\A)(?:\((?!{_UNIT})[^()]*\)|\[(?!{_UNIT})[^\[\]]*\])"
@@ -37,18 +39,33 @@ def _folded(title: Column) -> Column:
     return F.btrim(F.translate(F.lower(title), _FANCY, _PLAIN), F.lit(' "'))
 
 
+def _bare(title: Column) -> Column:
+    unmarked = F.regexp_replace(_folded(title), f"{_ASIDES}|(?:: the )?{_MARKER}", " ")
+    return F.regexp_replace(unmarked, _FILLER, " ")
+
+
 def spelling(title: Column) -> Column:
-    """A struct of the title's ``name`` and ``numbers``, each without any separators."""
-    text = _folded(title)
-    written = F.regexp_replace(F.regexp_extract(text, _MARKER, 0), _AROUND_NUMBER, "")
-    unmarked = F.regexp_replace(text, f"{_ASIDES}|(?:: the )?{_MARKER}", " ")
-    bare = F.regexp_replace(unmarked, _FILLER, " ")
+    """A struct of the title's ``name``, without separators, and its ``numbers``, joined by dots.
+
+    The numbers are its digits and closing numerals, and then those of all its markers, in order.
+    """
+    written = F.concat(
+        F.regexp_extract_all(_bare(title), F.lit(f"[0-9]+|{_CLOSING_NUMERAL}"), 0),
+        F.regexp_extract_all(_folded(title), F.lit(_MARKER), 0),
+    )
+    numbers = F.transform(written, lambda n: look_up(F.regexp_replace(n, _AROUND_NUMBER, ""), _VALUES))
     return F.struct(
-        F.regexp_replace(bare, r"\P{L}+", "").alias("name"),
-        F.concat(F.regexp_replace(bare, "[^0-9]+", ""), look_up(written, _VALUES)).alias("numbers"),
+        F.regexp_replace(_bare(title), rf"{_CLOSING_NUMERAL}|\P{{L}}", "").alias("name"),
+        F.array_join(numbers, ".").alias("numbers"),
     )
 
 
+def sorted_words(title: Column) -> Column:
+    """The words of a title's name in the order of the alphabet."""
+    words = F.split(F.regexp_replace(_bare(title), _CLOSING_NUMERAL, ""), r"\P{L}+")
+    return F.array_join(F.sort_array(F.array_remove(words, "the")), "")
+
+
 def presentable(title: Column) -> Column:
     """A title without bracketed years and packaging, and with single spaces; null if blank."""
     bare = F.regexp_replace(F.trim(title), f"(?i) *{_ASIDES}", "")

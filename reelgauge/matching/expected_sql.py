@@ -75,7 +75,6 @@ COMPARE_KEY_PROFILES = " UNION ALL ".join(
 def _within_two_typos(one: str, other: str) -> str:
     return f"""
     regexp_replace({one}, '[^0-9]', '', 'g') = regexp_replace({other}, '[^0-9]', '', 'g')
-    AND length({one}) >= 8 AND length({other}) >= 8
     AND CASE WHEN abs(length({one}) - length({other})) <= 2
              THEN levenshtein({one}, {other}) <= 2 END
     """
@@ -85,6 +84,7 @@ FUZZY_TITLE_MATCHES = f"""
 SELECT review_key, catalog_key, CAST(levenshtein(review_key, catalog_key) AS INTEGER) AS distance
 FROM ({_REVIEW_KEYS} EXCEPT {_CATALOG_KEYS})
 JOIN (SELECT DISTINCT * FROM ({_CATALOG_KEYS})) ON {_within_two_typos("review_key", "catalog_key")}
+WHERE length(review_key) >= 8 AND length(catalog_key) >= 8
 """
 
 FIND_FALSE_EXCLUSIVES = f"""
@@ -94,7 +94,8 @@ WITH titles AS MATERIALIZED (
     FROM ({LOAD_AVG_RATINGS}) GROUP BY company, title
 )
 SELECT own.company, own.title, rival.title AS lookalike,
-       CAST(levenshtein(own.title, rival.title) AS INTEGER) AS distance
+       CAST(levenshtein(own.title, rival.title) AS INTEGER) AS distance,
+       1 - distance / greatest(length(own.title), length(rival.title)) AS likeness
 FROM titles own JOIN titles rival
   ON own.company <> rival.company AND {_within_two_typos("own.title", "rival.title")}
 WHERE own.is_reported

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
-from reelgauge.functions.spellings import spelling, stated_year
+from reelgauge.functions.spellings import sorted_words, spelling, stated_year
 from reelgauge.functions.text import trigram_similarity
 from reelgauge.functions.titles import sequel_key
 from reelgauge.operators.groups import spread
@@ -18,6 +18,7 @@ from reelgauge.storage.sinks import literal_rows, read_parquet, replace_parquet
 
 _MODEL_SCHEMA = "feature string, weight double"
 _MAX_EDITS = 6
+_LETTERS_PER_TYPO = 4
 # Without judged examples of both kinds, equal keys are the best evidence there is.
 _UNTRAINED = {"constant": -2.0, "keys_equal": 4.0}
 
@@ -33,6 +34,7 @@ def _compared(pairs: DataFrame) -> DataFrame:
                 "first": spelling(first),
                 "second": spelling(second),
                 "keys_equal": sequel_key(first) == sequel_key(second),
+                "same_words": sorted_words(first) == sorted_words(second),
                 "years_differ": stated_year(first) != stated_year(second),
             }
         )
@@ -44,9 +46,12 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     """Numbers from 0 to 1 over ``_compared`` pairs, coarse enough for pairs to be tallied."""
-    edits = F.when(F.col("edits") >= 0, F.col("edits")).otherwise(_MAX_EDITS)
     numbers = F.col("first.numbers"), F.col("second.numbers")
     names = F.col("first.name"), F.col("second.name")
+    # Another order of the same words is one slip. Edits to much of a short name make a new name.
+    is_slight = F.col("edits").between(0, F.greatest(*map(F.length, names)) / _LETTERS_PER_TYPO)
+    edits = F.when(is_slight, F.col("edits")).otherwise(_MAX_EDITS)
+    edits = F.when(F.col("same_words"), F.least(edits, F.lit(1))).otherwise(edits)
     same_numbers = numbers[0] == numbers[1]
     features = {
         "constant": F.lit(1),

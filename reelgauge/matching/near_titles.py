@@ -14,7 +14,7 @@ from reelgauge.plans.rules import BLOCK_COMPANY, REVIEW_COMPANY
 from reelgauge.storage.lineage import materialize
 
 MAX_TYPOS = 2
-# Shorter keys are left out, as a few edits turn them into anything.
+# The list of all typo pairs leaves out shorter keys, as a few edits turn them into anything.
 MIN_KEY_LENGTH = 8
 _PAIR_NAMES = {"probe_text": "review_key", "target_text": "catalog_key"}
 
@@ -50,8 +50,12 @@ def typo_matches(reviews: DataFrame, catalog: DataFrame, max_typos: int = MAX_TY
 
 
 def doubtful_exclusives(summary: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
-    """The well-rated exclusives for which the rival has a ``lookalike``; the nearest is named."""
-    summary = materialize(summary.where(F.length("title") >= MIN_KEY_LENGTH))
+    """The well-rated exclusives for which the rival has a ``lookalike``; the nearest is named.
+
+    Titles of every length are checked. ``likeness`` is the share of the longer title that the edits
+    leave alone, so a low value shows that two short titles may be alike by chance.
+    """
+    summary = materialize(summary.dropna(subset="title"))
     claimed, carried = [], []
     for company, rival in permutations([REVIEW_COMPANY, BLOCK_COMPANY]):
         block = F.struct(F.lit(company).alias("company"), _digits("title")).alias("block")
@@ -61,7 +65,9 @@ def doubtful_exclusives(summary: DataFrame, max_typos: int = MAX_TYPOS) -> DataF
     pairs = edit_distance_join(
         union_all(*claimed).distinct(), union_all(*carried).distinct(), max_typos
     ).selectExpr("block.company", "probe_text AS title", "target_text AS lookalike", "distance")
-    return top_per_group(pairs, ["company", "title"], ["distance", "lookalike"]).drop("place")
+    nearest = top_per_group(pairs, ["company", "title"], ["distance", "lookalike"]).drop("place")
+    longer = F.greatest(F.length("title"), F.length("lookalike"))
+    return nearest.withColumn("likeness", 1 - F.col("distance") / longer)
 
 
 def reworded_matches(reviews: DataFrame, catalog: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -1,9 +1,10 @@
 """Resolve the listings of all sources into works.
 
 1. Listings whose titles have the same name and numbers share a *spelling*.
-2. A spelling that the catalogue lacks joins a better attested one within two typing errors, if the
-   learned matcher accepts the pair and their years agree. Spellings so joined form a *family*.
-   Each joins just one other, so a stray typo cannot bridge two different films.
+2. A spelling that the catalogue lacks joins a better attested one that is within two typing errors,
+   has the same words in another order or shares most of its trigrams, if the learned matcher
+   accepts the pair and their numbers and years agree. Spellings so joined form a *family*. Each
+   joins just one other, so a stray typo cannot bridge two different films.
 3. A family falls into several *works* where its release years lie far apart, as with remakes.
    Undated listings go to the family's most rated work.
 """
@@ -11,18 +12,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.spellings import presentable, spelling, stated_year
+from reelgauge.functions.spellings import presentable, sorted_words, spelling, stated_year
 from reelgauge.matching.matcher import TitleMatcher
-from reelgauge.matching.near_titles import MAX_TYPOS, MIN_KEY_LENGTH
+from reelgauge.matching.near_titles import MAX_TYPOS
 from reelgauge.operators.edit_distance import edit_distance_join
 from reelgauge.operators.graphs import follow_chains, relabel
 from reelgauge.operators.groups import greatest_per_key, spread, union_all
 from reelgauge.operators.tallies import WEIGHT, merge_tallies, tally
+from reelgauge.operators.trigram_join import trigram_join
 from reelgauge.plans.rules import BLOCK_COMPANY, REVIEW_COMPANY
 from reelgauge.storage.lineage import materialize
 
 # Providers date one work up to this many years apart.
 YEAR_TOLERANCE = 2
+SHARED_TRIGRAMS = 0.8
 
 
 def _best(column: str, *order: str) -> Column:
@@ -74,10 +77,25 @@ def _with_spellings(listings: DataFrame) -> DataFrame:
     return read.withColumn("family", family)
 
 
+def _similar_names(spellings: DataFrame) -> DataFrame:
+    """Each uncatalogued name (``probe_text``) in a ``block``, with the names it may stand for."""
+    doubtful = spellings.where(~F.col("support.catalogued")).select("text", "block")
+    mistyped = edit_distance_join(doubtful, spellings.select("text", "block"), MAX_TYPOS)
+    names = (side.select("text").distinct() for side in (doubtful, spellings))
+    reworded = trigram_join(*names, SHARED_TRIGRAMS).join(
+        doubtful.withColumnRenamed("text", "probe_text"), "probe_text"
+    )
+    bags = spellings.withColumn("bag", sorted_words(F.col("title")))
+    usual = bags.groupBy("bag", "block").agg(F.max_by("text", "support").alias("target_text"))
+    reordered = bags.join(usual, ["bag", "block"]).withColumnRenamed("text", "probe_text")
+    found = (each.select("block", "probe_text", "target_text") for each in (mistyped, reworded, reordered))
+    return materialize(union_all(*found).where("probe_text != target_text").distinct())
+
+
 def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
     """The spelling (``target``) that each misspelling (``node``) most probably stands for."""
     spellings = materialize(
-        listings.where(F.length("spelling.name") >= MIN_KEY_LENGTH)
+        listings.where("spelling.name != ''")
         .withColumns({"text": F.col("spelling.name"), "block": F.col("spelling.numbers")})
         .groupBy("family", "text", "block")
         .agg(
@@ -89,10 +107,7 @@ def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
             F.max("year").alias("last_year"),
         )
     )
-    doubtful = spellings.where(~F.col("support.catalogued"))
-    pairs = edit_distance_join(
-        doubtful.select("text", "block"), spellings.select("text", "block"), MAX_TYPOS
-    )
+    pairs = _similar_names(spellings)
     for side in ("probe", "target"):
         details = spellings.selectExpr(f"text AS {side}_text", "block", f"struct(*) AS {side}")
         pairs = pairs.join(details, [f"{side}_text", "block"])
@@ -108,7 +123,7 @@ def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:
         F.col("probe.title").alias("review_title"),
         F.col("target.title").alias("catalog_title"),
         "target.support",
-        (-F.col("distance")).alias("closeness"),
+        (-F.levenshtein("probe_text", "target_text")).alias("closeness"),
     )
     accepted = matcher.score(plausible).where("is_match")
     best = greatest_per_key(accepted, ["node"], ["closeness", "support"])

@@ -5,6 +5,8 @@ import pytest
 
 from reelgauge.matching import jobs, works
 from reelgauge.matching.matcher import TitleMatcher
+from reelgauge.matching.near_titles import doubtful_exclusives
+from reelgauge.plans.rules import BLOCK_COMPANY, REVIEW_COMPANY
 from reelgauge.sources.catalog import CATALOG_SCHEMA
 from reelgauge.sources.inputs import Landing
 from reelgauge.sources.providers import DELIVERY_SCHEMA
@@ -70,6 +72,40 @@ def test_works_gather_spellings_and_keep_remakes_and_instalments_apart(spark, fr
     ]
 
 
+def test_numerals_keep_works_apart_and_short_or_reordered_names_do_not(spark, frame, sample_dir):
+    pairs = Landing(spark, sample_dir).table("title_pairs").dropna(subset="same_work")
+    expected = [
+        ["Harbour Tide Season 2 Volume 1"],
+        ["Harbour Tide Season 2 Volume 2"],
+        ["It"],
+        ["Lantern Keeper Part 2", "The Lantern Keeper II"],
+        ["Meadow", "Meadw"],
+        ["Silent Winter Orchard", "Winter Orchard, Silent"],
+        ["Station 1 Part 3"],
+        ["Station 13"],
+        ["The Lantern Keeper III"],
+        ["Up"],
+    ]
+    listings = works.gather_listings(
+        frame("product_id string, product_title string", [(t, t) for w in expected for t in w]),
+        frame(CATALOG_SCHEMA, []),
+        frame(DELIVERY_SCHEMA, []),
+    )
+    members = defaultdict(list)
+    for row in works.assign_works(listings, TitleMatcher.fit(pairs)).collect():
+        members[row.work_id].append(row.title)
+    assert sorted(map(sorted, members.values())) == expected
+
+
+def test_short_exclusives_are_checked_and_shown_to_be_weak_matches(frame):
+    rows = [(REVIEW_COMPANY, title, 5.0) for title in ("tide", "up", "harbour", None)]
+    rows += [(BLOCK_COMPANY, title, 1.0) for title in ("tyde", "it")]
+    summary = frame("company string, title string, avg_rating double", rows)
+    assert_same_rows(
+        doubtful_exclusives(summary).drop("company"), [("tide", "tyde", 1, 0.75), ("up", "it", 2, 0.0)]
+    )
+
+
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
 def test_every_input_row_lands_in_exactly_one_work(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
