@@ -42,7 +42,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 0.8 of the five-word shingles of an item in the folder's benchmark."""
+    """Drop documents that hold 0.8 of the five-word shingles of a benchmark item."""
     return drop_leaks(docs, Corpus(spark, sf_dir).table("benchmark"))
 
 
