@@ -63,7 +63,8 @@ STREAMS = {
 
 
 def _raw_files(spark: SparkSession, args: argparse.Namespace) -> RawFiles:
-    return RawFiles(spark, tuple(args.reviews or ()), args.blocks, args.catalog, args.quoted_reviews)
+    reviews = tuple(args.reviews or ())
+    return RawFiles(spark, reviews, args.blocks, args.catalog, args.quoted_reviews)
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:

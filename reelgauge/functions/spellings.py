@@ -18,13 +18,14 @@ _FANCY = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ _"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy  "
 
 _VALUES = NUMBER_VALUES | {word: value for value, word in enumerate(ROMAN_NUMERALS, start=1)}
+_NUMERAL = "|".join(CARDINALS + ROMAN_NUMERALS)
 _UNIT = r"(?:seasons?|part|series|vol(?:ume)?|set)\b\.?"
 _MARKER = (
-    rf"\b(?:{_UNIT} +(?:[0-9]+(?:-[0-9]+)?|{'|'.join(CARDINALS + ROMAN_NUMERALS)})\b"
+    rf"\b(?:{_UNIT} +(?:[0-9]+(?:-[0-9]+)?|{_NUMERAL})\b"
     rf"|(?=[a-z]++ +{_UNIT})(?:{'|'.join([*ORDINALS, *STRICT_SPELLINGS])}) +{_UNIT})"
 )
 # A numeral after the last word of the title or of its first part, as in "Tide II: The Return".
-_CLOSING_NUMERAL = rf"(?<=\S\s{{1,3}})(?:{'|'.join(CARDINALS + ROMAN_NUMERALS)})(?= *:| +-|\P{{L}}*$)"
+_CLOSING_NUMERAL = rf"(?<=\S\s{{1,3}})(?:{_NUMERAL})(?= *:| +-|\P{{L}}*$)"
 _AROUND_NUMBER = rf"{_UNIT}| |\b0+\B|-.*"
 # Brackets that neither open the title nor hold its instalment.
 _ASIDES = rf"(?!\A)(?:\((?!{_UNIT})[^()]*\)|\[(?!{_UNIT})[^\[\]]*\])"
@@ -44,6 +45,10 @@ def _bare(title: Column) -> Column:
     return F.regexp_replace(unmarked, _FILLER, " ")
 
 
+def _in_digits(number: Column) -> Column:
+    return look_up(F.regexp_replace(number, _AROUND_NUMBER, ""), _VALUES)
+
+
 def spelling(title: Column) -> Column:
     """A struct of the title's ``name``, without separators, and its ``numbers``, joined by dots.
 
@@ -53,7 +58,7 @@ def spelling(title: Column) -> Column:
         F.regexp_extract_all(_bare(title), F.lit(f"[0-9]+|{_CLOSING_NUMERAL}"), 0),
         F.regexp_extract_all(_folded(title), F.lit(_MARKER), 0),
     )
-    numbers = F.transform(written, lambda n: look_up(F.regexp_replace(n, _AROUND_NUMBER, ""), _VALUES))
+    numbers = F.transform(written, _in_digits)
     return F.struct(
         F.regexp_replace(_bare(title), rf"{_CLOSING_NUMERAL}|\P{{L}}", "").alias("name"),
         F.array_join(numbers, ".").alias("numbers"),

@@ -88,8 +88,9 @@ def _similar_names(spellings: DataFrame) -> DataFrame:
     bags = spellings.withColumn("bag", sorted_words(F.col("title")))
     usual = bags.groupBy("bag", "block").agg(F.max_by("text", "support").alias("target_text"))
     reordered = bags.join(usual, ["bag", "block"]).withColumnRenamed("text", "probe_text")
-    found = (each.select("block", "probe_text", "target_text") for each in (mistyped, reworded, reordered))
-    return materialize(union_all(*found).where("probe_text != target_text").distinct())
+    found = union_all(mistyped, reworded, reordered, fill_missing=True)
+    pairs = found.where("probe_text != target_text").select("block", "probe_text", "target_text")
+    return materialize(pairs.distinct())
 
 
 def _misspellings(listings: DataFrame, matcher: TitleMatcher) -> DataFrame:

@@ -101,9 +101,9 @@ def _mentions(texts: DataFrame, topics: DataFrame) -> DataFrame:
 def _kinds(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each topic's ``kind``, which only labels it.
 
-    The words of a *phrase* come all together. A *verdict*, such as "superb", goes with unusual stars
-    and stands beside the neutral subjects as often as anything does. The rest are *subjects*. One
-    that draws complaints has unusual stars too, but it takes the place of other subjects.
+    The words of a *phrase* come all together. A *verdict*, such as "superb", goes with unusual
+    stars and stands beside the neutral subjects as often as anything does. The rest are *subjects*.
+    One that draws complaints has unusual stars too, but it takes the place of other subjects.
     """
     star_shares = F.array(*(F.avg((F.col("rating") == star).cast("int")) for star in STARS))
     usual = F.lit([share or 0.0 for share in texts.agg(star_shares).first()[0]])

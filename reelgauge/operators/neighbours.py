@@ -1,10 +1,10 @@
 """Each item's most similar items by the Jaccard overlap of their members, exactly.
 
-A *light* member has at most a tile's worth of items, so pairing those up is linear in the links. The
-items of a *busy* member are never all paired. Instead, a few likely partners are counted first, and
-an item's k-th best of those is the bar for all others. Prefix filtering (Bayardo et al., "Scaling Up
-All Pairs Similarity Search", 2007) then finds every pair that can still reach the bar: busy members
-are taken rarest first, so a pair's overlap is at most what is left from their first common one on.
+A *light* member has at most a tile's worth of items, so pairing those up is linear in the links.
+For *busy* members, a few likely partners are counted first, and an item's k-th best of those is the
+bar for all others. Prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search",
+2007) then finds every pair that can still reach the bar: busy members are taken rarest first, so a
+pair's overlap is at most what is left from their first common one on.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -136,7 +136,8 @@ def nearest_by_members(
     light = _light_pairs(ranked.where("rank IS NULL").drop("rank"))
     light = light.where(F.col("n_light") + n_busy >= min_common)
     if not n_busy:
-        return _best(_with_sizes(light, items).withColumnRenamed("n_light", "n_common"), k, min_common)
+        counted = light.withColumnRenamed("n_light", "n_common")
+        return _best(_with_sizes(counted, items), k, min_common)
 
     light = _with_sizes(materialize(light), items)
     busy_links = materialize(
@@ -159,7 +160,8 @@ def nearest_by_members(
         top_per_group(light, ["item"], by_light, k),
         postings.where("n_rarer = 0").join(smallest, "rank").where("item != other_item"),
     )
-    last = seeds.where(F.col("place") == k).selectExpr("item", "similarity bar", "other_item bar_item")
+    last = seeds.where(F.col("place") == k)
+    last = last.selectExpr("item", "similarity AS bar", "other_item AS bar_item")
     bars = materialize(items.select("item").join(last, "item", "left").fillna({"bar": 0.0}))
     at_best = _similarity(F.col("n_light") + F.least("n_busy", "other_n_busy"))
     promising = join_numbers(light, bars, "item", spread_by="other_item").where(

@@ -124,9 +124,7 @@ def exported_lines(
 
 def compare_exports(before: DataFrame, after: DataFrame) -> DataFrame:
     """How often each line of a report stands in two sets of ``exported_lines``."""
-    is_new = F.col("is_new")
-    return (
-        union_all(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
-        .groupBy("report", "line")
-        .agg(F.count_if(~is_new).alias("n_before"), F.count_if(is_new).alias("n_after"))
+    lines = union_all(before.selectExpr("*", "false is_new"), after.selectExpr("*", "true is_new"))
+    return lines.groupBy("report", "line").agg(
+        F.count_if(~F.col("is_new")).alias("n_before"), F.count_if("is_new").alias("n_after")
     )

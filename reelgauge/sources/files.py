@@ -36,7 +36,7 @@ def with_stretches(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, *patterns: str, parts: bool = False) -> DataFrame:
     """Every line of every matching file; ``STRETCH`` and then ``line_no`` give the read order.
 
-    With ``parts``, the ``part-<number>`` files of a folder count as one file with the folder's name.
+    With ``parts``, the ``part-<number>`` files of a folder count as one file of that name.
     """
     path, stretch = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     if parts:

@@ -54,7 +54,8 @@ class Journal:
         """As ``read``, but per partition only each key's last row, unless that is ``removed``."""
         keys = [self.partition, *keys]
         order = ["batch_no", *(name for name in self._columns if name not in keys)]
-        rows = greatest_per_key(self._entries(partitions, before), keys, order).select(self._columns)
+        rows = greatest_per_key(self._entries(partitions, before), keys, order)
+        rows = rows.select(self._columns)
         return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def append_unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
@@ -71,7 +72,8 @@ class Journal:
     def _entries(self, partitions: Iterable[int] | None, before: int | None) -> DataFrame:
         schema = f"{self.schema}, batch_no bigint"
         named = (f"{self.folder}/{self.partition}={number}" for number in partitions or ())
-        paths = [p for p in ([self.folder] if partitions is None else named) if exists(self.spark, p)]
+        paths = [self.folder] if partitions is None else named
+        paths = [path for path in paths if exists(self.spark, path)]
         if not paths:
             return read_parquet(self.spark, schema)
         if before is None:

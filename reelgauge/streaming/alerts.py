@@ -18,7 +18,9 @@ from reelgauge.storage.lineage import materialize
 from reelgauge.storage.sinks import read_if_present, replace_parquet
 from reelgauge.streaming.base import StreamJob, each_batch
 
-_EVENT_SCHEMA = "event_id bigint, movie_id bigint, rating int, rated_at timestamp_ntz, day_no bigint"
+_EVENT_SCHEMA = (
+    "event_id bigint, movie_id bigint, rating int, rated_at timestamp_ntz, day_no bigint"
+)
 _CHANGE_SCHEMA = (
     "change_id bigint, movie_id bigint, merged_into bigint, changed_at timestamp_ntz, day_no bigint"
 )

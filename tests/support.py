@@ -13,6 +13,14 @@ from pyspark.sql.types import StructType
 
 from reelgauge.sources.inputs import TABLE_SCHEMAS
 
+# DuckDB's types that Spark calls otherwise. It sums whole numbers in 128 bits, and Spark in 64.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def write_landing(
     folder: Path,
@@ -32,13 +40,14 @@ def numbered_lines(files: Mapping[str, Sequence[str]]) -> list[tuple[str, int, s
     return [(name, n, text) for name, lines in files.items() for n, text in enumerate(lines, 1)]
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over a folder of landed tables."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows that DuckDB gives."""
     database = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     result = database.execute(sql)
-    return [column[0] for column in result.description], result.fetchall()
+    types = {name: str(kind).lower() for name, kind, *_ in result.description}
+    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types.items()], result.fetchall()
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
@@ -69,5 +78,5 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
-    assert actual.columns == columns
+    assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
     assert_same_rows(actual, rows)

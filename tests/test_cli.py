@@ -50,7 +50,7 @@ def test_stages_run_singly_and_a_report_needs_only_the_stored_summary(spark, tmp
         "catalog": "1,1999,Salt\n",
     }
     out = ["--out", f"{tmp_path}/study"]
-    report = ["report", "best_block_exclusives", "--study", out[1], "--export", f"{tmp_path}/export"]
+    report = ["report", "best_block_exclusives", "--study", out[1], f"--export={tmp_path}/export"]
     for name, text in raw.items():
         (tmp_path / name).write_text(text)
     sources = [f"--{name}={tmp_path}/{name}" for name in raw]

@@ -101,9 +101,8 @@ def test_short_exclusives_are_checked_and_shown_to_be_weak_matches(frame):
     rows = [(REVIEW_COMPANY, title, 5.0) for title in ("tide", "up", "harbour", None)]
     rows += [(BLOCK_COMPANY, title, 1.0) for title in ("tyde", "it")]
     summary = frame("company string, title string, avg_rating double", rows)
-    assert_same_rows(
-        doubtful_exclusives(summary).drop("company"), [("tide", "tyde", 1, 0.75), ("up", "it", 2, 0.0)]
-    )
+    doubted = doubtful_exclusives(summary).drop("company")
+    assert_same_rows(doubted, [("tide", "tyde", 1, 0.75), ("up", "it", 2, 0.0)])
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])

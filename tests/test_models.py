@@ -183,7 +183,8 @@ def test_planted_topics_are_found_and_blamed_for_the_right_title(frame):
 
 def test_complaints_and_rare_themes_are_subjects_and_verdicts_are_not(frame):
     random, reviews = Random(1), []
-    planted = {theme: [f"{theme}{n}" for n in range(6)] for theme in ("box", "plot", "glitch", "rare")}
+    themes = "box", "plot", "glitch", "rare"
+    planted = {theme: [f"{theme}{n}" for n in range(6)] for theme in themes}
     verdicts = {True: [f"good{n}" for n in range(6)], False: [f"bad{n}" for n in range(6)]}
     for n in range(12_000):
         theme = "rare" if n < 90 else random.choice(["box", "plot", "glitch"])

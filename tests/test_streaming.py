@@ -174,7 +174,6 @@ def test_a_batch_of_block_files_and_parts_is_taken_in_bounded_steps(spark, tmp_p
         (tmp_path / "in" / name).write_text(text)
     job = BlockIngest(spark, f"{tmp_path}/out", step_bytes=5)
     job.run(f"{tmp_path}/in")
-    assert_same_rows(
-        job.result().select("file_name", "line_no", "movie_id"), [("b", 2, 7), ("b", 4, 8), ("c", 1, 8)]
-    )
+    ratings = job.result().select("file_name", "line_no", "movie_id")
+    assert_same_rows(ratings, [("b", 2, 7), ("b", 4, 8), ("c", 1, 8)])
     assert len(list(tmp_path.glob("out/ratings/batch=0/step=*"))) == 2
