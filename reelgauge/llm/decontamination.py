@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgauge.llm.corpus import document_key, plain_words, without_documents
-from reelgauge.operators.groups import union_all
 from reelgauge.operators.joins import as_join_side, salted_join
 from reelgauge.storage.lineage import materialize
 
@@ -56,7 +55,7 @@ def find_leaks(
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, **rule: float) -> DataFrame:
-    """Per row of ``docs``, whether it is ``contaminated``, by which items, and the most contained."""
+    """Per row, whether it is ``contaminated``, its highest ``containment`` and the ``item_ids``."""
     ids = F.collect_list(F.struct("item_id"))["item_id"]
     leaks = (
         find_leaks(docs, items, **rule)

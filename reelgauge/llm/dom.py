@@ -36,7 +36,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a block of text if its tag is ``TEXT``. ``names`` are its class, id and role."""
+    """An element, or a block of text if its tag is ``TEXT``. ``names`` are class, id and role."""
 
     tag: str
     parent: int

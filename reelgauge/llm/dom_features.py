@@ -137,7 +137,8 @@ class PageBatch:
         prose = chars - links
         page_share = prose / prose[self.root].clip(1)
 
-        wraps_page = (page_share > 0.3) & (holds_headline > 0) | (page_share > 0.8) & (kind == _FORM)
+        wraps_page = (page_share > 0.3) & (holds_headline > 0)
+        wraps_page |= (page_share > 0.8) & (kind == _FORM)
         is_chrome = ((kind >= _HEADER) | (hint >= 2)) & ~wraps_page
         in_chrome = self.inherit(is_chrome & (places != self.root), is_chrome)
         alike, n_alike = self._alike_siblings(chars)

@@ -87,7 +87,7 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put documents that share four fifths of their word pairs into groups, and keep one of each."""
+    """Group documents that share four fifths of their word pairs, and keep one of each group."""
     docs = Corpus(spark, data_dir).table("documents")
     return find_near_copies(docs, MinHash(shingle_words=2)).drop("doc_key")
 
@@ -99,7 +99,8 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_toxicity(corpus: Corpus) -> ToxicityModel:
-    return ToxicityModel.fit(corpus.table("documents"), corpus.table("labels").where(~is_held_out()))
+    labels = corpus.table("labels").where(~is_held_out())
+    return ToxicityModel.fit(corpus.table("documents"), labels)
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,9 @@ class KneserNey:
         places = _find(self.words, words)
         contexts = np.where(places_in_runs(lengths) > 0, np.roll(places, 1), len(self.words))
         pairs = _find(self.pairs, chain_hashes(words_before(words, lengths, 1), words))
-        backed_off = self.backoff_weights.take(contexts, 0) * self.word_probabilities.take(places, 0)
-        return self.pair_probabilities.take(pairs, 0) + backed_off
+        alone = self.word_probabilities.take(places, axis=0)
+        backed_off = self.backoff_weights.take(contexts, axis=0) * alone
+        return self.pair_probabilities.take(pairs, axis=0) + backed_off
 
     def log_ratios(self, words: np.ndarray, lengths: np.ndarray, padding: int) -> np.ndarray:
         """Each text's toxic minus its ordinary log-likelihood, per word.

@@ -116,8 +116,8 @@ class MinHash:
             joined_to = {}
             for node, (component, partners, shingles) in members.items():
                 for partner in partners:
-                    other_component, _, others = members[partner]
-                    root, other_root = _root(joined_to, component), _root(joined_to, other_component)
+                    its_component, _, others = members[partner]
+                    root, other_root = _root(joined_to, component), _root(joined_to, its_component)
                     if root != other_root and _jaccard(shingles, others) >= needed:
                         joined_to[other_root] = root
                         yield node, partner

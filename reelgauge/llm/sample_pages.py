@@ -26,6 +26,7 @@ _PARTS = {
 }
 # Some sites put a box around each paragraph, or around some.
 _BOXES = (('<div class="block">{}</div>',), ("{}", "{}", "<div>{}</div>", "<section>{}</section>"))
+_LOGOS = ('<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<h2>{}</h2>", "{}", "")
 _SYLLABLES = "ba co den el fi gor hu in ja kel lo mun ni or pa ri so tan ul ve".split()
 _WORDS = [first + second for first in _SYLLABLES for second in _SYLLABLES]
 
@@ -66,7 +67,7 @@ class _Composer:
         return f'<{tag} class="{label}">{{}}</{tag}>'
 
     def links(self, most_words: int = 2) -> str:
-        item = self.rng.choice(("<li>{}</li>", "<li>{}</li>", "{} | ", "<div>{}</div>", "<p>{}</p>"))
+        item = self.rng.choice(("<li>{}</li>",) * 2 + ("{} | ", "<div>{}</div>", "<p>{}</p>"))
         items = self.some(2, 7, lambda: item.format(self.link(most_words)))
         return f"<ul>{items}</ul>" if "<li>" in item else items
 
@@ -91,7 +92,8 @@ class _Composer:
 
     def related(self) -> str:
         teasers = self.some(2, 4, lambda: f"<div><h4>{self.link(8)}</h4>{self.blurb(30)}</div>")
-        return self.part("related", self.label("Related") + self.rng.choice((self.links(9), teasers)))
+        inner = self.label("Related") + self.rng.choice((self.links(9), teasers))
+        return self.part("related", inner)
 
     def signup(self) -> str:
         fields = f"<label>{self.words(2)}</label><input><button>Go</button>"
@@ -100,8 +102,11 @@ class _Composer:
     def insert(self) -> str:
         return self.rng.choice((self.advert, self.advert, self.related, self.signup, self.notice))()
 
+    def about(self) -> str:
+        return self.label("About") + self.some(1, 3, lambda: self.blurb(70))
+
     def sidebar(self) -> str:
-        about = self.maybe(0.6, lambda: self.label("About") + self.some(1, 3, lambda: self.blurb(70)))
+        about = self.maybe(0.6, self.about)
         return self.part("sidebar", about + self.some(not about, 2, self.insert))
 
     def comments(self) -> str:
@@ -170,7 +175,7 @@ class _Composer:
 
     def page(self) -> str:
         title, site = self.words(10, 2).capitalize(), self.words(2)
-        logo = self.rng.choice(('<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<h2>{}</h2>", "{}", ""))
+        logo = self.rng.choice(_LOGOS)
         header = logo.format(site) + self.maybe(0.3, self.blurb) + self.maybe(0.6, self.menu)
         top = [self.maybe(0.7, lambda: self.part("header", header)), self.maybe(0.6, self.menu)]
         top += [self.maybe(0.4, self.notice), self.maybe(0.4, self.advert)]
@@ -179,7 +184,8 @@ class _Composer:
         columns = [self.maybe(0.4, lambda: self.part("frame", column)) or column]
         columns.insert(self.rng.randint(0, 1), self.maybe(0.6, self.sidebar))
         self.rng.shuffle(top)
-        body = self.maybe(0.15, lambda: self.table("".join(top), columns)) or self.flow(top, columns)
+        body = self.maybe(0.15, lambda: self.table("".join(top), columns))
+        body = body or self.flow(top, columns)
         outside = self.rng.choice(("{}",) * 5 + ("<div>{}</div>",) * 3 + ("<form>{}</form>",))
         head = self.rng.choice((title, f"{title} | {site}", f"{site}: {title}", site))
         return f"<html><head><title>{head}</title></head><body>{outside.format(body)}</body></html>"
@@ -190,7 +196,8 @@ class _Composer:
 
     def table(self, top: str, columns: list[str]) -> str:
         middle = [self.maybe(0.6, self.links), *columns, self.maybe(0.4, self.blurb)]
-        rows = [[self.rng.choice((top, self.words(4)))], middle, [self.maybe(0.8, self.small_print)]]
+        top = self.rng.choice((top, self.words(4)))
+        rows = [[top], middle, [self.maybe(0.8, self.small_print)]]
         cells = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows)
         return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
 

@@ -62,7 +62,7 @@ class TreeModel:
         return model
 
     def marginals(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each node's states, and of each pair with its parent's (0 at roots)."""
+        """The probabilities of each node's states, alone and with its parent's (0 at roots)."""
         below = sum(table[values] for table, values in zip(self.node_weights, forest.features))
         pairs = self.edge_weights[forest.edge_kinds]
         # Upward: a node tells its parent how well its subtree fits each state of the parent.

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from reelgauge.llm.bpe import Vocabulary, decode_tokens, encode_texts
 
-PIECES = ["'s", "'ll", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "a", "aa", "0", "é", "=", "the", "😀"]
-PIECES += ["<|endoftext|>", "<|endoftext", "灯"]
+PIECES = ["'s", "'ll", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "a", "aa", "0", "é", "="]
+PIECES += ["the", "😀", "<|endoftext|>", "<|endoftext", "灯"]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,8 @@ def test_broken_id_lists_decode_as_by_the_library(frame, vocabulary, tokenizer):
     half_a_letter = tokenizer.encode("灯").ids[:1]
     lists = [None, [], [None, -1, 60_000, 64], half_a_letter, [50_256]]
     rows = decode_tokens(frame("token_ids array<int>", zip(lists)), vocabulary).collect()
-    assert [r.decoded for r in rows] == ["", "", "a", tokenizer.decode(half_a_letter), "<|endoftext|>"]
+    expected = ["", "", "a", tokenizer.decode(half_a_letter), "<|endoftext|>"]
+    assert [row.decoded for row in rows] == expected
 
 
 def test_other_kinds_of_tokenizers_are_refused():

@@ -49,8 +49,8 @@ def test_colliding_digests_do_not_merge_different_texts(deliver, at_scale):
 def test_one_whole_row_stays_of_repeats_ties_and_null_ids(frame):
     long = "x" * 2_000_000
     schema = "locator int, doc_id bigint, text string, `others.digest` string"
-    kept = [(1, 1, "twice", "a"), (2, 7, None, None), (3, None, "lone", "b"), (4, 8, f"{long}a", "")]
-    kept.append((5, 9, f"{long}b", ""))
+    kept = [(1, 1, "twice", "a"), (2, 7, None, None), (3, None, "lone", "b")]
+    kept += [(4, 8, f"{long}a", ""), (5, 9, f"{long}b", "")]
     docs = frame(schema, [*kept, kept[0], (6, None, "", "c"), (7, 2, f"{long}a", "d")])
     result = drop_exact_copies(docs)
     assert result.dtypes == docs.dtypes

@@ -18,9 +18,10 @@ STORY = [
     "It was late.",
     "Volunteers replaced most of the hull, and hope to keep a daily timetable through the summer.",
 ]
-REMARK = "I remember taking it to school every day, and it was never once on time back then either. "
+REMARK = "I remember taking it to school every day, and it was never on time in those days either. "
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)
 MENU = '<a href="/">Home</a> | <a href="/n">News</a> | <a href="/s">Sport</a>'
+SCRAPS = "<p> </p> <li> <h1> </h2> <a <![ <!-- & &#0; <td> </b> x > '".split()
 LAYOUTS = [
     f"<header><h1>Sound Post</h1><nav>{MENU}</nav></header><main><article><header><h1>{TITLE}</h1>"
     f"</header>{PARAGRAPHS}<aside>Boats are half price this week.</aside><section id=comments>"
@@ -53,7 +54,8 @@ def test_marginals_equal_sums_over_all_labellings():
 def test_blocks_are_decoded_and_invisible_text_is_left_out():
     html = (
         "<title>T</title><script>'</p>'</script><p>a &amp;\n <b>b</b>c&#33;<br>d<p hidden>x<p>e"
-        "<!-- x --><span style='display: none'>x</span><ul><li>f<li>g</ul><noscript><p>x</noscript>h"
+        "<!-- x --><span style='display: none'>x</span><ul><li>f<li>g</ul>"
+        "<noscript><p>x</noscript>h"
     )
     assert [n.text for n in parse_html(html).nodes if n.text] == ["a & bc!", *"defgh"]
 
@@ -70,13 +72,14 @@ def test_most_unseen_layouts_are_extracted_exactly():
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=200)
-@given(st.lists(st.sampled_from("<p> </p> <li> <h1> </h2> <a <![ <!-- & &#0; <td> </b> x > '".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     assert len(main_texts(general_extractor(), [" ".join(pieces), "".join(pieces)])) == 2
 
 
 def test_a_model_learns_from_labelled_pages_what_they_call_content(frame):
-    pages = [(f"<article><p>{STORY[0]}</article><aside><p>Note {n}</aside>", f"Note {n}") for n in "123"]
+    article = f"<article><p>{STORY[0]}</article>"
+    pages = [(f"{article}<aside><p>Note {n}</aside>", f"Note {n}") for n in "123"]
     model = fit_extractor(frame("html string, text string", [*pages[:2], (None, "x"), ("", "")]))
     assert main_texts(model, [pages[2][0]]) == ["Note 3"]
 

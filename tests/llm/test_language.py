@@ -50,7 +50,7 @@ def test_odd_rows_and_columns(frame, model):
     mostly_down = text_in("up", 100_000) + text_in("down", 300_000)
     expected = [(text_in(language, 8), language) for language in SYLLABLES] * 2
     expected += [(None, "und"), ("", "und"), ("12 … €", "und"), (mostly_down, "down")]
-    docs = frame("text string, lang_pred int, lang string", [(text, 1, "up") for text, _ in expected])
+    docs = frame("text string, lang_pred int, lang string", [(t, 1, "up") for t, _ in expected])
     rows = identify_languages(docs, model).collect()
     assert [(row.text, row.lang_pred) for row in rows] == expected
     assert all(row.score == 0 if row.lang_pred == "und" else 0.6 < row.score <= 1 for row in rows)

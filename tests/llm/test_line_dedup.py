@@ -71,7 +71,8 @@ def test_kept_lines_equal_those_of_all_pairs(frame, request, is_huge):
 
 def test_word_edits_are_counted_exactly(frame):
     random = Random(5)
-    pairs = [[random.choices(range(-2, 2), k=random.randrange(9)) for _ in "ab"] for _ in range(400)]
+    lines = [random.choices(range(-2, 2), k=random.randrange(9)) for _ in range(800)]
+    pairs = zip(lines[::2], lines[1::2])
     rows = [(a, b, limit, edit_distance(a, b) <= limit) for a, b in pairs for limit in (0, 1, 3)]
     cases = frame("a array<int>, b array<int>, limit int, expected boolean", rows)
     assert cases.where(within_edits(*map(F.col, cases.columns[:3])) != F.col("expected")).isEmpty()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelgauge.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
+from reelgauge.storage.sinks import literal_rows
 from tests.llm.support import DOCS
 
 LABELS = "doc_id bigint, toxic int"
@@ -24,7 +25,7 @@ def model(spark):
     random = Random(9)
     docs = [(n, text_of(random, n % 8 == 0)) for n in range(800)] + [(900, None), (None, "w1")]
     labels = [(n, int(n % 8 == 0)) for n in range(800)] + [(0, 1), (1, None), (900, 0), (None, 1)]
-    return ToxicityModel.fit(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS))
+    return ToxicityModel.fit(literal_rows(spark, DOCS, docs), literal_rows(spark, LABELS, labels))
 
 
 def test_unseen_texts_are_told_apart_by_words_and_by_pairs(frame, model):
@@ -46,7 +47,7 @@ def test_odd_rows_and_columns(frame, model):
     texts = [None, "", "?!", start, start + "rude1 " * 50_000, "“RUDE1”, rude2!", "rude1 rude2"]
     scored = score_toxicity(frame("text string, score string", [(t, "x") for t in texts]), model)
     assert scored.dtypes == [("text", "string"), ("score", "double")]
-    null, empty, signs, long, bad_end, loud, plain = (r.score for r in scored.select("score").collect())
+    null, empty, signs, long, bad_end, loud, plain = (row.score for row in scored.collect())
     assert 0 <= null == empty == signs < THRESHOLD and long < THRESHOLD <= bad_end
     assert THRESHOLD <= loud == plain <= 1
     assert score_toxicity(frame(DOCS, []), model).isEmpty()

@@ -55,7 +55,8 @@ def test_the_index_leads_to_single_frames_of_ordinary_zstandard_files(archive, f
     assert len({entry.bundle for entry in index}) > 2 and max(e.offset for e in index) > 0
     for entry in index[::17]:
         content = (tmp_path / "an archive/bundles" / entry.bundle).read_bytes()
-        record = BundleReader(io.BytesIO(content)).frame(entry.frame)[entry.offset :][: entry.length]
+        one_frame = BundleReader(io.BytesIO(content)).frame(entry.frame)
+        record = one_frame[entry.offset :][: entry.length]
         assert [each.record_id for each in parse_records(record)] == [entry.record_id]
         plain = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True)
         assert record in plain.read()
