@@ -97,11 +97,13 @@ class MinHash:
                 alive = misses <= allowed_misses
                 left, right, misses = left[alive], right[alive], misses[alive]
 
-            partners = {member: [] for member in right.tolist()}
+            # A node may be in a tile twice, as a probe and as a target, but is passed on once.
+            partners = {nodes[member]: [] for member in (*left, *right)}
             for pair in misses.argsort().tolist():
-                partners.setdefault(left[pair], []).append(nodes[right[pair]])
-            for member, others in partners.items():
-                yield tile, nodes[member], components[member], others, doc_keys[member]
+                partners[nodes[left[pair]]].append(nodes[right[pair]])
+            for node, component, doc_key in zip(nodes, components, doc_keys):
+                if node in partners:
+                    yield tile, node, component, partners.pop(node), doc_key
 
     def with_sets(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """The rows of a batch, with the set of shingles in place of the ``text`` at their end."""
@@ -118,7 +120,7 @@ class MinHash:
                 for partner in partners:
                     its_component, _, others = members[partner]
                     root, other_root = _root(joined_to, component), _root(joined_to, its_component)
-                    if root != other_root and _jaccard(shingles, others) >= needed:
+                    if root != other_root and _are_similar(shingles, others, needed):
                         joined_to[other_root] = root
                         yield node, partner
 
@@ -129,6 +131,6 @@ def _root(joined_to: dict[int, int], component: int) -> int:
     return component
 
 
-def _jaccard(left: np.ndarray, right: np.ndarray) -> Fraction:
-    n_shared = int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))
-    return Fraction(n_shared, len(left) + len(right) - n_shared)
+def _are_similar(left: np.ndarray, right: np.ndarray, needed: Fraction) -> bool:
+    n_shared = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
+    return n_shared * needed.denominator >= (len(left) + len(right) - n_shared) * needed.numerator
