@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.numbers import GOOD_RATING, jaccard, on_scale, wide
 from reelgauge.functions.titles import title_key
 from reelgauge.operators.groups import top_per_group
+from reelgauge.operators.joins import as_join_side
 from reelgauge.operators.ordering import look_back
 from reelgauge.operators.tallies import WEIGHT, count_where, tally
 from reelgauge.storage.lineage import materialize
@@ -124,7 +125,7 @@ def rating_agreement(stats: DataFrame, min_votes: int = 5) -> DataFrame:
         .select("company", "own", F.inline("verdicts").alias("other_company", "other"))
         .where(F.col("company") < F.col("other_company"))
     )
-    ranks = materialize(_mean_ranks(shared))
+    ranks = as_join_side(_mean_ranks(shared), F.octet_length(F.concat(*PAIR)))
     for side, name in enumerate(("own", "other")):
         of_side = ranks.where(F.col("side") == side).drop("side")
         shared = shared.join(of_side.toDF(*PAIR, name, f"{name}_rank"), [*PAIR, name])
@@ -147,6 +148,7 @@ def weighted_chart(stats: DataFrame, k: int = 100, prior_votes: int = 10) -> Dat
     score = (F.col("rating_sum") * F.col("all_votes") + prior_votes * F.col("all_stars")) / (
         (F.col("n_ratings") + prior_votes) * F.col("all_votes")
     )
+    totals = as_join_side(totals, F.octet_length("company"))
     scored = stats.join(totals, "company").withColumn("score", score)
     order = [F.desc("score"), F.desc("n_ratings"), "title_key"]
     chart = top_per_group(scored, ["company"], order, k)
