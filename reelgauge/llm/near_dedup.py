@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import document_key, without_documents
+from reelgauge.llm.corpus import document_key, or_empty, without_documents
 from reelgauge.llm.linking import components_of, link_lists, shared_postings
 from reelgauge.llm.minhash import SKETCH_SCHEMA, MinHash
 from reelgauge.llm.workers import batched, map_rows, with_fields
@@ -35,7 +35,7 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     the smallest id, as repeated ones do, all stay. Texts of any length count whole, other columns
     are ignored, and no rows give no rows. ``doc_key`` identifies the document for later joins.
     """
-    texts = docs.select(document_key().alias("doc_key"), "text")
+    texts = docs.select(document_key().alias("doc_key"), or_empty("text").alias("text"))
     sketch = batched(texts, method.sketch, SKETCH_SCHEMA, "text")
     sketches = with_fields(texts, sketch, SKETCH_SCHEMA).drop("text")
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))

@@ -131,8 +131,9 @@ def _draw_sample(
         for label, share in enumerate(_CLASS_SHARES)
     ]
     fold = F.pmod("doc_key.text_hash", F.lit(N_FOLDS)).cast("int").alias("fold")
-    sample = spread(texts.join(as_join_side(union_all(*chosen)), "doc_key"), _SAMPLE_TASKS)
-    return materialize(sample.select("text", "toxic", fold)), [sizes["ordinary"], sizes["toxic"]]
+    sample = texts.join(as_join_side(union_all(*chosen)), "doc_key").select("text", "toxic", fold)
+    sample = materialize(spread(sample.distinct(), _SAMPLE_TASKS))
+    return sample, [sizes["ordinary"], sizes["toxic"]]
 
 
 @dataclass(frozen=True)
