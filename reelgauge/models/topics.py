@@ -102,8 +102,9 @@ def _kinds(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each topic's ``kind``, which only labels it.
 
     The words of a *phrase* come all together. A *verdict*, such as "superb", goes with unusual
-    stars and stands beside the neutral subjects as often as anything does. The rest are *subjects*.
-    One that draws complaints has unusual stars too, but it takes the place of other subjects.
+    stars and stands beside the neutral subjects as often as anything with those stars does. The
+    rest are *subjects*. One that draws complaints has unusual stars too, but it takes the place of
+    other subjects.
     """
     star_shares = F.array(*(F.avg((F.col("rating") == star).cast("int")) for star in STARS))
     usual = F.lit([share or 0.0 for share in texts.agg(star_shares).first()[0]])
@@ -117,8 +118,10 @@ def _kinds(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     is_neutral = ~F.col("is_phrase") & ~F.col("is_unusual")
     beside = F.max(is_neutral.cast("int")).over(Window.partitionBy("review"))
     marked = join_numbers(mentions, traits, "topic", "review").withColumn("beside", beside)
-    overall = marked.select("review", "beside").distinct().agg(F.avg("beside")).first()[0] or 0
-    goes_with_any = F.avg("beside") >= _NEARLY_ALL * overall if overall else F.lit(False)
+    reviews = marked.select("review", "rating", "beside").distinct()
+    by_stars = reviews.groupBy("rating").agg(F.avg("beside").alias("usual"))
+    marked = join_numbers(marked, by_stars, "rating", "review", "left")
+    goes_with_any = F.sum("beside") > _NEARLY_ALL * F.sum("usual")
     kind = F.when(F.col("is_phrase"), "phrase").when(F.col("is_unusual") & goes_with_any, "verdict")
     described = marked.groupBy(traits.columns).agg(kind.otherwise("subject").alias("kind"))
     return described.select("topic", "kind")
