@@ -79,39 +79,42 @@ def drop_repeated_lines(docs: DataFrame, rule: FuzzyLines = FuzzyLines()) -> Dat
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """Each distinct line's hash as ``node``, ``n_words``, SimHash ``fingerprint`` and ``first`` place.
+    """Per distinct line, its hash as ``node``, ``n_words``, ``fingerprint`` and ``first`` place.
 
-    A bit is set if the words whose hash has it outweigh the others. Each sum tallies two bits, in
-    its upper and lower half.
+    A bit is set if the distinct words whose hash has it outweigh the others. One sum tallies four
+    bits in lanes of 16, which start at the ``ones``. A line too long for that is tallied in two
+    halves with lanes of 32.
     """
-    lines = texts.select("doc_key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = ["doc_id", "text_hash", "line_no"]
-    worded = lines.select(*place, plain_words("line").alias("words")).withColumns(
-        {"node": F.xxhash64("words"), "n_words": F.size("words")}
+    lane = f"if(n_words < {2**14 // _MAX_WEIGHT}, 16, 32)"
+    ones = f"if({lane} = 16, {0x0001_0001_0001_0001}, {0x0000_0001_0000_0001})"
+    votes = (
+        texts.select("doc_key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(*place, plain_words("line").alias("words"))
+        .selectExpr("*", "xxhash64(words) AS node", "size(words) AS n_words")
+        .selectExpr("*", f"explode(if({lane} = 16, array(0), array(0, 16))) AS half")
+        .selectExpr("*", "explode(array_distinct(words)) AS word")
+        .selectExpr(
+            "*",
+            "shiftright(xxhash64(word), half) AS bits",
+            f"bigint(least(octet_length(word), {_MAX_WEIGHT})) AS weight",
+            f"{ones} AS ones",
+        )
     )
-    votes = worded.withColumn("word", F.explode(F.array_distinct("words"))).withColumns(
-        {"bits": F.xxhash64("word"), "weight": F.least(F.octet_length("word"), F.lit(_MAX_WEIGHT))}
-    )
-    total = F.sum("weight")
-    bits = []
-    for low in range(32):
-        tally = F.sum(F.shiftright("bits", low).bitwiseAND(1 << 32 | 1) * F.col("weight"))
-        for bit, weight in (low, tally.bitwiseAND(2**32 - 1)), (low + 32, F.shiftright(tally, 32)):
-            bits.append(F.shiftleft((2 * weight > total).cast("bigint"), bit))
+    # Adding this makes a lane that holds over half of the weight carry into its second bit.
+    lift = f"{ones} * (shiftleft(1L, {lane} - 2) - 1 - total div 2)"
+    winners = (f"shiftleft(shiftright(t{n} + lift, lane - 2) & ones, {n})" for n in range(16))
+    tallies = (F.expr(f"sum((shiftright(bits, {n}) & ones) * weight) AS t{n}") for n in range(16))
     return (
-        votes.groupBy("node", "n_words", *place)
-        .agg(_either(bits).alias("fingerprint"))
-        .groupBy("node", "n_words", "fingerprint")
-        .agg(F.min(F.struct(*place)).alias("first"))
+        votes.groupBy("node", "n_words", "half", *place)
+        .agg(F.sum("weight").alias("total"), *tallies)
+        .selectExpr("*", f"{lane} AS lane", f"{ones} AS ones", f"{lift} AS lift")
+        .selectExpr("*", f"shiftleft({' | '.join(winners)}, half) AS bits")
+        .groupBy("node", "n_words")
+        .agg(F.bit_or("bits").alias("fingerprint"), F.min(F.struct(*place)).alias("first"))
     )
 
 
-def _either(bits: list[Column]) -> Column:
-    """The bitwise or of many columns, as a shallow tree."""
-    half = len(bits) // 2
-    return _either(bits[:half]).bitwiseOR(_either(bits[half:])) if half else bits[0]
-
-
 def _line_numbers_by_document(lines: DataFrame) -> DataFrame:
     doc_key = F.struct("first.doc_id", "first.text_hash").alias("doc_key")
     numbers = lines.groupBy(doc_key).agg(F.collect_list("first.line_no").alias("line_nos"))
