@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.llm.corpus import WORD_PATTERN, document_key, or_empty, plain_words
 from reelgauge.llm.linking import components_of, link_lists, shared_postings
-from reelgauge.operators.groups import union_all
+from reelgauge.operators.groups import spread, union_all
 from reelgauge.operators.joins import as_join_side, salted_join
 from reelgauge.storage.lineage import materialize
 
@@ -66,8 +66,11 @@ def drop_repeated_lines(docs: DataFrame, rule: FuzzyLines = FuzzyLines()) -> Dat
     texts = docs.select(document_key().alias("doc_key"), "text")
     lines = materialize(fingerprint_lines(texts))
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in rule.masks]
-    postings = lines.select(F.explode(F.array(*keys)).alias("key"), "node")
-    links = link_lists(shared_postings(postings), partial(_compare, rule, lines, texts))
+    fingerprints = spread(lines.select("node", "fingerprint"), by=["node"])
+    postings = fingerprints.withColumn("key", F.explode(F.array(*keys)))
+    # Most buckets are two lines that met by chance, which the aggregation can already tell.
+    may_link = (F.count("*") > 2) | (F.bit_count(F.bit_xor("fingerprint")) <= rule.max_bits)
+    links = link_lists(shared_postings(postings, may_link), partial(_compare, rule, lines, texts))
 
     groups = as_join_side(components_of(links))
     survivors = union_all(

@@ -30,10 +30,15 @@ _ABOVE_ALL = 2**63 - 1
 Compare = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def shared_postings(postings: DataFrame) -> DataFrame:
-    """The rows of ``key`` and ``node`` whose list has others too, with its ``count`` and ``leader``."""
-    lists = postings.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("leader"))
-    lists = materialize(lists.where("count > 1"))
+def shared_postings(postings: DataFrame, may_link: Column | bool = True) -> DataFrame:
+    """The rows of ``key`` and ``node`` whose list has others, with its ``count`` and ``leader``.
+
+    ``may_link`` is an aggregate that is false only for a list without any similar pair.
+    """
+    lists = postings.groupBy("key").agg(
+        F.count("*").alias("count"), F.min("node").alias("leader"), F.lit(may_link).alias("open")
+    )
+    lists = materialize(lists.where("count > 1 AND open").drop("open"))
     return Salting.from_counts(lists, "key", "node").join(postings, lists.hint("shuffle_hash"))
 
 
