@@ -1,9 +1,10 @@
 """Remove lines that repeat across a corpus, word for word or nearly, with SQL functions only.
 
 A line is normalised to its lower-case words. Each distinct one gets a 64-bit SimHash, which is cut
-into blocks; lines meet if some of their blocks are equal. By the pigeonhole principle, that includes
-all fingerprints that differ in no more bits than there are other blocks. Lines that meet are linked
-if their edit similarity is high enough, and each connected group keeps its first occurrence.
+into blocks; lines meet if some of their blocks are equal. By the pigeonhole principle, that
+includes all fingerprints that differ in no more bits than there are other blocks. Lines that meet
+are linked if their edit similarity is high enough, and each connected group keeps its first
+occurrence.
 """
 
 import operator
@@ -45,7 +46,8 @@ class FuzzyLines:
     @property
     def masks(self) -> list[int]:
         """For each choice of blocks, its bits as a signed 64-bit number."""
-        blocks = [sum(1 << bit for bit in range(b, 64, self.n_blocks)) for b in range(self.n_blocks)]
+        step = self.n_blocks
+        blocks = [sum(1 << bit for bit in range(first, 64, step)) for first in range(step)]
         unsigned = map(sum, combinations(blocks, self.equal_blocks))
         return [mask - (mask >> 63 << 64) for mask in unsigned]
 
@@ -174,7 +176,7 @@ def _pick(items: Column, places: Column) -> Column:
 
 
 def within_edits(left: Column, right: Column, limit: Column) -> Column:
-    """Whether two arrays of word hashes are at most ``limit`` insertions, deletions or swaps apart.
+    """Whether two arrays of word hashes are at most ``limit`` edits of one word apart.
 
     The common start and end are cut off, and the rest is spelled with one letter a word. Two
     words share a letter with a chance of one in a million.
