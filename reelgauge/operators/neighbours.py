@@ -17,6 +17,8 @@ from reelgauge.operators.ordering import look_back, number_rows
 from reelgauge.storage.lineage import materialize, materialize_counted
 
 ITEMS_PER_TILE = 256
+# An item's busy members are folded into this many words of 64 bits, to bound overlaps cheaply.
+_PARITY_WORDS = range(4)
 _PAIR = ["item", "other_item"]
 
 
@@ -28,6 +30,12 @@ def _similarity(n_common: Column) -> Column:
     return jaccard(n_common, F.col("size"), F.col("other_size"))
 
 
+def _most_busy_in_common() -> Column:
+    """Each bit in which two items' parities differ stands for a busy member of just one."""
+    unshared = " - ".join(f"bit_count(parity[{n}] ^ other_parity[{n}])" for n in _PARITY_WORDS)
+    return F.expr(f"least(n_busy, other_n_busy, (n_busy + other_n_busy - {unshared}) div 2)")
+
+
 def _reaches_bar(similarity: Column, other_item: Column) -> Column:
     """Whether a partner would place at or above the bar; a null id wins any tie."""
     wins_tie = F.coalesce(other_item <= F.col("bar_item"), F.lit(True))
@@ -82,7 +90,7 @@ def _posting_lists(busy_links: DataFrame, items: DataFrame, min_common: int) ->
     counted = look_back(busy_links, ["word", "rank"], ["item"], total={"n_rarer": "one"})
     postings = materialize(
         join_numbers(counted, items, "item", spread_by="rank")
-        .selectExpr("item", "size", "rank", "n_rarer", "n_busy - n_rarer AS n_left", "one")
+        .selectExpr(*items.columns, "rank", "n_rarer", "n_busy - n_rarer AS n_left", "one")
         .where(F.col("n_left") >= min_common)
         .withColumn("id_range", F.shiftright("item", 16))
     )
@@ -90,6 +98,14 @@ def _posting_lists(busy_links: DataFrame, items: DataFrame, min_common: int) ->
     return materialize(look_back(postings, order, ["rank"], total={"position": "one"}))
 
 
+def _likely_partners(postings: DataFrame, k: int, items_per_tile: int) -> DataFrame:
+    """An item's most promising partners in the first tile of its rarest busy member."""
+    first_tile = _as_other(postings.where(F.col("position") < items_per_tile), "rank")
+    pairs = postings.where("n_rarer = 0").join(first_tile, "rank").where("item != other_item")
+    order = [_similarity(_most_busy_in_common()).desc(), "other_item"]
+    return top_per_group(pairs, ["item"], order, 2 * k).select(_PAIR)
+
+
 def prefix_candidates(postings: DataFrame, bars: DataFrame, items_per_tile: int) -> DataFrame:
     """The pairs that may reach an item's bar through busy members alone, with repeats.
 
@@ -100,14 +116,15 @@ def prefix_candidates(postings: DataFrame, bars: DataFrame, items_per_tile: int)
     heads = heads.selectExpr("rank", "tile", "size AS least_size", "item AS first_item")
     n_left, least_size = F.col("n_left"), F.col("least_size")
     at_best = jaccard(n_left, F.col("size"), F.greatest(least_size, n_left))
+    facts = ["rank", "item", "size", "n_busy", "parity", "n_left"]
     probes = (
-        join_numbers(postings.select("item", "size", "rank", "n_left"), bars, "item", "rank")
+        join_numbers(postings.select(facts), bars, "item", spread_by="rank")
         .where(n_left / F.col("size") >= F.col("bar"))
         .join(heads, "rank")
         .where(_reaches_bar(at_best, F.when(least_size >= n_left, F.col("first_item"))))
     )
-    entries = _as_other(tiled.select("rank", "tile", "item", "size", "n_left"), "rank", "tile")
-    at_best = _similarity(F.least("n_left", "other_n_left"))
+    entries = _as_other(tiled.select("tile", *facts), "rank", "tile")
+    at_best = _similarity(F.least("n_left", "other_n_left", _most_busy_in_common()))
     # Broadcasting either side would leave all tiles of a member to the task that scanned them.
     return (
         probes.join(entries.hint("merge"), ["rank", "tile"])
@@ -130,8 +147,15 @@ def nearest_by_members(
     )
     ranks = number_rows(busy, "member", "rank", ["count"]).drop("count")
     ranked = join_numbers(links, ranks, "member", spread_by="item", how="left")
+    bit = F.expr("shiftleft(1L, int(rank % 64))")
+    word = F.shiftright("rank", 6) % len(_PARITY_WORDS)
+    parities = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in _PARITY_WORDS]
     items = materialize(
-        ranked.groupBy("item").agg(F.count("*").alias("size"), F.count("rank").alias("n_busy"))
+        ranked.groupBy("item").agg(
+            F.count("*").alias("size"),
+            F.count("rank").alias("n_busy"),
+            F.array(*parities).alias("parity"),
+        )
     )
     light = _light_pairs(ranked.where("rank IS NULL").drop("rank"))
     light = light.where(F.col("n_light") + n_busy >= min_common)
@@ -143,9 +167,7 @@ def nearest_by_members(
     busy_links = materialize(
         ranked.dropna().selectExpr("item", "rank", "shiftright(rank, 6) AS word", "1 AS one")
     )
-    masks = materialize(
-        busy_links.groupBy("item", "word").agg(F.expr("bit_or(shiftleft(1L, int(rank % 64)))"))
-    )
+    masks = materialize(busy_links.groupBy("item", "word").agg(F.bit_or(bit)))
     postings = _posting_lists(busy_links, items, min_common)
 
     def best_of(light_pairs: DataFrame, other_pairs: DataFrame) -> DataFrame:
@@ -154,16 +176,14 @@ def nearest_by_members(
         return _best(_count_exactly(_with_sizes(pairs, items), masks), k, min_common)
 
     # Seeds may lack their light members, which only sets the bar too low.
-    smallest = postings.where(F.col("position") <= k).selectExpr("rank", "item AS other_item")
     by_light = [_similarity(F.col("n_light")).desc(), "other_item"]
     seeds = best_of(
-        top_per_group(light, ["item"], by_light, k),
-        postings.where("n_rarer = 0").join(smallest, "rank").where("item != other_item"),
+        top_per_group(light, ["item"], by_light, k), _likely_partners(postings, k, items_per_tile)
     )
     last = seeds.where(F.col("place") == k)
     last = last.selectExpr("item", "similarity AS bar", "other_item AS bar_item")
     bars = materialize(items.select("item").join(last, "item", "left").fillna({"bar": 0.0}))
-    at_best = _similarity(F.col("n_light") + F.least("n_busy", "other_n_busy"))
+    at_best = _similarity(F.col("n_light") + _most_busy_in_common())
     promising = join_numbers(light, bars, "item", spread_by="other_item").where(
         _reaches_bar(at_best, F.col("other_item"))
     )
