@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from reelgauge.session import set_where_unset
 from reelgauge.storage.folders import absolute, fresh_folder, write_bytes
 
-# The arrays that a batch turns into are some ten times its size. A longer row travels alone.
-BATCH_BYTES = 4 * 2**20
+# The arrays that a batch turns into are some twenty times its size. A longer row is never cut.
+BATCH_BYTES = 2**20
 _LIBRARY = Path(__file__).parents[1]
 
 
