@@ -8,7 +8,9 @@ has a hash ceiling and a least document size, which spare a document the probes
 Candidates are verified on the shingles themselves.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -76,15 +78,19 @@ def drop_leaks(docs: DataFrame, items: DataFrame, **rule: float) -> DataFrame:
     return without_documents(docs, find_leaks(docs, items, **rule))
 
 
-def _windows(width: Column | int, describe) -> Column:
-    """``describe`` of each run of ``width`` of a row's ``words``; none if there are fewer."""
-    n_windows = F.size("words") - width + 1
-    starts = F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)).otherwise(F.array())
-    return F.transform(starts, lambda start: describe(F.slice("words", start, width)))
+def _windows(width: int, describe: Callable[..., Column]) -> Column:
+    """``describe`` of each run of ``width`` of a row's ``words``, or of all if there are fewer.
+
+    Words are picked one by one, because each slice would copy the whole array.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    return F.transform(
+        starts, lambda start: describe(*(F.get("words", start + n) for n in range(width)))
+    )
 
 
-def _shingles(width: Column | int) -> Column:
-    return F.array_distinct(_windows(width, lambda words: F.array_join(words, " ")))
+def _shingles(width: int) -> Column:
+    return F.array_distinct(_windows(width, partial(F.concat_ws, " ")))
 
 
 def _sketch(items: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
@@ -93,16 +99,15 @@ def _sketch(items: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     def needed_of(size: Column) -> Column:
         return F.ceil(size.cast("bigint") * share.numerator / share.denominator)
 
-    width = F.col("width")
     largest = F.pow(2, "size_class").cast("bigint")
     length = (largest - needed_of(largest) + 1 + _SPARE_HASHES).cast("int")
-    hashes = F.sort_array(F.array_distinct(_windows(width, F.xxhash64)))
+    hashes = F.sort_array(F.array_distinct(_windows(shingle_words, F.xxhash64)))
     return (
         items.where(F.size("words") > 0)
         .select("item_key", "words")
         .distinct()
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-        .withColumn("shingles", _shingles(width))
+        .withColumn("shingles", _shingles(shingle_words))
         .withColumn("n_shingles", F.size("shingles"))
         .withColumn("size_class", F.ceil(F.log2("n_shingles")))
         .withColumns(
