@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelgauge.llm.gru import ByteGru, as_codes
 from reelgauge.llm.workers import batched, with_fields
 from reelgauge.operators.groups import top_per_group
+from reelgauge.operators.joins import as_join_side
 
 UNDETERMINED = "und"
 PREDICTION_SCHEMA = "lang_pred string, score double"
@@ -104,17 +105,22 @@ class LanguageModel:
 
 
 def _sample_passages(docs: DataFrame, per_language: int, limit: int) -> dict[str, list[bytes]]:
-    labelled = docs.where("lang IS NOT NULL").select("lang", _lettered_bytes().alias("bytes"))
-    draw = F.xxhash64("bytes")
-    start = F.pmod(draw, F.greatest(F.length("bytes") - _PASSAGE_BYTES, F.lit(0)) + 1) + 1
-    passages = labelled.where(F.length("bytes") > 0).select(
-        "lang", draw.alias("draw"), F.substring("bytes", start, _PASSAGE_BYTES).alias("passage")
+    """Each language is thinned to about twice its quota in the scan, so none crowds a task."""
+    labelled = docs.where("lang IS NOT NULL").select("lang", "text")
+    sizes = as_join_side(labelled.groupBy("lang").count(), F.octet_length("lang"))
+    drawn = (
+        labelled.join(sizes, "lang")
+        .where(F.pmod(F.xxhash64("text"), "count") < 2 * per_language)
+        .select("lang", F.hash("text").alias("draw"), _lettered_bytes().alias("bytes"))
+        .where(F.length("bytes") > 0)
     )
-    chosen = top_per_group(passages, ["lang"], ["draw"], per_language)
+    start = F.pmod("draw", F.greatest(F.length("bytes") - _PASSAGE_BYTES, F.lit(0)) + 1) + 1
+    passages = drawn.withColumn("cut", F.substring("bytes", start, _PASSAGE_BYTES)).drop("bytes")
+    chosen = top_per_group(passages.distinct(), ["lang"], ["draw", "cut"], per_language)
     by_language = {}
     for row in chosen.orderBy("place", "lang").limit(limit).collect():
-        by_language.setdefault(row.lang, {})[row.draw] = bytes(row.passage)
-    return {language: list(distinct.values()) for language, distinct in by_language.items()}
+        by_language.setdefault(row.lang, []).append(bytes(row.cut))
+    return by_language
 
 
 def _training_batch(
