@@ -1,60 +1,71 @@
 """Remove lines that repeat across a corpus, word for word or nearly, with SQL functions only.
 
-A line is normalised to its lower-case words. Each distinct one gets a 64-bit SimHash, which is cut
-into blocks; lines meet if some of their blocks are equal. By the pigeonhole principle, that
-includes all fingerprints that differ in no more bits than there are other blocks. Lines that meet
-are linked if their edit similarity is high enough, and each connected group keeps its first
-occurrence.
+A line is normalised to its lower-case words, and each word with its neighbours is a phrase. An edit
+spoils at most three phrases. So if all lines sort their phrases in one order, two lines that are k
+edits apart share one of the first 3k + 1 of each (Xiao et al., "Ed-Join", 2008). Any order finds
+all similar lines; putting rare phrases first keeps the others apart. Lines that meet are linked if
+their edit similarity is high enough, and each connected group keeps its first occurrence.
 """
 
-import operator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
-from itertools import combinations
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgauge.functions.evaluation import computed_once
 from reelgauge.llm.corpus import WORD_PATTERN, document_key, or_empty, plain_words
 from reelgauge.llm.linking import components_of, link_lists, shared_postings
-from reelgauge.operators.groups import spread, union_all
+from reelgauge.operators.groups import spread, union_all, working_partitions
 from reelgauge.operators.joins import as_join_side, salted_join
-from reelgauge.storage.lineage import materialize
-
-# Short words are the common ones, so a word weighs as much as it has bytes, up to this many.
-_MAX_WEIGHT = 8
+from reelgauge.storage.lineage import materialize, materialize_measured
+
+# Phrases that a sample shows in several lines are sorted last. That saves work and changes no link.
+_SAMPLE_WORDS, _MIN_COMMON_LINES, _MAX_COMMON_PHRASES = 2_000_000, 3, 10_000
+_COMMON_BIT = 1 << 62
+# The postings of this many words sort in some 200 MB of memory.
+_WORDS_PER_TASK = 5_000_000
+# Longer lines go straight to the comparison of their words, which skips what both start or end on.
+_OUTLINE_WORDS = 2000
 # The code points beyond the first plane, which stand for words when lines are compared.
 _FIRST_LETTER, _N_LETTERS = 0x10000, 0x100000
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """When two lines are linked; all of these must hold.
+    """When two lines are linked.
 
-    Their fingerprints are equal in ``equal_blocks`` of ``n_blocks`` and differ in at most
-    ``max_bits``. One minus their edit distance in words, over the longer one's number of words,
-    reaches ``similarity``. Lines meet by chance in buckets that grow once there are more distinct
-    lines than keys: 2 of 5 blocks give 2^25 keys, 3 of 6 give 2^31 and 5 of 8 give 2^40.
+    One minus their edit distance in words, over the longer one's number of words, must reach
+    ``similarity``.
     """
 
     similarity: float = 0.8
-    n_blocks: int = 5
-    equal_blocks: int = 2
-    max_bits: int = 12
+
+    def __post_init__(self) -> None:
+        if not 0 < self.similarity <= 1:
+            raise ValueError(f"similarity must be above 0 and at most 1, not {self.similarity}")
+
+    @property
+    def slack(self) -> Fraction:
+        return 1 - Fraction(str(self.similarity))
 
     @property
-    def masks(self) -> list[int]:
-        """For each choice of blocks, its bits as a signed 64-bit number."""
-        step = self.n_blocks
-        blocks = [sum(1 << bit for bit in range(first, 64, step)) for first in range(step)]
-        unsigned = map(sum, combinations(blocks, self.equal_blocks))
-        return [mask - (mask >> 63 << 64) for mask in unsigned]
+    def phrase_words(self) -> int:
+        """Three, or fewer where the allowed edits could spoil every phrase of a line."""
+        return max(width for width in (1, 2, 3) if width * self.slack < 1)
 
     def allowed_edits(self, n_words: Column) -> Column:
-        slack = 1 - Fraction(str(self.similarity))
+        slack = self.slack
         return F.floor(n_words.cast("bigint") * slack.numerator / slack.denominator).cast("int")
 
+    def lengths_fit(self, one: Column, other: Column) -> Column:
+        return F.abs(one - other) <= self.allowed_edits(F.greatest(one, other))
+
+    def prefix_size(self, n_words: Column) -> Column:
+        """One more than the phrases of a line that a similar line of any length can lack."""
+        return self.allowed_edits(n_words.cast("bigint") * self.phrase_words) + 1
+
 
 def drop_repeated_lines(docs: DataFrame, rule: FuzzyLines = FuzzyLines()) -> DataFrame:
     """Every row with its ``text`` less the repeated lines, ``n_lines`` before and ``n_removed``.
@@ -66,13 +77,9 @@ def drop_repeated_lines(docs: DataFrame, rule: FuzzyLines = FuzzyLines()) -> Dat
     length count whole. Other columns are kept, unless they have a new column's name.
     """
     texts = docs.select(document_key().alias("doc_key"), "text")
-    lines = materialize(fingerprint_lines(texts))
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in rule.masks]
-    fingerprints = spread(lines.select("node", "fingerprint"), by=["node"])
-    postings = fingerprints.withColumn("key", F.explode(F.array(*keys)))
-    # Most buckets are two lines that met by chance, which the aggregation can already tell.
-    may_link = (F.count("*") > 2) | (F.bit_count(F.bit_xor("fingerprint")) <= rule.max_bits)
-    links = link_lists(shared_postings(postings, may_link), partial(_compare, rule, lines, texts))
+    lines, measured = materialize_measured(_distinct_lines(texts), n_words=F.sum("n_words"))
+    lists = _candidate_lists(texts, rule, measured["n_words"] or 0)
+    links = link_lists(lists, partial(_compare, rule, lines, texts))
 
     groups = as_join_side(components_of(links))
     survivors = union_all(
@@ -83,41 +90,89 @@ def drop_repeated_lines(docs: DataFrame, rule: FuzzyLines = FuzzyLines()) -> Dat
     return _keep_lines(docs, _line_numbers_by_document(survivors))
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """Per distinct line, its hash as ``node``, ``n_words``, ``fingerprint`` and ``first`` place.
-
-    A bit is set if the distinct words whose hash has it outweigh the others. One sum tallies four
-    bits in lanes of 16, which start at the ``ones``. A line too long for that is tallied in two
-    halves with lanes of 32.
-    """
-    place = ["doc_id", "text_hash", "line_no"]
-    lane = f"if(n_words < {2**14 // _MAX_WEIGHT}, 16, 32)"
-    ones = f"if({lane} = 16, {0x0001_0001_0001_0001}, {0x0000_0001_0000_0001})"
-    votes = (
-        texts.select("doc_key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*place, plain_words("line").alias("words"))
+def _split_lines(texts: DataFrame) -> DataFrame:
+    """The place of each line that has ``words``, with ``n_words`` and their hash as ``node``."""
+    return (
+        texts.select("doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select("doc_key.*", "line_no", computed_once(plain_words("line")).alias("words"))
         .selectExpr("*", "xxhash64(words) AS node", "size(words) AS n_words")
-        .selectExpr("*", f"explode(if({lane} = 16, array(0), array(0, 16))) AS half")
-        .selectExpr("*", "explode(array_distinct(words)) AS word")
-        .selectExpr(
-            "*",
-            "shiftright(xxhash64(word), half) AS bits",
-            f"bigint(least(octet_length(word), {_MAX_WEIGHT})) AS weight",
-            f"{ones} AS ones",
-        )
+        .where("n_words > 0")
     )
-    # Adding this makes a lane that holds over half of the weight carry into its second bit.
-    lift = f"{ones} * (shiftleft(1L, {lane} - 2) - 1 - total div 2)"
-    winners = (f"shiftleft(shiftright(t{n} + lift, lane - 2) & ones, {n})" for n in range(16))
-    tallies = (F.expr(f"sum((shiftright(bits, {n}) & ones) * weight) AS t{n}") for n in range(16))
+
+
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Per ``node``, its ``n_words``, ``first`` place and an ``outline`` of one byte a word.
+
+    Equal words give equal bytes, so outlines are never more edits apart than their lines.
+    """
+    letters = f"transform(slice(words, 1, {_OUTLINE_WORDS}), word -> chr(xxhash64(word) & 127))"
     return (
-        votes.groupBy("node", "n_words", "half", *place)
-        .agg(F.sum("weight").alias("total"), *tallies)
-        .selectExpr("*", f"{lane} AS lane", f"{ones} AS ones", f"{lift} AS lift")
-        .selectExpr("*", f"shiftleft({' | '.join(winners)}, half) AS bits")
-        .groupBy("node", "n_words")
-        .agg(F.bit_or("bits").alias("fingerprint"), F.min(F.struct(*place)).alias("first"))
+        _split_lines(texts)
+        .withColumn("outline", F.array_join(F.expr(letters), ""))
+        .groupBy("node", "n_words", "outline")
+        .agg(F.min(F.struct("doc_id", "text_hash", "line_no")).alias("first"))
+    )
+
+
+def _phrase_keys(rule: FuzzyLines) -> str:
+    """SQL for a hash of each phrase in ``words``. Long phrases are the rare ones, and sort low."""
+    parts = ", ".join(["word", "get(words, at + 1)", "get(words, at - 1)"][: rule.phrase_words])
+    phrases = f"transform(words, (word, at) -> concat_ws(' ', {parts}))"
+    shortness = "shiftleft(greatest(63L - octet_length(phrase), 0L), 56)"
+    return f"transform({phrases}, phrase -> {shortness} | shiftrightunsigned(xxhash64(phrase), 8))"
+
+
+def _common_phrases(texts: DataFrame, rule: FuzzyLines, corpus_words: int) -> list[int]:
+    sample = texts.sample(_SAMPLE_WORDS / max(corpus_words, _SAMPLE_WORDS), seed=0)
+    commonest = (
+        _split_lines(sample)
+        .selectExpr(f"array_distinct({_phrase_keys(rule)}) AS keys")
+        .distinct()
+        .select(F.explode_outer("keys").alias("key"))
+        .groupBy("key")
+        .count()
+        .where(F.col("count") >= _MIN_COMMON_LINES)
+        .orderBy(F.desc("count"), "key")
+        .limit(_MAX_COMMON_PHRASES)
+    )
+    return [row.key for row in commonest.collect()]
+
+
+def _postings(texts: DataFrame, rule: FuzzyLines, common: list[int]) -> DataFrame:
+    """The ``key`` of each leading phrase of the lines that are long enough to have a near copy."""
+    keys, n_words = _phrase_keys(rule), F.col("n_words")
+    if common:
+        listed = ", ".join(f"{key}L" for key in common)
+        keys = f"transform({keys}, key -> if(key IN ({listed}), key | {_COMMON_BIT}, key))"
+    prefix = F.slice(F.sort_array(F.expr(keys)), 1, rule.prefix_size(n_words))
+    lines = _split_lines(texts).where(rule.allowed_edits(n_words + 1) > 0)
+    return lines.withColumn("key", F.explode(F.array_distinct(prefix))).drop("words")
+
+
+def _candidate_lists(texts: DataFrame, rule: FuzzyLines, corpus_words: int) -> DataFrame:
+    """Lists of a ``leader`` and each further ``node``; any two similar lines are together in one.
+
+    The lines of a rare phrase are sorted by length, and parted at gaps that no link can span. Those
+    of a common phrase may be too many for one task, so they skip that step.
+    """
+    is_common, n_words = F.col("key") >= _COMMON_BIT, F.col("n_words")
+    by_length = Window.partitionBy("key", "shard").orderBy("n_words", "node")
+    follows = rule.lengths_fit(F.lag(n_words).over(by_length), n_words)
+    is_followed = rule.lengths_fit(F.lead(n_words).over(by_length), n_words)
+    leader = F.last(F.expr("if(follows, NULL, node)"), ignorenulls=True).over(by_length)
+    postings = _postings(texts, rule, _common_phrases(texts, rule, corpus_words)).select(
+        "node", "n_words", F.when(is_common, F.xxhash64("node", "doc_id")).alias("shard"), "key"
+    )
+    n_tasks = max(working_partitions(texts.sparkSession), corpus_words // _WORDS_PER_TASK + 1)
+    listed = materialize(
+        spread(postings, n_tasks, by=["key", "shard"])
+        .withColumns({"follows": follows, "is_followed": is_followed})
+        .where(is_common | F.col("follows") | F.col("is_followed"))
+        .select("key", "node", leader.alias("leader"))
+        .where(is_common | (F.col("node") != F.col("leader")))
     )
+    crowded = shared_postings(listed.where(is_common).select("key", "node").distinct())
+    return union_all(*(each.select("leader", "node") for each in (listed, crowded)))
 
 
 def _line_numbers_by_document(lines: DataFrame) -> DataFrame:
@@ -129,17 +184,17 @@ def _line_numbers_by_document(lines: DataFrame) -> DataFrame:
 def _compare(
     rule: FuzzyLines, lines: DataFrame, texts: DataFrame, probes: DataFrame, targets: DataFrame
 ) -> DataFrame:
-    facts = lines.select("node", "n_words", "fingerprint").hint("shuffle_hash")
+    facts = lines.select("node", "n_words", "outline").hint("shuffle_hash")
     a, b = probes.join(facts, "node").alias("a"), targets.join(facts, "node").alias("b")
-    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    longer = F.greatest("a.n_words", "b.n_words")
+    lengths = F.col("a.n_words"), F.col("b.n_words")
+    longer = F.greatest(*lengths)
+    outlines = F.col("a.outline"), F.col("b.outline")
+    outlines_fit = F.call_function("levenshtein", *outlines, rule.allowed_edits(longer)) >= 0
     pairs = materialize(
         a.hint("shuffle_hash")
         .join(b, "tile")
         .where("a.rank < b.rank AND a.node != b.node")
-        .where(F.bit_count(differing) <= rule.max_bits)
-        .where(F.abs(F.col("a.n_words") - F.col("b.n_words")) <= rule.allowed_edits(longer))
-        .where(reduce(operator.or_, (differing.bitwiseAND(mask) == 0 for mask in rule.masks)))
+        .where(rule.lengths_fit(*lengths) & ((longer > _OUTLINE_WORDS) | outlines_fit))
         .selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS target")
         .distinct()
     )

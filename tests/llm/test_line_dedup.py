@@ -1,8 +1,9 @@
+from fractions import Fraction
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from reelgauge.llm.line_dedup import FuzzyLines, drop_repeated_lines, within_edits
 from tests.llm.support import DOCS, connected_groups, edited, plain_words, prose
@@ -18,26 +19,12 @@ def edit_distance(left, right):
     return row[-1]
 
 
-def simhash(words):
-    votes = [(xxh64_intdigest(w.encode(), 42), min(len(w.encode()), 8)) for w in set(words)]
-    return sum(
-        1 << bit
-        for bit in range(64)
-        if sum(weight if bits >> bit & 1 else -weight for bits, weight in votes) > 0
-    )
-
-
 def by_brute_force(rows, rule):
     lines = {tuple(plain_words(line)) for _, text in rows for line in text.split("\n")}
-    prints = {line: simhash(line) for line in lines}
+    slack = 1 - Fraction(str(rule.similarity))
 
     def are_linked(one, other):
-        differing = prints[one] ^ prints[other]
-        return (
-            differing.bit_count() <= rule.max_bits
-            and any(differing & mask == 0 for mask in rule.masks)
-            and 5 * edit_distance(one, other) <= max(len(one), len(other))
-        )
+        return edit_distance(one, other) <= slack * max(len(one), len(other))
 
     groups, seen = connected_groups(lines, are_linked), set()
     for doc_id, text in sorted(rows):
@@ -69,6 +56,24 @@ def test_kept_lines_equal_those_of_all_pairs(frame, request, is_huge):
     assert_same_rows(drop_repeated_lines(frame(DOCS, rows)), expected)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.6, 0.5])
+def test_lines_at_the_edit_limit_go_and_those_beyond_stay(frame, similarity):
+    random, slack, pairs = Random(7), 1 - Fraction(str(similarity)), []
+    for n_words in [*range(5, 41), 100, 2001]:
+        limit = int(n_words * slack)
+        for n_edits, n_new, order in product((limit, limit + 1), (1, 0), (1, -1)):
+            words = prose(random, n_words).split()
+            # Evenly spaced edits leave the fewest phrases intact.
+            places = {(2 * n + 1) * n_words // (2 * n_edits) for n in range(n_edits)}
+            copy = [prose(random, n_new) if at in places else word for at, word in enumerate(words)]
+            pairs.append(([" ".join(words), " ".join(copy)][::order], int(n_edits == limit)))
+    rows = [(n, "\n".join(lines)) for n, (lines, _) in enumerate(pairs)]
+    assert_same_rows(
+        drop_repeated_lines(frame(DOCS, rows), FuzzyLines(similarity)),
+        [(n, "\n".join(lines[: 2 - gone]), 2, gone) for n, (lines, gone) in enumerate(pairs)],
+    )
+
+
 def test_word_edits_are_counted_exactly(frame):
     random = Random(5)
     lines = [random.choices(range(-2, 2), k=random.randrange(9)) for _ in range(800)]
