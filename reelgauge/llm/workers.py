@@ -1,43 +1,22 @@
 """Run numpy and Arrow code on bounded batches inside Spark's tasks."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelgauge.session import set_where_unset
-from reelgauge.storage.folders import absolute, fresh_folder, write_bytes
+from reelgauge.shipping import ship_library
 
 # The arrays that a batch turns into are some twenty times its size. A longer row is never cut.
 BATCH_BYTES = 2**20
-_LIBRARY = Path(__file__).parents[1]
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Make this library importable on executors, unless it already came as an archive."""
-    if not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(str(module.relative_to(_LIBRARY.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    path = absolute(spark, f"{fresh_folder(spark, 'library')}.zip")
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
 
 
 def _prepare(spark: SparkSession) -> None:
-    _ship_library(spark.sparkContext)
+    ship_library(spark.sparkContext)
     set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.operators.joins import fits_broadcast
 from reelgauge.storage.lineage import materialize, materialize_measured
 
 # A bucket is crowded when comparing its two sides takes more comparisons than this per member.
@@ -33,7 +34,10 @@ def separate_crowded(
     cheap = members.join(buckets.where(~F.col("crowded")), "bucket", "semi")
     if not measured["n_crowded"]:
         return cheap, None
-    return cheap, members.join(buckets.where("crowded"), "bucket", "semi")
+    crowds = buckets.where("crowded")
+    if fits_broadcast(measured["n_crowded"]):
+        crowds = F.broadcast(crowds)
+    return cheap, members.join(crowds, "bucket", "semi")
 
 
 def one_side(members: DataFrame, side: str, keys: list[str], *columns: str) -> DataFrame:

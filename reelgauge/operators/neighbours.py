@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import jaccard
-from reelgauge.operators.groups import top_per_group, union_all
+from reelgauge.operators.groups import spread, top_per_group, union_all
 from reelgauge.operators.joins import join_numbers
 from reelgauge.operators.ordering import look_back, number_rows
 from reelgauge.storage.lineage import materialize, materialize_counted
@@ -49,13 +49,20 @@ def _best(counted: DataFrame, k: int, min_common: int) -> DataFrame:
     return best.select("item", "place", "other_item", "n_common", "similarity")
 
 
-def _light_pairs(links: DataFrame) -> DataFrame:
-    """For each two items, both ways, how many light members they share."""
-    return (
-        links.join(_as_other(links, "member"), "member")
+def _light_pairs(links: DataFrame, items: DataFrame, min_common: int) -> DataFrame:
+    """How many light members two items share, both ways, if busy ones could make it ``min_common``.
+
+    Nearly all pairs meet just once, and are dropped where they are counted.
+    """
+    helped = items.where("n_busy > 0").select("item", F.least("n_busy", F.lit(min_common)))
+    links = join_numbers(links, helped.toDF("item", "n_busy"), "item", "member", "left")
+    links = spread(links.fillna({"n_busy": 0}), by=["member"])
+    return materialize(
+        links.join(_as_other(links, "member").hint("merge"), "member")
         .where("item < other_item")
-        .groupBy(_PAIR)
+        .groupBy(*_PAIR, F.least("n_busy", "other_n_busy").alias("most_busy"))
         .count()
+        .where(F.col("count") + F.col("most_busy") >= min_common)
         .selectExpr("stack(2, item, other_item, other_item, item) AS (item, other_item)", "count")
         .toDF(*_PAIR, "n_light")
     )
@@ -157,13 +164,13 @@ def nearest_by_members(
             F.array(*parities).alias("parity"),
         )
     )
-    light = _light_pairs(ranked.where("rank IS NULL").drop("rank"))
-    light = light.where(F.col("n_light") + n_busy >= min_common)
+    light = _light_pairs(ranked.where("rank IS NULL").drop("rank"), items, min_common)
     if not n_busy:
         counted = light.withColumnRenamed("n_light", "n_common")
         return _best(_with_sizes(counted, items), k, min_common)
 
-    light = _with_sizes(materialize(light), items)
+    most_common = F.col("n_light") + _most_busy_in_common()
+    light = materialize(_with_sizes(light, items).where(most_common >= min_common))
     busy_links = materialize(
         ranked.dropna().selectExpr("item", "rank", "shiftright(rank, 6) AS word", "1 AS one")
     )
@@ -183,7 +190,7 @@ def nearest_by_members(
     last = seeds.where(F.col("place") == k)
     last = last.selectExpr("item", "similarity AS bar", "other_item AS bar_item")
     bars = materialize(items.select("item").join(last, "item", "left").fillna({"bar": 0.0}))
-    at_best = _similarity(F.col("n_light") + _most_busy_in_common())
+    at_best = _similarity(most_common)
     promising = join_numbers(light, bars, "item", spread_by="other_item").where(
         _reaches_bar(at_best, F.col("other_item"))
     )

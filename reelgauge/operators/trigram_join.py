@@ -4,11 +4,14 @@ Texts meet when a band of their MinHash values agrees, and every pair that meets
 the result may miss a pair but never holds a wrong one. Formulaic titles crowd some buckets. Those
 are divided without loss by a prefix filter (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008): similar texts must share one of their rarest trigrams.
+
+Far more pairs meet than match. A few parity bits travel with each text and rule out nearly all of
+the others inside the join, again without loss, so that those pairs are never shuffled.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
@@ -27,6 +30,30 @@ from reelgauge.storage.lineage import materialize
 HASHES_PER_BAND = 6
 # Keeps a pair that lies exactly on the threshold from being pruned by floating-point error.
 _SLACK = 1e-9
+_PARITIES = [f"parity_{word}" for word in range(4)]
+_FACTS = ["id", "size", *_PARITIES]
+
+
+def _hashed_trigrams(text: str) -> Column:
+    return F.transform(trigrams(F.col(text)), lambda gram: F.xxhash64(gram))
+
+
+def _parity(word: int) -> Column:
+    """One of the words of 64 bits in which each of the ``grams`` flips a bit."""
+    is_here = f"pmod(shiftright(gram, 6), {len(_PARITIES)}) = {word}"
+    flipped = f"if({is_here}, bits ^ shiftleft(1L, int(gram & 63)), bits)"
+    return F.expr(f"aggregate(grams, 0L, (bits, gram) -> {flipped})")
+
+
+def _may_match(threshold: float, *bounds: str) -> Column:
+    """Whether two texts can share enough trigrams, given that they share at most ``bounds``.
+
+    Each bit in which their parities differ stands for a trigram of just one.
+    """
+    total = F.col("probe_size") + F.col("target_size")
+    unshared = F.expr(" + ".join(f"bit_count(probe_{name} ^ target_{name})" for name in _PARITIES))
+    most_shared = F.least(*bounds, F.shiftright(total - unshared, 1))
+    return most_shared >= threshold / (1 + threshold) * total - _SLACK
 
 
 def _band_members(texts: DataFrame, n_bands: int) -> DataFrame:
@@ -35,7 +62,7 @@ def _band_members(texts: DataFrame, n_bands: int) -> DataFrame:
     return (
         texts.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .withColumn("gram", F.explode("grams"))
-        .groupBy("id", "is_probe", "size", "band")
+        .groupBy(*_FACTS, "is_probe", "band")
         .agg(F.xxhash64(*smallest).alias("bucket"))
         .drop("band")
     )
@@ -52,9 +79,21 @@ def _prefix_candidates(members: DataFrame, texts: DataFrame, threshold: float) -
         .where(F.col("n_left") >= threshold * F.col("size") - _SLACK)
     )
     indexed = members.join(prefixes, ["id", "size"])
-    pairs = pair_up(indexed, ["bucket", "gram"], "id", "size", "n_left")
-    needed = threshold / (1 + threshold) * (F.col("probe_size") + F.col("target_size"))
-    return pairs.where(F.least("probe_n_left", "target_n_left") >= needed - _SLACK)
+    pairs = pair_up(indexed, ["bucket", "gram"], *_FACTS, "n_left")
+    return pairs.where(_may_match(threshold, "probe_n_left", "target_n_left"))
+
+
+def _scored(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of pairs. The probe travels as text, a ninth of its hashes' size."""
+    pairs = pairs.join(one_side(texts, "probe", [], "id", "text", "size"), "probe_id")
+    pairs = pairs.join(one_side(texts, "target", [], "id", "text", "size", "grams"), "target_id")
+    shared = F.size(F.array_intersect(_hashed_trigrams("probe_text"), "target_grams"))
+    similarity = jaccard(F.col("shared"), F.col("probe_size"), F.col("target_size"))
+    return (
+        pairs.where("probe_text != target_text")
+        .withColumn("shared", computed_once(shared))
+        .select("probe_text", "target_text", similarity.alias("similarity"))
+    )
 
 
 def trigram_join(
@@ -71,25 +110,17 @@ def trigram_join(
     """
     texts = materialize(
         spread(both_sides(probes, targets).where(F.length("text") >= 3))
-        .withColumn("grams", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
+        .withColumn("grams", _hashed_trigrams("text"))
         .withColumns({"id": F.xxhash64("text", "is_probe"), "size": F.size("grams")})
+        .withColumns({name: _parity(word) for word, name in enumerate(_PARITIES)})
     )
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))
     members = _band_members(spread(texts, by=["id"]), n_bands)
     cheap, crowded = separate_crowded(members, comparisons_per_member)
-    sizes = F.col("probe_size"), F.col("target_size")
-    alike_in_size = F.least(*sizes) >= threshold * F.greatest(*sizes) - _SLACK
-    candidates = [pair_up(cheap, ["bucket"], "id", "size").where(alike_in_size)]
+    may_match = _may_match(threshold, "probe_size", "target_size")
+    candidates = [pair_up(cheap, ["bucket"], *_FACTS).where(may_match)]
     if crowded is not None:
         candidates.append(_prefix_candidates(crowded, texts, threshold))
 
     pairs = union_all(*(found.select("probe_id", "target_id") for found in candidates)).distinct()
-    for side in ("probe", "target"):
-        pairs = pairs.join(one_side(texts, side, [], "id", "text", "size", "grams"), f"{side}_id")
-    shared = F.size(F.array_intersect("probe_grams", "target_grams"))
-    return (
-        pairs.where("probe_text != target_text")
-        .withColumn("shared", computed_once(shared))
-        .select("probe_text", "target_text", jaccard(F.col("shared"), *sizes).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    return _scored(pairs, texts).where(F.col("similarity") >= threshold)

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from reelgauge.llm import line_dedup, linking
 from reelgauge.llm.line_dedup import FuzzyLines, drop_repeated_lines, within_edits
 from tests.llm.support import DOCS, connected_groups, edited, plain_words, prose
 from tests.support import assert_same_rows
@@ -74,6 +75,25 @@ def test_lines_at_the_edit_limit_go_and_those_beyond_stay(frame, similarity):
     )
 
 
+def test_lines_that_only_quote_one_passage_are_not_compared(frame, monkeypatch):
+    n_listed = []
+
+    def link_lists(listed, compare):
+        n_listed.append(listed.select("node").distinct().count())
+        return linking.link_lists(listed, compare)
+
+    monkeypatch.setattr(line_dedup, "link_lists", link_lists)
+    random = Random(8)
+    passage = prose(random, 35)
+    lines = [f"{prose(random, 8)} {passage} {prose(random, 7)}" for _ in range(200)]
+    # Every other word of its own changes, so this copy shares no phrase beyond the passage.
+    changed = (1, 3, 5, 7, 43, 45, 47, 49, 0)
+    copy = [f"new{at}" if at in changed else word for at, word in enumerate(lines[0].split())]
+    result = drop_repeated_lines(frame(DOCS, enumerate([*lines, " ".join(copy)])))
+    assert_same_rows(result.where("n_removed > 0"), [(200, "", 1, 1)])
+    assert sum(n_listed) < 20
+
+
 def test_word_edits_are_counted_exactly(frame):
     random = Random(5)
     lines = [random.choices(range(-2, 2), k=random.randrange(9)) for _ in range(800)]

@@ -7,8 +7,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from reelgauge.models import jobs, stars, topics
+from reelgauge.models import jobs, stars, tastes, topics
 from reelgauge.models.factors import least_squares
+from reelgauge.models.matrix import rating_matrix
 from reelgauge.models.predictor import RatingPredictor
 from reelgauge.models.recommender import recommend
 from reelgauge.operators import joins
@@ -109,6 +110,24 @@ def test_recommendations_do_not_depend_on_how_raters_are_sharded(spark, tiny_dir
     assert lists(5) == lists(500_000)
 
 
+@pytest.mark.parametrize("ratings_per_block", [20, 10**6])
+def test_tastes_fitted_in_blocks_equal_those_of_one_matrix(frame, monkeypatch, ratings_per_block):
+    monkeypatch.setattr(tastes, "RATINGS_PER_BLOCK", ratings_per_block)
+    rated, unit = (np.random.default_rng(1).random((50, 30)) < 0.25).astype(int), 2**16
+    evidence = rated @ (unit * np.eye(4, dtype=int)[np.arange(30) % 4])
+    for _ in range(2):
+        odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / unit)
+        counts = rated.T @ (unit * odds / odds.sum(axis=1, keepdims=True)).astype(int)
+        totals = 1 + counts.sum(axis=0)
+        lift = (counts / (unit * totals / totals.sum()) + 20) / (rated.sum(axis=0)[:, None] + 20)
+        evidence = rated @ (unit * np.log(lift)).astype(int)
+    expected = zip(range(50), rated.sum(axis=1).tolist(), evidence.argmax(axis=1).tolist())
+    rows = [(film, rater, 4, date(2020, 1, 1)) for rater, film in np.argwhere(rated).tolist()]
+    chart = frame("movie_id bigint, overall bigint", zip(range(30), range(30)))
+    with rating_matrix(frame(RATING_SCHEMA, rows)) as matrix:
+        assert_same_rows(tastes.fit_tastes(matrix, chart, 4, 2), list(expected))
+
+
 def test_a_hit_film_is_solved_from_partial_sums_of_all_its_ratings(frame):
     rng = np.random.default_rng(0)
     tastes, ratings = rng.normal(size=(300, 4)), rng.normal(size=300)
