@@ -1,6 +1,7 @@
 """Properties of the physical plans on which cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -13,6 +14,7 @@ from reelgauge.plans.summary import study_summary
 from reelgauge.quality.block_ratings import latest_ratings
 from reelgauge.sources.blocks import flatten_blocks
 from reelgauge.sources.inputs import Landing
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -53,6 +55,16 @@ def test_latest_ratings_are_found_without_any_sort(plan, tables, no_broadcasts):
     assert not re.search("Broadcast|Sort", plan(latest_ratings(tables.block_lines())))
 
 
+def test_latest_ratings_need_no_decimals_even_for_the_first_and_last_dates(plan, frame):
+    first, last = "0001-01-01", "9999-12-31"
+    details = [(1, 5, last), (1, 2, last), (1, 4, first), (2, 3, first), (2, 1, first)]
+    texts = ["7:", *(",".join(map(str, detail)) for detail in details)]
+    lines = [("f", line_no, text) for line_no, text in enumerate(texts, 1)]
+    latest = latest_ratings(frame("file_name string, line_no bigint, line_text string", lines))
+    assert "decimal" not in plan(latest)
+    assert_same_rows(latest, [(7, 1, 2, date.max, 3), (7, 2, 1, date.min, 2)])
+
+
 def test_the_summary_needs_no_python_and_no_product_of_tables(plan, tables):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(study_summary(tables)))
 
