@@ -3,6 +3,7 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from reelgauge.operators.joins import Salting
 from reelgauge.operators.neighbours import nearest_by_members
 from reelgauge.operators.ordering import look_back, number_rows
 from reelgauge.operators.tallies import expand, tally
-from reelgauge.operators.trigram_join import trigram_join
+from reelgauge.operators.trigram_join import _scored, trigram_join
 from tests.support import assert_same_rows
 
 
@@ -104,6 +105,23 @@ def test_trigram_join_is_never_wrong_and_loses_nothing_by_dividing_buckets(frame
     assert_same_rows(trigram_join(*sides, 0.7, comparisons_per_member=1), found)
 
 
+def test_titles_that_only_share_a_formula_are_ruled_out_before_they_are_scored(frame, monkeypatch):
+    n_scored = []
+
+    def scored(pairs, texts):
+        n_scored.append(pairs.count())
+        return _scored(pairs, texts)
+
+    monkeypatch.setattr("reelgauge.operators.trigram_join._scored", scored)
+    random = Random(9)
+    names = ["".join(random.choices(ascii_lowercase, k=12)) for _ in range(200)]
+    titles = [f"who took the lantern from {name}" for name in names]
+    probes, targets = titles[:100], [*titles[100:], f"{titles[0]}s"]
+    found = trigram_join(*(frame("text string", zip(side)) for side in (probes, targets)), 0.7)
+    assert_same_rows(found.drop("similarity"), [(probes[0], targets[-1])])
+    assert sum(n_scored) < 20
+
+
 @pytest.mark.parametrize(
     "items_per_tile, n_busy, load", [(256, 5, 45), (8, 5, 45), (8, 4, 50), (8, 100, 15), (1, 2, 30)]
 )
