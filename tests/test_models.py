@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from reelgauge.models import jobs, stars, tastes, topics
+from reelgauge.models import jobs, recommender, stars, tastes, topics
 from reelgauge.models.factors import least_squares
 from reelgauge.models.matrix import rating_matrix
 from reelgauge.models.predictor import RatingPredictor
@@ -102,6 +102,20 @@ def test_lists_are_full_for_loners_and_short_only_when_films_run_out(
     assert_well_formed(rows, history)
 
 
+def test_charts_end_where_no_list_can_reach(frame, monkeypatch):
+    n_entries = []
+
+    def join_numbers(rows, charts, *arguments, **options):
+        n_entries.append(charts.count())
+        return joins.join_numbers(rows, charts, *arguments, **options)
+
+    monkeypatch.setattr(recommender, "join_numbers", join_numbers)
+    history = [(film, film // 5, 5, date(2020, 1, 1)) for film in range(400)]
+    rows = recommend(frame(RATING_SCHEMA, history), n_tastes=2, passes=1).collect()
+    assert_well_formed(rows, history)
+    assert n_entries == [2 * (5 + 10)]
+
+
 def test_recommendations_do_not_depend_on_how_raters_are_sharded(spark, tiny_dir, monkeypatch):
     def lists(rows_per_shard):
         monkeypatch.setattr(joins, "ROWS_PER_SHARD", rows_per_shard)
