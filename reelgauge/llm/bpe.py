@@ -7,6 +7,7 @@ ranks come from a binary search over the sorted keys of the mergeable pairs.
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from reelgauge.llm.corpus import or_empty
 from reelgauge.llm.hashing import offsets_of
-from reelgauge.llm.workers import batched
+from reelgauge.llm.workers import batched, with_fields
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How byte-level tokenizers cut text into words; merges never cross these cuts.
@@ -170,15 +171,28 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
     return places[(places - run_starts) % 2 == 0]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    **derived: tuple[str, Callable[[pa.ListArray], pa.Array]],
+) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``, replacing a column of that name.
 
     Nothing is added, padded or cut; a special token that stands in the text gets its own id. Null
     and empty texts have no tokens. Rows are independent, so repeated ones stay repeated.
+
+    Each ``derived`` column has a type and a function of a batch of id lists. The worker that
+    encodes computes these too, as a second Python step would double an executor's workers.
     """
-    return docs.withColumn(
-        "token_ids", batched(docs, vocabulary.encode, "array<int>", or_empty("text"))
-    )
+    types = {"token_ids": "array<int>"} | {name: kind for name, (kind, _) in derived.items()}
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        token_ids = vocabulary.encode(texts)
+        columns = [token_ids, *(derive(token_ids) for _, derive in derived.values())]
+        return pa.StructArray.from_arrays(columns, list(types))
+
+    return with_fields(docs, batched(docs, encode, schema, or_empty("text")), schema)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -18,7 +18,6 @@ from reelgauge.llm.minhash import MinHash
 from reelgauge.llm.near_dedup import find_near_copies
 from reelgauge.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from reelgauge.llm.warc import Archive
-from reelgauge.llm.workers import batched, with_fields
 from reelgauge.storage.lineage import scratch_folder
 
 # The notices whose places the licence report counts, beside listing all that were found.
@@ -43,14 +42,13 @@ def _digest_ids(token_ids: pa.ListArray) -> pa.Array:
 def tokenize_and_check(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to."""
     vocabulary = Vocabulary.load(vocabulary_file)
-    schema = "ids_sha256 string, decoded string"
-
-    def read_back(token_ids: pa.ListArray) -> pa.StructArray:
-        columns = [_digest_ids(token_ids), vocabulary.decode(token_ids)]
-        return pa.StructArray.from_arrays(columns, ["ids_sha256", "decoded"])
-
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
-    return with_fields(encoded, batched(encoded, read_back, schema, "token_ids"), schema).select(
+    encoded = encode_texts(
+        docs.select("doc_id", "text"),
+        vocabulary,
+        ids_sha256=("string", _digest_ids),
+        decoded=("string", vocabulary.decode),
+    )
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "ids_sha256",

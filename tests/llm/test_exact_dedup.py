@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from reelgauge.llm.exact_dedup import ExactDeduplicator, drop_exact_copies
@@ -35,6 +36,15 @@ def test_copies_are_recognised_across_restarts_from_state_on_disk(deliver, tmp_p
     assert list(tmp_path.glob("out/checkpoint/state/0/*/*.changelog"))
 
 
+def test_no_state_store_stays_open_after_a_run(deliver):
+    def open_stores():
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*"))
+
+    before = open_stores()
+    assert_same_rows(deliver([(1, "a"), (2, "a")]), [(1, 2, 2, False), (2, 2, 2, True)])
+    assert open_stores() <= before
+
+
 def test_colliding_digests_do_not_merge_different_texts(deliver, at_scale):
     def by_length(text):
         return F.length(text).cast("string")

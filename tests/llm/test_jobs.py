@@ -48,6 +48,11 @@ def test_token_digests_are_those_of_the_library(spark, sample_dir, tokenizer):
     assert_same_rows(jobs.tokenize_documents(spark, sample_dir), expected)
 
 
+def test_encoding_and_decoding_share_one_python_worker(spark, sample_dir, capsys):
+    jobs.tokenize_documents(spark, sample_dir).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_base_notices_are_those_of_a_plain_search(spark, sample_dir):
     labels = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     texts = column_by_id(sample_dir, "documents", "text")
