@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import fits_broadcast
-from reelgauge.storage.lineage import materialize, materialize_measured
+from reelgauge.storage.lineage import materialize, materialize_counted
 
 # A bucket is crowded when comparing its two sides takes more comparisons than this per member.
 COMPARISONS_PER_MEMBER = 128
@@ -17,27 +17,35 @@ def separate_crowded(
 
     ``members`` have a ``bucket`` and ``is_probe``. Comparing all cheap buckets takes time in
     proportion to their members; crowded ones need a finer key first. A bucket for which the
-    aggregate ``can_split`` is false counts as cheap, and one that lacks a side is dropped.
+    aggregate ``can_split`` is false counts as cheap, as does one that lacks a side.
+
+    Only the few crowded buckets are listed, so that members are parted without being shuffled.
     """
     members = materialize(members)
     is_probe = F.col("is_probe")
+    # Each side of a crowded bucket has more members than that, so one side rules out nearly all.
+    sizes = members.where(~is_probe).groupBy("bucket").count()
+    large = _listed(sizes.where(F.col("count") > comparisons_per_member))
+    if large is None:
+        return members, None
+
     n_probes, n_targets = (F.count_if(side).cast("double") for side in (is_probe, ~is_probe))
     crowded = n_probes * n_targets > comparisons_per_member * (n_probes + n_targets)
     if can_split is not None:
         crowded &= can_split
-    buckets, measured = materialize_measured(
-        members.groupBy("bucket")
-        .agg((n_probes * n_targets).alias("n_pairs"), crowded.alias("crowded"))
-        .where(F.col("n_pairs") > 0),
-        n_crowded=F.count_if("crowded"),
-    )
-    cheap = members.join(buckets.where(~F.col("crowded")), "bucket", "semi")
-    if not measured["n_crowded"]:
-        return cheap, None
-    crowds = buckets.where("crowded")
-    if fits_broadcast(measured["n_crowded"]):
-        crowds = F.broadcast(crowds)
-    return cheap, members.join(crowds, "bucket", "semi")
+    buckets = members.join(large, "bucket", "semi").groupBy("bucket").agg(crowded.alias("crowded"))
+    crowds = _listed(buckets.where("crowded"))
+    if crowds is None:
+        return members, None
+    return members.join(crowds, "bucket", "anti"), members.join(crowds, "bucket", "semi")
+
+
+def _listed(buckets: DataFrame) -> DataFrame | None:
+    """Each ``bucket``, stored for a join with members; None without any."""
+    stored, n_buckets = materialize_counted(buckets.select("bucket"))
+    if not n_buckets:
+        return None
+    return F.broadcast(stored) if fits_broadcast(n_buckets) else stored
 
 
 def one_side(members: DataFrame, side: str, keys: list[str], *columns: str) -> DataFrame:

@@ -25,6 +25,7 @@ from reelgauge.operators.buckets import (
     separate_crowded,
 )
 from reelgauge.operators.groups import spread, union_all
+from reelgauge.operators.joins import as_join_side
 from reelgauge.storage.lineage import materialize
 
 HASHES_PER_BAND = 6
@@ -38,6 +39,11 @@ def _hashed_trigrams(text: str) -> Column:
     return F.transform(trigrams(F.col(text)), lambda gram: F.xxhash64(gram))
 
 
+def _text_id() -> Column:
+    """A hash of the text, with its side in the lowest bit."""
+    return F.shiftleft(F.xxhash64("text"), 1).bitwiseOR(F.col("is_probe").cast("bigint"))
+
+
 def _parity(word: int) -> Column:
     """One of the words of 64 bits in which each of the ``grams`` flips a bit."""
     is_here = f"pmod(shiftright(gram, 6), {len(_PARITIES)}) = {word}"
@@ -46,14 +52,15 @@ def _parity(word: int) -> Column:
 
 
 def _may_match(threshold: float, *bounds: str) -> Column:
-    """Whether two texts can share enough trigrams, given that they share at most ``bounds``.
+    """Whether two texts differ and can share enough trigrams, if they share at most ``bounds``.
 
     Each bit in which their parities differ stands for a trigram of just one.
     """
     total = F.col("probe_size") + F.col("target_size")
     unshared = F.expr(" + ".join(f"bit_count(probe_{name} ^ target_{name})" for name in _PARITIES))
     most_shared = F.least(*bounds, F.shiftright(total - unshared, 1))
-    return most_shared >= threshold / (1 + threshold) * total - _SLACK
+    differ = F.shiftright("probe_id", 1) != F.shiftright("target_id", 1)
+    return differ & (most_shared >= threshold / (1 + threshold) * total - _SLACK)
 
 
 def _band_members(texts: DataFrame, n_bands: int) -> DataFrame:
@@ -73,7 +80,7 @@ def _prefix_candidates(members: DataFrame, texts: DataFrame, threshold: float) -
     grams = texts.select("id", "size", F.explode("grams").alias("gram"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "gram")
     prefixes = (
-        grams.join(members.select("id").distinct(), "id", "semi")
+        grams.join(as_join_side(members.select("id").distinct()), "id", "semi")
         .join(materialize(grams.groupBy("gram").count()), "gram")
         .withColumn("n_left", F.row_number().over(commonest_first))
         .where(F.col("n_left") >= threshold * F.col("size") - _SLACK)
@@ -84,10 +91,10 @@ def _prefix_candidates(members: DataFrame, texts: DataFrame, threshold: float) -
 
 
 def _scored(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The exact ``similarity`` of pairs. The probe travels as text, a ninth of its hashes' size."""
-    pairs = pairs.join(one_side(texts, "probe", [], "id", "text", "size"), "probe_id")
-    pairs = pairs.join(one_side(texts, "target", [], "id", "text", "size", "grams"), "target_id")
-    shared = F.size(F.array_intersect(_hashed_trigrams("probe_text"), "target_grams"))
+    """The exact ``similarity`` of pairs. They travel as text, a ninth of their hashes' size."""
+    for side in "probe", "target":
+        pairs = pairs.join(one_side(texts, side, [], "id", "text", "size"), f"{side}_id")
+    shared = F.size(F.array_intersect(*map(_hashed_trigrams, ("probe_text", "target_text"))))
     similarity = jaccard(F.col("shared"), F.col("probe_size"), F.col("target_size"))
     return (
         pairs.where("probe_text != target_text")
@@ -111,7 +118,7 @@ def trigram_join(
     texts = materialize(
         spread(both_sides(probes, targets).where(F.length("text") >= 3))
         .withColumn("grams", _hashed_trigrams("text"))
-        .withColumns({"id": F.xxhash64("text", "is_probe"), "size": F.size("grams")})
+        .withColumns({"id": _text_id(), "size": F.size("grams")})
         .withColumns({name: _parity(word) for word, name in enumerate(_PARITIES)})
     )
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))

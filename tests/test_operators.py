@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgauge.operators import graphs
+from reelgauge.operators.buckets import separate_crowded
 from reelgauge.operators.edit_distance import edit_distance_join
 from reelgauge.operators.joins import Salting
 from reelgauge.operators.neighbours import nearest_by_members
@@ -122,6 +123,32 @@ def test_titles_that_only_share_a_formula_are_ruled_out_before_they_are_scored(f
     assert sum(n_scored) < 20
 
 
+def test_a_title_on_both_sides_is_no_candidate_for_itself(frame, monkeypatch):
+    n_scored = []
+
+    def scored(pairs, texts):
+        n_scored.append(pairs.count())
+        return _scored(pairs, texts)
+
+    monkeypatch.setattr("reelgauge.operators.trigram_join._scored", scored)
+    titles = ["stolen bargain", "hollow crossing", "brass apprentice"]
+    sides = (frame("text string", zip(side)) for side in (titles, [*titles, "brass apprentices"]))
+    found = trigram_join(*sides, 0.7)
+    assert_same_rows(found, [("brass apprentice", "brass apprentices", 14 / 15)])
+    assert n_scored == [1]
+
+
+def test_members_are_parted_by_crowding_without_being_shuffled(frame, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = {"crowded": (5, 5), "at the limit": (4, 4), "lopsided": (1, 30), "small": (1, 1)}
+    rows = [(name, at < n) for name, (n, m) in sizes.items() for at in range(n + m)]
+    cheap, crowded = separate_crowded(frame("bucket string, is_probe boolean", rows), 2)
+    cheap.union(crowded).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(cheap, [row for row in rows if row[0] != "crowded"])
+    assert_same_rows(crowded, [row for row in rows if row[0] == "crowded"])
+
+
 @pytest.mark.parametrize(
     "items_per_tile, n_busy, load", [(256, 5, 45), (8, 5, 45), (8, 4, 50), (8, 100, 15), (1, 2, 30)]
 )
