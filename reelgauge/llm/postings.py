@@ -2,13 +2,13 @@
 
 A shuffled row costs several times what its two numbers do. So a posting is packed into one number,
 with its key above its node, and travels in an array with the others of its bucket. Sorting that
-array puts equal keys side by side, and only those become rows again.
+array puts equal keys side by side, and each such run is cut out and stored as one list of nodes.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
@@ -17,6 +17,8 @@ from reelgauge.storage.lineage import materialize
 
 _BUCKETS_PER_TASK = 4
 _ABOVE_ALL_COUNTS = 1 << 62
+# A run is looked for in the first of these numbers of postings that holds it, or else in all.
+_RUN_BOUNDS = (2, 3, 4, 8, 16, 64, 512, 8192)
 
 
 @contextmanager
@@ -53,24 +55,32 @@ def repeated_postings(postings: DataFrame, n_nodes: int, n_tasks: int) -> DataFr
         .agg(F.collect_list("posting").alias("packed"))
         .select("bucket", computed_once(F.sort_array("packed")).alias("packed"))
     )
-    before, after = (F.shiftright(F.get("packed", F.col("at") + n), node_bits) for n in (-1, 1))
+    spark = postings.sparkSession
+    unsorted = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * n_buckets + 1)}
+    with even_tasks(spark, n_tasks), changed_settings(spark, unsorted):
+        lists = materialize(_runs(buckets, node_bits))
+    key = F.coalesce("hot_rank", F.xxhash64("nodes"))
+    count = F.coalesce(_ABOVE_ALL_COUNTS - F.col("hot_rank"), F.size("nodes"))
+    keyed = lists.select(computed_once(key).alias("key"), "nodes", count.alias("count"))
+    return keyed.select("key", F.explode("nodes").alias("node"), "count")
+
+
+def _runs(buckets: DataFrame, node_bits: int) -> DataFrame:
+    """The ``nodes`` of each key in a sorted bucket that is repeated or has a ``hot_rank``."""
+
+    def key_at(offset: int) -> Column:
+        return F.shiftright(F.get("packed", F.col("at") + offset), node_bits)
+
     key, is_hot = F.col("key"), F.col("bucket") < 0
-    of_key = Window.partitionBy("key", "bucket")
-    size, *nodes = (
-        each.over(of_key) for each in (F.count("*"), F.min("node"), F.bit_xor(F.xxhash64("node")))
-    )
-    repeated = (
+    bounds = (F.when(~key.eqNullSafe(key_at(n)), n) for n in _RUN_BOUNDS)
+    ahead = F.slice("packed", F.col("at") + 1, F.coalesce(*bounds, F.size("packed")))
+    run = F.filter("ahead", lambda posting: F.shiftright(posting, node_bits) == key)
+    nodes = F.transform(run, lambda posting: posting.bitwiseAND(2**node_bits - 1))
+    return (
         buckets.selectExpr("*", "posexplode(packed) AS (at, posting)")
         .withColumn("key", F.shiftright("posting", node_bits))
-        .where(is_hot | (key == before) | (key == after))
-        .selectExpr("bucket", "key", f"posting & {mask} AS node")
-        .select(
-            F.when(is_hot, key).otherwise(F.xxhash64(size, *nodes)).alias("key"),
-            "node",
-            F.when(is_hot, _ABOVE_ALL_COUNTS - key).otherwise(size).alias("count"),
-        )
+        .where((is_hot | (key == key_at(1))) & ~key.eqNullSafe(key_at(-1)))
+        # Else each row would take its whole bucket along to where the lambdas are evaluated.
+        .select("bucket", "key", computed_once(ahead).alias("ahead"))
+        .select(F.when(is_hot, key).alias("hot_rank"), nodes.alias("nodes"))
     )
-    spark = postings.sparkSession
-    unsorted = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * n_buckets + 1)}
-    with even_tasks(spark, n_tasks), changed_settings(spark, unsorted):
-        return materialize(repeated)

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.llm import line_dedup, linking
+from reelgauge.llm import line_dedup, linking, postings
 from reelgauge.llm.line_dedup import FuzzyLines, drop_repeated_lines, within_edits
 from tests.llm.support import DOCS, connected_groups, edited, plain_words, prose
 from tests.support import assert_same_rows
@@ -109,6 +109,24 @@ def test_a_long_near_copy_takes_a_few_postings_and_not_one_a_word(frame, monkeyp
     assert n_paired == [2]
 
 
+def test_a_repeated_phrase_is_stored_as_one_row_with_all_its_lines(frame, monkeypatch):
+    stored, store = [], postings.materialize
+
+    def materialize(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(postings, "materialize", materialize)
+    sizes = [1, 2, 3, 4, 5, 8, 9, 17, 65, 513, 8193, 8200]
+    rows = [(size << 32, node, None) for size in sizes for node in range(size)]
+    found = postings.repeated_postings(
+        frame("key bigint, node bigint, hot_rank int", rows), n_nodes=max(sizes), n_tasks=1
+    )
+    lists = found.groupBy("key", "count").agg(F.count("node"), F.sum("node")).drop("key")
+    assert_same_rows(lists, [(size, size, sum(range(size))) for size in sizes[1:]])
+    assert [rows.count() for rows in stored] == [len(sizes) - 1]
+
+
 def test_the_session_keeps_its_settings(spark, frame):
     before = spark.conf.getAll
     drop_repeated_lines(frame(DOCS, [(1, "one line")]))
