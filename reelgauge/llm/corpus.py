@@ -13,7 +13,8 @@ TABLE_SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
-WORD_PATTERN = r"[\p{L}\p{N}\p{M}]+"
+# The range adds no letter. It is tried first, which spares most letters the Unicode tables.
+WORD_PATTERN = r"[a-z[\p{L}\p{N}\p{M}]]+"
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@ from fractions import Fraction
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,31 @@ def test_a_repeated_phrase_is_stored_as_one_row_with_all_its_lines(frame, monkey
     assert [rows.count() for rows in stored] == [len(sizes) - 1]
 
 
+def test_word_hashes_are_stored_as_a_flat_list_without_a_dictionary(frame, monkeypatch):
+    files, store = [], line_dedup.materialize_measured
+
+    def materialize_measured(rows, **measures):
+        stored, measured = store(rows, **measures)
+        files.extend(stored.inputFiles())
+        return stored, measured
+
+    monkeypatch.setattr(line_dedup, "materialize_measured", materialize_measured)
+    line = " ".join(Random(10).choices(prose(Random(11), 100).split(), k=1000))
+    assert_same_rows(drop_repeated_lines(frame(DOCS, [(1, line)])), [(1, line, 1, 0)])
+    (footer,) = (footer for footer in map(pq.read_metadata, files) if footer.num_rows)
+    words = footer.row_group(0).column(0)
+    assert (words.path_in_schema, words.has_dictionary_page) == ("words.array", False)
+
+
+def test_short_lines_whose_words_hash_alike_stay_apart(spark, frame):
+    words = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b"))
+    _, one, other = alike.where("a != b").first()
+    text = f"{one}\n{other}\nsee also {one}\nsee also {other}"
+    result = drop_repeated_lines(frame(DOCS, [(1, text), (2, f"{other.upper()}!")]))
+    assert_same_rows(result, [(1, text, 4, 0), (2, "", 1, 1)])
+
+
 def test_the_session_keeps_its_settings(spark, frame):
     before = spark.conf.getAll
     drop_repeated_lines(frame(DOCS, [(1, "one line")]))
