@@ -8,7 +8,7 @@ array puts equal keys side by side, and each such run is cut out and stored as o
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.evaluation import computed_once
@@ -17,6 +17,7 @@ from reelgauge.storage.lineage import materialize
 
 _BUCKETS_PER_TASK = 4
 _ABOVE_ALL_COUNTS = 1 << 62
+_MIN_HOT_NODES, _MAX_HOT_KEYS = 3, 10_000
 # A run is looked for in the first of these numbers of postings that holds it, or else in all.
 _RUN_BOUNDS = (2, 3, 4, 8, 16, 64, 512, 8192)
 
@@ -36,16 +37,52 @@ def even_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
         yield
 
 
+def with_hot_ranks(postings: DataFrame, sample: DataFrame, n_nodes: int, n_tasks: int) -> DataFrame:
+    """Add a ``hot_rank``, commonest first, to the keys that a ``sample`` shows in several nodes.
+
+    The sample is a bounded part of the postings, and stems from ``n_tasks`` files.
+    """
+    node_bits, commonest_first = n_nodes.bit_length(), (F.desc("count"), "key")
+    unranked = sample.withColumn("hot_rank", F.lit(None))
+    with _packed_lists(unranked, node_bits, n_tasks) as lists:
+        ranks = materialize(
+            lists.select("key", computed_once(F.size(F.array_distinct("nodes"))).alias("count"))
+            .where(F.col("count") >= _MIN_HOT_NODES)
+            .orderBy(*commonest_first)
+            .limit(_MAX_HOT_KEYS)
+            .select("key", F.row_number().over(Window.orderBy(*commonest_first)))
+            .toDF("hot_key", "hot_rank")
+        )
+    is_same = F.shiftright("key", node_bits) == F.col("hot_key")
+    return postings.join(F.broadcast(ranks), is_same, "left").drop("hot_key")
+
+
 def repeated_postings(postings: DataFrame, n_nodes: int, n_tasks: int) -> DataFrame:
-    """The ``key`` and ``node`` of each posting whose key has a ``count`` above one.
+    """The ``key`` and ``node`` of each posting whose key is in other nodes too, and its ``count``.
 
     ``postings`` stem from ``n_tasks`` files, and those of one file must fit in memory. They have a
     hashed ``key`` and a ``node`` from 0 to below ``n_nodes``. Keys that are too common for one task
     have a ``hot_rank`` from 1. These are not counted, but get counts above all others, by rank.
 
-    Keys come back renamed. Equal ones stay equal, and those with the same nodes become equal.
+    Keys come back renamed. Those with the same nodes come back once, as a key for ``n_keys``.
     """
-    n_buckets, node_bits = _BUCKETS_PER_TASK * n_tasks, n_nodes.bit_length()
+    with _packed_lists(postings, n_nodes.bit_length(), n_tasks) as lists:
+        lists = materialize(lists.drop("key"))
+    merged = (
+        lists.where("hot_rank IS NOT NULL OR nodes[0] != element_at(nodes, -1)")
+        .groupBy("hot_rank", "nodes")
+        .agg(F.count("*").alias("n_keys"))
+    )
+    key = F.coalesce("hot_rank", F.xxhash64("nodes"))
+    count = F.coalesce(_ABOVE_ALL_COUNTS - F.col("hot_rank"), F.size("nodes"))
+    keyed = merged.select(computed_once(key).alias("key"), "nodes", count.alias("count"), "n_keys")
+    return keyed.select("key", F.explode("nodes").alias("node"), "count", "n_keys")
+
+
+@contextmanager
+def _packed_lists(postings: DataFrame, node_bits: int, n_tasks: int) -> Iterator[DataFrame]:
+    """The runs of all buckets, to be stored inside the block, which has the settings for it."""
+    n_buckets = _BUCKETS_PER_TASK * n_tasks
     mask = f"{2**node_bits - 1}L"
     bucket = f"if(hot_rank IS NULL, pmod(key, {n_buckets}), -1 - node % {n_buckets})"
     posting = f"coalesce(shiftleft(bigint(hot_rank), {node_bits}), key & ~{mask}) | node"
@@ -58,15 +95,11 @@ def repeated_postings(postings: DataFrame, n_nodes: int, n_tasks: int) -> DataFr
     spark = postings.sparkSession
     unsorted = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * n_buckets + 1)}
     with even_tasks(spark, n_tasks), changed_settings(spark, unsorted):
-        lists = materialize(_runs(buckets, node_bits))
-    key = F.coalesce("hot_rank", F.xxhash64("nodes"))
-    count = F.coalesce(_ABOVE_ALL_COUNTS - F.col("hot_rank"), F.size("nodes"))
-    keyed = lists.select(computed_once(key).alias("key"), "nodes", count.alias("count"))
-    return keyed.select("key", F.explode("nodes").alias("node"), "count")
+        yield _runs(buckets, node_bits)
 
 
 def _runs(buckets: DataFrame, node_bits: int) -> DataFrame:
-    """The ``nodes`` of each key in a sorted bucket that is repeated or has a ``hot_rank``."""
+    """The ``nodes`` of each ``key`` in a sorted bucket that is repeated or has a ``hot_rank``."""
 
     def key_at(offset: int) -> Column:
         return F.shiftright(F.get("packed", F.col("at") + offset), node_bits)
@@ -82,5 +115,5 @@ def _runs(buckets: DataFrame, node_bits: int) -> DataFrame:
         .where((is_hot | (key == key_at(1))) & ~key.eqNullSafe(key_at(-1)))
         # Else each row would take its whole bucket along to where the lambdas are evaluated.
         .select("bucket", "key", computed_once(ahead).alias("ahead"))
-        .select(F.when(is_hot, key).alias("hot_rank"), nodes.alias("nodes"))
+        .select("key", F.when(is_hot, key).alias("hot_rank"), nodes.alias("nodes"))
     )

@@ -128,6 +128,42 @@ def test_a_repeated_phrase_is_stored_as_one_row_with_all_its_lines(frame, monkey
     assert [rows.count() for rows in stored] == [len(sizes) - 1]
 
 
+def test_phrases_of_the_same_lines_are_merged_before_they_become_postings(frame):
+    rows = [(key << 32, node, None) for key in range(100) for node in (1, 2)]
+    rows += [(100 << 32, 3, None)] * 2 + [(101 << 32, 3, 1)]
+    found = postings.repeated_postings(
+        frame("key bigint, node bigint, hot_rank int", rows), n_nodes=4, n_tasks=2
+    )
+    assert found.count() == 3
+    assert_same_rows(found.select("node", "n_keys"), [(1, 100), (2, 100), (3, 1)])
+
+
+def test_common_phrases_are_ranked_by_their_lines_in_the_sample(frame):
+    nodes = {-5: [0, 1, 2], 6: [0, 1, 2, 3, 7], 7: [0, 0, 0, 1, 6, 7], 8: [2]}
+    rows = [(key << 32 | 5, node) for key in nodes for node in nodes[key]]
+    listed, ranks = frame("key bigint, node bigint", rows), {6: 1, -5: 2}
+    ranked = postings.with_hot_ranks(listed, listed.where("node < 4"), n_nodes=8, n_tasks=1)
+    assert_same_rows(ranked, [(key, node, ranks.get(key >> 32)) for key, node in rows])
+
+
+def test_a_group_of_near_copies_takes_about_one_comparison_a_line(frame, monkeypatch):
+    n_compared, confirm = [], line_dedup._similar
+
+    def similar(rule, lines, pairs):
+        n_compared.append(pairs.count())
+        return confirm(rule, lines, pairs)
+
+    monkeypatch.setattr(line_dedup, "_similar", similar)
+    # In a large corpus, the phrases of so small a group would not be common in the sample.
+    monkeypatch.setattr(postings, "_MIN_HOT_NODES", 100)
+    random = Random(12)
+    line = prose(random, 100)
+    rows = [(n, edited(random, line, 2)) for n in range(25)]
+    result = drop_repeated_lines(frame(DOCS, rows))
+    assert_same_rows(result.where("n_removed = 0"), [(*rows[0], 1, 0)])
+    assert sum(n_compared) < 2 * len(rows)
+
+
 def test_word_hashes_are_stored_as_a_flat_list_without_a_dictionary(frame, monkeypatch):
     files, store = [], line_dedup.materialize_measured
 
